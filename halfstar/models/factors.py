@@ -37,10 +37,9 @@ def join_levels(
     """
     rows = _with_derived(rows, factors)
     per_movie = [table for factor, table in tables if factor == MOVIE]
-    if from_catalog := sorted(set(factors) - set(rows.columns)):
-        if movies is None:
-            raise ValueError(f"The ratings have no {', '.join(from_catalog)}; pass the movie catalogue")
-        per_movie.append(_with_derived(movies, from_catalog).select(MOVIE, *from_catalog))
+    at_hand = {name for frame in (rows, *per_movie) for name in frame.columns}
+    if missing := sorted(set(factors) - at_hand):
+        per_movie.append(_catalog(movies, missing))
     rows = lookup_all(rows, per_movie, MOVIE)
     for factor, table in tables:
         if factor != MOVIE:
@@ -48,6 +47,20 @@ def join_levels(
     return rows
 
 
+def with_catalog_levels(
+    per_movie: DataFrame, rows: DataFrame, factors: Collection[str], movies: DataFrame | None
+) -> DataFrame:
+    """Add to a table keyed by movie the ``factors`` that ``rows`` lack, so that one lookup serves for both."""
+    missing = sorted(set(factors) - set(_with_derived(rows, factors).columns))
+    return per_movie.join(_catalog(movies, missing), MOVIE, "left") if missing else per_movie
+
+
+def _catalog(movies: DataFrame | None, factors: Sequence[str]) -> DataFrame:
+    if movies is None:
+        raise ValueError(f"The ratings have no {', '.join(factors)}; pass the movie catalogue")
+    return _with_derived(movies, factors).select(MOVIE, *factors)
+
+
 def _with_derived(frame: DataFrame, factors: Collection[str]) -> DataFrame:
     for factor, source, derive in ((RELEASE_YEAR, "title", with_release_year), (WEEK, "epoch_s", with_week)):
         if factor in factors and factor not in frame.columns and source in frame.columns:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import scale
 from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
-from halfstar.models.factors import GENRES, RELEASE_YEAR, TUNING_ORDER, join_levels
+from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, join_levels, with_catalog_levels
 from halfstar.operators.joins import lookup, reusable_join
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize, materialize_together, materialize_with
@@ -128,15 +128,15 @@ def fit(
 def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None = None) -> ModelBank:
     """Fit a model for every spec on the rated rows. A null level is a level like any other."""
     first, *later = steps = list(_interleave(specs))
+    factors = sorted({step.factor for step in later})
     totals, overall = materialize_with(
-        rated(ratings).groupBy(first.factor).agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-        n=F.expr("coalesce(sum(n), 0)"),
-        mu=F.expr("sum(total) / sum(n)"),
+        _level_totals(rated(ratings), first, factors, movies),
+        n=F.expr(f"coalesce(sum({first.count}), 0)"),
+        mu=F.expr(f"sum({first.value}) / sum({first.count})"),
     )
     mu = sql_double(overall["mu"])
-    tables = [totals.selectExpr(first.factor, f"n AS {first.count}", f"total - n * {mu} AS {first.value}")]
+    tables = [totals.withColumn(first.value, F.expr(f"{first.value} - {first.count} * {mu}"))]
 
-    factors = sorted({step.factor for step in later})
     passes = [list(group) for _, group in groupby(later, lambda step: step.factor in _DESCRIBE_THE_MOVIE or step)]
     rows = join_levels(rated(ratings), factors, movies, [(first.factor, tables[0])])
     rows = rows.selectExpr(*factors, first.count, first.value, f"rating - {mu} AS _deviation")
@@ -147,6 +147,7 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
         for step, table in zip(together, estimated):
             rows = lookup(rows, table, step.factor)
         tables += estimated
+    tables[0] = tables[0].select(first.factor, first.count, first.value)
     return ModelBank(specs, overall["mu"], overall["n"], steps, tables)
 
 
@@ -162,6 +163,13 @@ def _interleave(specs: Sequence[Spec]) -> Iterator[_Step]:
         index += 1
 
 
+def _level_totals(ratings: DataFrame, step: _Step, later_factors: Sequence[str], movies: DataFrame | None) -> DataFrame:
+    """Each level's count and sum of ratings. Totals per movie also take along what later steps need of it."""
+    levels = join_levels(ratings, [step.factor], movies, [])
+    totals = levels.groupBy(step.factor).agg(F.count("*").alias(step.count), F.sum("rating").alias(step.value))
+    return with_catalog_levels(totals, ratings, later_factors, movies) if step.factor == MOVIE else totals
+
+
 def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]) -> list[DataFrame]:
     """The tables of ``steps``, from one aggregation of ``rows``, which carry the effects of those ``done``."""
 

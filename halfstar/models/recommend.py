@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stats import tie_key
 from halfstar.models.effects import EffectModel
-from halfstar.models.factors import MOVIE, RELEASE_YEAR, GENRES, USER
-from halfstar.operators.joins import lookup, union_all
+from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, USER
+from halfstar.operators.joins import broadcast_if_few, lookup
 from halfstar.operators.ranking import number_rows, top_k_per_group
 from halfstar.operators.totals import rated
 
@@ -31,10 +31,11 @@ def recommend(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: int
     """
     users = model.effects[USER]
     ranked = _rank_movies(model, movies)
-    taken = lookup(rated(ratings), ranked.select(MOVIE, "rank"), MOVIE, how="inner")
-    in_reach = lookup(taken, users, USER).where(f"rank < n + {k}")
-    picks = _first_free_ranks(users.select(USER, "effect"), in_reach.select(USER, "rank"), k)
-    return lookup(picks, ranked, "rank", how="inner").select(
+    reach = (users.select(F.max("n")).first()[0] or 0) + k
+    leading = broadcast_if_few(ranked.where(f"rank < {reach}"), at_most=reach)
+    taken = lookup(rated(ratings), leading.drop("appeal"), MOVIE, how="inner")
+    picks = _first_free_ranks(users, lookup(taken, users, USER).where(f"rank < n + {k}"), k)
+    return lookup(picks, leading, "rank", how="inner").select(
         USER, "place", MOVIE, (F.col("effect") + F.col("appeal") + model.mu).alias("pred")
     )
 
@@ -54,19 +55,16 @@ def _first_free_ranks(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
     A run of ``k`` free ranks starts at 0 or just after a taken rank, so only the words at those places are
     looked at. Of these, the first ``k`` that are not full certainly hold the list.
     """
-    following = f"sequence(0, {ceil(k / _WORD)})"
-    at_start = users.selectExpr(USER, f"explode({following}) AS word", "0L AS bits", "effect")
-    at_taken = taken.selectExpr("*", f"explode({following}) AS ahead").selectExpr(
-        USER,
-        f"rank DIV {_WORD} + ahead AS word",
-        f"IF(ahead = 0, shiftleft(1L, int(rank % {_WORD})), 0L) AS bits",
-        "double(NULL) AS effect",
+    n_words = ceil(k / _WORD)
+    at_start = users.selectExpr(USER, "effect", f"explode(sequence(0L, {n_words - 1})) AS word", "0L AS bits")
+    at_taken = taken.selectExpr("*", f"explode(sequence(0, {n_words})) AS ahead").selectExpr(
+        USER, "effect", f"rank DIV {_WORD} + ahead AS word", f"IF(ahead = 0, shiftleft(1L, rank % {_WORD}), 0) AS bits"
     )
-    words = union_all([at_start, at_taken]).groupBy(USER, "word").agg(F.expr("bit_or(bits) AS bits"), F.expr("max(effect) AS effect"))
-    open_words = top_k_per_group(words.where("word = 0 OR bits != -1"), [USER], k + 1, ["word"])
-    free = f"transform(filter(sequence(0, {_WORD - 1}), bit -> getbit(bits, bit) = 0), bit -> word * {_WORD} + bit)"
-    lists = open_words.groupBy(USER).agg(
-        F.expr("max(effect) AS effect"),
-        F.expr(f"slice(sort_array(flatten(collect_list(slice({free}, 1, {k})))), 1, {k}) AS ranks"),
+    words = at_start.unionByName(at_taken).groupBy(USER, "effect", "word").agg(F.bit_or("bits").alias("bits"))
+    free = (
+        top_k_per_group(words.where("bits != -1"), [USER], k, ["word"])
+        .selectExpr("*", f"explode(sequence(0, least(bit_count(bits) + {k}, {_WORD}) - 1)) AS bit")
+        .where("getbit(bits, bit) = 0")
+        .selectExpr(USER, "effect", f"word * {_WORD} + bit AS rank")
     )
-    return lists.selectExpr(USER, "effect", "posexplode(ranks) AS (place, rank)").withColumn("place", F.expr("place + 1"))
+    return top_k_per_group(free, [USER], k, ["rank"])

@@ -2,24 +2,27 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.scratch import materialize
 
+MAX_BROADCAST_ROWS = 500_000
+
+_NO_INTEGER = -(2**63)
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with equal ``keys``; null matches null.
 
     No broadcast is forced, because movie and user tables grow with the data: Spark broadcasts ``table`` if
     it is small and shuffles otherwise. Adaptive execution then splits a hot key over many tasks, but only
-    in a join that shares no shuffle with an aggregation before or after it. Null-safe keys partition
-    differently from plain ones, so this join always has that shape.
+    in a join that shares no shuffle with an aggregation before or after it. Spark regards a null-safe key
+    as partitioned differently from the plain one, so this join always has that shape.
     """
-    aliases = {key: f"_{key}_match" for key in keys}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    types, aliases = dict(table.dtypes), {key: f"_{key}_match" for key in keys}
+    condition = F.expr(" AND ".join(_null_safe_equal(key, alias, types[key]) for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -50,6 +53,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def broadcast_if_few(table: DataFrame, at_most: int) -> DataFrame:
+    """Ask for a broadcast of a narrow table if ``at_most``, a proven bound on its rows, is small enough."""
+    return F.broadcast(table) if at_most <= MAX_BROADCAST_ROWS else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeated rows."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -58,3 +66,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Append frames, with a leading column ``label`` that holds each frame's name."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def _null_safe_equal(left: str, right: str, data_type: str) -> str:
+    """``<=>`` makes a key of two fields. A stand-in for null keeps an integer key single, and twice as fast."""
+    if data_type in ("int", "bigint"):
+        return f"coalesce(`{left}`, {_NO_INTEGER}) = coalesce(`{right}`, {_NO_INTEGER})"
+    return f"`{left}` <=> `{right}`"

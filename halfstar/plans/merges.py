@@ -4,18 +4,12 @@ Each merge writes a new version of its table, so a stop leaves the old version o
 the same delivery again changes no value.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import shrunk_deviation
-from halfstar.functions.times import utc_date
-from halfstar.models.fitting import DEFAULT_LAM
 from halfstar.operators.ranking import latest_per_key
 from halfstar.operators.totals import rated
 from halfstar.operators.validation import check_movie_lines, check_rating_lines, last_line_per_movie
-from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table, write_table
 
 
@@ -26,8 +20,9 @@ def merge_catalog(target: Table, lines: DataFrame, quarantine: str) -> DataFrame
     """
     accepted, rejected = check_movie_lines(lines)
     write_table(rejected, quarantine)
-    old = target.read().selectExpr("movie_id", "struct(title, genres) AS old")
-    new = last_line_per_movie(accepted).selectExpr("movie_id", "struct(title, genres) AS new")
+    delivered = last_line_per_movie(accepted)
+    old = _rows_so_far(target, like=delivered).selectExpr("movie_id", "struct(title, genres) AS old")
+    new = delivered.selectExpr("movie_id", "struct(title, genres) AS new")
     merged = old.join(new, "movie_id", "full").selectExpr(
         "movie_id",
         "coalesce(new, old) AS kept",
@@ -46,51 +41,13 @@ def merge_ratings(target: Table, lines: DataFrame, quarantine: str) -> DataFrame
     """Upsert a ratings delivery into a table of current ratings; an older rating never replaces a newer one."""
     accepted, rejected = check_rating_lines(lines)
     write_table(rejected, quarantine)
-    candidates = target.read().unionByName(accepted.withColumn("source", F.lit("delivered")))
-    return target.replace(_latest_per_pair(candidates))
-
-
-class MovieTotals:
-    """Stored rating counts and sums per movie, from which effects are refreshed without rereading the history."""
-
-    def __init__(self, table: Table):
-        self._table = table
-
-    def start_from(self, history: DataFrame) -> None:
-        """Store the totals of ``history``, unless the table has been started before."""
-        if not self._table.exists():
-            self._table.replace(self._summed(self._as_totals(history, is_new=False)))
-
-    def add(self, batch: DataFrame, label: str) -> None:
-        """Merge a batch of new ratings. A batch whose ``label`` has been merged before is ignored."""
-        if not self._table.has_applied(label):
-            combined = self._table.read().unionByName(self._as_totals(batch, is_new=True))
-            self._table.replace(self._summed(combined), label)
+    delivered = accepted.withColumn("source", F.lit("delivered"))
+    return target.replace(_latest_per_pair(_rows_so_far(target, like=delivered).unionByName(delivered)))
 
-    def effects(self, lam: float = DEFAULT_LAM) -> DataFrame:
-        """Each movie's mean and shrunk effect against the current overall mean."""
-        totals = self._table.read()
-        effect = shrunk_deviation("total", "n", totals.selectExpr("sum(total) / sum(n)").scalar(), lam)
-        return totals.select("movie_id", "n", "n_new", F.expr("total / n AS avg_rating"), effect.alias("effect"))
 
-    @staticmethod
-    def _as_totals(ratings: DataFrame, is_new: bool) -> DataFrame:
-        return rated(ratings).selectExpr("movie_id", "1L AS n", f"{int(is_new)}L AS n_new", "rating AS total")
-
-    @staticmethod
-    def _summed(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in ("n", "n_new", "total")))
-
-
-def monthly_batches(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The feed's distinct events per UTC month of logging, oldest first, each labelled like ``2008-09``.
-
-    A second delivery repeats the time of the first, so no event falls into two batches.
-    """
-    month = F.substring(utc_date(F.unix_seconds("logged_at")).cast("string"), 1, len("2008-09"))
-    events = materialize(feed.distinct().withColumn("month", month), partition_by=["month"])
-    for (label,) in sorted(events.select("month").distinct().collect()):
-        yield label, events.where(F.col("month") == label).drop("month")
+def _rows_so_far(target: Table, like: DataFrame) -> DataFrame:
+    """The first delivery starts the table."""
+    return target.read() if target.exists() else like.limit(0)
 
 
 def _latest_per_pair(candidates: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import validation
-from halfstar.plans import ingest, merges
+from halfstar.plans import ingest, merges, refresh
 from halfstar.plans.datasets import write_feature_table
 from halfstar.queries.shared_sql import DELIVERED_MOVIES, RATED_AT, WELL_FORMED_RATINGS, described, held_out
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
-from halfstar.sources.tables import Table, write_table
+from halfstar.sources.tables import Table
 
 
 def validate_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +126,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC
 
 def refresh_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunk movie effects after merging the feed, month by month, into stored totals of the history."""
-    data, folder = Dataset(spark, data_dir), scratch_path(spark, "refresh")
-    totals = merges.MovieTotals(Table(spark, f"{folder}/totals"))
-    totals.start_from(data.ratings)
-    for label, batch in merges.monthly_batches(data.rating_feed):
-        totals.add(batch, label)
-    return write_table(totals.effects(), f"{folder}/effects")
+    data = Dataset(spark, data_dir)
+    return refresh.refresh_movie_effects(data.ratings, data.rating_feed, scratch_path(spark, "refresh"))
 
 
 REFRESH_MOVIE_EFFECTS_SQL = """

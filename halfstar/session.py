@@ -17,6 +17,8 @@ SETTINGS = {
     # Joins against ratings leave it to adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide those partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Model fits repeat the same stages across folds and iterations; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site costs several JVM round trips for every column expression.

@@ -64,9 +64,9 @@ class Table:
         """Whether anything has been committed."""
         return bool(self._committed)
 
-    def has_applied(self, label: str) -> bool:
-        """Whether a write with this label was ever committed."""
-        return any(version.label == label for version in self._committed)
+    def labels(self) -> list[str]:
+        """The labels of all writes ever committed, oldest first."""
+        return [version.label for version in self._committed if version.label]
 
     def current_versions(self) -> list[Version]:
         """The last full version and the parts added since."""
@@ -85,7 +85,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``, unless a write with this label has been committed before, and return them as stored."""
-        if label and self.has_applied(label):
+        if label in self.labels():
             return self._scan([version for version in self._committed if version.label == label])
         return self._write(rows, "part", label).commit()
 

@@ -35,7 +35,7 @@ def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None)
                 "NULL AS rating", "1L AS n", "NULL AS first_epoch_s", "NULL AS last_epoch_s"
             ),
         ]
-        if not distribution.has_applied(label):
+        if label not in distribution.labels():
             so_far = [distribution.read()] if distribution.exists() else []
             distribution.replace(_combined(union_all(counted + so_far)), label)
 

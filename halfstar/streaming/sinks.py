@@ -1,5 +1,6 @@
 """Starting a stream, and keeping a keyed table current from it."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     what has arrived so far and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _settings_lock, _default_settings(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

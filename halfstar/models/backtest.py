@@ -15,7 +15,7 @@ from halfstar.functions.scale import clamp
 from halfstar.functions.stats import rmse
 from halfstar.functions.times import utc_year
 from halfstar.models.fitting import DEFAULT_LAM
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import broadcast_if_few, lookup
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 
@@ -46,13 +46,14 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
 
     residuals = [f"total - n * {sql_double(test.mu)}" for test in years]
     movie_effects = effects_as_of(movie_years, "movie", "n", residuals)
-    rows = lookup(rows, movie_effects, "movie_id")
     residuals = [f"rating - {sql_double(test.mu)} - movie_effects[{test.slot}]" for test in years]
-    user_effects = effects_as_of(rows, "user", "1", residuals)
+    user_effects = effects_as_of(lookup(rows, movie_effects, "movie_id"), "user", "1", residuals)
 
-    tested = rows.join(local_table(ratings.sparkSession, years, "year int, slot int, n_train bigint, mu double"), "year")
-    tested = tested.withColumn("movie_effect", F.expr("movie_effects[slot]"))
-    tested = lookup(tested, user_effects, "user_id").withColumn("user_effect", F.expr("user_effects[slot]"))
+    calendar = local_table(ratings.sparkSession, years, "year int, slot int, n_train bigint, mu double")
+    tested = rows.join(broadcast_if_few(calendar, at_most=len(years)), "year")
+    for key, effects in (("movie", movie_effects), ("user", user_effects)):
+        tested = lookup(tested, effects, f"{key}_id", census=rows)
+        tested = tested.withColumn(f"{key}_effect", F.expr(f"{key}_effects[slot]"))
     pred = clamp(F.expr("mu + coalesce(movie_effect, 0) + coalesce(user_effect, 0)"))
     return tested.groupBy(F.col("year").alias("test_year"), "n_train").agg(
         F.expr("count(*) AS n_test"),

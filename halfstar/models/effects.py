@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import sql_double
 from halfstar.functions.scale import clamp
 from halfstar.models.factors import join_levels, label
-from halfstar.operators.histograms import histogram
+from halfstar.operators.histograms import Bins, histograms
 from halfstar.operators.joins import stack
 from halfstar.session import map_concurrently
 from halfstar.sources.local import local_table
@@ -77,7 +77,8 @@ class EffectModel:
 
     def histograms(self, bins: int = 30) -> DataFrame:
         """How each factor's effects are spread, counting every level once."""
-        return histogram(self.levels(), "effect", bins=bins, by="factor")
+        tables = {label(factor): table for factor, table in self.effects.items()}
+        return histograms("factor", tables, "effect", Bins(bins))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model under ``path``. The header is committed last, so a stop leaves any older model whole."""

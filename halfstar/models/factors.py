@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from halfstar.operators.features import with_release_year, with_week
-from halfstar.operators.joins import lookup, lookup_all
+from halfstar.operators.joins import combine_large, lookup_each
 
 MOVIE = "movie_id"
 USER = "user_id"
@@ -40,11 +40,8 @@ def join_levels(
     at_hand = {name for frame in (rows, *per_movie) for name in frame.columns}
     if missing := sorted(set(factors) - at_hand):
         per_movie.append(_catalog(movies, missing))
-    rows = lookup_all(rows, per_movie, MOVIE)
-    for factor, table in tables:
-        if factor != MOVIE:
-            rows = lookup(rows, table, factor)
-    return rows
+    others = [(factor, table) for factor, table in tables if factor != MOVIE]
+    return lookup_each(rows, [(MOVIE, table) for table in combine_large(per_movie, MOVIE)] + others)
 
 
 def with_catalog_levels(

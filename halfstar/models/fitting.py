@@ -21,7 +21,7 @@ from halfstar.functions import scale
 from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, join_levels, with_catalog_levels
-from halfstar.operators.joins import lookup, reusable_join
+from halfstar.operators.joins import join_on, lookup_each, reusable_join
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize, materialize_together, materialize_with
 
@@ -138,15 +138,14 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     tables = [totals.withColumn(first.value, F.expr(f"{first.value} - {first.count} * {mu}"))]
 
     passes = [list(group) for _, group in groupby(later, lambda step: step.factor in _DESCRIBE_THE_MOVIE or step)]
-    rows = join_levels(rated(ratings), factors, movies, [(first.factor, tables[0])])
+    rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, tables[0])])
     rows = rows.selectExpr(*factors, first.count, first.value, f"rating - {mu} AS _deviation")
     if len(passes) > 1:
         rows = reusable_join(rows, totals)
     for together in passes:
-        estimated = _fit_pass(rows, steps[: len(tables)], together)
-        for step, table in zip(together, estimated):
-            rows = lookup(rows, table, step.factor)
-        tables += estimated
+        done = steps[: len(tables)]
+        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(done[1:], tables[1:])])
+        tables += _fit_pass(explained, done, together)
     tables[0] = tables[0].select(first.factor, first.count, first.value)
     return ModelBank(specs, overall["mu"], overall["n"], steps, tables)
 
@@ -189,7 +188,7 @@ def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]) ->
         explained = {spec: " + ".join(["0", *_effects_sql(steps[: len(tables)], spec)]) for spec in specs}
         left_over = {spec: f"_sums[{slot}] - _rows * ({explained[spec]})" for slot, spec in enumerate(specs)}
         tables.append(_estimate(cells, step, "sum(_rows)", left_over.get))
-        cells = lookup(cells, tables[-1], step.factor)
+        cells = join_on(cells, tables[-1], step.factor)
     return materialize_together(tables)
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import tie_key
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, USER
-from halfstar.operators.joins import broadcast_if_few, lookup
+from halfstar.operators.joins import lookup, reusable_join
 from halfstar.operators.ranking import number_rows, top_k_per_group
 from halfstar.operators.totals import rated
+from halfstar.sources.scratch import materialize
 
 # A recommendation has no rating time, so its model has no week effect.
 RECOMMENDING_ORDER = (MOVIE, USER, RELEASE_YEAR, GENRES)
@@ -30,14 +31,12 @@ def recommend(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: int
     ``ratings`` are those the model was fitted on. Candidates are the catalogue's movies that it has seen.
     """
     users = model.effects[USER]
-    ranked = _rank_movies(model, movies)
-    reach = (users.select(F.max("n")).first()[0] or 0) + k
-    leading = broadcast_if_few(ranked.where(f"rank < {reach}"), at_most=reach)
+    reach = users.select(F.max("n") + k).scalar()
+    leading = materialize(_rank_movies(model, movies).where(F.col("rank") < reach))
     taken = lookup(rated(ratings), leading.drop("appeal"), MOVIE, how="inner")
-    picks = _first_free_ranks(users, lookup(taken, users, USER).where(f"rank < n + {k}"), k)
-    return lookup(picks, leading, "rank", how="inner").select(
-        USER, "place", MOVIE, (F.col("effect") + F.col("appeal") + model.mu).alias("pred")
-    )
+    picks = _first_free_ranks(users, lookup(taken, users, USER, census=ratings).where(f"rank < n + {k}"), k)
+    named = lookup(reusable_join(picks, leading), leading, "rank", how="inner")
+    return named.select(USER, "place", MOVIE, (F.col("effect") + F.col("appeal") + model.mu).alias("pred"))
 
 
 def _rank_movies(model: EffectModel, movies: DataFrame) -> DataFrame:

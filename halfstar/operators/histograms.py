@@ -5,98 +5,110 @@ Empty bins between occupied ones are returned with a count of zero.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions import scale
 from halfstar.functions.catalog import count_genres
-from halfstar.operators.joins import lookup, stack
+from halfstar.functions.columns import sql_double
+from halfstar.operators.joins import broadcast_if_few, stack
 from halfstar.operators.totals import avg_rating, overall_mean
 
 EDGE_TOLERANCE = 1e-8  # in bin widths: a value that rounding pushed just past an edge stays left of it
 MIN_SPREAD = 1e-9  # values closer together than this count as equal
 
 
-def histogram(
-    rows: DataFrame,
-    column: str,
-    *,
-    bins: int | None = None,
-    width: float | None = None,
-    by: str | None = None,
-    weight: str | None = None,
-    log: bool = False,
-) -> DataFrame:
-    """Count the non-null values of ``column`` per bin, as ``bin, lo, hi, n``.
+@dataclass(frozen=True)
+class Bins:
+    """How to bin: by a fixed ``width``, or by fitting ``count`` bins to the range, equal values making one.
 
-    Give either the bins' ``width``, or ``bins`` to fit that many to the range; equal values then make one
-    bin. ``by`` names a column with one histogram per value, and ``weight`` one that says how often a row
-    counts. With ``log``, bins are equal on a base-10 scale and their edges are given in the original unit.
+    With ``log``, the bins are equal on a base-10 scale, and their edges are reported in the original unit.
     """
-    if (bins is None) == (width is None):
-        raise ValueError("Give either bins or width")
-    if (bins is not None and bins < 2) or (width is not None and width <= 0):
-        raise ValueError("A histogram needs at least two bins, or a positive width")
-    series = [by] if by else []
-    x = F.log10(column) if log else F.col(column).cast("double")
-    values = rows.select(*series, x.alias("x"), (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("n"))
-    values = values.where("x IS NOT NULL")
-
-    grids = values.groupBy(*series).agg(_grid(F.min("x"), F.max("x"), bins, width).alias("grid"))
-    placed = lookup(values, grids, by) if by else values.withColumn("grid", grids.scalar())
-    counted = placed.select(*series, "grid", _bin_of("x").alias("bin"), "n")
-    every_bin = grids.select(*series, "grid", F.explode(F.sequence(F.lit(0), _bin_of("grid.top"))), F.lit(0))
 
-    def edge(index: str) -> Column:
-        position = F.expr(f"origin + ({index}) * width")
-        return F.pow(10.0, position) if log else position
+    count: int | None = None
+    width: float | None = None
+    log: bool = False
 
-    per_bin = counted.union(every_bin).groupBy(*series, "grid.origin", "grid.width", "bin").agg(F.sum("n").alias("n"))
-    return per_bin.select(*series, "bin", edge("bin").alias("lo"), edge("bin + 1").alias("hi"), "n")
+    def __post_init__(self) -> None:
+        if (self.count is None) == (self.width is None):
+            raise ValueError("Give either a count or a width")
+        if self.count < 2 if self.width is None else self.width <= 0:
+            raise ValueError("A histogram needs at least two bins, or a positive width")
+
+
+def histogram(rows: DataFrame, column: str, bins: Bins, weight: str | None = None) -> DataFrame:
+    """Count the non-null values of ``column`` as ``bin, lo, hi, n``; ``weight`` says how often a row counts."""
+    values = _values(rows, column, bins, weight)
+    grid = values.select(_grid(bins))
+    return _count_bins(values.withColumn("grid", grid.scalar()), grid, bins)
+
+
+def histograms(
+    label: str, series: Mapping[str, DataFrame], column: str, bins: Bins, weight: str | None = None
+) -> DataFrame:
+    """A `histogram` of each named frame, in one table whose column ``label`` holds the names."""
+    values = stack(label, {name: _values(rows, column, bins, weight) for name, rows in series.items()})
+    grids = values.groupBy(label).agg(_grid(bins))
+    return _count_bins(values.join(broadcast_if_few(grids, at_most=len(series)), label), grids, bins, label)
 
 
 def rating_histogram(by_rating: DataFrame) -> DataFrame:
     """Ratings in half-star bins with their overall mean, from totals per ``rating``."""
-    bars = histogram(by_rating, "rating", width=scale.STEP, weight="n")
+    bars = histogram(by_rating, "rating", Bins(width=scale.STEP), weight="n")
     return bars.withColumn("mean_rating", overall_mean(by_rating))
 
 
 def mean_rating_histograms(grains: Mapping[str, DataFrame], bins: int = 25) -> DataFrame:
     """How the groups' mean ratings are spread, for named totals of the same ratings, with the overall mean."""
-    means = stack("grain", {grain: totals.select(avg_rating()) for grain, totals in grains.items()})
-    bars = histogram(means, "avg_rating", bins=bins, by="grain")
+    means = {grain: totals.select(avg_rating()) for grain, totals in grains.items()}
+    bars = histograms("grain", means, "avg_rating", Bins(bins))
     return bars.withColumn("mean_rating", overall_mean(next(iter(grains.values()))))
 
 
 def activity_histograms(grains: Mapping[str, DataFrame], bins: int = 25) -> DataFrame:
     """How the groups' numbers of ratings are spread, on a log scale, for each named totals table."""
-    counts = stack("grain", {grain: totals.select("n") for grain, totals in grains.items()})
-    return histogram(counts, "n", bins=bins, by="grain", log=True)
+    return histograms("grain", grains, "n", Bins(bins, log=True))
 
 
 def genre_count_histograms(by_movie: DataFrame, bins: int = 25) -> DataFrame:
     """How the number of genres is spread over movies and over ratings."""
-    breadth = by_movie.groupBy(count_genres("genres").alias("n_genres")).agg(
-        F.expr("count(*) AS movie"), F.expr("sum(n) AS rating")
-    )
-    weighted = breadth.unpivot("n_genres", ["movie", "rating"], "grain", "n")
-    return histogram(weighted, "n_genres", bins=bins, by="grain", weight="n")
-
-
-def _grid(lowest: Column, highest: Column, bins: int | None, width: float | None) -> Column:
-    """Where bin 0 starts, how wide bins are, and the highest value. A ``flat`` grid has a single bin."""
-    spread = highest - lowest
-    step, flat = (F.lit(float(width)), F.lit(False)) if width else (spread / (bins - 1), spread < MIN_SPREAD)
-    origin = step / 2 + F.floor(F.try_divide(lowest - step / 2, step)) * step
-    return F.struct(
-        F.when(flat, lowest).otherwise(origin).alias("origin"),
-        F.when(flat, spread).otherwise(step).alias("width"),
-        highest.alias("top"),
-        flat.alias("flat"),
+    counted = by_movie.withColumn("n_genres", count_genres("genres"))
+    grains = {"movie": counted.withColumn("n", F.lit(1)), "rating": counted}
+    return histograms("grain", grains, "n_genres", Bins(bins), weight="n")
+
+
+def _values(rows: DataFrame, column: str, bins: Bins, weight: str | None) -> DataFrame:
+    x = f"log10({column})" if bins.log else f"double({column})"
+    return rows.selectExpr(f"{x} AS x", f"bigint({weight or 1}) AS n").where("x IS NOT NULL")
+
+
+def _grid(bins: Bins) -> Column:
+    """Aggregate: where bin 0 starts, how wide bins are, and the highest value. A ``flat`` grid has one bin."""
+    spread = "(max(x) - min(x))"
+    width = sql_double(bins.width) if bins.width else f"({spread} / {bins.count - 1})"
+    flat = "false" if bins.width else f"{spread} < {MIN_SPREAD}"
+    origin = f"{width} / 2 + floor((min(x) - {width} / 2) / {width}) * {width}"
+    return F.expr(
+        f"struct(IF({flat}, min(x), {origin}) AS origin, IF({flat}, {spread}, {width}) AS width,"
+        f" max(x) AS top, {flat} AS flat) AS grid"
     )
 
 
+def _count_bins(values: DataFrame, grids: DataFrame, bins: Bins, *series: str) -> DataFrame:
+    """``values`` carry their grid. A zero for every bin of every grid brings in the empty ones."""
+
+    def edge(index: str) -> Column:
+        position = F.expr(f"origin + ({index}) * width")
+        return F.pow(10.0, position) if bins.log else position
+
+    counted = values.select(*series, "grid", _bin_of("x").alias("bin"), "n")
+    zeros = grids.select(*series, "grid", F.explode(F.sequence(F.lit(0), _bin_of("grid.top"))), F.lit(0))
+    per_bin = counted.union(zeros).groupBy(*series, "grid.origin", "grid.width", "bin").agg(F.sum("n").alias("n"))
+    return per_bin.select(*series, "bin", edge("bin").alias("lo"), edge("bin + 1").alias("hi"), "n")
+
+
 def _bin_of(value: str) -> Column:
     index = f"greatest(0, ceil(({value} - grid.origin) / grid.width - {EDGE_TOLERANCE}) - 1)"
     return F.expr(f"CASE WHEN {value} IS NULL THEN NULL WHEN grid.flat THEN 0 ELSE int({index}) END")

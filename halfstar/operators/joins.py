@@ -1,42 +1,70 @@
-"""Joins from rating rows, whose keys may be hot, to tables with one row per key."""
+"""Joins from rating rows, whose keys may be hot, to tables of movies, users or levels.
+
+No broadcast is forced on a table that grows with the data: Spark broadcasts it while it is small. Once it
+is not, the hot keys of the rows are found in a sample and salted, so that no task gets much more than its
+share. Adaptive execution stays as a backstop; it cannot do this alone, because it judges partitions by their
+compressed size, which hides a large group of identical rows.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_HOT_KEYS = 1000
+CENSUS_FRACTION = 0.01
 
+_MIN_SAMPLED = 30  # rarer in the sample, and a key's share is mostly chance
+_SALTS_PER_PARTITION = 4  # salts are hashed to partitions, and it takes several each to even out
 _NO_INTEGER = -(2**63)
 
+_censuses: WeakKeyDictionary[DataFrame, dict[Sequence[str], list[int]]] = WeakKeyDictionary()
+
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with equal ``keys``; null matches null.
 
-    No broadcast is forced, because movie and user tables grow with the data: Spark broadcasts ``table`` if
-    it is small and shuffles otherwise. Adaptive execution then splits a hot key over many tasks, but only
-    in a join that shares no shuffle with an aggregation before or after it. Spark regards a null-safe key
-    as partitioned differently from the plain one, so this join always has that shape.
+    ``how`` is ``"left"`` or ``"inner"``. Where ``rows`` are costly to compute, ``census`` can name cheaper
+    rows with the same keys, in which to look for the hot ones. The result never depends on what is found.
+    """
+    census = rows if census is None else census
+    if not (rows.isStreaming or fits_broadcast(table) or fits_broadcast(census)) and (hot := _hot_keys(census, keys)):
+        return join_on(*_salted(rows, table, keys, hot), *keys, "_salt", how=how).drop("_salt")
+    return join_on(rows, table, *keys, how=how)
+
+
+def lookup_each(rows: DataFrame, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """`lookup` in each of the ``(key, table)`` pairs in turn. A key may come from an earlier table."""
+    joined = rows
+    for key, table in tables:
+        joined = lookup(joined, table, key, census=rows if key in rows.columns else None)
+    return joined
+
+
+def join_on(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """`lookup` without the search for hot keys, for rows that are already aggregated.
+
+    Spark regards a null-safe key as partitioned differently from the plain one. So this join never shares
+    its shuffle with an aggregation, which would keep adaptive execution from splitting a skewed partition.
     """
     types, aliases = dict(table.dtypes), {key: f"_{key}_match" for key in keys}
     condition = F.expr(" AND ".join(_null_safe_equal(key, alias, types[key]) for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup_all(rows: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """Look one never-null key up in several tables, shuffling ``rows`` at most once."""
-    large = []
-    for table in tables:
-        if fits_broadcast(table):
-            rows = lookup(rows, table, key)
-        else:
-            large.append(table)
-    if not large:
-        return rows
-    return lookup(rows, reduce(lambda left, right: left.join(right, key, "full"), large), key)
+def combine_large(tables: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    """Join those of ``tables`` that cannot be broadcast, so that rows are shuffled once by the never-null ``key``."""
+    small = [table for table in tables if fits_broadcast(table)]
+    large = [table for table in tables if table not in small]
+    return small + ([reduce(lambda left, right: left.join(right, key, "full"), large)] if large else [])
 
 
 def reusable_join(joined: DataFrame, table: DataFrame) -> DataFrame:
@@ -49,7 +77,7 @@ def reusable_join(joined: DataFrame, table: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the size that Spark broadcasts of its own accord."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
@@ -73,3 +101,30 @@ def _null_safe_equal(left: str, right: str, data_type: str) -> str:
     if data_type in ("int", "bigint"):
         return f"coalesce(`{left}`, {_NO_INTEGER}) = coalesce(`{right}`, {_NO_INTEGER})"
     return f"`{left}` <=> `{right}`"
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that alone would fill a shuffle partition; remembered for as long as ``rows`` lives."""
+    known = _censuses.setdefault(rows, {})
+    if keys not in known:
+        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(CENSUS_FRACTION, seed=0)
+        commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        fair_share = commonest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        known[keys] = [key for key, count in commonest.items() if count >= max(fair_share, _MIN_SAMPLED)]
+    return known[keys]
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt``: hot rows get one of many values, and the table's hot rows are repeated for each.
+
+    The salt is the row's input partition. Unlike a hash of the row it tells identical rows apart, and unlike
+    a random number it is the same when a lost task runs again.
+    """
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    types = dict(rows.dtypes)
+    as_in_rows = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys)
+    is_hot = f"xxhash64({as_in_rows}) IN ({', '.join(map(str, hot))})"
+    return (
+        rows.withColumn("_salt", F.expr(f"IF({is_hot}, spark_partition_id() % {n_salts}, 0)")),
+        table.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))")),
+    )

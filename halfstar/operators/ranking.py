@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import ColumnOrName
+from halfstar.operators.joins import broadcast_if_few
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 
@@ -85,4 +86,5 @@ def _with_offsets(tagged: DataFrame, size: Column) -> DataFrame:
     """Add ``_offset``, the summed ``size`` of all earlier partitions; one figure per partition is collected."""
     parts = sorted(tagged.groupBy("_part").agg(size).collect())
     offsets = zip((part for part, _ in parts), accumulate((n for _, n in parts), initial=0))
-    return tagged.join(local_table(tagged.sparkSession, offsets, "_part int, _offset bigint"), "_part")
+    table = local_table(tagged.sparkSession, offsets, "_part int, _offset bigint")
+    return tagged.join(broadcast_if_few(table, at_most=len(parts)), "_part")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import release_year
 from halfstar.functions.scale import on_scale
 from halfstar.functions.times import utc_year
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import join_on
 from halfstar.operators.ranking import latest_per_key
 from halfstar.sources import schemas
 from halfstar.sources.delimited import SEPARATOR, parse_fields
@@ -69,7 +69,7 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie_year = ratings.groupBy("movie_id", utc_year("epoch_s").alias("year")).agg(
         F.count("*").alias("n"), *(F.count_if(shows).alias(fault) for fault, shows in row_faults.items())
     )
-    counts = lookup(per_movie_year, catalog, "movie_id").selectExpr(
+    counts = join_on(per_movie_year, catalog, "movie_id").selectExpr(
         "sum(n) AS n_rows",
         *(f"sum({fault}) AS {fault}" for fault in row_faults),
         "sum(n) FILTER (WHERE known IS NULL) AS unknown_movie",

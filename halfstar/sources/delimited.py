@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import join_on
 from halfstar.operators.ranking import running_total
 from halfstar.sources import schemas
 from halfstar.sources.scratch import materialize
@@ -48,7 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-    numbered = lookup(lines, running_total(splits, split, "n_lines", "last_line_no"), *split)
+    numbered = join_on(lines, running_total(splits, split, "n_lines", "last_line_no"), *split)
     return numbered.selectExpr("last_line_no - (last_position - position) AS line_no", "line")
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from halfstar.operators.histograms import histogram
+from halfstar.operators.histograms import Bins, histogram, histograms
 from halfstar.sources.local import local_table
 from tests.comparing import rows_of
 
@@ -12,17 +12,18 @@ def values(spark, numbers):
 
 
 def test_bins_are_centred_closed_on_the_right_and_include_empty_ones(spark):
-    bars = histogram(values(spark, [0.5, 0.75, 1.0, 2.0, None]), "x", width=0.5)
+    bars = histogram(values(spark, [0.5, 0.75, 1.0, 2.0, None]), "x", Bins(width=0.5))
     assert rows_of(bars) == [(0, 0.25, 0.75, 2), (1, 0.75, 1.25, 1), (2, 1.25, 1.75, 0), (3, 1.75, 2.25, 1)]
 
 
 def test_the_first_bin_includes_its_left_edge(spark):
-    assert rows_of(histogram(values(spark, [-0.25, 0.25]), "x", width=0.5)) == [(0, -0.25, 0.25, 2)]
+    assert rows_of(histogram(values(spark, [-0.25, 0.25]), "x", Bins(width=0.5))) == [(0, -0.25, 0.25, 2)]
 
 
 def test_each_series_gets_its_own_bins_and_equal_values_get_one(spark):
-    rows = local_table(spark, [("a", 1.0, 5), ("a", 3.0, 2), ("b", 7.0, 1), ("b", 7.0, 1)], "series string, x double, w int")
-    assert rows_of(histogram(rows, "x", bins=3, by="series", weight="w")) == [
+    weighted = {"a": [(1.0, 5), (3.0, 2)], "b": [(7.0, 1), (7.0, 1)]}
+    series = {name: local_table(spark, rows, "x double, w int") for name, rows in weighted.items()}
+    assert rows_of(histograms("series", series, "x", Bins(3), weight="w")) == [
         ("a", 0, 0.5, 1.5, 5),
         ("a", 1, 1.5, 2.5, 0),
         ("a", 2, 2.5, 3.5, 2),
@@ -31,12 +32,12 @@ def test_each_series_gets_its_own_bins_and_equal_values_get_one(spark):
 
 
 def test_log_bins_report_their_edges_in_the_original_unit(spark):
-    _, lo, hi, n = zip(*rows_of(histogram(values(spark, [1.0, 3.0, 100.0]), "x", bins=3, log=True)))
+    _, lo, hi, n = zip(*rows_of(histogram(values(spark, [1.0, 3.0, 100.0]), "x", Bins(3, log=True))))
     assert n == (2, 0, 1)
     assert [*lo, hi[-1]] == pytest.approx([10**-0.5, 10**0.5, 10**1.5, 10**2.5])
 
 
-@pytest.mark.parametrize("arguments", [{}, {"bins": 3, "width": 1.0}, {"bins": 1}, {"width": 0.0}])
-def test_an_impossible_binning_is_refused(spark, arguments):
+@pytest.mark.parametrize("arguments", [{}, {"count": 3, "width": 1.0}, {"count": 1}, {"width": 0.0}])
+def test_an_impossible_binning_is_refused(arguments):
     with pytest.raises(ValueError):
-        histogram(values(spark, [1.0]), "x", **arguments)
+        Bins(**arguments)

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, lookup, lookup_all
+from halfstar.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, combine_large, join_on, lookup
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.queries.index import all_queries
 from halfstar.session import map_concurrently
 from halfstar.sources.local import local_table
-from halfstar.sources.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -22,22 +21,44 @@ def final_plan(frame: DataFrame) -> str:
 
 @pytest.fixture
 def hot_rows(shuffling) -> DataFrame:
-    """A third of the rows share one key, in a session that regards a few kilobytes as a large partition."""
+    """A third of the rows are copies of one row, and another third share a null key.
+
+    As in a large scan, there are more input partitions than shuffle partitions.
+    """
     shuffling.conf.set("spark.sql.shuffle.partitions", "32")
-    shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    return materialize(shuffling.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 1, id % 999) AS key", "xxhash64(id) AS x"))
+    shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id % 999 END AS key"
+    return shuffling.range(0, 60_000, 1, 128).selectExpr(key, "IF(id % 3 = 0, 0, xxhash64(id)) AS x")
+
+
+@pytest.mark.parametrize("data_type", ["bigint", "string"])
+def test_lookup_spreads_hot_keys_and_identical_rows_over_many_tasks(hot_rows, data_type):
+    rows = hot_rows.withColumn("key", F.col("key").cast(data_type))
+    counts = rows.groupBy("key").count()
+    joined = lookup(rows, counts, "key")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(n for _, n in per_task) < 2 * 60_000 / 32
+    assert_same_rows(joined, join_on(rows, counts, "key").toArrow())
 
 
-def test_a_hot_key_is_split_even_between_aggregations_on_the_same_key(hot_rows):
-    joined = lookup(hot_rows, hot_rows.groupBy("key").count(), "key")
+def test_salting_matches_keys_of_different_widths(hot_rows):
+    rows = hot_rows.selectExpr("int(key) AS key")
+    assert lookup(rows, hot_rows.groupBy("key").count(), "key", how="inner").count() == 60_000
+
+
+def test_adaptive_execution_can_split_a_join_between_aggregations_on_its_key(hot_rows):
+    hot_rows.sparkSession.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    hot_rows.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    joined = join_on(hot_rows, hot_rows.groupBy("key").count(), "key")
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("x"), F.max("count")))
 
 
-def test_lookups_of_one_key_in_several_large_tables_share_a_split_shuffle(hot_rows):
-    tables = [hot_rows.groupBy("key").agg(figure("x").alias(name)) for name, figure in (("lo", F.min), ("hi", F.max))]
-    plan = final_plan(lookup_all(hot_rows, tables, "key").select(F.count_if(F.expr("x BETWEEN lo AND hi"))))
-    assert plan.count("LeftOuter") == plan.count("skew=true") == 1
+def test_large_tables_of_one_key_are_combined_and_small_ones_are_not(spark, shuffling):
+    def combined(session):
+        return combine_large([session.range(2).withColumn("a", F.lit(1)), session.range(1, 3).withColumn("b", F.lit(2))], "id")
+
+    assert len(combined(spark)) == 2
+    assert [rows_of(table) for table in combined(shuffling)] == [[(0, 1, None), (1, 1, 2), (2, None, 2)]]
 
 
 @pytest.mark.parametrize(("data_type", "value"), [("bigint", 2**63 - 1), ("int", 0), ("string", "")])
@@ -73,7 +94,9 @@ def test_reports_read_only_the_rating_columns_they_need(small, name, columns):
     assert {re.sub(r"#\d+L?", "", scan) for scan in scans} == {columns}
 
 
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(shuffling, awkward):
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(shuffling, awkward, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    shuffling.conf.set("spark.sql.shuffle.partitions", "8")
     names = ["score_with_saved_model", "effect_ablation", "recommend_top_movies", "neighbor_predictions", "yearly_backtest"]
 
     def check(name: str) -> None:

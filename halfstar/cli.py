@@ -79,7 +79,7 @@ def recommend(spark: SparkSession, ratings: str, movies: str, output: str) -> No
 
 
 def refresh(spark: SparkSession, ratings: str, events: str, output: str) -> None:
-    """Bring stored movie effects up to date with whatever the feed holds that is not merged yet."""
+    """Bring stored movie effects up to date with the finished months of the feed that are not merged yet."""
     refresh_movie_effects(_ratings(spark, ratings), _stored(spark, events), output)
 
 
@@ -88,7 +88,9 @@ def watch_files(spark: SparkSession, landing_folder: str, output: str, every: st
     landing.ingest_rating_files(read_arriving_lines(spark, landing_folder), output, every).awaitTermination()
 
 
-def watch_feed(spark: SparkSession, events: str, movies: str, model: str, output: str, every: str | None = None) -> None:
+def watch_feed(
+    spark: SparkSession, events: str, movies: str, model: str, output: str, every: str | None = None
+) -> None:
     """Keep all five tables of the live feed current: once, or at an interval such as '1 minute'."""
     stream, catalog, saved = read_feed(spark, events), _movies(spark, movies), EffectModel.load(spark, model)
     jobs = [
@@ -98,8 +100,8 @@ def watch_feed(spark: SparkSession, events: str, movies: str, model: str, output
         feed.keep_user_effects(stream, saved.leading(len(MOVIE_AND_USER)), f"{output}/users", every),
         feed.keep_daily_error(stream, saved, f"{output}/error", every, catalog),
     ]
-    while not all([job.awaitTermination(timeout=1) for job in jobs]):
-        continue
+    while jobs:  # taking turns, so that the failure of any job is raised at once
+        jobs = [job for job in jobs if not job.awaitTermination(timeout=1)]
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -112,8 +114,21 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 
 COMMANDS = (
-    *(study, load, prepare, split, merge_movies, merge_ratings, report),
-    *(leaderboard, train, score, recommend, refresh, watch_files, watch_feed, query),
+    study,
+    load,
+    prepare,
+    split,
+    merge_movies,
+    merge_ratings,
+    report,
+    leaderboard,
+    train,
+    score,
+    recommend,
+    refresh,
+    watch_files,
+    watch_feed,
+    query,
 )
 
 

@@ -16,6 +16,7 @@ from halfstar.functions.stats import rmse
 from halfstar.functions.times import utc_year
 from halfstar.models.fitting import DEFAULT_LAM
 from halfstar.operators.joins import broadcast_if_few, lookup
+from halfstar.operators.totals import totals_by
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 
@@ -32,22 +33,17 @@ class _TestYear(NamedTuple):
 def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """Per UTC year but the first: its clamped error, that of the mean alone, and its rows with an unseen id."""
     rows = ratings.dropna(subset=["rating", "epoch_s"]).withColumn("year", utc_year("epoch_s"))
-    movie_years = materialize(rows.groupBy("movie_id", "year").agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total")))
+    movie_years = materialize(totals_by(rows, "movie_id", "year").select("movie_id", "year", "n", "total"))
     years = _test_years(movie_years)
-
-    def effects_as_of(source: DataFrame, key: str, count: str, residuals: list[str]) -> DataFrame:
-        """An effect is null while the level has no earlier rating."""
-        effects = (
-            f"sum(IF(year < {test.year}, {residual}, NULL)) / (sum(IF(year < {test.year}, {count}, NULL)) + {sql_double(lam)})"
-            for test, residual in zip(years, residuals)
-        )
-        array = F.expr(f"CAST(array({', '.join(effects)}) AS array<double>)")
-        return materialize(source.groupBy(f"{key}_id").agg(array.alias(f"{key}_effects")))
-
-    residuals = [f"total - n * {sql_double(test.mu)}" for test in years]
-    movie_effects = effects_as_of(movie_years, "movie", "n", residuals)
-    residuals = [f"rating - {sql_double(test.mu)} - movie_effects[{test.slot}]" for test in years]
-    user_effects = effects_as_of(lookup(rows, movie_effects, "movie_id"), "user", "1", residuals)
+    movie_effects = _effects_as_of(movie_years, "movie", years, lam, count="n", residual="total - n * {mu}")
+    user_effects = _effects_as_of(
+        lookup(rows, movie_effects, "movie_id"),
+        "user",
+        years,
+        lam,
+        count="1",
+        residual="rating - {mu} - movie_effects[{slot}]",
+    )
 
     calendar = local_table(ratings.sparkSession, years, "year int, slot int, n_train bigint, mu double")
     tested = rows.join(broadcast_if_few(calendar, at_most=len(years)), "year")
@@ -63,6 +59,23 @@ def yearly_backtest(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     )
 
 
+def _effects_as_of(
+    source: DataFrame, key: str, years: list[_TestYear], lam: float, count: str, residual: str
+) -> DataFrame:
+    """Each level's effect per test year, null while it has no earlier rating.
+
+    ``count`` and ``residual`` are SQL for a row of ``source``; the latter may use a year's ``{mu}`` and ``{slot}``.
+    """
+
+    def effect(test: _TestYear) -> str:
+        earlier = f"FILTER (WHERE year < {test.year})"
+        left_over = residual.format(mu=sql_double(test.mu), slot=test.slot)
+        return f"sum({left_over}) {earlier} / (sum({count}) {earlier} + {sql_double(lam)})"
+
+    effects = F.expr(f"array({', '.join(map(effect, years))})").cast("array<double>")
+    return materialize(source.groupBy(f"{key}_id").agg(effects.alias(f"{key}_effects")))
+
+
 def _test_years(movie_years: DataFrame) -> list[_TestYear]:
     """One row per calendar year is collected."""
     per_year = sorted(movie_years.groupBy("year").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).collect())

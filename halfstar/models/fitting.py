@@ -195,7 +195,9 @@ def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]) ->
 def _estimate(source: DataFrame, step: _Step, count: str, residual: Callable[[int], str]) -> DataFrame:
     """Each level's shrunk mean residual, for every spec of the step."""
     effects = ", ".join(f"sum({residual(spec)}) / ({count} + {sql_double(lam)})" for spec, lam in step.lams.items())
-    return source.groupBy(step.factor).agg(F.expr(f"{count} AS {step.count}"), F.expr(f"array({effects}) AS {step.value}"))
+    return source.groupBy(step.factor).agg(
+        F.expr(count).alias(step.count), F.expr(f"array({effects})").alias(step.value)
+    )
 
 
 def _effects_sql(steps: Sequence[_Step], spec: int) -> list[str]:

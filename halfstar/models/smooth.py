@@ -46,9 +46,8 @@ def fit_smooth(base: EffectModel, ratings: DataFrame, movies: DataFrame | None =
     Both come from one pass that sums the residuals per year and week. Levels weigh by their ratings.
     """
     described = base.with_effects(rated(ratings), movies, keep=list(_AXES))
-    cells = materialize(
-        described.groupBy(*_AXES).agg(F.count("*").alias("n"), F.sum(F.col("rating") - base.prediction()).alias("total"))
-    )
+    residual = F.col("rating") - base.prediction()
+    cells = materialize(described.groupBy(*_AXES).agg(F.count("*").alias("n"), F.sum(residual).alias("total")))
     curves: dict[str, Spline] = {}
     for factor, axis in _AXES.items():
         left_over = F.sum(F.col("total") - F.col("n") * _sum_of(curves)) / F.sum("n")
@@ -84,4 +83,5 @@ def compare_time_effects(train: DataFrame, test: DataFrame, movies: DataFrame, l
 
 def _sum_of(curves: Mapping[str, Spline]) -> Column:
     """A row without a year or a time gets nothing from that curve."""
-    return sum((F.coalesce(curve.at(F.expr(_AXES[factor])), F.lit(0.0)) for factor, curve in curves.items()), F.lit(0.0))
+    values = (curve.at(F.expr(_AXES[factor])) for factor, curve in curves.items())
+    return sum(map(F.zeroifnull, values), F.lit(0.0))

@@ -6,7 +6,6 @@ with the data use `halfstar.operators.splines`.
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 
 SPAN = 0.75
 CURVE_STEPS = 80
-MIN_NEIGHBOURS = 6  # leaves at least four points with weight, one more than a quadratic needs
+MIN_NEIGHBORS = 6  # leaves at least four points with weight, one more than a quadratic needs
 MAX_POINTS = 20_000  # more than all four-digit years, and than the weeks that ten digits of seconds reach
 _TARGETS_PER_BLOCK = 128
 
@@ -38,9 +37,8 @@ def loess(
         F.col(x).cast("double").alias("x"),
         F.col(y).cast("double").alias("y"),
     ).dropna(subset=["x", "y"])
-    fit_series = partial(_fit_series, span=span, steps=steps)
     curves = series.groupBy("series").applyInArrow(
-        lambda table: fit_series(table), "series string, step int, x double, fit double, se double"
+        lambda table: _fit_series(table, span, steps), "series string, step int, x double, fit double, se double"
     )
     return curves.withColumnRenamed("series", by) if by else curves.drop("series")
 
@@ -49,37 +47,37 @@ def _fit_series(points: pa.Table, span: float, steps: int) -> pa.Table:
     if points.num_rows > MAX_POINTS:
         raise ValueError(f"A series of {points.num_rows} points is too long for local regression; fit a spline")
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
-    neighbours = int(span * len(x))
+    neighbors = int(span * len(x))
     grid = fit = se = np.empty(0)
-    if neighbours >= MIN_NEIGHBOURS:
+    if neighbors >= MIN_NEIGHBORS:
         grid = np.linspace(x.min(), x.max(), steps)
-        weights = _fit_weights(x, grid, neighbours)
+        weights = _fit_weights(x, grid, neighbors)
         fit = weights @ y
-        se = np.sqrt(np.square(weights).sum(axis=1) * _residual_variance(x, y, neighbours))
+        se = np.sqrt(np.square(weights).sum(axis=1) * _residual_variance(x, y, neighbors))
     name = pa.repeat(points["series"][0], len(grid))
     return pa.table({"series": name, "step": np.arange(len(grid), dtype=np.int32), "x": grid, "fit": fit, "se": se})
 
 
-def _residual_variance(x: np.ndarray, y: np.ndarray, neighbours: int) -> float:
+def _residual_variance(x: np.ndarray, y: np.ndarray, neighbors: int) -> float:
     """The squared residuals over their equivalent degrees of freedom, a block of points at a time."""
     squared_residuals = freedom = 0.0
     for start in range(0, len(x), _TARGETS_PER_BLOCK):
         own = np.arange(start, min(start + _TARGETS_PER_BLOCK, len(x)))
-        residual_weights = -_fit_weights(x, x[own], neighbours)
+        residual_weights = -_fit_weights(x, x[own], neighbors)
         residual_weights[own - start, own] += 1
         squared_residuals += np.square(residual_weights @ y).sum()
         freedom += np.square(residual_weights).sum()
     return squared_residuals / freedom
 
 
-def _fit_weights(x: np.ndarray, targets: np.ndarray, neighbours: int) -> np.ndarray:
+def _fit_weights(x: np.ndarray, targets: np.ndarray, neighbors: int) -> np.ndarray:
     """One row per target, such that its fitted value is ``row @ y``.
 
     The quadratic is expanded in polynomials that are orthonormal under the target's tricube weights, which
     stays accurate for a lone point far from all others, where the normal equations would not.
     """
     offset = x - targets[:, None]
-    radius = np.partition(np.abs(offset), neighbours - 1, axis=1)[:, neighbours - 1, None]
+    radius = np.partition(np.abs(offset), neighbors - 1, axis=1)[:, neighbors - 1, None]
     offset /= radius
     tricube = np.clip(1 - np.abs(offset) ** 3, 0, None) ** 3
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import release_year
-from halfstar.operators.features import attach_movies
+from halfstar.operators.features import attach_movies, with_release_year
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.ranking import number_rows, top_k
 from halfstar.operators.totals import avg_rating, movie_totals, roll_up, standard_error
@@ -33,16 +33,15 @@ def summarize(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.expr("min(epoch_s) AS first_s"),
         F.expr("max(epoch_s) AS last_s"),
     )
-    described = per_movie.join(movies.select("movie_id", "genres", release_year("title").alias("year")), "movie_id", "left")
-    figures = described.selectExpr(
+    figures = per_movie.join(with_release_year(movies), "movie_id", "left").selectExpr(
         "coalesce(sum(n), 0) AS n_ratings",
         "count(*) AS n_movies",
         "count(DISTINCT genres) + least(count_if(genres IS NULL), 1) AS n_combinations",
         "min(lowest) AS min_rating",
         "max(highest) AS max_rating",
         "try_divide(sum(total), sum(n_rated)) AS avg_rating",
-        "min(year) AS min_year",
-        "max(year) AS max_year",
+        "min(release_year) AS min_year",
+        "max(release_year) AS max_year",
         "timestamp_seconds(min(first_s)) AS first_rated",
         "timestamp_seconds(max(last_s)) AS last_rated",
     )
@@ -69,8 +68,13 @@ def profile_by(totals: DataFrame, key: str) -> DataFrame:
     return roll_up(totals, key).select(key, "n", avg_rating())
 
 
+def rank_titles(by_movie: DataFrame) -> DataFrame:
+    """All titles with their mean rating, numbered from the most rated; movies that share one count together."""
+    return number_rows(profile_by(by_movie, "title"), [F.desc("n"), F.asc_nulls_last("title")])
+
+
 def most_rated_titles(by_movie: DataFrame, k: int = 6) -> DataFrame:
-    """The ``k`` most rated titles; movies that share a title count together."""
+    """The first ``k`` rows of `rank_titles`, found without sorting the rest."""
     return top_k(profile_by(by_movie, "title"), k, [F.desc("n"), F.asc_nulls_last("title")])
 
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import ColumnOrName
 from halfstar.operators.joins import broadcast_if_few
+from halfstar.session import shuffle_partitions
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 
 Order = Sequence[ColumnOrName]
 
 MAX_LOCAL_TALLY = 50_000
+COPIES_PER_RUN = 100_000
 
 
 def top_k(rows: DataFrame, k: int, order: Order) -> DataFrame:
@@ -50,10 +52,23 @@ def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
     tagged = materialize(
         rows.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
     )
-    index_in_part = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    index_in_part = F.col("_id") % 2**33  # the id's upper bits are the partition
     return _with_offsets(tagged, F.count("*")).select(*rows.columns, (F.col("_offset") + index_in_part + 1).alias(name))
 
 
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number the copies of every distinct row from 1.
+
+    Copies are counted before the shuffle and written out again after it, a large group by many tasks.
+    """
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_last"))
+    few = groups.where(f"_last <= {COPIES_PER_RUN}").selectExpr("*", "1L AS _first")
+    many = groups.where(f"_last > {COPIES_PER_RUN}").selectExpr("*", f"explode(sequence(1L, _last, {COPIES_PER_RUN}))")
+    runs = few.union(many.repartition(shuffle_partitions(rows.sparkSession)))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_RUN - 1}, _last)))")
+    return runs.select(*rows.columns, numbers.alias(name))
+
+
 def running_total(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``weight`` over all rows up to and including each one in ``order``."""
     tagged = materialize(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))

@@ -68,20 +68,18 @@ def fit_spline(points: DataFrame, x: str, y: str, weight: str | None = None) ->
     if overall["distinct"] < N_SPLINES:
         return None
 
-    n, mean, to_unit_weight = overall["n"], overall["wy"] / overall["w"], overall["n"] / overall["w"]
-    gram, moment = _normal_equations(per_x, overall["lowest"], overall["highest"], mean)
-    gram, moment = gram * to_unit_weight, moment * to_unit_weight
-    spread = (overall["wyy"] - mean * overall["wy"]) * to_unit_weight
+    lowest, highest, n = overall["lowest"], overall["highest"], overall["n"]
+    mean, mean_weight = overall["wy"] / overall["w"], overall["w"] / n
+    gram, moment = (part / mean_weight for part in _normal_equations(per_x, lowest, highest, mean))
+    squares = overall["wyy"] / mean_weight
 
     def solve(penalty: float) -> Spline:
         inverse = np.linalg.inv(gram + penalty * _SECOND_DIFFERENCES.T @ _SECOND_DIFFERENCES)
         centred = inverse @ moment
         edf = float(np.trace(inverse @ gram))
-        rss = float(spread - 2 * centred @ moment + centred @ gram @ centred)
-        variance = rss / (n - edf) if rss > _ROUNDING_NOISE * overall["wyy"] * to_unit_weight else 0.0
-        return Spline(
-            overall["lowest"], overall["highest"], centred + mean, inverse * variance, penalty, edf, variance / (n - edf)
-        )
+        rss = float(squares - n * mean**2 - 2 * centred @ moment + centred @ gram @ centred)
+        variance = rss / (n - edf) if rss > _ROUNDING_NOISE * squares else 0.0
+        return Spline(lowest, highest, centred + mean, inverse * variance, penalty, edf, gcv=variance / (n - edf))
 
     return min(map(solve, PENALTIES), key=lambda spline: (spline.gcv, -spline.penalty))
 

@@ -21,7 +21,12 @@ def write_report(ratings: DataFrame, movies: DataFrame, folder: str) -> dict[str
     The ratings are reduced to four totals tables first, and the report is derived from those.
     """
     spark = ratings.sparkSession
-    reductions = [movie_totals(ratings, movies), user_totals(ratings), half_day_totals(ratings), totals_by(ratings, "rating")]
+    reductions = [
+        movie_totals(ratings, movies),
+        user_totals(ratings),
+        half_day_totals(ratings),
+        totals_by(ratings, "rating"),
+    ]
     by_movie, by_user, by_half_day, by_rating = map_concurrently(spark, materialize, reductions)
     grains = {"movie": by_movie, "user": by_user}
     tables = {
@@ -58,5 +63,9 @@ def _sections(by_movie: DataFrame, by_user: DataFrame, by_half_day: DataFrame) -
         "release_year": roll_up(by_movie, "release_year"),
         "week": roll_up(with_week(by_half_day), "week"),
     }
-    items = {name: totals.select(totals[0].cast("string").alias("item"), "n", avg_rating()) for name, totals in sections.items()}
-    return stack("section", items)
+    return stack("section", {name: _as_items(totals) for name, totals in sections.items()})
+
+
+def _as_items(totals: DataFrame) -> DataFrame:
+    """A totals table's key is its first column."""
+    return totals.select(totals[0].cast("string").alias("item"), "n", avg_rating())

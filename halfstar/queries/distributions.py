@@ -29,8 +29,8 @@ def _histogram_sql(values: str, width: str) -> str:
 
 
 def _per_movie_and_user_sql(value: str) -> str:
-    values = " UNION ALL ".join(f"SELECT '{grain}', {value} FROM ratings GROUP BY {grain}_id" for grain in ("movie", "user"))
-    return _histogram_sql(values, "(highest - lowest) / 24")
+    values = (f"SELECT '{grain}', {value} FROM ratings GROUP BY {grain}_id" for grain in ("movie", "user"))
+    return _histogram_sql(" UNION ALL ".join(values), "(highest - lowest) / 24")
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

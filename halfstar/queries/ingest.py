@@ -72,7 +72,8 @@ def prepare_dev_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PREPARE_DEV_HOLDOUT_SQL = f"""
-SELECT * EXCLUDE (drawn, held), if(held, 'holdout', 'dev') AS split FROM {held_out(f"({LOAD_RATING_FACTS_SQL})", seed=1)}
+SELECT * EXCLUDE (drawn, held), if(held, 'holdout', 'dev') AS split
+FROM {held_out(f"({LOAD_RATING_FACTS_SQL})", seed=1)}
 """
 
 

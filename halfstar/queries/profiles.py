@@ -61,6 +61,18 @@ FROM ratings GROUP BY user_id
 """
 
 
+def title_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All titles ranked by their number of ratings."""
+    data = Dataset(spark, data_dir)
+    return profiles.rank_titles(movie_totals(data.ratings, data.movies))
+
+
+TITLE_RANKING_SQL = f"""
+SELECT title, count(*) AS n, avg(rating) AS avg_rating, row_number() OVER (ORDER BY n DESC, title) AS place
+FROM {described()} GROUP BY title
+"""
+
+
 def most_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six most rated titles with their mean ratings."""
     data = Dataset(spark, data_dir)

@@ -88,27 +88,31 @@ def clamped(pred: str = "pred") -> str:
     return f"(CASE WHEN {pred} < 0.5 THEN 0.5 WHEN {pred} > 5 THEN 5 ELSE {pred} END)"
 
 
-def drawn(rows: str, seed: int) -> str:
+def drawn(rows: str, seed: int, copies_apart: bool = False) -> str:
     """A subquery of the rated ``rows`` with ``stratum`` and ``drawn``."""
+    ticket = f"md5(concat_ws(':', {seed}, user_id, movie_id, epoch_s{', rating, nth' if copies_apart else ''}))"
     return f"""(
-        WITH pool AS (FROM {rows} WHERE rating IS NOT NULL),
+        WITH pool AS (
+            SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, rating, epoch_s) AS nth
+            FROM {rows} WHERE rating IS NOT NULL
+        ),
         breaks AS (SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS edges FROM pool),
         binned AS (
             SELECT pool.*, greatest(1, len([edge FOR edge IN edges IF edge < rating]))::INTEGER AS stratum
             FROM pool, breaks
         )
-        SELECT *, row_number() OVER (
-                      PARTITION BY stratum ORDER BY md5(concat_ws(':', {seed}, user_id, movie_id, epoch_s)), rating
-                  ) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS drawn
+        SELECT * EXCLUDE (nth),
+               row_number() OVER (PARTITION BY stratum ORDER BY {ticket}, rating)
+                   <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS drawn
         FROM binned
     )"""
 
 
-def held_out(rows: str, seed: int) -> str:
+def held_out(rows: str, seed: int, copies_apart: bool = False) -> str:
     """A subquery of the rated ``rows`` with ``drawn``, and ``held`` for drawn rows that stay out of training."""
     return f"""(
         SELECT * EXCLUDE (stratum),
                drawn AND bool_or(NOT drawn) OVER (PARTITION BY user_id)
                      AND bool_or(NOT drawn) OVER (PARTITION BY movie_id) AS held
-        FROM {drawn(rows, seed)}
+        FROM {drawn(rows, seed, copies_apart)}
     )"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import splits
+from halfstar.operators.sampling import stratified_draw
 from halfstar.plans.datasets import write_nested_split
 from halfstar.queries.shared_sql import drawn, held_out
 from halfstar.sources.dataset import Dataset
@@ -13,18 +14,21 @@ _IS_COVERED_SQL = "user_id IN (SELECT user_id FROM ratings) AND movie_id IN (SEL
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible tenth of the ratings, stratified on the rating's quartiles."""
-    return splits.stratified_draw(Dataset(spark, data_dir).ratings, splits.HOLDOUT_SEED)
+    ratings = Dataset(spark, data_dir).ratings
+    return stratified_draw(ratings, splits.HOLDOUT_SEED, splits.HELD_OUT_FRACTION, copies_apart=True)
 
 
-STRATIFIED_SPLIT_SQL = f"SELECT * FROM {drawn('ratings', seed=1)}"
+STRATIFIED_SPLIT_SQL = f"SELECT * FROM {drawn('ratings', seed=1, copies_apart=True)}"
 
 
 def covered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test sets in which train holds every user and movie of test."""
-    return splits.covered_split(Dataset(spark, data_dir).ratings)
+    return splits.covered_split(Dataset(spark, data_dir).ratings, copies_apart=True)
 
 
-COVERED_SPLIT_SQL = f"SELECT * EXCLUDE (held), if(held, 'test', 'train') AS split FROM {held_out('ratings', seed=2024)}"
+COVERED_SPLIT_SQL = f"""
+SELECT * EXCLUDE (held), if(held, 'test', 'train') AS split FROM {held_out("ratings", seed=2024, copies_apart=True)}
+"""
 
 
 def nested_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,9 @@ def keep_daily_error(
     goal: float = GOAL_RMSE,
 ) -> StreamingQuery:
     """Keep `DAILY_ERROR`: the model's clamped error and bias per UTC date of logging, against the goal."""
-    scored = model.predict(once_per_event(rated(events)), movies).selectExpr("logged_at", "pred_clamped - rating AS error")
-    daily = scored.groupBy(utc_date(F.unix_seconds("logged_at")).alias("log_date")).agg(
+    scored = model.predict(once_per_event(rated(events)), movies)
+    errors = scored.selectExpr("logged_at", "pred_clamped - rating AS error")
+    daily = errors.groupBy(utc_date(F.unix_seconds("logged_at")).alias("log_date")).agg(
         F.expr("count(*) AS n_events"), F.expr("sqrt(avg(error * error)) AS rmse"), F.expr("avg(error) AS mean_error")
     )
     return _keep_current(daily.withColumn("meets_goal", F.col("rmse") < goal), DAILY_ERROR, folder, every)

@@ -22,7 +22,9 @@ def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None)
     what a stop left undone and repeats nothing.
     """
     spark = lines.sparkSession
-    ratings, quarantine, distribution = (Table(spark, f"{folder}/{name}") for name in (RATINGS, QUARANTINE, DISTRIBUTION))
+    ratings = Table(spark, f"{folder}/{RATINGS}")
+    quarantine = Table(spark, f"{folder}/{QUARANTINE}")
+    distribution = Table(spark, f"{folder}/{DISTRIBUTION}")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
@@ -44,5 +46,7 @@ def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None)
 
 def _combined(counts: DataFrame) -> DataFrame:
     return counts.groupBy("rating").agg(
-        F.expr("sum(n) AS n"), F.expr("min(first_epoch_s) AS first_epoch_s"), F.expr("max(last_epoch_s) AS last_epoch_s")
+        F.expr("sum(n) AS n"),
+        F.expr("min(first_epoch_s) AS first_epoch_s"),
+        F.expr("max(last_epoch_s) AS last_epoch_s"),
     )

@@ -65,14 +65,18 @@ def write_awkward_tables(folder: Path) -> str:
         return rng.choice(["{}::{}::{:g}::{}", " 00{} :: {} :: 0{:.2f} :: {} "]).format(user, movie, stars, seconds)
 
     delivered = [row for row in ratings[::5] if None not in row] + [(2, 3, 4.0, 10**9)] * 40
-    delivered += [(rng.randrange(1, 70), rng.randrange(1, 70), rng.choice(STARS), rng.randrange(10**9, 11 * 10**8)) for _ in range(500)]
+    for _ in range(500):
+        user, movie, seconds = rng.randrange(1, 70), rng.randrange(1, 70), rng.randrange(10**9, 11 * 10**8)
+        delivered.append((user, movie, rng.choice(STARS), seconds))
     rating_lines = [line(*row) for row in delivered] + BAD_RATING_LINES + ["9::9::5::9999999999"]
     movie_lines = [f"{i}::{title or ''}::{genres or ''}" for i, title, genres in movies[::2]]
-    movie_lines += [*BAD_MOVIE_LINES, " 003 ::Changed (1990)::", "200::New: One (2008):::A", "200::::", "9::A (1991)::B"]
+    movie_lines += BAD_MOVIE_LINES
+    movie_lines += [" 003 ::Changed (1990)::", "200::New: One (2008):::A", "200::::", "9::A (1991)::B"]
 
     feed = []
     for event_id in range(400):
-        logged_at = datetime(2008, 11, 30, 12, tzinfo=UTC) + timedelta(hours=12 * (event_id // 4), microseconds=-(event_id % 2))
+        noon_or_midnight = datetime(2008, 11, 30, 12, tzinfo=UTC) + timedelta(hours=12 * (event_id // 4))
+        logged_at = noon_or_midnight - timedelta(microseconds=event_id % 2)
         user, movie, stars, seconds = rating(user=rng.choice([None, 1, 90]), movie=rng.choice([None, 3, 903]))
         if event_id % 3:
             seconds = int(logged_at.timestamp()) - rng.choice([0, 0, 3600, 10**6])

@@ -12,7 +12,8 @@ from tests.comparing import run_sql
 
 
 def predictions_with(spark, errors):
-    return local_table(spark, [(3.0, 3.0 + error) for error in errors] + [(None, 3.0)], "rating double, pred_clamped double")
+    rows = [(3.0, 3.0 + error) for error in errors] + [(None, 3.0)]
+    return local_table(spark, rows, "rating double, pred_clamped double")
 
 
 def test_an_error_equal_to_the_rmse_is_not_within_it(spark):

@@ -20,7 +20,7 @@ def evaluate(spark, values, data_type, expression):
 
 def nearest_by_search(seconds: int) -> tuple[date, ...]:
     moment = datetime(1970, 1, 1) + timedelta(seconds=seconds)
-    midnights = [datetime.combine(moment.date(), datetime.min.time()) + timedelta(days) for days in range(190, -190, -1)]
+    midnights = [moment.replace(hour=0, minute=0, second=0) + timedelta(days) for days in range(190, -190, -1)]
     is_boundary = (
         lambda day: True,
         lambda day: day.isoweekday() == 7,
@@ -90,9 +90,11 @@ def test_tie_key_ignores_rounding_noise_only(spark):
 
 
 def test_rmse_skips_unrated_rows_but_not_unpredicted_ones(spark):
-    rows = [(1.0, 4.0), (4.0, 3.0), (2.0, None)]
-    assert local_table(spark, rows, "pred double, rating double").select(rmse("pred")).first()[0] == 5**0.5
-    assert local_table(spark, [*rows, (None, 1.0)], "pred double, rating double").select(rmse("pred")).first()[0] is None
+    def error(rows):
+        return local_table(spark, rows, "pred double, rating double").select(rmse("pred")).first()[0]
+
+    assert error([(1.0, 4.0), (4.0, 3.0), (2.0, None)]) == 5**0.5
+    assert error([(1.0, 4.0), (None, 3.0)]) is None
 
 
 def test_share_leaves_unknowns_out(spark):

@@ -58,7 +58,8 @@ def test_a_catalogue_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path
         merge()
     assert rows_of(read_table(spark, f"{tmp_path}/movies")) == stored
     merged = [(1, "Same", None), (2, None, "B"), (3, "Kept", "C"), (4, "New", "D")]
-    assert merge() == [(*row, outcome) for row, outcome in zip(merged, ["unchanged", "updated", "unchanged", "inserted"])]
+    outcomes = ["unchanged", "updated", "unchanged", "inserted"]
+    assert merge() == [(*row, outcome) for row, outcome in zip(merged, outcomes)]
     assert merge() == [(*row, "unchanged") for row in merged]
 
 

@@ -33,7 +33,8 @@ def data(request):
 
 def train_and_probe_terms(data):
     rows = run_sql(data.folder, TERMS_SQL).to_pandas()
-    return [(side[list(TERMS)].to_numpy(), side.rating.to_numpy()) for side in (rows[rows.is_train], rows[~rows.is_train])]
+    sides = rows[rows.is_train], rows[~rows.is_train]
+    return [(side[list(TERMS)].to_numpy(), side.rating.to_numpy()) for side in sides]
 
 
 def baseline_rmse(data) -> float:
@@ -89,6 +90,14 @@ def test_the_forest_classifies_odd_rows_without_seeing_their_ratings(awkward):
     assert_same_rows(blind.drop("rating"), verdicts.drop("rating").toArrow())
 
 
+def test_the_forest_does_not_depend_on_how_the_ratings_are_stored(small):
+    def verdicts(ratings):
+        forest = fit_like_forest(fit(ratings, factors=MOVIE_AND_USER), ratings, small.movies)
+        return forest.classify(small.probe_ratings, small.movies)
+
+    assert_same_rows(verdicts(small.ratings.repartition(5)), verdicts(small.ratings).toArrow())
+
+
 def test_factors_lower_the_held_out_error_and_are_stored(small, tmp_path):
     model = modelling.write_factor_model(small.ratings, str(tmp_path))
     assert model.predict(small.probe_ratings).select(rmse("pred")).first()[0] < 0.95 * baseline_rmse(small)
@@ -103,7 +112,8 @@ def test_hot_ids_are_spread_over_seats_without_losing_ratings_or_accuracy(small)
     per_seat = as_pandas(residuals.cells).groupby("movie_seat").size()
     assert per_seat.max() <= 110
     assert per_seat.sum() == len(rated_with_movies(small).groupby(["user_id", "movie_id"]))
-    assert residuals.factorize().predict(small.probe_ratings).select(rmse("pred")).first()[0] < 0.95 * baseline_rmse(small)
+    model = residuals.factorize()
+    assert model.predict(small.probe_ratings).select(rmse("pred")).first()[0] < 0.95 * baseline_rmse(small)
 
 
 def test_factor_predictions_cover_odd_rows(awkward):
@@ -116,7 +126,8 @@ def test_factor_predictions_cover_odd_rows(awkward):
 
 def test_selection_tries_every_family_and_the_winner_beats_the_baseline(small):
     table = as_pandas(select_family(small.ratings, small.probe_ratings, small.movies, folds=2)).sort_values("place")
-    assert set(zip(table.family, table.value)) == {(family.name, value) for family in FAMILIES for value in family.values}
+    candidates = {(family.name, value) for family in FAMILIES for value in family.values}
+    assert set(zip(table.family, table.value)) == candidates
     assert table.cv_rmse.is_monotonic_increasing and table.cv_rmse.between(0.6, 1.1).all()
     assert list(table.is_best) == list(table.holdout_rmse.notna()) == [True] + [False] * (len(table) - 1)
     assert table.holdout_rmse.iloc[0] < baseline_rmse(small)

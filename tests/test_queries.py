@@ -29,11 +29,9 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
             assert result.toArrow().column_names == result.columns
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(params["name"], params["tables"]) for params in selected]
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["name"], case["tables"]): pool.submit(check, case["name"], request.getfixturevalue(case["tables"]).folder)
-            for case in selected
-        }
+        yield {case: pool.submit(check, case[0], request.getfixturevalue(case[1]).folder) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 

@@ -42,8 +42,7 @@ def test_lists_skip_long_runs_of_rated_movies(spark, k):
         4: [199],
         5: range(0, n_movies, 2),
     }
-    opinions = [(1, movie, 5 - movie / 50) for movie in seen[1]]
-    ratings = ratings_of(spark, [(user, movie, opinions[movie][2]) for user, movies in seen.items() for movie in movies])
+    ratings = ratings_of(spark, [(user, movie, 5 - movie / 50) for user, rated in seen.items() for movie in rated])
     movies = movies_of(spark, [(movie, None, None) for movie in range(n_movies + 5)])
     lists = recommend(fit(ratings, factors=MOVIE_AND_USER, lam=0), ratings, movies, k)
     assert rows_of(lists.drop("pred")) == [
@@ -74,7 +73,8 @@ def test_the_factor_search_finds_what_scoring_every_pair_finds(spark):
         return local_table(spark, rows, f"{key} bigint, n bigint, effect double, factors array<double>")
 
     model = FactorModel(3.0, 3, side("user_id", 60), side("movie_id", 150))
-    pairs = [(user, movie) for user in range(60) for movie in range(160) if random.random() < (0.98 if user < 4 else 0.1)]
+    share_rated = [0.98] * 4 + [0.1] * 56
+    pairs = [(user, movie) for user in range(60) for movie in range(160) if random.random() < share_rated[user]]
     ratings = ratings_of(spark, [(*pair, 3.0) for pair in pairs + pairs[:50]])
     catalog = list(range(5, 170))
     movies = movies_of(spark, [(movie, None, None) for movie in catalog])

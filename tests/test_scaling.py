@@ -13,6 +13,14 @@ from halfstar.session import map_concurrently
 from halfstar.sources.local import local_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
+JOIN_HEAVY_QUERIES = (
+    "score_with_saved_model",
+    "effect_ablation",
+    "recommend_top_movies",
+    "neighbor_predictions",
+    "yearly_backtest",
+)
+
 
 def final_plan(frame: DataFrame) -> str:
     frame.collect()
@@ -55,7 +63,8 @@ def test_adaptive_execution_can_split_a_join_between_aggregations_on_its_key(hot
 
 def test_large_tables_of_one_key_are_combined_and_small_ones_are_not(spark, shuffling):
     def combined(session):
-        return combine_large([session.range(2).withColumn("a", F.lit(1)), session.range(1, 3).withColumn("b", F.lit(2))], "id")
+        tables = [session.range(2).selectExpr("id", "1 AS a"), session.range(1, 3).selectExpr("id", "2 AS b")]
+        return combine_large(tables, "id")
 
     assert len(combined(spark)) == 2
     assert [rows_of(table) for table in combined(shuffling)] == [[(0, 1, None), (1, 1, 2), (2, None, 2)]]
@@ -76,7 +85,8 @@ def test_only_a_bounded_table_is_forced_into_a_broadcast(shuffling):
 
 
 def test_top_k_per_group_limits_before_it_shuffles(hot_rows):
-    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", final_plan(top_k_per_group(hot_rows, ["key"], 2, ["x"])), re.S)
+    plan = final_plan(top_k_per_group(hot_rows, ["key"], 2, ["x"]))
+    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
 @pytest.mark.parametrize(
@@ -97,10 +107,9 @@ def test_reports_read_only_the_rating_columns_they_need(small, name, columns):
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(shuffling, awkward, monkeypatch):
     monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
     shuffling.conf.set("spark.sql.shuffle.partitions", "8")
-    names = ["score_with_saved_model", "effect_ablation", "recommend_top_movies", "neighbor_predictions", "yearly_backtest"]
 
     def check(name: str) -> None:
         query = all_queries()[name]
         assert_same_rows(query.run(shuffling, awkward.folder), run_sql(awkward.folder, query.sql))
 
-    map_concurrently(shuffling, check, names)
+    map_concurrently(shuffling, check, JOIN_HEAVY_QUERIES)

@@ -57,5 +57,6 @@ def test_quantiles_of_many_groups_keep_their_rank_error(spark):
 
 
 def test_heavy_hitters_are_found_among_many_light_ids(spark):
-    ids = spark.range(0, 100_000, 1, 7).selectExpr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS id")
+    one_heavy_one_nearly = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS id"
+    ids = spark.range(0, 100_000, 1, 7).selectExpr(one_heavy_one_nearly)
     assert rows_of(heavy_hitters(ids, {"any": "id"})) == [("any", -1, 500, 100_000)]

@@ -38,7 +38,7 @@ def deliver(awkward, folder: Path, third: int) -> None:
     ],
     ids=["latest", "weekly", "users", "error"],
 )
-def test_a_table_is_current_after_each_batch_and_survives_a_stop(awkward, model, tmp_path, job, needs_model, output, sql):
+def test_a_table_stays_current_through_a_stop(awkward, model, tmp_path, job, needs_model, output, sql):
     spark, landed, folder = awkward.spark, tmp_path / "rating_feed.parquet", str(tmp_path / "out")
     (tmp_path / "ratings.parquet").symlink_to(awkward.path("ratings"))
 

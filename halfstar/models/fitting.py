@@ -10,9 +10,8 @@ factors that describe the movie are estimated together from sums per combination
 therefore take four passes over the ratings, for one model or for forty.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +20,12 @@ from halfstar.functions import scale
 from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, join_levels, with_catalog_levels
-from halfstar.operators.joins import join_on, lookup_each, reusable_join
+from halfstar.operators.joins import lookup, lookup_each, reusable_join
 from halfstar.operators.totals import rated
-from halfstar.sources.scratch import materialize, materialize_together, materialize_with
+from halfstar.sources.scratch import materialize, materialize_with
 
 DEFAULT_LAM = 5.0
 
-_DESCRIBE_THE_MOVIE = (GENRES, RELEASE_YEAR)
-
 
 @dataclass(frozen=True)
 class Spec:
@@ -137,7 +134,7 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     mu = sql_double(overall["mu"])
     tables = [totals.withColumn(first.value, F.expr(f"{first.value} - {first.count} * {mu}"))]
 
-    passes = [list(group) for _, group in groupby(later, lambda step: step.factor in _DESCRIBE_THE_MOVIE or step)]
+    passes = _group_into_passes(later)
     rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, tables[0])])
     rows = rows.selectExpr(*factors, first.count, first.value, f"rating - {mu} AS _deviation")
     if len(passes) > 1:
@@ -162,6 +159,17 @@ def _interleave(specs: Sequence[Spec]) -> Iterator[_Step]:
         index += 1
 
 
+def _group_into_passes(steps: Sequence[_Step]) -> list[list[_Step]]:
+    """Adjacent steps that describe the movie share a pass: there are no more combinations of them than movies."""
+    passes: list[list[_Step]] = []
+    for step in steps:
+        if passes and {step.factor, passes[-1][-1].factor} <= {GENRES, RELEASE_YEAR}:
+            passes[-1].append(step)
+        else:
+            passes.append([step])
+    return passes
+
+
 def _level_totals(ratings: DataFrame, step: _Step, later_factors: Sequence[str], movies: DataFrame | None) -> DataFrame:
     """Each level's count and sum of ratings. Totals per movie also take along what later steps need of it."""
     levels = join_levels(ratings, [step.factor], movies, [])
@@ -170,34 +178,31 @@ def _level_totals(ratings: DataFrame, step: _Step, later_factors: Sequence[str],
 
 
 def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]) -> list[DataFrame]:
-    """The tables of ``steps``, from one aggregation of ``rows``, which carry the effects of those ``done``."""
-
-    def residual(spec: int) -> str:
-        return " - ".join(["_deviation", *_effects_sql(done, spec)])
+    """The tables of ``steps``, from one aggregation of ``rows``, which carry the effects of those ``done``.
 
+    Several steps share it through cells, the residual sums per combination of their levels.
+    """
+    specs = sorted({spec for step in steps for spec in step.lams})
+    residuals = {spec: " - ".join(["_deviation", *_effects_sql(done, spec)]) for spec in specs}
     if len(steps) == 1:
-        return [materialize(_estimate(rows, steps[0], "count(*)", residual))]
+        return [_estimate(rows, steps[0], "count(*)", residuals)]
 
-    specs = sorted({spec for step in steps for spec in step.lams})
-    sums = ", ".join(f"sum({residual(spec)})" for spec in specs)
-    cells = rows.groupBy(*sorted({step.factor for step in steps})).agg(
-        F.expr("count(*) AS _rows"), F.expr(f"array({sums}) AS _sums")
-    )
+    sums = F.expr(f"array({', '.join(f'sum({residual})' for residual in residuals.values())}) AS _sums")
+    cells = materialize(rows.groupBy(*sorted({step.factor for step in steps})).agg(F.expr("count(*) AS _rows"), sums))
+    residuals = {spec: f"_sums[{slot}]" for slot, spec in enumerate(specs)}
     tables = []
     for step in steps:
-        explained = {spec: " + ".join(["0", *_effects_sql(steps[: len(tables)], spec)]) for spec in specs}
-        left_over = {spec: f"_sums[{slot}] - _rows * ({explained[spec]})" for slot, spec in enumerate(specs)}
-        tables.append(_estimate(cells, step, "sum(_rows)", left_over.get))
-        cells = join_on(cells, tables[-1], step.factor)
-    return materialize_together(tables)
-
-
-def _estimate(source: DataFrame, step: _Step, count: str, residual: Callable[[int], str]) -> DataFrame:
-    """Each level's shrunk mean residual, for every spec of the step."""
-    effects = ", ".join(f"sum({residual(spec)}) / ({count} + {sql_double(lam)})" for spec, lam in step.lams.items())
-    return source.groupBy(step.factor).agg(
-        F.expr(count).alias(step.count), F.expr(f"array({effects})").alias(step.value)
-    )
+        tables.append(_estimate(cells, step, "sum(_rows)", residuals))
+        cells = lookup(cells, tables[-1], step.factor)
+        residuals |= {spec: f"{residuals[spec]} - _rows * {step.effect_sql(spec)}" for spec in step.lams}
+    return tables
+
+
+def _estimate(source: DataFrame, step: _Step, count: str, residuals: Mapping[int, str]) -> DataFrame:
+    """Each level's shrunk mean residual for every spec of the step; ``count`` and ``residuals`` are SQL."""
+    effects = (f"sum({residuals[spec]}) / ({count} + {sql_double(lam)})" for spec, lam in step.lams.items())
+    figures = F.expr(f"{count} AS {step.count}"), F.expr(f"array({', '.join(effects)}) AS {step.value}")
+    return materialize(source.groupBy(step.factor).agg(*figures))
 
 
 def _effects_sql(steps: Sequence[_Step], spec: int) -> list[str]:

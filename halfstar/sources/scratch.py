@@ -9,11 +9,9 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.sources import files
 
@@ -62,10 +60,3 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
     """
     table = materialize(rows)
     return table, table.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
-
-
-def materialize_together(frames: Sequence[DataFrame]) -> list[DataFrame]:
-    """Materialize several frames in one job, so that the shuffles they have in common run only once."""
-    tagged = (frame.withColumn("_frame", F.lit(i)) for i, frame in enumerate(frames))
-    table = materialize(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged))
-    return [table.where(f"_frame = {i}").select(*frame.columns) for i, frame in enumerate(frames)]

@@ -28,7 +28,7 @@ def test_two_accounts_that_rated_everything_count_without_being_multiplied_out(s
     everything = [(user, movie, 1.0 + 4 * (movie % 2)) for user in (1, 2) for movie in range(2000)]
     model = fit_neighbors(ratings_of(spark, [*everything, (3, 1, 5.0), (3, 3, 5.0), (3, 4, 2.0)]))
     tiles, _ = similarity._tiles(model.deviations, [1, 2], similarity.MIN_SHARED, similarity.PRODUCTS_PER_SHARD)
-    assert tiles.selectExpr("sum(size(own) * size(others))").first()[0] == 9
+    assert tiles.selectExpr("sum(size(own) * size(ids))").first()[0] == 9
     assert rows_of(model.nearest()) == [(1, 1, 3, pytest.approx(1), 3), (3, 1, 1, pytest.approx(1), 3)]
 
 

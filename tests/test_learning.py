@@ -138,7 +138,7 @@ def test_selection_shows_the_holdout_to_the_winner_only(spark):
 
     def constant(trial, values):
         shown.extend(values if trial.test is holdout else [])
-        return [trial.test.withColumn("pred", F.lit(value)) for value in values]
+        return [trial.test.select(rmse(F.lit(value))).first()[0] for value in values]
 
     ratings, holdout = ratings_of(spark, [(user, 1, 3.0) for user in range(20)]), ratings_of(spark, [(1, 1, 1.0)])
     families = [Family("constant", "stars", (1.0, 3.5), constant)]

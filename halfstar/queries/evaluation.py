@@ -25,7 +25,7 @@ SELECT n_effects::INTEGER AS n_effects, min(p) AS min_pred, max(p) AS max_pred,
        count(*) FILTER (p < 0.5 - 1e-9 OR p > 5 + 1e-9) AS n_off_scale,
        {sql.rmse("p")} AS rmse, {sql.rmse(sql.clamped("p"))} AS rmse_clamped
 FROM (
-    SELECT *, list_sum([mu, {", ".join(f"{factor}_effect" for factor in sql.FIVE_FACTORS)}][:n_effects + 1]) AS p
+    SELECT *, mu + list_sum([0, {", ".join(f"{factor}_effect" for factor in sql.FIVE_FACTORS)}][:n_effects + 1]) AS p
     FROM range(6) models(n_effects) LEFT JOIN {_UNSHRUNK_SQL} ON true
 )
 GROUP BY n_effects

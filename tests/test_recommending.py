@@ -88,3 +88,4 @@ def test_factor_recommendations_on_odd_rows(awkward):
         model, as_pandas(awkward.ratings).dropna(subset="rating"), list(as_pandas(awkward.movies).movie_id), k=10
     )
     assert_same_rows(recommend_by_factors(model, awkward.ratings, awkward.movies), expected)
+    assert recommend_by_factors(model, awkward.ratings, awkward.movies.limit(0)).isEmpty()

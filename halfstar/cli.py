@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ def recommend(spark: SparkSession, ratings: str, movies: str, output: str) -> No
 
 
 def refresh(spark: SparkSession, ratings: str, events: str, output: str) -> None:
-    """Bring stored movie effects up to date with the finished months of the feed that are not merged yet."""
+    """Bring stored movie effects up to date with whatever the feed holds that is not merged yet."""
     refresh_movie_effects(_ratings(spark, ratings), _stored(spark, events), output)
 
 
@@ -136,6 +137,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
     arguments = vars(_parser().parse_args(argv))
     command: Callable[..., None] = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
     command(SparkSession.getActiveSession() or build_session(f"halfstar {command.__name__}"), **arguments)
 
 

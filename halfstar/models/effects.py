@@ -1,6 +1,5 @@
 """The fitted additive model: a rating is the overall mean plus one effect per factor."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -13,11 +12,7 @@ from halfstar.functions.scale import clamp
 from halfstar.models.factors import join_levels, label
 from halfstar.operators.histograms import Bins, histograms
 from halfstar.operators.joins import stack
-from halfstar.session import map_concurrently
-from halfstar.sources.local import local_table
-from halfstar.sources.tables import read_table, write_table
-
-_HEADER = "mu double, lam double, n bigint, folder string, factors array<struct<name: string, schema: string>>"
+from halfstar.sources.bundles import load_bundle, save_bundle
 
 
 @dataclass(frozen=True)
@@ -81,23 +76,11 @@ class EffectModel:
         return histograms("factor", tables, "effect", Bins(bins))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model under ``path``. The header is committed last, so a stop leaves any older model whole."""
-        folder = f"effects-{uuid.uuid4().hex}"
-        map_concurrently(spark, lambda name: self.effects[name].write.parquet(f"{path}/{folder}/{name}"), self.effects)
-        factors = [(factor, table.schema.toDDL()) for factor, table in self.effects.items()]
-        header = local_table(spark, [(self.mu, self.lam, self.n, folder, factors)], _HEADER)
-        write_table(header, self.header_path(path))
+        """Store the figures, the effect tables and their order under ``path``."""
+        save_bundle(spark, path, {"mu": self.mu, "lam": self.lam, "n": self.n}, self.effects)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EffectModel":
         """The model last saved under ``path``."""
-        header = read_table(spark, cls.header_path(path)).first()
-        effects = {
-            name: spark.read.schema(schema).parquet(f"{path}/{header.folder}/{name}") for name, schema in header.factors
-        }
-        return cls(header.mu, header.lam, header.n, effects)
-
-    @staticmethod
-    def header_path(path: str) -> str:
-        """The table whose existence shows that a whole model is saved under ``path``."""
-        return f"{path}/header"
+        figures, tables = load_bundle(spark, path)
+        return cls(**figures, effects=tables)

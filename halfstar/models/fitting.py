@@ -132,19 +132,20 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
         mu=F.expr(f"sum({first.value}) / sum({first.count})"),
     )
     mu = sql_double(overall["mu"])
-    tables = [totals.withColumn(first.value, F.expr(f"{first.value} - {first.count} * {mu}"))]
+    totals = totals.withColumn(first.value, F.expr(f"{first.value} - {first.count} * {mu}"))
+    rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, totals)])
+    rows = rows.selectExpr(*factors, first.count, first.value, f"rating - {mu} AS _deviation")
 
     passes = _group_into_passes(later)
-    rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, tables[0])])
-    rows = rows.selectExpr(*factors, first.count, first.value, f"rating - {mu} AS _deviation")
     if len(passes) > 1:
         rows = reusable_join(rows, totals)
+    tables: list[DataFrame] = []
     for together in passes:
-        done = steps[: len(tables)]
-        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(done[1:], tables[1:])])
-        tables += _fit_pass(explained, done, together)
-    tables[0] = tables[0].select(first.factor, first.count, first.value)
-    return ModelBank(specs, overall["mu"], overall["n"], steps, tables)
+        done = later[: len(tables)]
+        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(done, tables)])
+        tables += _fit_pass(explained, [first, *done], together)
+    first_table = totals.select(first.factor, first.count, first.value)
+    return ModelBank(specs, overall["mu"], overall["n"], steps, [first_table, *tables])
 
 
 def _interleave(specs: Sequence[Spec]) -> Iterator[_Step]:

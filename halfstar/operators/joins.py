@@ -6,6 +6,7 @@ share. Adaptive execution stays as a backstop; it cannot do this alone, because
 compressed size, which hides a large group of identical rows.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 1000
 CENSUS_FRACTION = 0.01
@@ -111,6 +114,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         fair_share = commonest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
         known[keys] = [key for key, count in commonest.items() if count >= max(fair_share, _MIN_SAMPLED)]
+        logger.info("%d values of %s are hot", len(known[keys]), ", ".join(keys))
     return known[keys]
 
 

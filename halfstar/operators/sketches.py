@@ -52,7 +52,7 @@ def activity_quantiles(
 
 
 def heavy_hitters(ratings: DataFrame, keys: Mapping[str, str], min_share: float = 0.005) -> DataFrame:
-    """The ids that hold at least ``min_share`` of all rows, for each named id column.
+    """The ids that hold at least ``min_share`` of all rows, for each named column of never-null ids.
 
     A frequent-items sketch, which has false positives but misses nothing, names at most ``2 / min_share``
     candidates per column. A second scan counts only those, so the ids themselves are never shuffled.

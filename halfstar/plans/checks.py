@@ -1,10 +1,14 @@
 """Checks that a job runs on what it has written, before it makes that visible."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from halfstar.operators.joins import stack
 from halfstar.operators.splits import flag_covered
 
+logger = logging.getLogger(__name__)
+
 
 class DataCheckError(RuntimeError):
     """A job's output broke one of its guarantees and was not committed."""
@@ -17,6 +21,7 @@ def check_adds_up(whole: DataFrame, **parts: DataFrame) -> None:
     expected = counts.pop("", 0)
     if sum(counts.values()) != expected:
         raise DataCheckError(f"Expected {expected} rows in {' + '.join(parts)}, but found {counts}")
+    logger.info("All %d rows are accounted for: %s", expected, counts)
 
 
 def check_covers(history: DataFrame, held_out: DataFrame) -> None:

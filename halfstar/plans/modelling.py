@@ -83,16 +83,10 @@ def write_recommendations(ratings: DataFrame, movies: DataFrame, path: str, k: i
     return write_table(recommend(fit(ratings, movies, RECOMMENDING_ORDER), ratings, movies, k), path)
 
 
-def write_factor_model(ratings: DataFrame, folder: str) -> FactorModel:
-    """Fit a factor model, store its tables ``user_factors`` and ``movie_factors``, and return it as stored.
-
-    Both tables carry ``mu``, so that they are all it takes to predict.
-    """
-    model = fit_factors(ratings)
-    mu = F.lit(model.mu).cast("double")
-    tables = {"user_factors": model.users.withColumn("mu", mu), "movie_factors": model.movies.withColumn("mu", mu)}
-    users, movies = (table.drop("mu") for table in write_tables(ratings.sparkSession, folder, tables).values())
-    return FactorModel(model.mu, model.rank, users, movies)
+def write_factor_model(ratings: DataFrame, path: str) -> FactorModel:
+    """Fit a factor model, save it with its user and movie factor tables, and return it as saved."""
+    fit_factors(ratings).save(ratings.sparkSession, path)
+    return FactorModel.load(ratings.sparkSession, path)
 
 
 def classify_likes(ratings: DataFrame, rows: DataFrame, movies: DataFrame, folder: str) -> DataFrame:

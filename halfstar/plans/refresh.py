@@ -1,4 +1,11 @@
-"""Keeping shrunk movie effects current from monthly batches of the feed, without rereading the history."""
+"""Keeping shrunk movie effects current from monthly batches of the feed, without rereading the history.
+
+`TOTALS` holds each movie's count and sum, and every merge into it is labelled with its month and size.
+`BATCHES` keeps what each labelled batch contained. So a month that is offered again adds only what it has
+gained: nothing after a stop, and just the new events if it was still open when it was first merged.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,32 +14,51 @@ from halfstar.functions.stats import shrunk_deviation
 from halfstar.functions.times import utc_date
 from halfstar.models.fitting import DEFAULT_LAM
 from halfstar.operators.totals import rated
-from halfstar.plans.checks import DataCheckError
 from halfstar.session import run_concurrently
+from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table, write_table
 
 TOTALS = "totals"
+BATCHES = "batches"
 EFFECTS = "effects"
 
+_MEASURES = ("n", "n_new", "total")
+
+
+class _Batch(NamedTuple):
+    """A month of the feed, such as ``2008-09``, at the time when it held ``size`` ratings."""
+
+    month: str
+    size: int
+
+    @property
+    def label(self) -> str:
+        return f"{self.month}-of-{self.size}"
+
+    @classmethod
+    def labelled(cls, label: str) -> "_Batch":
+        month, size = label.split("-of-")
+        return cls(month, int(size))
+
 
 def refresh_movie_effects(history: DataFrame, feed: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> DataFrame:
-    """Merge the feed into the per-movie `TOTALS`, one UTC month of logging at a time, and rewrite `EFFECTS`.
+    """Merge the feed into the stored totals, one UTC month of logging at a time, and rewrite `EFFECTS`.
 
-    ``history`` is read only by the run that starts the totals. Every merge is labelled with its month and
-    size, so a month that is offered again is skipped. Offer a month once it is over: one that has changed
-    since it was merged raises `DataCheckError` instead of being skipped or counted twice.
+    ``history`` is read only by the run that starts the totals. The feed may drop months that are merged.
     """
-    totals = Table(history.sparkSession, f"{folder}/{TOTALS}")
-    batches, _ = run_concurrently(history.sparkSession, lambda: _monthly_totals(feed), lambda: _start(totals, history))
-    for month, n_events in sorted(batches.groupBy("month").agg(F.sum("n")).collect()):
-        label = f"{month}-of-{n_events}"
-        merged_as = [known for known in totals.labels() if known.startswith(f"{month}-of-")]
-        if not merged_as:
-            batch = batches.where(F.col("month") == month).drop("month")
-            totals.replace(_summed(totals.read().unionByName(batch)), label)
-        elif merged_as != [label]:
-            raise DataCheckError(f"The feed has {n_events} ratings in {month}, which was merged as {merged_as[0]}")
+    spark = history.sparkSession
+    totals, ledger = Table(spark, f"{folder}/{TOTALS}"), Table(spark, f"{folder}/{BATCHES}")
+    monthly, _ = run_concurrently(spark, lambda: _monthly_totals(feed), lambda: _start(totals, history))
+
+    merged = {batch.month: batch for batch in map(_Batch.labelled, totals.labels())}
+    offered = sorted(_Batch(*row) for row in monthly.groupBy("month").agg(F.sum("n")).collect())
+    pending = [batch for batch in offered if batch.month not in merged or batch.size > merged[batch.month].size]
+    if pending:
+        recorded = _record(ledger, monthly, pending)
+        for batch in pending:
+            gain = _gain(recorded, batch, since=merged.get(batch.month))
+            totals.replace(_summed(totals.read().unionByName(gain)), batch.label)
     return write_table(_effects(totals.read(), lam), f"{folder}/{EFFECTS}")
 
 
@@ -46,11 +72,27 @@ def _monthly_totals(feed: DataFrame) -> DataFrame:
     month = F.substring_index(utc_date(F.unix_seconds("logged_at")).cast("string"), "-", 2)
     events = rated(feed).select("event_id", "movie_id", "rating", month.alias("month")).distinct()
     new_rows = events.selectExpr("month", "movie_id", "1L AS n", "1L AS n_new", "rating AS total")
-    return materialize(_summed(new_rows, "month"), partition_by=["month"])
+    return materialize(_summed(new_rows, "month"))
+
+
+def _record(ledger: Table, monthly: DataFrame, batches: list[_Batch]) -> DataFrame:
+    """Add the batches that a stopped run has not recorded already, and return the whole ledger."""
+    new = local_table(ledger.spark, batches, "month string, size bigint")
+    if ledger.exists():
+        new = new.subtract(ledger.read().select("month", "size").distinct())
+    ledger.append(monthly.join(new, "month").sortWithinPartitions("month"))
+    return ledger.read()
+
+
+def _gain(recorded: DataFrame, batch: _Batch, since: _Batch | None) -> DataFrame:
+    """The batch's totals, less those of the earlier batch of its month."""
+    sizes = [batch.size, since.size] if since else [batch.size]
+    both = recorded.where((F.col("month") == batch.month) & F.col("size").isin(sizes))
+    return both.selectExpr("movie_id", *(f"IF(size = {batch.size}, {name}, -{name}) AS {name}" for name in _MEASURES))
 
 
 def _summed(totals: DataFrame, *keys: str) -> DataFrame:
-    return totals.groupBy("movie_id", *keys).agg(*(F.sum(name).alias(name) for name in ("n", "n_new", "total")))
+    return totals.groupBy("movie_id", *keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
 
 def _effects(totals: DataFrame, lam: float) -> DataFrame:

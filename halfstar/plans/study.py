@@ -5,6 +5,7 @@ done. The output folder is tied to its input files, so that a resumed run never
 """
 
 import hashlib
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from halfstar.sources.delimited import read_lines
 from halfstar.sources.schemas import RATING_COLUMNS
 from halfstar.sources.tables import read_table, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def run_study(spark: SparkSession, ratings_file: str, movies_file: str, folder: str) -> DataFrame:
     """Run or resume the study in ``folder``, and return one row with the sizes of the sets and the errors.
@@ -33,14 +36,14 @@ def run_study(spark: SparkSession, ratings_file: str, movies_file: str, folder:
     study = _Study(spark, ratings_file, movies_file, folder.rstrip("/"))
     study.claim_folder()
     study.run(study.prepare)
-    run_concurrently(
-        spark, lambda: study.run(study.split, study.tune, study.finish), lambda: study.run(study.explore)
-    )
+    run_concurrently(spark, lambda: study.run(study.split, study.tune, study.finish), lambda: study.run(study.explore))
     return study.summary()
 
 
 @dataclass(frozen=True)
 class _Study:
+    """The stages. Each reads only the input files and the tables of earlier stages."""
+
     spark: SparkSession
     ratings_file: str
     movies_file: str
@@ -60,9 +63,12 @@ class _Study:
     def run(self, *stages: Callable[[], None]) -> None:
         for stage in stages:
             marker = f"{self.folder}/_progress/{stage.__name__}"
-            if not files.glob(self.spark, marker):
-                stage()
-                files.create_marker(self.spark, marker)
+            if files.glob(self.spark, marker):
+                logger.info("Stage %s was finished earlier", stage.__name__)
+                continue
+            logger.info("Starting stage %s", stage.__name__)
+            stage()
+            files.create_marker(self.spark, marker)
 
     def prepare(self) -> None:
         lines = (read_lines(self.spark, path) for path in (self.ratings_file, self.movies_file))

@@ -8,7 +8,6 @@ broadcast and a shuffle. Each application gets a folder of its own, which goes a
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,11 +43,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{_run_folders[root]}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ readers always see a whole table. A label names the batch behind a write, so tha
 has already been applied. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from halfstar.session import map_concurrently
 from halfstar.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A table's content, or a function that builds it where building already runs Spark jobs.
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -104,6 +107,7 @@ class Table:
 
         def commit() -> DataFrame:
             files.create_marker(self.spark, f"{folder}/{MARKER}")
+            logger.info("Committed %s", folder)
             committed.append(version)
             self._schema = rows.schema
             return stored

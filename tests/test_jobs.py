@@ -77,13 +77,16 @@ def test_a_ratings_merge_keeps_the_newest_and_can_be_repeated(spark, tmp_path):
         ]
 
 
-def test_a_stopped_refresh_resumes_without_the_history_and_counts_no_month_twice(awkward, empty, tmp_path):
-    with stop_before_commit("totals/000003"), pytest.raises(Stopped):
-        refresh.refresh_movie_effects(awkward.ratings, awkward.rating_feed, str(tmp_path))
-    effects = refresh.refresh_movie_effects(empty.ratings, awkward.rating_feed, str(tmp_path))
-    assert_same_rows(effects, run_sql(awkward.folder, REFRESH_MOVIE_EFFECTS_SQL))
-    with pytest.raises(DataCheckError, match="was merged as"):
-        refresh.refresh_movie_effects(empty.ratings, awkward.rating_feed.where("user_id != 1"), str(tmp_path))
+def test_a_refresh_counts_each_event_once_through_stops_growing_months_and_expiry(awkward, empty, tmp_path):
+    def run(history, feed):
+        return refresh.refresh_movie_effects(history, feed, str(tmp_path))
+
+    run(awkward.ratings, awkward.rating_feed.where("event_id < 100"))
+    with stop_before_commit("totals/000005"), pytest.raises(Stopped):
+        run(empty.ratings, awkward.rating_feed)
+    expected = run_sql(awkward.folder, REFRESH_MOVIE_EFFECTS_SQL)
+    assert_same_rows(run(empty.ratings, awkward.rating_feed), expected)
+    assert_same_rows(run(empty.ratings, awkward.rating_feed.where("event_id >= 100")), expected)
 
 
 def test_holdout_ratings_do_not_reach_the_final_model(small, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import rmse
-from halfstar.models.factorization import ResidualMatrix
+from halfstar.models.factorization import FactorModel, ResidualMatrix
 from halfstar.models.factors import MOVIE_AND_USER
 from halfstar.models.fitting import fit
 from halfstar.models.forest import fit_like_forest
@@ -101,8 +101,8 @@ def test_the_forest_does_not_depend_on_how_the_ratings_are_stored(small):
 def test_factors_lower_the_held_out_error_and_are_stored(small, tmp_path):
     model = modelling.write_factor_model(small.ratings, str(tmp_path))
     assert model.predict(small.probe_ratings).select(rmse("pred")).first()[0] < 0.95 * baseline_rmse(small)
-    for key in ("user", "movie"):
-        stored = as_pandas(read_table(small.spark, f"{tmp_path}/{key}_factors"))
+    loaded = FactorModel.load(small.spark, str(tmp_path))
+    for key, stored in (("user", as_pandas(loaded.users)), ("movie", as_pandas(loaded.movies))):
         assert sorted(stored[f"{key}_id"]) == sorted(set(rated_with_movies(small)[f"{key}_id"]))
         assert set(stored.factors.map(len)) == {model.rank}
 

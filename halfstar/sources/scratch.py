@@ -59,3 +59,12 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
     """
     table = materialize(rows)
     return table, table.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable Spark checkpoint. Bulkier than `materialize`, but it keeps the partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    root = checkpoint_root(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return rows.checkpoint()

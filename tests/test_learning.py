@@ -9,7 +9,7 @@ from halfstar.functions.stats import rmse
 from halfstar.models.factorization import FactorModel, ResidualMatrix
 from halfstar.models.factors import MOVIE_AND_USER
 from halfstar.models.fitting import fit
-from halfstar.models.forest import fit_like_forest
+from halfstar.models.forest import _examples, fit_like_forest
 from halfstar.models.regression import TERMS, fit_linear, fit_logistic, logistic_report
 from halfstar.models.selection import FAMILIES, Family, select_family
 from halfstar.plans import modelling
@@ -98,6 +98,11 @@ def test_the_forest_does_not_depend_on_how_the_ratings_are_stored(small):
     assert_same_rows(verdicts(small.ratings.repartition(5)), verdicts(small.ratings).toArrow())
 
 
+def test_the_forest_learns_from_rows_that_spark_may_read_again_after_a_failure(small):
+    examples = _examples(fit(small.ratings, factors=MOVIE_AND_USER), small.ratings, small.movies, F.lit(1))
+    assert examples._jdf.rdd().outputDeterministicLevel().toString() == "DETERMINATE"
+
+
 def test_factors_lower_the_held_out_error_and_are_stored(small, tmp_path):
     model = modelling.write_factor_model(small.ratings, str(tmp_path))
     assert model.predict(small.probe_ratings).select(rmse("pred")).first()[0] < 0.95 * baseline_rmse(small)

@@ -51,12 +51,13 @@ def with_effects(rows: str, factors: Sequence[str], fit: str = "lam") -> str:
 
     It adds ``mu``, ``pred`` and, per factor, columns such as ``week_n`` and ``week_effect``.
     """
-    query = f"SELECT *, avg(rating) FILTER (is_train) OVER (PARTITION BY {fit}) AS mu, mu AS pred FROM {rows}"
+    query = f"SELECT *, avg(if(is_train, rating, NULL)) OVER (PARTITION BY {fit}) AS mu, mu AS pred FROM {rows}"
     for factor in factors:
         query = f"""
         SELECT * REPLACE (pred + {factor}_effect AS pred) FROM (
-            SELECT *, count(*) FILTER (is_train) OVER level AS {factor}_n,
-                   coalesce(sum(rating - pred) FILTER (is_train) OVER level / ({factor}_n + lam), 0) AS {factor}_effect
+            SELECT *, count(if(is_train, 1, NULL)) OVER level AS {factor}_n,
+                   coalesce(sum(if(is_train, rating - pred, NULL)) OVER level / ({factor}_n + lam), 0)
+                       AS {factor}_effect
             FROM ({query}) WINDOW level AS (PARTITION BY {fit}, {factor})
         )"""
     return f"({query})"

@@ -29,20 +29,31 @@ class EffectModel:
     effects: Mapping[str, DataFrame]
 
     def predict(
-        self, rows: DataFrame, movies: DataFrame | None = None, on_missing: Literal["zero", "null"] = "zero"
+        self,
+        rows: DataFrame,
+        movies: DataFrame | None = None,
+        on_missing: Literal["zero", "null"] = "zero",
+        census: DataFrame | None = None,
     ) -> DataFrame:
         """Add ``pred``, ``pred_clamped`` (limited to the scale) and ``n_missing`` (levels unseen in fitting).
 
         An unseen level adds nothing to the prediction, or makes it null if ``on_missing`` is ``"null"``.
+        ``rows`` may be a stream; ``census`` then names stored ratings that show which ids are hot.
         """
         if on_missing not in ("zero", "null"):
             raise ValueError(f"on_missing must be 'zero' or 'null', not {on_missing!r}")
         n_missing = F.expr(" + ".join(["0", *(f"int({label(factor)}_effect IS NULL)" for factor in self.effects)]))
         pred = self.prediction() if on_missing == "zero" else F.when(n_missing == 0, self.prediction())
-        scored = self.with_effects(rows, movies).withColumn("pred", pred)
+        scored = self.with_effects(rows, movies, census=census).withColumn("pred", pred)
         return scored.select(*rows.columns, "pred", clamp("pred").alias("pred_clamped"), n_missing.alias("n_missing"))
 
-    def with_effects(self, rows: DataFrame, movies: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def with_effects(
+        self,
+        rows: DataFrame,
+        movies: DataFrame | None = None,
+        keep: Sequence[str] = (),
+        census: DataFrame | None = None,
+    ) -> DataFrame:
         """Add each factor's level with its effect and count, as in ``movie_effect`` and ``movie_n``.
 
         Both are null for an unseen level. ``keep`` names further factors to bring along in the same joins.
@@ -51,7 +62,7 @@ class EffectModel:
             (factor, table.toDF(factor, f"{label(factor)}_n", f"{label(factor)}_effect"))
             for factor, table in self.effects.items()
         ]
-        return join_levels(rows, [*self.effects, *keep], movies, tables)
+        return join_levels(rows, [*self.effects, *keep], movies, tables, census)
 
     def prediction(self) -> Column:
         """The unclamped prediction, over the output of `with_effects`."""

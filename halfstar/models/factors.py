@@ -29,7 +29,11 @@ def label(factor: str) -> str:
 
 
 def join_levels(
-    rows: DataFrame, factors: Collection[str], movies: DataFrame | None, tables: Sequence[tuple[str, DataFrame]]
+    rows: DataFrame,
+    factors: Collection[str],
+    movies: DataFrame | None,
+    tables: Sequence[tuple[str, DataFrame]],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Give ``rows`` a column for each of ``factors``, and look them up in the ``(factor, table)`` pairs.
 
@@ -41,7 +45,7 @@ def join_levels(
     if missing := sorted(set(factors) - at_hand):
         per_movie.append(_catalog(movies, missing))
     others = [(factor, table) for factor, table in tables if factor != MOVIE]
-    return lookup_each(rows, [(MOVIE, table) for table in combine_large(per_movie, MOVIE)] + others)
+    return lookup_each(rows, [(MOVIE, table) for table in combine_large(per_movie, MOVIE)] + others, census)
 
 
 def with_catalog_levels(

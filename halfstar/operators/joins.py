@@ -35,20 +35,21 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with equal ``keys``; null matches null.
 
-    ``how`` is ``"left"`` or ``"inner"``. Where ``rows`` are costly to compute, ``census`` can name cheaper
-    rows with the same keys, in which to look for the hot ones. The result never depends on what is found.
+    ``how`` is ``"left"`` or ``"inner"``. Where ``rows`` are costly to compute, or a stream, ``census`` can name
+    stored rows with similar keys in which to look for the hot ones. The result never depends on what is found.
     """
     census = rows if census is None else census
-    if not (rows.isStreaming or fits_broadcast(table) or fits_broadcast(census)) and (hot := _hot_keys(census, keys)):
+    if not (census.isStreaming or fits_broadcast(table) or fits_broadcast(census)) and (hot := _hot_keys(census, keys)):
         return join_on(*_salted(rows, table, keys, hot), *keys, "_salt", how=how).drop("_salt")
     return join_on(rows, table, *keys, how=how)
 
 
-def lookup_each(rows: DataFrame, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+def lookup_each(rows: DataFrame, tables: Iterable[tuple[str, DataFrame]], census: DataFrame | None = None) -> DataFrame:
     """`lookup` in each of the ``(key, table)`` pairs in turn. A key may come from an earlier table."""
+    census = rows if census is None else census
     joined = rows
     for key, table in tables:
-        joined = lookup(joined, table, key, census=rows if key in rows.columns else None)
+        joined = lookup(joined, table, key, census=census if key in census.columns else None)
     return joined
 
 

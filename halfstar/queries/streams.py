@@ -23,7 +23,7 @@ _HISTORY_AND_EVENTS_SQL = f"""(
 def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live rating once, with its movie's title, genres and release year and its week."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "enriched")
-    feed.enrich_events(_events(data), data.movies, folder).awaitTermination()
+    feed.enrich_events(_events(data), data.movies, folder, census=data.rating_feed).awaitTermination()
     return spark.read.parquet(f"{folder}/{feed.EVENTS}")
 
 
@@ -59,7 +59,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC
 def stream_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' effects updated from live ratings, against the history's fixed movie effects."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "users")
-    feed.keep_user_effects(_events(data), fit(data.ratings, factors=MOVIE_AND_USER), folder).awaitTermination()
+    model = fit(data.ratings, factors=MOVIE_AND_USER)
+    feed.keep_user_effects(_events(data), model, folder, census=data.rating_feed).awaitTermination()
     return feed.USER_EFFECTS.open(spark, folder).read()
 
 
@@ -73,7 +74,8 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved movie and user model's error on each day's live ratings, against the goal."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "error")
     fit(data.ratings, factors=MOVIE_AND_USER).save(spark, f"{folder}/model")
-    feed.keep_daily_error(_events(data), EffectModel.load(spark, f"{folder}/model"), folder).awaitTermination()
+    model = EffectModel.load(spark, f"{folder}/model")
+    feed.keep_daily_error(_events(data), model, folder, census=data.rating_feed).awaitTermination()
     return feed.DAILY_ERROR.open(spark, folder).read()
 
 

@@ -1,4 +1,8 @@
-"""Jobs over the live rating feed. Each takes the stream from `halfstar.streaming.sources.read_feed`."""
+"""Jobs over the live rating feed. Each takes the stream from `halfstar.streaming.sources.read_feed`.
+
+A stream cannot be sampled ahead of a join. The jobs that join therefore take a ``census``, such as the events
+logged so far, and salt the users and movies that are hot in it when they start.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -41,9 +45,11 @@ USER_EFFECTS = Output("user_effects", ("user_id",), ("n_new",))
 DAILY_ERROR = Output("daily_error", ("log_date",), ("n_events",))
 
 
-def enrich_events(events: DataFrame, movies: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def enrich_events(
+    events: DataFrame, movies: DataFrame, folder: str, every: str | None = None, census: DataFrame | None = None
+) -> StreamingQuery:
     """Append each event once, with title, genres, release year and week, to the Parquet folder `EVENTS`."""
-    enriched = add_features(once_per_event(events), movies).drop("logged_at", "rated_at")
+    enriched = add_features(once_per_event(events), movies, census).drop("logged_at", "rated_at")
     writer = enriched.writeStream.format("parquet").option("path", f"{folder}/{EVENTS}")
     return sinks.start(events.sparkSession, writer, folder, every)
 
@@ -71,7 +77,9 @@ def keep_weekly_ratings(events: DataFrame, folder: str, every: str | None = None
     return _keep_current(weekly, WEEKLY_RATINGS, folder, every)
 
 
-def keep_user_effects(events: DataFrame, model: EffectModel, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_user_effects(
+    events: DataFrame, model: EffectModel, folder: str, every: str | None = None, census: DataFrame | None = None
+) -> StreamingQuery:
     """Keep `USER_EFFECTS`: each active user's effect over their history and their events together.
 
     ``model`` is a movie and user model, whose mean and movie effects stay fixed. Only the users that a
@@ -79,7 +87,7 @@ def keep_user_effects(events: DataFrame, model: EffectModel, folder: str, every:
     """
     if tuple(model.effects) != MOVIE_AND_USER:
         raise ValueError(f"Expected a model of {MOVIE_AND_USER}, not of {tuple(model.effects)}")
-    scored = model.leading(1).predict(once_per_event(rated(events)))
+    scored = model.leading(1).predict(once_per_event(rated(events)), census=census)
     live = scored.groupBy(USER).agg(F.expr("count(*) AS n_new"), F.expr("sum(rating - pred) AS live_residual"))
     past = model.effects[USER].select(
         USER, F.col("n").alias("n_past"), (F.col("effect") * (F.col("n") + model.lam)).alias("past_residual")
@@ -99,10 +107,11 @@ def keep_daily_error(
     folder: str,
     every: str | None = None,
     movies: DataFrame | None = None,
+    census: DataFrame | None = None,
     goal: float = GOAL_RMSE,
 ) -> StreamingQuery:
     """Keep `DAILY_ERROR`: the model's clamped error and bias per UTC date of logging, against the goal."""
-    scored = model.predict(once_per_event(rated(events)), movies)
+    scored = model.predict(once_per_event(rated(events)), movies, census=census)
     errors = scored.selectExpr("logged_at", "pred_clamped - rating AS error")
     daily = errors.groupBy(utc_date(F.unix_seconds("logged_at")).alias("log_date")).agg(
         F.expr("count(*) AS n_events"), F.expr("sqrt(avg(error * error)) AS rmse"), F.expr("avg(error) AS mean_error")

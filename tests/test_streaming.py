@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from halfstar.models.factors import MOVIE, MOVIE_AND_USER
 from halfstar.models.fitting import fit
 from halfstar.queries import streams
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import read_table
 from halfstar.streaming import feed, landing
 from halfstar.streaming.sources import read_arriving_lines, read_feed
@@ -83,6 +84,19 @@ def test_each_event_is_stored_once_across_restarts(awkward, tmp_path):
     assert_same_rows(stored, run_sql(awkward.folder, streams.STREAM_ENRICH_FEED_SQL))
 
 
+def test_hot_ids_of_a_census_are_salted_without_changing_the_result(shuffling, awkward, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    shuffling.conf.set("spark.sql.shuffle.partitions", "8")
+    data = Dataset(shuffling, awkward.folder)
+    events, model = read_feed(shuffling, data.path("rating_feed")), fit(data.ratings, factors=MOVIE_AND_USER)
+    job = feed.keep_daily_error(events, model, str(tmp_path), census=data.rating_feed)
+    job.awaitTermination()
+    job.explain()
+    assert "_salt" in capsys.readouterr().out
+    expected = run_sql(awkward.folder, streams.STREAM_MODEL_ERROR_SQL)
+    assert_same_rows(feed.DAILY_ERROR.open(shuffling, str(tmp_path)).read(), expected)
+
+
 def test_landed_files_are_ingested_once_although_a_batch_stops_halfway(spark, tmp_path):
     landed, folder = tmp_path / "in", str(tmp_path / "out")
     landed.mkdir()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -54,10 +55,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Call ``jobs`` from several threads, so that their Spark jobs share the cluster, and return their results.
 
-    The threads inherit the caller's job group and scheduler pool.
+    The threads inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
 
 

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -46,11 +49,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application exits."""
+    file_system, location = _create_folder(spark, path)
+    file_system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh name under ``parent``, and remove it when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _create_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def _create_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    return file_system, location
 
 
 def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:

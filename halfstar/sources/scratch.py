@@ -3,11 +3,15 @@
 A result that later steps read more than once is written as Parquet rather than cached. It then survives
 the loss of any executor, its lineage is cut, and Spark knows its true size when it chooses between a
 broadcast and a shuffle. Each application gets a folder of its own, which goes away when it exits.
+A job whose results are stored elsewhere frees its share sooner, with `scratch_scope`.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,7 +45,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             folder = f"{root}/halfstar-{uuid.uuid4().hex}"
             files.create_temporary_folder(spark, folder)
             _run_folders[root] = folder
-        return f"{_run_folders[root]}/{name}-{uuid.uuid4().hex}"
+        parent = _run_folders[root]
+        if scope := _scope.get():
+            parent = scope.enter_context(files.temporary_folder(spark, parent))
+        return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block or decorated function, and its threads, when it ends."""
+    with ExitStack() as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from halfstar.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 MAX_BROADCAST_ROWS = 500_000
-MAX_HOT_KEYS = 1000
 CENSUS_FRACTION = 0.01
 
 _MIN_SAMPLED = 30  # rarer in the sample, and a key's share is mostly chance
@@ -28,6 +27,7 @@ _SALTS_PER_PARTITION = 4  # salts are hashed to partitions, and it takes several
 _NO_INTEGER = -(2**63)
 
 _censuses: WeakKeyDictionary[DataFrame, dict[Sequence[str], list[int]]] = WeakKeyDictionary()
+_estimated_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup(
@@ -35,11 +35,11 @@ def lookup(
 ) -> DataFrame:
     """Add the other columns of ``table`` to the ``rows`` with equal ``keys``; null matches null.
 
-    ``how`` is ``"left"`` or ``"inner"``. Where ``rows`` are costly to compute, or a stream, ``census`` can name
+    ``how`` is ``"left"`` or ``"inner"``. Where ``rows`` are costly to compute, ``census`` can name
     stored rows with similar keys in which to look for the hot ones. The result never depends on what is found.
     """
     census = rows if census is None else census
-    if not (census.isStreaming or fits_broadcast(table) or fits_broadcast(census)) and (hot := _hot_keys(census, keys)):
+    if not (fits_broadcast(table) or fits_broadcast(census)) and (hot := _hot_keys(census, keys)):
         return join_on(*_salted(rows, table, keys, hot), *keys, "_salt", how=how).drop("_salt")
     return join_on(rows, table, *keys, how=how)
 
@@ -80,9 +80,13 @@ def reusable_join(joined: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the size that Spark broadcasts of its own accord."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether ``table`` is within the size that Spark broadcasts of its own accord.
+
+    PySpark has no public call for the optimiser's estimate or its parsed limit, so this asks the JVM.
+    """
+    if table not in _estimated_bytes:
+        _estimated_bytes[table] = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _estimated_bytes[table] <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_few(table: DataFrame, at_most: int) -> DataFrame:
@@ -112,8 +116,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     known = _censuses.setdefault(rows, {})
     if keys not in known:
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(CENSUS_FRACTION, seed=0)
-        commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        fair_share = commonest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        n_partitions = shuffle_partitions(rows.sparkSession)  # no more keys than that can each fill one
+        commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(n_partitions + 1))
+        fair_share = commonest.pop(None, 0) / n_partitions
         known[keys] = [key for key, count in commonest.items() if count >= max(fair_share, _MIN_SAMPLED)]
         logger.info("%d values of %s are hot", len(known[keys]), ", ".join(keys))
     return known[keys]

@@ -18,8 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 SPAN = 0.75
 CURVE_STEPS = 80
 MIN_NEIGHBORS = 6  # leaves at least four points with weight, one more than a quadratic needs
-MAX_POINTS = 20_000  # more than all four-digit years, and than the weeks that ten digits of seconds reach
-_TARGETS_PER_BLOCK = 128
+_WEIGHTS_PER_BLOCK = 1 << 15  # few enough to stay in the processor's cache
 
 
 def loess(
@@ -44,8 +43,6 @@ def loess(
 
 
 def _fit_series(points: pa.Table, span: float, steps: int) -> pa.Table:
-    if points.num_rows > MAX_POINTS:
-        raise ValueError(f"A series of {points.num_rows} points is too long for local regression; fit a spline")
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
     neighbors = int(span * len(x))
     grid = fit = se = np.empty(0)
@@ -61,8 +58,9 @@ def _fit_series(points: pa.Table, span: float, steps: int) -> pa.Table:
 def _residual_variance(x: np.ndarray, y: np.ndarray, neighbors: int) -> float:
     """The squared residuals over their equivalent degrees of freedom, a block of points at a time."""
     squared_residuals = freedom = 0.0
-    for start in range(0, len(x), _TARGETS_PER_BLOCK):
-        own = np.arange(start, min(start + _TARGETS_PER_BLOCK, len(x)))
+    block = max(1, _WEIGHTS_PER_BLOCK // len(x))
+    for start in range(0, len(x), block):
+        own = np.arange(start, min(start + block, len(x)))
         residual_weights = -_fit_weights(x, x[own], neighbors)
         residual_weights[own - start, own] += 1
         squared_residuals += np.square(residual_weights @ y).sum()
@@ -79,7 +77,8 @@ def _fit_weights(x: np.ndarray, targets: np.ndarray, neighbors: int) -> np.ndarr
     offset = x - targets[:, None]
     radius = np.partition(np.abs(offset), neighbors - 1, axis=1)[:, neighbors - 1, None]
     offset /= radius
-    tricube = np.clip(1 - np.abs(offset) ** 3, 0, None) ** 3
+    nearness = np.clip(1 - np.abs(offset * offset * offset), 0, None)
+    tricube = nearness * nearness * nearness
 
     def inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (tricube * left * right).sum(axis=1, keepdims=True)

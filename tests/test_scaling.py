@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, combine_large, join_on, lookup
+from halfstar.operators.joins import MAX_BROADCAST_ROWS, _hot_keys, broadcast_if_few, combine_large, join_on, lookup
 from halfstar.operators.ranking import top_k_per_group
 from halfstar.queries.index import all_queries
 from halfstar.session import map_concurrently
@@ -49,6 +49,13 @@ def test_lookup_spreads_hot_keys_and_identical_rows_over_many_tasks(hot_rows, da
     assert_same_rows(joined, join_on(rows, counts, "key").toArrow())
 
 
+def test_every_key_over_its_fair_share_is_hot_however_many_there_are(shuffling, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    monkeypatch.setattr("halfstar.operators.joins.shuffle_partitions", lambda spark: 20_000)
+    rows = shuffling.range(100_000).selectExpr("IF(id < 90000, id % 3000, id) AS key")
+    assert len(_hot_keys(rows, ("key",))) == 3000
+
+
 def test_salting_matches_keys_of_different_widths(hot_rows):
     rows = hot_rows.selectExpr("int(key) AS key")
     assert lookup(rows, hot_rows.groupBy("key").count(), "key", how="inner").count() == 60_000

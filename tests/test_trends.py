@@ -118,3 +118,9 @@ def test_a_weighted_spline_as_a_column_matches_the_formula_and_stays_level_outsi
     *values, unknown = (row[0] for row in places.select(spline.at(F.col("x"))).collect())
     np.testing.assert_allclose(values, [fit[0], *fit, fit[-1]], atol=1e-9)
     assert unknown is None
+
+
+def test_a_long_series_is_fitted(spark):
+    points = spark.range(20_001).selectExpr("id / 20000 AS x", "1 + x * x AS y")
+    curve = as_pandas(loess(points, "x", "y"))
+    np.testing.assert_allclose(curve.fit, 1 + np.linspace(0, 1, 80) ** 2)

@@ -1,8 +1,12 @@
 """Neighbour search and recommendations against exhaustive versions."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.models import similarity
@@ -13,13 +17,18 @@ from halfstar.models.fitting import fit
 from halfstar.models.neighbors import fit_neighbors
 from halfstar.models.recommend import recommend
 from halfstar.queries.learning import MOVIE_NEIGHBORS_SQL, NEIGHBOR_PREDICTIONS_SQL
+from halfstar.sources import schemas
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.local import local_table
+from halfstar.sources.scratch import checkpoint_root
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.frames import as_pandas, movies_of, ratings_of
+from tests.frames import as_pandas, movies_of, ratings_of, write_parquet
 
 
-def test_neighbours_are_the_same_with_sliced_movies_and_chunked_users(awkward):
-    model = fit_neighbors(awkward.ratings, products_per_shard=200)
+@pytest.mark.parametrize("products_per_shard", [20, 200])
+def test_neighbours_are_the_same_with_sliced_movies_and_chunked_users(awkward, products_per_shard, monkeypatch):
+    monkeypatch.setattr(similarity, "_MAX_SINGLE_SHARD_TASKS", 4)
+    model = fit_neighbors(awkward.ratings, products_per_shard)
     assert_same_rows(model.nearest(), run_sql(awkward.folder, MOVIE_NEIGHBORS_SQL))
     assert_same_rows(model.predict_pairs(awkward.probe_ratings), run_sql(awkward.folder, NEIGHBOR_PREDICTIONS_SQL))
 
@@ -27,11 +36,32 @@ def test_neighbours_are_the_same_with_sliced_movies_and_chunked_users(awkward):
 def test_two_accounts_that_rated_everything_count_without_being_multiplied_out(spark):
     everything = [(user, movie, 1.0 + 4 * (movie % 2)) for user in (1, 2) for movie in range(2000)]
     model = fit_neighbors(ratings_of(spark, [*everything, (3, 1, 5.0), (3, 3, 5.0), (3, 4, 2.0)]))
-    tiles, _ = similarity._tiles(model.deviations, [1, 2], similarity.MIN_SHARED, similarity.PRODUCTS_PER_SHARD)
+    rule = similarity._rule(model.users, 10, similarity.MIN_SHARED)
+    tiles, _ = similarity._Search(model.deviations, "true", rule, similarity.PRODUCTS_PER_SHARD).tiles(sliced=False)
     assert tiles.selectExpr("sum(size(own) * size(ids))").first()[0] == 9
     assert rows_of(model.nearest()) == [(1, 1, 3, pytest.approx(1), 3), (3, 1, 1, pytest.approx(1), 3)]
 
 
+def test_five_accounts_that_rated_everything_cost_rows_in_proportion_to_the_catalogue(spark, tmp_path):
+    def stored_rows(n_movies: int) -> int:
+        random, data = np.random.default_rng(0), Dataset(spark, str(tmp_path / str(n_movies)))
+        Path(data.folder).mkdir()
+        ratings = [(user, movie, random.integers(1, 11) / 2, 0) for user in range(5) for movie in range(n_movies)]
+        probe = [(user, movie, 3.0, 0) for user in range(6) for movie in range(8)]
+        write_parquet(ratings, schemas.RATINGS, Path(data.path("ratings")))
+        write_parquet(probe, schemas.RATINGS, Path(data.path("probe_ratings")))
+
+        scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+        earlier = set(scratch.rglob("*.parquet"))
+        model = fit_neighbors(data.ratings, products_per_shard=1600)
+        assert_same_rows(model.nearest(), run_sql(data.folder, MOVIE_NEIGHBORS_SQL))
+        assert_same_rows(model.predict_pairs(data.probe_ratings), run_sql(data.folder, NEIGHBOR_PREDICTIONS_SQL))
+        return sum(pq.read_metadata(file).num_rows for file in set(scratch.rglob("*.parquet")) - earlier)
+
+    with patch.object(similarity, "_MAX_SINGLE_SHARD_TASKS", 4):
+        assert stored_rows(320) <= 2 * stored_rows(160)
+
+
 @pytest.mark.parametrize("k", [3, 70])
 def test_lists_skip_long_runs_of_rated_movies(spark, k):
     n_movies = 200

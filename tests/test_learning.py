@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import rmse
-from halfstar.models.factorization import FactorModel, ResidualMatrix
+from halfstar.models.factorization import PENALTY, FactorModel, factorize, fit_factors
 from halfstar.models.factors import MOVIE_AND_USER
-from halfstar.models.fitting import fit
+from halfstar.models.fitting import DEFAULT_LAM, fit
 from halfstar.models.forest import _examples, fit_like_forest
 from halfstar.models.regression import TERMS, fit_linear, fit_logistic, logistic_report
 from halfstar.models.selection import FAMILIES, Family, select_family
 from halfstar.plans import modelling
 from halfstar.queries import learning
 from halfstar.queries import shared_sql as sql
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.frames import as_pandas, movies_of, rated_with_movies, ratings_of
@@ -112,13 +113,32 @@ def test_factors_lower_the_held_out_error_and_are_stored(small, tmp_path):
         assert set(stored.factors.map(len)) == {model.rank}
 
 
-def test_hot_ids_are_spread_over_seats_without_losing_ratings_or_accuracy(small):
-    residuals = ResidualMatrix.of(fit(small.ratings, factors=MOVIE_AND_USER), small.ratings, ratings_per_seat=100)
-    per_seat = as_pandas(residuals.cells).groupby("movie_seat").size()
-    assert per_seat.max() <= 110
-    assert per_seat.sum() == len(rated_with_movies(small).groupby(["user_id", "movie_id"]))
-    model = residuals.factorize()
-    assert model.predict(small.probe_ratings).select(rmse("pred")).first()[0] < 0.95 * baseline_rmse(small)
+def test_user_factors_are_the_ridge_solution_over_all_rows_with_their_repeats(awkward):
+    model, rows = fit_factors(awkward.ratings), rated_with_movies(awkward)
+    users, movies = as_pandas(model.users).set_index("user_id"), as_pandas(model.movies).set_index("movie_id")
+
+    def solution(own: pd.DataFrame) -> np.ndarray:
+        rated = movies.loc[own.movie_id]
+        design = np.stack(rated.factors * (rated.n + DEFAULT_LAM) / rated.n)
+        residuals = own.rating.to_numpy() - model.mu - rated.effect.to_numpy() - users.effect[own.user_id].to_numpy()
+        return np.linalg.solve(design.T @ design + PENALTY * len(own) * np.eye(model.rank), design.T @ residuals)
+
+    unweighted_errors = []
+    for user, own in rows.groupby("user_id"):
+        np.testing.assert_allclose(users.factors[user], solution(own), atol=1e-9)
+        unweighted_errors.append(np.abs(users.factors[user] - solution(own.drop_duplicates("movie_id"))).max())
+    assert max(unweighted_errors) > 0.01
+
+
+def test_factors_are_the_same_when_tables_are_too_large_to_broadcast(awkward, shuffling, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    shuffling.conf.set("spark.sql.shuffle.partitions", "8")
+
+    def predictions(data: Dataset):
+        (model,) = factorize(fit(data.ratings, factors=MOVIE_AND_USER), data.ratings, iterations=2)
+        return model.predict(data.probe_ratings)
+
+    assert_same_rows(predictions(Dataset(shuffling, awkward.folder)), predictions(awkward).toArrow())
 
 
 def test_factor_predictions_cover_odd_rows(awkward):

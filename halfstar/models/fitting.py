@@ -22,6 +22,7 @@ from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, join_levels, with_catalog_levels
 from halfstar.operators.joins import lookup, lookup_each, reusable_join
 from halfstar.operators.totals import rated
+from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, materialize_with
 
 DEFAULT_LAM = 5.0
@@ -124,28 +125,43 @@ def fit(
 
 def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None = None) -> ModelBank:
     """Fit a model for every spec on the rated rows. A null level is a level like any other."""
+    return fit_subsets(ratings, ["true"], specs, movies)[0]
+
+
+def fit_subsets(
+    ratings: DataFrame, conditions: Sequence[str], specs: Sequence[Spec], movies: DataFrame | None = None
+) -> list[ModelBank]:
+    """`fit_many` on the rows that meet each of the SQL ``conditions``, such as the training sides of folds.
+
+    The subsets share the first factor's aggregation, its join back to the ratings, and any stored copy of that.
+    """
     first, *later = steps = list(_interleave(specs))
-    factors = sorted({step.factor for step in later})
+    factors, subsets = sorted({step.factor for step in later}), range(len(conditions))
     totals, overall = materialize_with(
-        _level_totals(rated(ratings), first, factors, movies),
-        n=F.expr(f"coalesce(sum({first.count}), 0)"),
-        mu=F.expr(f"sum({first.value}) / sum({first.count})"),
+        _level_totals(rated(ratings), first.factor, conditions, factors, movies),
+        n=F.array(*(F.expr(f"coalesce(sum(_n{i}), 0)") for i in subsets)),
+        mu=F.array(*(F.expr(f"try_divide(sum(_sum{i}), sum(_n{i}))") for i in subsets)),
     )
-    mu = sql_double(overall["mu"])
-    totals = totals.withColumn(first.value, F.expr(f"{first.value} - {first.count} * {mu}"))
     rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, totals)])
-    rows = rows.selectExpr(*factors, first.count, first.value, f"rating - {mu} AS _deviation")
-
+    carried = (column for i in subsets for column in (f"_n{i}", f"_sum{i}", f"{conditions[i]} AS _in{i}"))
+    rows = rows.selectExpr(*factors, "rating AS _rating", *carried)
     passes = _group_into_passes(later)
-    if len(passes) > 1:
+    if len(passes) * len(conditions) > 1:
         rows = reusable_join(rows, totals)
-    tables: list[DataFrame] = []
-    for together in passes:
-        done = later[: len(tables)]
-        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(done, tables)])
-        tables += _fit_pass(explained, [first, *done], together)
-    first_table = totals.select(first.factor, first.count, first.value)
-    return ModelBank(specs, overall["mu"], overall["n"], steps, [first_table, *tables])
+
+    def fit_subset(i: int) -> ModelBank:
+        mu = sql_double(overall["mu"][i])
+        figures = (f"_n{i} AS {first.count}", f"_sum{i} - _n{i} * {mu} AS {first.value}")
+        own = rows.where(f"_in{i}").selectExpr(*factors, *figures, f"_rating - {mu} AS _deviation")
+        tables: list[DataFrame] = []
+        for together in passes:
+            done = later[: len(tables)]
+            explained = lookup_each(own, [(step.factor, table) for step, table in zip(done, tables)])
+            tables += _fit_pass(explained, [first, *done], together)
+        first_table = totals.where(f"_n{i} > 0").selectExpr(first.factor, *figures)
+        return ModelBank(specs, overall["mu"][i], overall["n"][i], steps, [first_table, *tables])
+
+    return map_concurrently(ratings.sparkSession, fit_subset, subsets)
 
 
 def _interleave(specs: Sequence[Spec]) -> Iterator[_Step]:
@@ -171,11 +187,14 @@ def _group_into_passes(steps: Sequence[_Step]) -> list[list[_Step]]:
     return passes
 
 
-def _level_totals(ratings: DataFrame, step: _Step, later_factors: Sequence[str], movies: DataFrame | None) -> DataFrame:
-    """Each level's count and sum of ratings. Totals per movie also take along what later steps need of it."""
-    levels = join_levels(ratings, [step.factor], movies, [])
-    totals = levels.groupBy(step.factor).agg(F.count("*").alias(step.count), F.sum("rating").alias(step.value))
-    return with_catalog_levels(totals, ratings, later_factors, movies) if step.factor == MOVIE else totals
+def _level_totals(
+    ratings: DataFrame, factor: str, conditions: Sequence[str], later_factors: Sequence[str], movies: DataFrame | None
+) -> DataFrame:
+    """Each level's count and sum of ratings per subset. Totals per movie take along what later steps need of it."""
+    figures = [f"count_if({condition}) AS _n{i}" for i, condition in enumerate(conditions)]
+    figures += [f"sum(IF({condition}, rating, NULL)) AS _sum{i}" for i, condition in enumerate(conditions)]
+    totals = join_levels(ratings, [factor], movies, []).groupBy(factor).agg(*map(F.expr, figures))
+    return with_catalog_levels(totals, ratings, later_factors, movies) if factor == MOVIE else totals
 
 
 def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]) -> list[DataFrame]:

@@ -11,11 +11,12 @@ from halfstar.functions.times import utc_year
 from halfstar.operators.joins import join_on
 from halfstar.operators.ranking import latest_per_key
 from halfstar.sources import schemas
-from halfstar.sources.delimited import SEPARATOR, parse_fields
+from halfstar.sources.delimited import SEPARATOR, numbered_lines, parse_fields
 
 # What the numeric fields of a well-formed line look like. Spaces around a number are allowed.
 ID = " *[0-9]{1,18} *"
 DECIMAL = r" *[0-9]+(?:\.[0-9]+)? *"
+HALF_STARS = r" *(?:0+\.50*|0*[1-4](?:\.[05]0*)?|0*5(?:\.0+)?) *"  # tested on the digits, which a cast would round
 SECONDS = " *[0-9]{1,10} *"
 
 
@@ -31,24 +32,24 @@ def check_rating_lines(lines: DataFrame) -> CheckedLines:
 
     One pattern over the whole line decides; only the rejects are taken apart to name their first fault.
     """
-    shape = rf"\A{SEPARATOR.join([ID, ID, DECIMAL, SECONDS])}\z"
-    is_on_scale = on_scale(_field(2).try_cast("double"))
-    well_formed = F.coalesce(F.col("line").rlike(shape) & is_on_scale, F.lit(False))
+    shape = rf"\A{SEPARATOR.join([ID, ID, HALF_STARS, SECONDS])}\z"
+    well_formed = F.coalesce(F.col("line").rlike(shape), F.lit(False))
     reason = _first_fault(
         field_count=_has_fields(4),
         user_id=_field_matches(0, ID),
         movie_id=_field_matches(1, ID),
         rating=_field_matches(2, DECIMAL),
-        off_scale=is_on_scale,
+        off_scale=_field_matches(2, HALF_STARS),
         epoch_s=_field_matches(3, SECONDS),
     )
     accepted = parse_fields(lines.where(well_formed), schemas.RATINGS, validated=True)
-    return CheckedLines(accepted, lines.where(~well_formed).withColumn("reason", reason))
+    return CheckedLines(accepted, numbered_lines(lines, ~well_formed).withColumn("reason", reason))
 
 
 def check_movie_lines(lines: DataFrame) -> CheckedLines:
     """Divide the numbered lines of a catalogue delivery into typed movies, with ``line_no``, and rejects."""
-    judged = lines.withColumn("reason", _first_fault(field_count=_has_fields(3), movie_id=_field_matches(0, ID)))
+    reason = _first_fault(field_count=_has_fields(3), movie_id=_field_matches(0, ID))
+    judged = numbered_lines(lines).withColumn("reason", reason)
     accepted = parse_fields(judged.where("reason IS NULL"), schemas.MOVIES, "line_no", validated=True)
     return CheckedLines(accepted, judged.where("reason IS NOT NULL"))
 

@@ -23,7 +23,8 @@ SELECT line_no, line,
             WHEN NOT regexp_full_match(f[1], ' *[0-9]{1,18} *') THEN 'user_id'
             WHEN NOT regexp_full_match(f[2], ' *[0-9]{1,18} *') THEN 'movie_id'
             WHEN NOT regexp_full_match(f[3], ' *[0-9]+(\.[0-9]+)? *') THEN 'rating'
-            WHEN try_cast(f[3] AS DOUBLE) * 2 NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10) THEN 'off_scale'
+            WHEN try_cast(f[3] AS DOUBLE) * 2 NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)
+                 OR regexp_matches(f[3], '\.[0-9]+[1-9]') THEN 'off_scale'
             WHEN NOT regexp_full_match(f[4], ' *[0-9]{1,10} *') THEN 'epoch_s'
        END AS reason
 FROM (SELECT *, string_split(line, '::') AS f FROM rating_lines) WHERE reason IS NOT NULL

@@ -26,7 +26,7 @@ FROM (SELECT line_no, string_split(line, '::') AS f FROM rating_lines)
 WHERE len(f) = 4
   AND regexp_full_match(f[1], ' *[0-9]{1,18} *') AND regexp_full_match(f[2], ' *[0-9]{1,18} *')
   AND regexp_full_match(f[3], ' *[0-9]+(\.[0-9]+)? *') AND regexp_full_match(f[4], ' *[0-9]{1,10} *')
-  AND try_cast(f[3] AS DOUBLE) * 2 IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)
+  AND try_cast(f[3] AS DOUBLE) * 2 IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10) AND NOT regexp_matches(f[3], '\.[0-9]+[1-9]')
 """
 
 DELIVERED_MOVIES = """

@@ -15,6 +15,9 @@ from halfstar.sources.scratch import materialize
 
 SEPARATOR = "::"
 
+_SPLIT = ("file_path", "file_block_start")
+_POSITION = "_position"
+
 # A cast alone would also accept "NaN", "1e3", "3d" and tabs around a number.
 _NUMBER_PATTERNS = {
     LongType(): r"\A *[+-]?[0-9]+ *\z",
@@ -33,23 +36,31 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivery as ``(line_no, line)``.
+    """Read a delivery as its ``line``s, with what `numbered_lines` needs to number them.
 
-    A path ending in ``.parquet`` is a delivery that has already been landed as such a table. Anything else
-    is a text file, folder or glob, whose lines are numbered from 1 through the files in name order. Every
-    split is read in parallel; only the splits' line counts are put in order.
+    A path ending in ``.parquet`` is a delivery that has already been landed as ``(line_no, line)``. Anything else
+    is a text file, folder or glob.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.NUMBERED_LINES).parquet(path)
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        _read_text(spark, path).select(
-            "line", *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("position")
-        )
-    )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-    numbered = join_on(lines, running_total(splits, split, "n_lines", "last_line_no"), *split)
-    return numbered.selectExpr("last_line_no - (last_position - position) AS line_no", "line")
+    position = F.monotonically_increasing_id().alias(_POSITION)
+    return _read_text(spark, path).select("line", *(f"_metadata.{name}" for name in _SPLIT), position)
+
+
+def numbered_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The ``wanted`` lines, or all. Text from `read_lines` gets its ``line_no``, from 1 through the files by name.
+
+    Every split is read in parallel, and only the splits' line counts are put in order. The lines that are not
+    wanted are counted but not copied.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    if _POSITION not in lines.columns:
+        return lines.where(wanted)
+    kept = F.when(wanted, F.struct(_POSITION, "line")).alias("kept")
+    tally = materialize(lines.groupBy(*_SPLIT, kept).agg(F.count("*").alias("n"), F.max(_POSITION).alias("position")))
+    splits = tally.groupBy(*_SPLIT).agg(F.sum("n").alias("n_lines"), F.max("position").alias("last_position"))
+    numbered = join_on(tally.where("kept IS NOT NULL"), running_total(splits, _SPLIT, "n_lines", "last_no"), *_SPLIT)
+    return numbered.selectExpr("last_no - (last_position - position) AS line_no", "kept.line")
 
 
 def parse_fields(lines: DataFrame, schema: StructType, *keep: str, validated: bool = False) -> DataFrame:

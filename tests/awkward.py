@@ -33,7 +33,7 @@ BAD_RATING_LINES = [
     *("::2::3::4", "-1::2::3::4", "1.0::2::3::4", "1234567890123456789::2::3::4", "1::x::3::4", "1::２::3::4"),
     *("1::2::::4", "1::2::NaN::4", "1::2::3,5::4", '1::2::"3"::4', "1::2::.5::4", "1::2::3.::4", "1::2::3e0::4"),
     *("1::2::0::4", "1::2::3.25::4", "1::2::5.5::x", "1::2::3::", "1::2::3::12345678901", "1::2::3::4\t"),
-    "1::2::3::4\u0085",
+    *("1::2::3::4\u0085", "1::2::5.00000000000000001::4", "1::2::0.49999999999999999::4"),
 ]
 BAD_MOVIE_LINES = ["", "id::title::genres", "4\tTabs (1990)\tA", "5::Short", "6::Two::Many::A", "+7::Signed::A"]
 

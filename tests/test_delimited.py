@@ -2,8 +2,10 @@
 
 import gzip
 
+from pyspark.sql import functions as F
+
 from halfstar.operators.validation import check_movie_lines, check_rating_lines, last_line_per_movie
-from halfstar.sources.delimited import read_lines, read_movies, read_ratings
+from halfstar.sources.delimited import numbered_lines, read_lines, read_movies, read_ratings
 from tests.awkward import BAD_RATING_LINES
 from tests.comparing import rows_of
 from tests.frames import lines_of
@@ -42,7 +44,9 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
     (tmp_path / "c.dat").write_text("\n".join(lines[200:]) + "\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    assert rows_of(read_lines(session, str(tmp_path))) == list(enumerate(lines, start=1))
+    delivery = read_lines(session, str(tmp_path))
+    assert rows_of(numbered_lines(delivery)) == list(enumerate(lines, start=1))
+    assert rows_of(numbered_lines(delivery, F.col("line") == "")) == [(i, "") for i in range(50, 901, 50)]
 
 
 def test_a_rejected_rating_line_names_its_first_fault(spark):
@@ -53,6 +57,7 @@ def test_a_rejected_rating_line_names_its_first_fault(spark):
         "1::-2::x::x": "movie_id",
         "1::2::.5::x": "rating",
         "1::2::5.5::x": "off_scale",
+        "1::1::5.00000000000000001::1": "off_scale",
         "1::2::5::1021583533000": "epoch_s",
     }
     accepted, rejected = check_rating_lines(lines_of(spark, [*reasons, " 01 :: 2 :: 03.50 :: 0 "]))

@@ -10,14 +10,21 @@ from halfstar.operators.splits import nested_split, part_of
 from halfstar.operators.totals import rated
 from halfstar.plans.checks import check_adds_up, check_covers
 from halfstar.session import run_concurrently
-from halfstar.sources.tables import Table, commit_all, stage_tables
+from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.tables import Draft, Table, commit_together, stage_tables
 
 
-def write_split(split_rows: DataFrame, source: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:
+def write_split(
+    split_rows: DataFrame,
+    source: DataFrame,
+    folder: str,
+    names: Sequence[str],
+    along_with: Mapping[str, Draft] | None = None,
+) -> DataFrame:
     """Store each side of a split as the table of its name, and return the stored rows with their ``split``.
 
     Nothing is committed unless the sides add up to the rated rows of ``source`` and the first side holds
-    every user and movie of the others.
+    every user and movie of the others. Then they, and the drafts ``along_with`` them, change in one step.
     """
     spark = source.sparkSession
     drafts = stage_tables(spark, folder, {name: part_of(split_rows, name) for name in names})
@@ -26,9 +33,11 @@ def write_split(split_rows: DataFrame, source: DataFrame, folder: str, names: Se
     run_concurrently(
         spark, lambda: check_adds_up(rated(source), **sides), lambda: check_covers(training, union_all(held_out))
     )
-    return stack("split", commit_all(drafts)).select(*training.columns, "split")
+    commit_together(spark, folder, {**drafts, **(along_with or {})})
+    return stack("split", sides).select(*training.columns, "split")
 
 
+@scratch_scope()
 def write_nested_split(ratings: DataFrame, folder: str) -> DataFrame:
     """Store the rated rows as ``train``, ``test`` and ``holdout``, about 81, 9 and 10 percent."""
     return write_split(nested_split(ratings), ratings, folder, ["train", "test", "holdout"])

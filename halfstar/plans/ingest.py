@@ -1,4 +1,7 @@
-"""From delivered lines to stored tables. Every line ends up in a table or in the quarantine, never in both."""
+"""From delivered lines to stored tables. Every line ends up in a table or in the quarantine, never in both.
+
+All the tables of a job change in one step, so readers never see parts of two deliveries.
+"""
 
 from collections.abc import Callable
 
@@ -10,7 +13,8 @@ from halfstar.operators.validation import check_movie_lines, check_rating_lines,
 from halfstar.plans.checks import check_adds_up
 from halfstar.plans.datasets import write_split
 from halfstar.session import run_concurrently
-from halfstar.sources.tables import commit_all, stage_tables, write_tables
+from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.tables import Draft, commit_together, stage_tables
 
 RATINGS = "ratings"
 MOVIES = "movies"
@@ -19,24 +23,21 @@ REJECTED_RATINGS = "quarantine/rating_lines"
 REJECTED_MOVIES = "quarantine/movie_lines"
 
 
+@scratch_scope()
 def ingest_ratings(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store a ratings delivery as the tables `RATINGS` and `REJECTED_RATINGS`, and return both."""
-    return _store_rating_lines(lines, folder, RATINGS, lambda accepted: accepted)
-
-
-def ingest_movies(lines: DataFrame, folder: str) -> DataFrame:
-    """Store a catalogue delivery as the tables `MOVIES` and `REJECTED_MOVIES`, and return the first."""
-    accepted, rejected = check_movie_lines(lines)
-    tables = {MOVIES: last_line_per_movie(accepted), REJECTED_MOVIES: rejected}
-    return write_tables(lines.sparkSession, folder, tables)[MOVIES]
+    return commit_together(lines.sparkSession, folder, _stage_ratings(lines, folder))
 
 
+@scratch_scope()
 def load_facts(rating_lines: DataFrame, movie_lines: DataFrame, folder: str) -> DataFrame:
-    """Validate both deliveries and store every accepted rating with its title and genres as `FACTS`."""
-    movies = ingest_movies(movie_lines, folder)
-    return _store_rating_lines(rating_lines, folder, FACTS, lambda accepted: attach_movies(accepted, movies))[FACTS]
+    """Validate both deliveries and store `MOVIES`, and every accepted rating with its title and genres as `FACTS`."""
+    catalog = _stage_movies(movie_lines, folder)
+    facts = _stage_ratings(rating_lines, folder, FACTS, lambda accepted: attach_movies(accepted, catalog[MOVIES].rows))
+    return commit_together(rating_lines.sparkSession, folder, catalog | facts)[FACTS]
 
 
+@scratch_scope()
 def prepare_dev_holdout(
     rating_lines: DataFrame, movie_lines: DataFrame, folder: str, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
@@ -44,19 +45,25 @@ def prepare_dev_holdout(
 
     The split is made on the narrow ratings, and titles and genres are attached on the way out.
     """
-    stored, movies = run_concurrently(
+    delivery, catalog = run_concurrently(
         rating_lines.sparkSession,
-        lambda: ingest_ratings(rating_lines, folder),
-        lambda: ingest_movies(movie_lines, folder),
+        lambda: _stage_ratings(rating_lines, folder),
+        lambda: _stage_movies(movie_lines, folder),
     )
-    described = attach_movies(holdout_split(stored[RATINGS], seed), movies)
-    return write_split(described, stored[RATINGS], folder, ["dev", "holdout"])
+    ratings = delivery[RATINGS].rows
+    described = attach_movies(holdout_split(ratings, seed, in_place=True), catalog[MOVIES].rows)
+    return write_split(described, ratings, folder, ["dev", "holdout"], along_with=delivery | catalog)
+
+
+def _stage_movies(lines: DataFrame, folder: str) -> dict[str, Draft]:
+    accepted, rejected = check_movie_lines(lines)
+    return stage_tables(lines.sparkSession, folder, {MOVIES: last_line_per_movie(accepted), REJECTED_MOVIES: rejected})
 
 
-def _store_rating_lines(
-    lines: DataFrame, folder: str, name: str, prepare: Callable[[DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
+def _stage_ratings(
+    lines: DataFrame, folder: str, name: str = RATINGS, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, Draft]:
     accepted, rejected = check_rating_lines(lines)
     drafts = stage_tables(lines.sparkSession, folder, {name: prepare(accepted), REJECTED_RATINGS: rejected})
     check_adds_up(lines, accepted=drafts[name].rows, rejected=drafts[REJECTED_RATINGS].rows)
-    return commit_all(drafts)
+    return drafts

@@ -14,15 +14,18 @@ from halfstar.models.tuning import sweep
 from halfstar.operators.splits import TEST_SEED, covered_split, part_of
 from halfstar.plans.checks import check_covers
 from halfstar.session import run_concurrently
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import write_table, write_tables
 
 LEADERBOARD = "leaderboard"
 LAMBDA_CURVE = "lambda_curve"
 MODEL = "model"
 PREDICTIONS = "predictions"
+PREDICTION_RANGE = "prediction_range"
 RESULT = "result"
 
 
+@scratch_scope()
 def write_leaderboard(history: DataFrame, movies: DataFrame, folder: str, seed: int = TEST_SEED) -> DataFrame:
     """Split the history and store how the mean, the nested and the tuned models fare against the goal."""
     train, test = _train_and_test(history, seed)
@@ -32,19 +35,23 @@ def write_leaderboard(history: DataFrame, movies: DataFrame, folder: str, seed:
     return write_table(evaluation.leaderboard(tuned, test, movies), f"{folder}/{LEADERBOARD}")
 
 
+@scratch_scope()
 def write_tuning_report(train: DataFrame, test: DataFrame, movies: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Store the leaderboard, the error at every shrinkage and the top-ten title lists, all from one fit."""
+    """Store the leaderboard, the error at every shrinkage and the diagnostics of the models, all from one fit."""
     spark = train.sparkSession
     tuned = sweep(train, test, movies)
     tables = {
         LEADERBOARD: evaluation.leaderboard(tuned, test, movies),
         LAMBDA_CURVE: tuned.curve(spark),
+        PREDICTION_RANGE: evaluation.nested_model_errors(tuned.plain_model, test, movies),
+        "effect_histograms": tuned.plain_model.histograms(),
         "worst_residuals": evaluation.worst_residuals(tuned.plain_model, test, movies),
         "top_predicted": evaluation.top_predicted(tuned, test, movies),
     }
     return write_tables(spark, folder, tables)
 
 
+@scratch_scope()
 def tune_and_score(
     history: DataFrame, holdout: DataFrame, movies: DataFrame, folder: str, seed: int = TEST_SEED
 ) -> DataFrame:
@@ -54,12 +61,13 @@ def tune_and_score(
     return write_final_model(history, holdout, movies, curve, folder)
 
 
+@scratch_scope()
 def write_final_model(
     history: DataFrame, holdout: DataFrame, movies: DataFrame, curve: DataFrame, folder: str
 ) -> DataFrame:
     """Fit all of ``history`` at the best shrinkage of ``curve``, and score ``holdout``, which enters no fit.
 
-    Stores the model, its holdout predictions and the one-row result, which is returned.
+    Stores the model, its holdout predictions, their unclamped range and the one-row result, which is returned.
     """
     spark = history.sparkSession
     best = curve.where("is_best").first()
@@ -70,7 +78,11 @@ def write_final_model(
         lambda: model.save(spark, f"{folder}/{MODEL}"),
     )
     tuning = (F.lit(best.lam).alias("lam"), F.lit(best.rmse).cast("double").alias("test_rmse"))
-    return write_table(evaluation.holdout_score(predictions).select(*tuning, "*"), f"{folder}/{RESULT}")
+    tables = {
+        PREDICTION_RANGE: evaluation.prediction_range(predictions),
+        RESULT: evaluation.holdout_score(predictions).select(*tuning, "*"),
+    }
+    return write_tables(spark, folder, tables)[RESULT]
 
 
 def score_batch(model_path: str, rows: DataFrame, movies: DataFrame, path: str) -> DataFrame:
@@ -78,17 +90,20 @@ def score_batch(model_path: str, rows: DataFrame, movies: DataFrame, path: str)
     return write_table(EffectModel.load(rows.sparkSession, model_path).predict(rows, movies), path)
 
 
+@scratch_scope()
 def write_recommendations(ratings: DataFrame, movies: DataFrame, path: str, k: int = 10) -> DataFrame:
     """Fit the additive model and store every user's ``k`` best unrated movies."""
     return write_table(recommend(fit(ratings, movies, RECOMMENDING_ORDER), ratings, movies, k), path)
 
 
+@scratch_scope()
 def write_factor_model(ratings: DataFrame, path: str) -> FactorModel:
     """Fit a factor model, save it with its user and movie factor tables, and return it as saved."""
     fit_factors(ratings).save(ratings.sparkSession, path)
     return FactorModel.load(ratings.sparkSession, path)
 
 
+@scratch_scope()
 def classify_likes(ratings: DataFrame, rows: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Grow a forest on ``ratings`` and store its verdict on ``rows``, with sensitivity, specificity and F1."""
     forest = fit_like_forest(fit(ratings, movies, (*MOVIE_AND_USER, GENRES)), ratings, movies)

@@ -1,64 +1,46 @@
 """Keeping shrunk movie effects current from monthly batches of the feed, without rereading the history.
 
-`TOTALS` holds each movie's count and sum, and every merge into it is labelled with its month and size.
-`BATCHES` keeps what each labelled batch contained. So a month that is offered again adds only what it has
-gained: nothing after a stop, and just the new events if it was still open when it was first merged.
+`TOTALS` holds each movie's count and sum, and `MERGED` has a table per month with the ids of the events in those
+totals. A batch changes both under one marker. So the feed may be offered whole or in parts, in any order and any
+number of times: every event counts once.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import shrunk_deviation
 from halfstar.functions.times import utc_date
 from halfstar.models.fitting import DEFAULT_LAM
+from halfstar.operators.joins import union_all
 from halfstar.operators.totals import rated
-from halfstar.session import run_concurrently
-from halfstar.sources.local import local_table
-from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import Table, write_table
+from halfstar.session import map_concurrently, run_concurrently
+from halfstar.sources.scratch import materialize, scratch_scope
+from halfstar.sources.tables import Draft, Table, commit_together, write_table
 
 TOTALS = "totals"
-BATCHES = "batches"
+MERGED = "merged"
 EFFECTS = "effects"
 
-_MEASURES = ("n", "n_new", "total")
-
-
-class _Batch(NamedTuple):
-    """A month of the feed, such as ``2008-09``, at the time when it held ``size`` ratings."""
-
-    month: str
-    size: int
-
-    @property
-    def label(self) -> str:
-        return f"{self.month}-of-{self.size}"
-
-    @classmethod
-    def labelled(cls, label: str) -> "_Batch":
-        month, size = label.split("-of-")
-        return cls(month, int(size))
-
 
+@scratch_scope()
 def refresh_movie_effects(history: DataFrame, feed: DataFrame, folder: str, lam: float = DEFAULT_LAM) -> DataFrame:
-    """Merge the feed into the stored totals, one UTC month of logging at a time, and rewrite `EFFECTS`.
+    """Merge the feed's new events into the stored totals, one UTC month of logging at a time, and rewrite `EFFECTS`.
 
-    ``history`` is read only by the run that starts the totals. The feed may drop months that are merged.
+    ``history`` is read only by the run that starts the totals. The feed may drop events that are merged.
     """
     spark = history.sparkSession
-    totals, ledger = Table(spark, f"{folder}/{TOTALS}"), Table(spark, f"{folder}/{BATCHES}")
-    monthly, _ = run_concurrently(spark, lambda: _monthly_totals(feed), lambda: _start(totals, history))
-
-    merged = {batch.month: batch for batch in map(_Batch.labelled, totals.labels())}
-    offered = sorted(_Batch(*row) for row in monthly.groupBy("month").agg(F.sum("n")).collect())
-    pending = [batch for batch in offered if batch.month not in merged or batch.size > merged[batch.month].size]
-    if pending:
-        recorded = _record(ledger, monthly, pending)
-        for batch in pending:
-            gain = _gain(recorded, batch, since=merged.get(batch.month))
-            totals.replace(_summed(totals.read().unionByName(gain)), batch.label)
+    totals = Table(spark, f"{folder}/{TOTALS}")
+    events, _ = run_concurrently(spark, lambda: _new_events(feed, folder), lambda: _start(totals, history))
+    batches = {f"{MERGED}/{month}": events.where(F.col("month") == month) for month in _months(events)}
+
+    def stage_ids(name: str) -> Draft:
+        merged = Table(spark, f"{folder}/{name}")
+        merged.compact()
+        return merged.stage_addition(batches[name].select("event_id"))
+
+    for name, ids in zip(batches, map_concurrently(spark, stage_ids, batches)):
+        gain = batches[name].selectExpr("movie_id", "1L AS n", "1L AS n_new", "rating AS total")
+        commit_together(spark, folder, {name: ids, TOTALS: totals.stage(_summed(totals.read().unionByName(gain)))})
     return write_table(_effects(totals.read(), lam), f"{folder}/{EFFECTS}")
 
 
@@ -67,32 +49,22 @@ def _start(totals: Table, history: DataFrame) -> None:
         totals.replace(_summed(rated(history).selectExpr("movie_id", "1L AS n", "0L AS n_new", "rating AS total")))
 
 
-def _monthly_totals(feed: DataFrame) -> DataFrame:
-    """A second delivery repeats the whole row, time of logging included, so no event is in two months."""
+def _new_events(feed: DataFrame, folder: str) -> DataFrame:
+    """A second delivery repeats the time of logging too, so only the ids of the offered months are read."""
     month = F.substring_index(utc_date(F.unix_seconds("logged_at")).cast("string"), "-", 2)
-    events = rated(feed).select("event_id", "movie_id", "rating", month.alias("month")).distinct()
-    new_rows = events.selectExpr("month", "movie_id", "1L AS n", "1L AS n_new", "rating AS total")
-    return materialize(_summed(new_rows, "month"))
-
-
-def _record(ledger: Table, monthly: DataFrame, batches: list[_Batch]) -> DataFrame:
-    """Add the batches that a stopped run has not recorded already, and return the whole ledger."""
-    new = local_table(ledger.spark, batches, "month string, size bigint")
-    if ledger.exists():
-        new = new.subtract(ledger.read().select("month", "size").distinct())
-    ledger.append(monthly.join(new, "month").sortWithinPartitions("month"))
-    return ledger.read()
+    events = rated(feed).select("event_id", "movie_id", "rating", month.alias("month"))
+    tables = (Table(feed.sparkSession, f"{folder}/{MERGED}/{month}") for month in _months(events))
+    if merged := [table.read() for table in tables if table.exists()]:
+        events = events.join(union_all(merged), "event_id", "anti")
+    return materialize(events.distinct().sortWithinPartitions("month"))
 
 
-def _gain(recorded: DataFrame, batch: _Batch, since: _Batch | None) -> DataFrame:
-    """The batch's totals, less those of the earlier batch of its month."""
-    sizes = [batch.size, since.size] if since else [batch.size]
-    both = recorded.where((F.col("month") == batch.month) & F.col("size").isin(sizes))
-    return both.selectExpr("movie_id", *(f"IF(size = {batch.size}, {name}, -{name}) AS {name}" for name in _MEASURES))
+def _months(events: DataFrame) -> list[str]:
+    return sorted(row.month for row in events.select("month").distinct().collect())
 
 
-def _summed(totals: DataFrame, *keys: str) -> DataFrame:
-    return totals.groupBy("movie_id", *keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in ("n", "n_new", "total")))
 
 
 def _effects(totals: DataFrame, lam: float) -> DataFrame:

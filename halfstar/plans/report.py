@@ -9,12 +9,13 @@ from halfstar.operators.features import with_week
 from halfstar.operators.joins import stack
 from halfstar.operators.totals import avg_rating, half_day_totals, movie_totals, roll_up, totals_by, user_totals
 from halfstar.session import map_concurrently
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import write_tables
 
 SECTIONS = "sections"
 
 
+@scratch_scope()
 def write_report(ratings: DataFrame, movies: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store the report's tables under ``folder``, replacing those of an earlier run, and return them by name.
 
@@ -42,6 +43,7 @@ def write_report(ratings: DataFrame, movies: DataFrame, folder: str) -> dict[str
         "rating_histogram": histograms.rating_histogram(by_rating),
         "mean_rating_histograms": histograms.mean_rating_histograms(grains),
         "activity_histograms": histograms.activity_histograms(grains),
+        "genre_count_histograms": histograms.genre_count_histograms(by_movie),
         "activity_stats": profiles.activity_stats({**grains, "title": roll_up(by_movie, "title")}),
         "most_rated": profiles.most_rated_titles(by_movie),
         "rating_over_time": timeline.rating_over_time(by_half_day),

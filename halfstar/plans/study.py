@@ -22,6 +22,7 @@ from halfstar.session import run_concurrently
 from halfstar.sources import files
 from halfstar.sources.delimited import read_lines
 from halfstar.sources.schemas import RATING_COLUMNS
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -67,7 +68,8 @@ class _Study:
                 logger.info("Stage %s was finished earlier", stage.__name__)
                 continue
             logger.info("Starting stage %s", stage.__name__)
-            stage()
+            with scratch_scope():
+                stage()
             files.create_marker(self.spark, marker)
 
     def prepare(self) -> None:
@@ -81,7 +83,7 @@ class _Study:
 
     def split(self) -> None:
         dev = self._ratings("dev")
-        write_split(covered_split(dev), dev, f"{self.folder}/data", ["train", "test"])
+        write_split(covered_split(dev, in_place=True), dev, f"{self.folder}/data", ["train", "test"])
 
     def tune(self) -> None:
         train, test, movies = self._ratings("train"), self._ratings("test"), self._data(ingest.MOVIES)

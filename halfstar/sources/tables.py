@@ -4,18 +4,22 @@ A table is a folder of numbered Parquet folders::
 
     facts/000001-full/            replaces everything before it
     facts/000002-part-batch7/     adds rows; "batch7" is its label
+    facts/000018-from2/           replaces the folders from number 2 on, whose rows it holds
 
-A numbered folder counts only once it holds a ``_COMMITTED`` marker, which is created after the rows have
-been written and checked. Nothing is overwritten, renamed or deleted, so this is safe on object stores and
-readers always see a whole table. A label names the batch behind a write, so that a job can tell that it
-has already been applied. A table has one writer at a time.
+A numbered folder counts only once it holds a ``_COMMITTED`` marker, which is created after the rows have been
+written and checked. Tables that must change together get markers that point to one further marker, created last.
+Nothing is overwritten, renamed or deleted, so this is safe on object stores and readers always see a whole table.
+A label names the batch behind a write, so that a job can tell that it has already been applied. A table has one
+writer at a time.
 """
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
@@ -31,7 +35,10 @@ logger = logging.getLogger(__name__)
 Rows = DataFrame | Callable[[], DataFrame]
 
 MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|part)(?:-([\w-]+))?")
+SET_MARKERS = "_commits"
+COMPACT_EVERY = 16
+
+_FOLDER_NAME = re.compile(r"(\d+)-(full|part|from\d+)(?:-([\w-]+))?")
 
 
 class Version(NamedTuple):
@@ -46,13 +53,25 @@ class Version(NamedTuple):
         """The folder's name."""
         return f"{self.number:06d}-{self.kind}" + (f"-{self.label}" if self.label else "")
 
+    @property
+    def first(self) -> int:
+        """The lowest number of the folders that this one stands for."""
+        return {"full": 1, "part": self.number}.get(self.kind) or int(self.kind.removeprefix("from"))
+
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible. Check ``rows``, then call ``commit``, which returns them."""
+    """Rows that are written but not yet visible. Check ``rows``, then `commit` them or use `commit_together`."""
 
     rows: DataFrame
-    commit: Callable[[], DataFrame]
+    folder: str
+    on_commit: Callable[[], None]
+
+    def commit(self) -> DataFrame:
+        """Make the rows visible, and return them."""
+        files.create_marker(self.rows.sparkSession, f"{self.folder}/{MARKER}")
+        self.on_commit()
+        return self.rows
 
 
 class Table:
@@ -65,70 +84,97 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._committed)
+        return bool(self._live)
 
     def labels(self) -> list[str]:
-        """The labels of all writes ever committed, oldest first."""
-        return [version.label for version in self._committed if version.label]
+        """The labels of the `current_versions`."""
+        return [version.label for version in self._live if version.label]
 
     def current_versions(self) -> list[Version]:
-        """The last full version and the parts added since."""
-        start = max((version.number for version in self._committed if version.kind == "full"), default=0)
-        return [version for version in self._committed if version.number >= start]
+        """The committed folders that no later one replaces, oldest first."""
+        return list(self._live)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         if not self.exists():
             raise FileNotFoundError(f"No committed table at {self.path}")
-        return self._scan(self.current_versions())
+        return self._scan(self._live)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         return self.stage(rows, label).commit()
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows``, unless a write with this label has been committed before, and return them as stored."""
+        """Add ``rows``, unless a current version has this label, and return them as stored."""
         if label in self.labels():
-            return self._scan([version for version in self._committed if version.label == label])
-        return self._write(rows, "part", label).commit()
+            return self._scan([version for version in self._live if version.label == label])
+        return self.stage_addition(rows, label).commit()
 
     def stage(self, rows: DataFrame, label: str | None = None) -> Draft:
         """Write a replacement for the table without making it visible."""
         return self._write(rows, "full", label)
 
+    def stage_addition(self, rows: DataFrame, label: str | None = None) -> Draft:
+        """Write further rows without making them visible."""
+        return self._write(rows, "part", label)
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame] | None = None, every: int = COMPACT_EVERY) -> None:
+        """Merge the newest folders, through ``combine``, once ``every`` of them stand for similarly many writes.
+
+        Both the current folders and the times that a row is rewritten then grow with the logarithm of the writes.
+        The labels of merged folders are forgotten.
+        """
+        writes = [version.number - version.first + 1 for version in reversed(self._live)]
+        n_alike = len(list(takewhile(lambda count: count < every * writes[0], writes)))
+        if n_alike >= every:
+            rows = self._scan(self._live[-n_alike:])
+            self._write(combine(rows) if combine else rows, f"from{self._live[-n_alike].first}", None).commit()
+            self.compact(combine, every)
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Draft:
-        version = Version(self._highest_number + 1, kind, label)
+        live, folders = self._live, self._folders
+        version = Version(folders[-1].number + 1 if folders else 1, kind, label)
         if not _FOLDER_NAME.fullmatch(version.name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        self._highest_number = version.number
-        committed, folder = self._committed, f"{self.path}/{version.name}"
+        folders[:] = [version]
+        folder = f"{self.path}/{version.name}"
         rows.write.parquet(folder)
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
 
-        def commit() -> DataFrame:
-            files.create_marker(self.spark, f"{folder}/{MARKER}")
+        def on_commit() -> None:
             logger.info("Committed %s", folder)
-            committed.append(version)
+            live[:] = [*(earlier for earlier in live if earlier.number < version.first), version]
             self._schema = rows.schema
-            return stored
 
-        return Draft(stored, commit)
+        return Draft(self.spark.read.schema(rows.schema).parquet(folder), folder, on_commit)
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(f"{self.path}/{version.name}" for version in versions))
 
+    def _is_committed(self, version: Version) -> bool:
+        for marker in files.glob(self.spark, f"{self.path}/{version.name}/{MARKER}*"):
+            _, *pointer = PurePosixPath(marker).name.split("-")
+            if not pointer:
+                return True
+            levels_up, name = pointer
+            return bool(files.glob(self.spark, f"{marker.rsplit('/', int(levels_up))[0]}/{SET_MARKERS}/{name}"))
+        return False
+
     @cached_property
-    def _committed(self) -> list[Version]:
-        markers = files.glob(self.spark, f"{self.path}/*/{MARKER}")
-        return _parse_versions([PurePosixPath(marker).parent.name for marker in markers])
+    def _live(self) -> list[Version]:
+        """Found from the newest backwards, so that no replaced folder is looked into."""
+        live: list[Version] = []
+        for version in reversed(self._folders):
+            if (not live or version.number < live[0].first) and self._is_committed(version):
+                live.insert(0, version)
+        return live
 
     @cached_property
-    def _highest_number(self) -> int:
-        """Counts the folders of stopped writes too, so that none is written into twice."""
-        folders = files.glob(self.spark, f"{self.path}/*")
-        versions = _parse_versions([PurePosixPath(folder).name for folder in folders])
-        return max((version.number for version in versions), default=0)
+    def _folders(self) -> list[Version]:
+        """Includes the folders of stopped writes, so that none is written into twice."""
+        names = (PurePosixPath(folder).name for folder in files.glob(self.spark, f"{self.path}/*"))
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        return sorted((Version(int(match[1]), match[2], match[3]) for match in matches), key=lambda v: v.number)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -142,8 +188,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
-    """Replace several tables under ``folder``, committing none before all are written; return them as stored."""
-    return commit_all(stage_tables(spark, folder, tables))
+    """Replace several tables under ``folder``, all or none, and return them as stored."""
+    return commit_together(spark, folder, stage_tables(spark, folder, tables))
 
 
 def stage_tables(spark: SparkSession, folder: str, tables: Mapping[str, Rows]) -> dict[str, Draft]:
@@ -156,11 +202,13 @@ def stage_tables(spark: SparkSession, folder: str, tables: Mapping[str, Rows]) -
     return dict(zip(tables, map_concurrently(spark, stage, tables)))
 
 
-def commit_all(drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
-    """Commit the drafts and return their rows."""
-    return {name: draft.commit() for name, draft in drafts.items()}
-
-
-def _parse_versions(names: list[str]) -> list[Version]:
-    matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-    return sorted((Version(int(match[1]), match[2], match[3]) for match in matches), key=lambda v: v.number)
+def commit_together(spark: SparkSession, folder: str, drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
+    """Make drafts, named by their table's path under ``folder``, visible in one step, and return their rows."""
+    shared_marker = uuid.uuid4().hex
+    for name, draft in drafts.items():
+        levels_up = len(PurePosixPath(name, "version", MARKER).parts)
+        files.create_marker(spark, f"{draft.folder}/{MARKER}-{levels_up}-{shared_marker}")
+    files.create_marker(spark, f"{folder}/{SET_MARKERS}/{shared_marker}")
+    for draft in drafts.values():
+        draft.on_commit()
+    return {name: draft.rows for name, draft in drafts.items()}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 from halfstar.sources import files
@@ -12,12 +13,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_commit(table: str) -> Iterator[None]:
-    """Raise `Stopped` in place of any commit whose path goes on with ``table`` after a slash."""
-    create_marker = files.create_marker
+def stop_before_commit(table: str = "", after: int = 0) -> Iterator[None]:
+    """Raise `Stopped` in place of a marker with ``/table`` in its path, once ``after`` such markers were created."""
+    create_marker, earlier = files.create_marker, count()
 
     def stop_or_create(spark, path: str) -> None:
-        if f"/{table}" in path:
+        if f"/{table}" in path and next(earlier) >= after:
             raise Stopped(path)
         create_marker(spark, path)
 

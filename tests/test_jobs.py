@@ -10,17 +10,19 @@ from halfstar.models.factors import FINAL_ORDER
 from halfstar.plans import ingest, merges, modelling, refresh, study
 from halfstar.plans.checks import DataCheckError
 from halfstar.plans.datasets import write_feature_table, write_split
+from halfstar.plans.report import write_report
+from halfstar.queries import distributions, genres, profiles, studies
 from halfstar.queries.ingest import REFRESH_MOVIE_EFFECTS_SQL
-from halfstar.queries.studies import FULL_STUDY_SQL
+from halfstar.session import map_concurrently
 from halfstar.sources.local import local_table
-from halfstar.sources.tables import MARKER, Table, read_table
+from halfstar.sources.tables import MARKER, SET_MARKERS, Table, read_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.frames import lines_of, movies_of, ratings_of
+from tests.frames import as_pandas, lines_of, movies_of, ratings_of
 from tests.stopping import Stopped, stop_before_commit
 
 
 def commits_under(folder: Path) -> set[str]:
-    return {str(marker.parent.relative_to(folder)) for marker in folder.rglob(MARKER)}
+    return {str(marker.parent.relative_to(folder)) for marker in folder.rglob(f"{MARKER}*")}
 
 
 def test_loading_again_after_a_stop_replaces_the_facts(spark, tmp_path):
@@ -33,6 +35,19 @@ def test_loading_again_after_a_stop_replaces_the_facts(spark, tmp_path):
     assert rows_of(read_table(spark, f"{tmp_path}/{ingest.REJECTED_RATINGS}")) == [(4, "?", "field_count")]
 
 
+def test_a_rerun_on_a_new_delivery_changes_no_table_before_its_last_step(spark, tmp_path):
+    def prepare(movie: int) -> None:
+        ratings = lines_of(spark, [f"1::{movie}::3::{second}" for second in range(20)])
+        ingest.prepare_dev_holdout(ratings, lines_of(spark, [f"{movie}::A::B"]), str(tmp_path))
+
+    prepare(1)
+    with stop_before_commit(SET_MARKERS), pytest.raises(Stopped):
+        prepare(2)
+    assert len(list((tmp_path / SET_MARKERS).glob("[!.]*"))) == 1
+    for name in (ingest.RATINGS, ingest.MOVIES, "dev", "holdout"):
+        assert rows_of(read_table(spark, f"{tmp_path}/{name}").select("movie_id").distinct()) == [(1,)]
+
+
 def test_a_catalogue_that_would_double_ratings_fails_the_feature_table(spark, tmp_path):
     movies = movies_of(spark, [(1, "A (1990)", "A"), (1, "B (1991)", "B")])
     with pytest.raises(DataCheckError, match="Expected 1 rows"):
@@ -49,7 +64,7 @@ def test_a_split_whose_training_side_lacks_a_user_is_not_committed(spark, tmp_pa
 
 def test_a_catalogue_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
     def merge():
-        lines = lines_of(spark, ["1::Same::", "2::::B", "4::New::D"])
+        lines = lines_of(spark, ["1::Same::", "2::::B", "4::New::D", "5::Short"])
         return rows_of(merges.merge_catalog(Table(spark, f"{tmp_path}/movies"), lines, f"{tmp_path}/rejects"))
 
     stored = [(1, "Same", None), (2, "", "B"), (3, "Kept", "C")]
@@ -61,13 +76,14 @@ def test_a_catalogue_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path
     outcomes = ["unchanged", "updated", "unchanged", "inserted"]
     assert merge() == [(*row, outcome) for row, outcome in zip(merged, outcomes)]
     assert merge() == [(*row, "unchanged") for row in merged]
+    assert rows_of(read_table(spark, f"{tmp_path}/rejects")) == [(4, "5::Short", "field_count")]
 
 
 def test_a_ratings_merge_keeps_the_newest_and_can_be_repeated(spark, tmp_path):
     target = Table(spark, f"{tmp_path}/current")
     history = [(1, 1, 2.0, 50), (2, 1, 5.0, 50), (3, 1, 2.0, None), (4, 1, 2.0, 1), (4, 1, None, 99)]
     target.replace(merges.current_ratings(ratings_of(spark, history)))
-    lines = lines_of(spark, ["1::1::5::49", "2::1::1::50", "2::1::3::50", "3::1::1::0"])
+    lines = lines_of(spark, ["1::1::5::49", "2::1::1::50", "2::1::3::50", "3::1::1::0", "4::1::9::7"])
     for _ in range(2):
         assert rows_of(merges.merge_ratings(target, lines, f"{tmp_path}/rejects")) == [
             (1, 1, 2.0, 50, "stored"),
@@ -75,6 +91,7 @@ def test_a_ratings_merge_keeps_the_newest_and_can_be_repeated(spark, tmp_path):
             (3, 1, 1.0, 0, "delivered"),
             (4, 1, 2.0, 1, "stored"),
         ]
+        assert rows_of(read_table(spark, f"{tmp_path}/rejects")) == [(5, "4::1::9::7", "off_scale")]
 
 
 def test_a_refresh_counts_each_event_once_through_stops_growing_months_and_expiry(awkward, empty, tmp_path):
@@ -89,6 +106,69 @@ def test_a_refresh_counts_each_event_once_through_stops_growing_months_and_expir
     assert_same_rows(run(empty.ratings, awkward.rating_feed.where("event_id >= 100")), expected)
 
 
+def offer(spark, folder: Path, ids) -> tuple:
+    """Refresh with made-up events: those below 100 were logged in one month, the others in the next."""
+    events = local_table(spark, zip(ids), "event_id long").selectExpr(
+        "*", "1L AS movie_id", "1D + event_id % 4 AS rating", "timestamp_seconds(event_id DIV 100 * 3e6) AS logged_at"
+    )
+    effects = refresh.refresh_movie_effects(ratings_of(spark, [(1, 1, 5.0)]), events, str(folder)).first()
+    return effects.n_new, round(effects.avg_rating * effects.n)
+
+
+def counted(ids) -> tuple:
+    return len(set(ids)), 5 + sum(1 + event % 4 for event in set(ids))
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [[range(7), range(7, 9)], [range(2), range(2, 9)], [range(4), range(4, 8)], [range(5), [100, 101], [4, 5, 5, 101]]],
+    ids=["large_first", "small_first", "equal", "straggler"],
+)
+def test_a_month_may_be_offered_in_any_parts(spark, tmp_path, parts):
+    so_far = []
+    for part in parts:
+        so_far += part
+        assert offer(spark, tmp_path, part) == counted(so_far)
+
+
+def test_a_refresh_may_stop_at_each_of_its_commits(spark, tmp_path):
+    events = [1, 2, 3, 100, 101]
+    for markers in (0, 1, 1, 2, 3, 1, 2, 3):  # the history's marker, then each of three for both months
+        with stop_before_commit(after=markers), pytest.raises(Stopped):
+            offer(spark, tmp_path, events)
+    assert offer(spark, tmp_path, events) == counted(events)
+
+
+def test_a_second_run_replaces_every_table_of_the_report(awkward, small, tmp_path):
+    queries = {
+        "sections": lambda spark, folder: spark.createDataFrame(run_sql(folder, studies.EXPLORATION_REPORT_SQL)),
+        "summary": profiles.dataset_summary,
+        "rated_once": profiles.rated_once,
+        "most_rated": profiles.most_rated_titles,
+        "activity_stats": profiles.activity_stats,
+        "rating_over_time": profiles.rating_over_time,
+        "release_years": profiles.release_year_profile,
+        "genre_error_bars": genres.genre_error_bars,
+        "genre_breadth": genres.genre_breadth,
+        "rate_spline": distributions.rate_rating_spline,
+        "daily_spline": distributions.daily_rating_spline,
+        "time_trends": distributions.rating_time_trends,
+        "release_year_trend": distributions.release_year_trend,
+        "rating_histogram": distributions.rating_histogram,
+        "mean_rating_histograms": distributions.mean_rating_histograms,
+        "activity_histograms": distributions.activity_log_histograms,
+        "genre_count_histograms": distributions.genre_count_histograms,
+    }
+    for data in (awkward, small):
+        assert set(write_report(data.ratings, data.movies, str(tmp_path))) == set(queries)
+
+    def check(name: str) -> None:
+        expected = queries[name](small.spark, small.folder).toArrow()
+        assert_same_rows(read_table(small.spark, f"{tmp_path}/{name}").select(expected.column_names), expected, 1e-7)
+
+    map_concurrently(small.spark, check, queries)
+
+
 def test_holdout_ratings_do_not_reach_the_final_model(small, tmp_path):
     curve = local_table(small.spark, [(4.0, 0.9, True)], "lam double, rmse double, is_best boolean")
     holdouts = {"true": small.probe_ratings, "spoiled": small.probe_ratings.replace(4.0, 0.5, "rating")}
@@ -111,7 +191,7 @@ def test_a_study_of_text_files_resumes_after_a_stop_without_redoing_stages(awkwa
     with stop_before_commit("final/result"), pytest.raises(Stopped):
         run()
     before = commits_under(folder)
-    assert_same_rows(run(), run_sql(awkward.folder, FULL_STUDY_SQL))
+    assert_same_rows(run(), run_sql(awkward.folder, studies.FULL_STUDY_SQL))
     assert {commit.split("/")[0] for commit in commits_under(folder) - before} == {"final"}
 
     tables = {commit.rpartition("/")[0] for commit in before}
@@ -119,6 +199,16 @@ def test_a_study_of_text_files_resumes_after_a_stop_without_redoing_stages(awkwa
     assert tables >= {"report/sections", "report/time_trends", "tuning/leaderboard", "tuning/top_predicted"}
     assert tuple(EffectModel.load(spark, f"{folder}/final/model").effects) == FINAL_ORDER
 
+    def stored(name: str) -> pd.DataFrame:
+        return as_pandas(read_table(spark, f"{folder}/{name}"))
+
+    curve, predicted = stored("tuning/lambda_curve"), stored("final/predictions").pred
+    assert sorted(curve.lam) == [tenths / 10 for tenths in range(30, 71)]
+    assert list(curve.rmse[curve.is_best]) == [curve.rmse.min()] == list(stored("final/result").test_rmse)
+    assert sorted(stored("tuning/prediction_range").n_effects) == list(range(6))
+    assert stored("tuning/effect_histograms").factor.nunique() == len(FINAL_ORDER)
+    assert list(stored("final/prediction_range").iloc[0, :2]) == [predicted.min(), predicted.max()]
+
     inputs[0].write_text("1::1::1::1\n")
     with pytest.raises(ValueError, match="other input files"):
         run()

@@ -93,17 +93,8 @@ def watch_feed(
     spark: SparkSession, events: str, movies: str, model: str, output: str, every: str | None = None
 ) -> None:
     """Keep all five tables of the live feed current: once, or at an interval such as '1 minute'."""
-    stream, catalog, saved = read_feed(spark, events), _movies(spark, movies), EffectModel.load(spark, model)
-    so_far = spark.read.schema(schemas.FEED).parquet(events)
-    jobs = [
-        feed.enrich_events(stream, catalog, f"{output}/enriched", every, so_far),
-        feed.keep_latest_ratings(stream, f"{output}/latest", every),
-        feed.keep_weekly_ratings(stream, f"{output}/weekly", every),
-        feed.keep_user_effects(stream, saved.leading(len(MOVIE_AND_USER)), f"{output}/users", every, so_far),
-        feed.keep_daily_error(stream, saved, f"{output}/error", every, catalog, so_far),
-    ]
-    while jobs:  # taking turns, so that the failure of any job is raised at once
-        jobs = [job for job in jobs if not job.awaitTermination(timeout=1)]
+    saved = EffectModel.load(spark, model)
+    feed.keep_all(read_feed(spark, events), saved, _movies(spark, movies), output, every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:

@@ -23,10 +23,7 @@ def attach_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(ratings, movies, "movie_id")
 
 
-def add_features(ratings: DataFrame, movies: DataFrame, census: DataFrame | None = None) -> DataFrame:
-    """Add ``title``, ``genres``, ``release_year``, ``rated_at`` and ``week``.
-
-    ``ratings`` may be a stream; ``census`` then names stored ratings that show which movies are hot.
-    """
-    described = lookup(ratings, with_release_year(movies), "movie_id", census=census)
+def add_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``title``, ``genres``, ``release_year``, ``rated_at`` and ``week``."""
+    described = attach_movies(ratings, with_release_year(movies))
     return with_week(described.withColumn("rated_at", F.timestamp_seconds("epoch_s")))

@@ -23,8 +23,8 @@ _HISTORY_AND_EVENTS_SQL = f"""(
 def stream_enrich_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live rating once, with its movie's title, genres and release year and its week."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "enriched")
-    feed.enrich_events(_events(data), data.movies, folder, census=data.rating_feed).awaitTermination()
-    return spark.read.parquet(f"{folder}/{feed.EVENTS}")
+    feed.enrich_events(_events(data), data.movies, folder).awaitTermination()
+    return feed.EVENTS.open(spark, folder).read()
 
 
 STREAM_ENRICH_FEED_SQL = f"SELECT * EXCLUDE (logged_at) FROM {sql.described(_EVENTS_SQL)}"
@@ -60,7 +60,7 @@ def stream_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' effects updated from live ratings, against the history's fixed movie effects."""
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "users")
     model = fit(data.ratings, factors=MOVIE_AND_USER)
-    feed.keep_user_effects(_events(data), model, folder, census=data.rating_feed).awaitTermination()
+    feed.keep_user_effects(_events(data), model, folder).awaitTermination()
     return feed.USER_EFFECTS.open(spark, folder).read()
 
 
@@ -75,7 +75,7 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch_path(spark, "error")
     fit(data.ratings, factors=MOVIE_AND_USER).save(spark, f"{folder}/model")
     model = EffectModel.load(spark, f"{folder}/model")
-    feed.keep_daily_error(_events(data), model, folder, census=data.rating_feed).awaitTermination()
+    feed.keep_daily_error(_events(data), model, folder).awaitTermination()
     return feed.DAILY_ERROR.open(spark, folder).read()
 
 

@@ -1,57 +1,60 @@
 """Jobs over the live rating feed. Each takes the stream from `halfstar.streaming.sources.read_feed`.
 
-A stream cannot be sampled ahead of a join. The jobs that join therefore take a ``census``, such as the events
-logged so far, and salt the users and movies that are hot in it when they start.
+The stream's only state is the set of event ids seen. Each batch of new events is then treated like any table: it
+reads just its own users and movies from the static side, salts the keys that are hot in it, and adds its sums to
+the output under its batch label.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.times import utc_date, week_closes_at
 from halfstar.models.effects import EffectModel
 from halfstar.models.evaluation import GOAL_RMSE
-from halfstar.models.factors import MOVIE_AND_USER, USER
+from halfstar.models.factors import MOVIE, MOVIE_AND_USER, USER
 from halfstar.operators.features import add_features, with_week
 from halfstar.operators.ranking import latest_per_key
 from halfstar.operators.totals import rated
-from halfstar.sources.tables import Table
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.streaming import sinks
+from halfstar.streaming.side_tables import SideTable
+from halfstar.streaming.sinks import Output, summed_by
 from halfstar.streaming.sources import once_per_event
 
-EVENTS = "events"
-
-
-@dataclass(frozen=True)
-class Output:
-    """A keyed table that a job keeps in its output folder."""
-
-    name: str
-    keys: tuple[str, ...]
-    recency: tuple[str, ...]
-
-    def open(self, spark: SparkSession, folder: str) -> sinks.KeyedTable:
-        """The table in ``folder``; ``.read()`` gives its current rows, also while the job runs."""
-        return sinks.KeyedTable(Table(spark, f"{folder}/{self.name}"), self.keys, self.recency)
-
-
-# A running count only grows, so it tells which of two rows of an aggregate is the newer.
-LATEST_RATINGS = Output("latest_ratings", ("user_id", "movie_id"), ("epoch_s", "event_id"))
-WEEKLY_RATINGS = Output("weekly_ratings", ("week",), ("n",))
-USER_EFFECTS = Output("user_effects", ("user_id",), ("n_new",))
-DAILY_ERROR = Output("daily_error", ("log_date",), ("n_events",))
-
-
-def enrich_events(
-    events: DataFrame, movies: DataFrame, folder: str, every: str | None = None, census: DataFrame | None = None
-) -> StreamingQuery:
-    """Append each event once, with title, genres, release year and week, to the Parquet folder `EVENTS`."""
-    enriched = add_features(once_per_event(events), movies, census).drop("logged_at", "rated_at")
-    writer = enriched.writeStream.format("parquet").option("path", f"{folder}/{EVENTS}")
-    return sinks.start(events.sparkSession, writer, folder, every)
+EVENTS = Output("events")
+LATEST_RATINGS = Output("latest_ratings", lambda rows: latest_per_key(rows, [USER, MOVIE], ["epoch_s", "event_id"]))
+WEEKLY_RATINGS = Output(
+    "weekly_ratings", summed_by("week"), ("week", "n", "try_divide(stars, n_rated) AS avg_rating", "n_late")
+)
+USER_EFFECTS = Output(
+    "user_effects",
+    summed_by(USER, n_past=F.max, past_residual=F.max, lam=F.max),
+    (USER, "n_past + n_new AS n", "n_new", "(past_residual + residual) / (n_past + n_new + lam) AS effect"),
+)
+DAILY_ERROR = Output(
+    "daily_error",
+    summed_by("log_date", goal=F.max),
+    (
+        "log_date",
+        "n_events",
+        "sqrt(squared_error / n_events) AS rmse",
+        "error / n_events AS mean_error",
+        "sqrt(squared_error / n_events) < goal AS meets_goal",
+    ),
+)
+
+# What a batch of events adds to each output.
+_Additions = Callable[[DataFrame], Mapping[Output, DataFrame]]
+
+
+def enrich_events(events: DataFrame, movies: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Append each event once, with title, genres, release year and week, to `EVENTS`."""
+    catalog = SideTable(movies, MOVIE)
+    return _follow(events, lambda batch: {EVENTS: _enriched(batch, catalog.rows_for(batch))}, folder, every)
 
 
 def keep_latest_ratings(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -59,46 +62,23 @@ def keep_latest_ratings(events: DataFrame, folder: str, every: str | None = None
 
     The table itself decides which row is newer, so late and repeated events need no streaming state.
     """
-
-    def latest_in_batch(batch: DataFrame) -> DataFrame:
-        return latest_per_key(batch, LATEST_RATINGS.keys, LATEST_RATINGS.recency)
-
-    return _keep_current(rated(events).drop("logged_at"), LATEST_RATINGS, folder, every, latest_in_batch)
+    table = LATEST_RATINGS.open(events.sparkSession, folder)
+    return sinks.start(events, lambda batch, label: table.add(_ratings(batch), label), folder, every)
 
 
 def keep_weekly_ratings(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `WEEKLY_RATINGS`: events, mean rating, and events logged after the week closed. None is too late."""
-    is_late = F.unix_seconds("logged_at") >= week_closes_at("week")
-    weekly = (
-        with_week(once_per_event(events))
-        .groupBy("week")
-        .agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"), F.count_if(is_late).alias("n_late"))
-    )
-    return _keep_current(weekly, WEEKLY_RATINGS, folder, every)
+    return _follow(events, lambda batch: {WEEKLY_RATINGS: _weekly_counts(batch)}, folder, every)
 
 
-def keep_user_effects(
-    events: DataFrame, model: EffectModel, folder: str, every: str | None = None, census: DataFrame | None = None
-) -> StreamingQuery:
+def keep_user_effects(events: DataFrame, model: EffectModel, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `USER_EFFECTS`: each active user's effect over their history and their events together.
 
-    ``model`` is a movie and user model, whose mean and movie effects stay fixed. Only the users that a
-    batch touches are looked up in it.
+    ``model`` begins with movie and user effects. Its mean and movie effects stay fixed.
     """
-    if tuple(model.effects) != MOVIE_AND_USER:
-        raise ValueError(f"Expected a model of {MOVIE_AND_USER}, not of {tuple(model.effects)}")
-    scored = model.leading(1).predict(once_per_event(rated(events)), census=census)
-    live = scored.groupBy(USER).agg(F.expr("count(*) AS n_new"), F.expr("sum(rating - pred) AS live_residual"))
-    past = model.effects[USER].select(
-        USER, F.col("n").alias("n_past"), (F.col("effect") * (F.col("n") + model.lam)).alias("past_residual")
-    )
-
-    def with_history(changed: DataFrame) -> DataFrame:
-        n = F.expr("n_new + coalesce(n_past, 0)")
-        effect = F.expr("live_residual + coalesce(past_residual, 0)") / (n + model.lam)
-        return changed.join(past, USER, "left").select(USER, n.alias("n"), "n_new", effect.alias("effect"))
-
-    return _keep_current(live, USER_EFFECTS, folder, every, with_history)
+    _check_leading_factors(model)
+    model_for = _per_batch(model.leading(len(MOVIE_AND_USER)))
+    return _follow(rated(events), lambda batch: {USER_EFFECTS: _user_residuals(batch, model_for(batch))}, folder, every)
 
 
 def keep_daily_error(
@@ -107,25 +87,90 @@ def keep_daily_error(
     folder: str,
     every: str | None = None,
     movies: DataFrame | None = None,
-    census: DataFrame | None = None,
     goal: float = GOAL_RMSE,
 ) -> StreamingQuery:
     """Keep `DAILY_ERROR`: the model's clamped error and bias per UTC date of logging, against the goal."""
-    scored = model.predict(once_per_event(rated(events)), movies, census=census)
-    errors = scored.selectExpr("logged_at", "pred_clamped - rating AS error")
-    daily = errors.groupBy(utc_date(F.unix_seconds("logged_at")).alias("log_date")).agg(
-        F.expr("count(*) AS n_events"), F.expr("sqrt(avg(error * error)) AS rmse"), F.expr("avg(error) AS mean_error")
-    )
-    return _keep_current(daily.withColumn("meets_goal", F.col("rmse") < goal), DAILY_ERROR, folder, every)
+    model_for, catalog = _per_batch(model), None if movies is None else SideTable(movies, MOVIE)
 
+    def additions(batch: DataFrame) -> Mapping[Output, DataFrame]:
+        return {DAILY_ERROR: _errors(batch, model_for(batch), catalog and catalog.rows_for(batch), goal)}
 
-def _keep_current(
-    changes: DataFrame,
-    output: Output,
-    folder: str,
-    every: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    return _follow(rated(events), additions, folder, every)
+
+
+def keep_all(
+    events: DataFrame, model: EffectModel, movies: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    table = output.open(changes.sparkSession, folder)
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
-    return sinks.start(changes.sparkSession, writer, folder, every)
+    """Keep all five tables from one stream, which reads and de-duplicates the feed once."""
+    _check_leading_factors(model)
+    model_for, catalog = _per_batch(model), SideTable(movies, MOVIE)
+
+    def additions(batch: DataFrame) -> Mapping[Output, DataFrame]:
+        its_model, its_movies = model_for(batch), catalog.rows_for(batch)
+        return {
+            EVENTS: _enriched(batch, its_movies),
+            LATEST_RATINGS: _ratings(batch),
+            WEEKLY_RATINGS: _weekly_counts(batch),
+            USER_EFFECTS: _user_residuals(batch, its_model),
+            DAILY_ERROR: _errors(batch, its_model, its_movies, GOAL_RMSE),
+        }
+
+    return _follow(events, additions, folder, every)
+
+
+def _follow(events: DataFrame, additions: _Additions, folder: str, every: str | None) -> StreamingQuery:
+    spark, tables = events.sparkSession, {}
+
+    @scratch_scope()
+    def store(batch: DataFrame, label: str) -> None:
+        for output, rows in additions(materialize(batch)).items():
+            tables.setdefault(output, output.open(spark, folder)).add(rows, label)
+
+    return sinks.start(once_per_event(events), store, folder, every)
+
+
+def _check_leading_factors(model: EffectModel) -> None:
+    if tuple(model.effects)[: len(MOVIE_AND_USER)] != MOVIE_AND_USER:
+        raise ValueError(f"Expected a model that begins with {MOVIE_AND_USER}, not one of {tuple(model.effects)}")
+
+
+def _per_batch(model: EffectModel) -> Callable[[DataFrame], EffectModel]:
+    """Cuts the model down to a batch's movies and users. The other factors have few levels."""
+    sides = {key: SideTable(model.effects[key], key) for key in MOVIE_AND_USER if key in model.effects}
+    return lambda batch: replace(model, effects={**model.effects, **{key: sides[key].rows_for(batch) for key in sides}})
+
+
+def _enriched(batch: DataFrame, movies: DataFrame) -> DataFrame:
+    return add_features(batch, movies).drop("logged_at", "rated_at")
+
+
+def _ratings(batch: DataFrame) -> DataFrame:
+    return rated(batch).drop("logged_at")
+
+
+def _weekly_counts(batch: DataFrame) -> DataFrame:
+    is_late = F.coalesce(F.unix_seconds("logged_at") >= week_closes_at("week"), F.lit(False))
+    events = with_week(batch).withColumn("n_late", is_late.cast("bigint"))
+    return events.selectExpr("week", "1L AS n", "bigint(rating IS NOT NULL) AS n_rated", "rating AS stars", "n_late")
+
+
+def _user_residuals(batch: DataFrame, model: EffectModel) -> DataFrame:
+    scored = model.leading(1).predict(rated(batch))
+    live = scored.groupBy(USER).agg(F.expr("count(*) AS n_new"), F.expr("sum(rating - pred) AS residual"))
+    return live.join(model.effects[USER], USER, "left").select(
+        *live.columns,
+        F.zeroifnull("n").alias("n_past"),
+        F.zeroifnull(F.col("effect") * (F.col("n") + model.lam)).alias("past_residual"),
+        F.lit(float(model.lam)).alias("lam"),
+    )
+
+
+def _errors(batch: DataFrame, model: EffectModel, movies: DataFrame | None, goal: float) -> DataFrame:
+    error = F.col("pred_clamped") - F.col("rating")
+    return model.predict(rated(batch), movies).select(
+        utc_date(F.unix_seconds("logged_at")).alias("log_date"),
+        F.lit(1).alias("n_events"),
+        error.alias("error"),
+        (error * error).alias("squared_error"),
+        F.lit(float(goal)).alias("goal"),
+    )

@@ -4,49 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.operators.joins import union_all
 from halfstar.operators.validation import check_rating_lines
-from halfstar.sources.tables import Table
 from halfstar.streaming import sinks
+from halfstar.streaming.sinks import Output, summed_by
 
-RATINGS = "ratings"
-QUARANTINE = "quarantine"
-DISTRIBUTION = "distribution"
+RATINGS = Output("ratings")
+QUARANTINE = Output("quarantine")
+DISTRIBUTION = Output("distribution", summed_by("rating", first_epoch_s=F.min, last_epoch_s=F.max))
 
 
 def ingest_rating_files(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append well-formed lines to the table `RATINGS` and all others to `QUARANTINE`, and keep `DISTRIBUTION` current.
+    """Append well-formed lines to `RATINGS` and all others to `QUARANTINE`, and keep `DISTRIBUTION` current.
 
     The distribution has each rating value's count and first and last time, and a row with a null rating
     that counts the quarantined lines. Every write is labelled with its batch, so a replayed batch completes
     what a stop left undone and repeats nothing.
     """
-    spark = lines.sparkSession
-    ratings = Table(spark, f"{folder}/{RATINGS}")
-    quarantine = Table(spark, f"{folder}/{QUARANTINE}")
-    distribution = Table(spark, f"{folder}/{DISTRIBUTION}")
+    outputs = (RATINGS, QUARANTINE, DISTRIBUTION)
+    ratings, quarantine, distribution = (output.open(lines.sparkSession, folder) for output in outputs)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
+    def store(batch: DataFrame, label: str) -> None:
         accepted, rejected = check_rating_lines(batch)
-        counted = [
-            ratings.append(accepted, label).selectExpr(
-                "rating", "1L AS n", "epoch_s AS first_epoch_s", "epoch_s AS last_epoch_s"
-            ),
-            quarantine.append(rejected, label).selectExpr(
-                "NULL AS rating", "1L AS n", "NULL AS first_epoch_s", "NULL AS last_epoch_s"
-            ),
-        ]
-        if label not in distribution.labels():
-            so_far = [distribution.read()] if distribution.exists() else []
-            distribution.replace(_combined(union_all(counted + so_far)), label)
-
-    return sinks.start(spark, lines.writeStream.foreachBatch(store), folder, every)
-
-
-def _combined(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("rating").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("min(first_epoch_s) AS first_epoch_s"),
-        F.expr("max(last_epoch_s) AS last_epoch_s"),
-    )
+        times = ("epoch_s AS first_epoch_s", "epoch_s AS last_epoch_s")
+        stored = ratings.add(accepted, label).selectExpr("rating", "1L AS n", *times)
+        quarantined = quarantine.add(rejected, label).selectExpr("1L AS n")
+        distribution.add(stored.unionByName(quarantined, allowMissingColumns=True), label)
+
+    return sinks.start(lines, store, folder, every)

@@ -1,17 +1,17 @@
-"""Starting a stream, and keeping a keyed table current from it."""
+"""Starting a stream, and keeping tables current from its batches."""
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.operators.ranking import latest_per_key
-from halfstar.sources.tables import Table
+from halfstar.sources.tables import COMPACT_EVERY, Table
 
-COMPACT_EVERY = 32
+Combine = Callable[[DataFrame], DataFrame]
 
 # Applied where the session does not choose otherwise: state on disk, checkpointed as a change log.
 _STATE_SETTINGS = {
@@ -24,40 +24,71 @@ _settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per ``keys``: of all rows ever upserted, the one with the highest ``recency``.
+class Output:
+    """A table that a job keeps in its output folder.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table, and repeating it is
-    harmless. Reading resolves the rows, and every ``compact_every`` upserts the resolved table is stored.
+    ``combine`` reduces any of its rows to one per key, and may be applied again to its results; without it, rows
+    just accumulate. ``shown`` are the SQL expressions that readers get.
     """
 
+    name: str
+    combine: Combine | None = None
+    shown: tuple[str, ...] = ("*",)
+
+    def open(self, spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> "LiveTable":
+        """The table in ``folder``; ``.read()`` gives its current rows, also while the job runs."""
+        return LiveTable(self, Table(spark, f"{folder}/{self.name}"), compact_every)
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """An open `Output`. A batch writes only its own rows; they are combined on reading, and from time to time."""
+
+    output: Output
     table: Table
-    keys: Sequence[str]
-    recency: Sequence[str]
-    compact_every: int = COMPACT_EVERY
+    compact_every: int
+
+    def add(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add a batch's rows, unless they were added before a stop, and return them as stored.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows``, which hold each key at most once."""
-        self.table.append(rows)
-        if len(self.table.current_versions()) > self.compact_every:
-            self.table.replace(self.read())
+        Spark replays only the latest batch, so earlier labels can be compacted away when a new one comes.
+        """
+        if label not in self.table.labels():
+            self.table.compact(self.output.combine, self.compact_every)
+        return self.table.append(self._combined(rows), label)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current rows."""
         rows = self.table.read()
-        if len(self.table.current_versions()) == 1:
-            return rows
-        return latest_per_key(rows, self.keys, self.recency)
+        if len(self.table.current_versions()) > 1:
+            rows = self._combined(rows)
+        return rows.selectExpr(*self.output.shown)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.output.combine(rows) if self.output.combine else rows
+
+
+def summed_by(key: str, **others: Callable[[str], Column]) -> Combine:
+    """Sum every column per ``key``, except those for which ``others`` names another aggregate."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        figures = (others.get(name, F.sum)(name).alias(name) for name in rows.columns if name != key)
+        return rows.groupBy(key).agg(*figures)
+
+    return combine
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start or resume the stream whose checkpoint lies in ``folder``.
+def start(
+    stream: DataFrame, store: Callable[[DataFrame, str], object], folder: str, every: str | None
+) -> StreamingQuery:
+    """Start or resume the stream whose checkpoint lies in ``folder``, giving each batch and its label to ``store``.
 
     With an interval such as ``"1 minute"`` as ``every``, it runs until it is stopped. Without, it processes
     what has arrived so far and ends.
     """
+    writer = stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _settings_lock, _default_settings(spark, _STATE_SETTINGS):
+    with _settings_lock, _default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

@@ -18,7 +18,7 @@ def test_from_delivery_to_live_monitoring(small, tmp_path, capsys):
     assert read_table(spark, f"{tmp_path}/scored").dropna(subset="pred").count() == small.probe_ratings.count()
 
     main(["watch-feed", small.path("rating_feed"), f"{data}/movies", f"{tmp_path}/final/model", f"{tmp_path}/live"])
-    daily = feed.DAILY_ERROR.open(spark, f"{tmp_path}/live/error").read()
+    daily = feed.DAILY_ERROR.open(spark, f"{tmp_path}/live").read()
     assert daily.groupBy().sum("n_events").first()[0] == small.rating_feed.dropna(subset="rating").distinct().count()
 
 

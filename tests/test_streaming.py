@@ -1,5 +1,7 @@
 """Streaming jobs over several batches, with copies in different batches, a stop and a restart."""
 
+import logging
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +12,9 @@ from halfstar.models.factors import MOVIE, MOVIE_AND_USER
 from halfstar.models.fitting import fit
 from halfstar.queries import streams
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.tables import read_table
 from halfstar.streaming import feed, landing
+from halfstar.streaming.side_tables import SideTable
+from halfstar.streaming.sinks import LiveTable
 from halfstar.streaming.sources import read_arriving_lines, read_feed
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.stopping import stop_before_commit
@@ -60,16 +63,16 @@ def test_a_table_stays_current_through_a_stop(awkward, model, tmp_path, job, nee
 
 def test_a_batch_that_is_replayed_after_its_commit_changes_nothing(awkward, tmp_path, monkeypatch):
     spark, landed, folder = awkward.spark, tmp_path / "in", str(tmp_path / "out")
-    upsert = feed.sinks.KeyedTable.upsert
+    add = LiveTable.add
 
-    def upsert_then_stop(table, rows):
-        upsert(table, rows)
+    def add_then_stop(table, rows, label):
+        add(table, rows, label)
         raise RuntimeError("stopped")
 
     for third in range(3):
         deliver(awkward, landed, third)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(feed.sinks.KeyedTable, "upsert", upsert_then_stop)
+        patched.setattr(LiveTable, "add", add_then_stop)
         feed.keep_weekly_ratings(read_feed(spark, str(landed), batch_bytes=1), folder).awaitTermination()
     feed.keep_weekly_ratings(read_feed(spark, str(landed)), folder).awaitTermination()
     expected = run_sql(awkward.folder, streams.STREAM_WEEKLY_RATINGS_SQL)
@@ -80,21 +83,42 @@ def test_each_event_is_stored_once_across_restarts(awkward, tmp_path):
     for third in range(3):
         deliver(awkward, tmp_path / "in", third)
         feed.enrich_events(read_feed(awkward.spark, f"{tmp_path}/in"), awkward.movies, str(tmp_path)).awaitTermination()
-    stored = awkward.spark.read.parquet(f"{tmp_path}/{feed.EVENTS}")
+    stored = feed.EVENTS.open(awkward.spark, str(tmp_path)).read()
     assert_same_rows(stored, run_sql(awkward.folder, streams.STREAM_ENRICH_FEED_SQL))
 
 
-def test_hot_ids_of_a_census_are_salted_without_changing_the_result(shuffling, awkward, tmp_path, monkeypatch, capsys):
+def test_hot_ids_of_a_batch_are_salted_without_changing_the_result(shuffling, awkward, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    monkeypatch.setattr("halfstar.streaming.side_tables.ROWS_PER_BUCKET", 10)
+    caplog.set_level(logging.INFO, "halfstar")
     shuffling.conf.set("spark.sql.shuffle.partitions", "8")
     data = Dataset(shuffling, awkward.folder)
     events, model = read_feed(shuffling, data.path("rating_feed")), fit(data.ratings, factors=MOVIE_AND_USER)
-    job = feed.keep_daily_error(events, model, str(tmp_path), census=data.rating_feed)
+    job = feed.keep_all(events, model, data.movies, str(tmp_path))
     job.awaitTermination()
-    job.explain()
-    assert "_salt" in capsys.readouterr().out
-    expected = run_sql(awkward.folder, streams.STREAM_MODEL_ERROR_SQL)
-    assert_same_rows(feed.DAILY_ERROR.open(shuffling, str(tmp_path)).read(), expected)
+    assert re.search("[1-9] values of movie_id are hot", caplog.text)
+    assert len(job.lastProgress["stateOperators"]) == 1
+    for output, sql in {
+        feed.EVENTS: streams.STREAM_ENRICH_FEED_SQL,
+        feed.LATEST_RATINGS: streams.STREAM_LATEST_RATINGS_SQL,
+        feed.WEEKLY_RATINGS: streams.STREAM_WEEKLY_RATINGS_SQL,
+        feed.USER_EFFECTS: streams.STREAM_USER_EFFECTS_SQL,
+        feed.DAILY_ERROR: streams.STREAM_MODEL_ERROR_SQL,
+    }.items():
+        assert_same_rows(output.open(shuffling, str(tmp_path)).read(), run_sql(awkward.folder, sql))
+
+
+def test_a_batch_of_ten_neither_reads_nor_shuffles_the_whole_user_table(shuffling, monkeypatch):
+    monkeypatch.setattr("halfstar.streaming.side_tables.ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr("halfstar.streaming.side_tables.materialize", lambda rows: rows)
+    shuffling.conf.set("spark.sql.adaptive.enabled", False)
+    users = SideTable(shuffling.range(50_000).selectExpr("id AS user_id", "-id AS effect"), "user_id")
+    found = users.rows_for(shuffling.range(10).toDF("user_id"))
+    assert sorted(found.collect()) == [(user, -user) for user in range(10)]
+    plan = found._jdf.queryExecution().executedPlan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() < 6000
+    assert "Exchange" not in plan.toString().split("FileScan")[0]
+    assert users.rows_for(shuffling.range(0).toDF("user_id")).isEmpty()
 
 
 def test_landed_files_are_ingested_once_although_a_batch_stops_halfway(spark, tmp_path):
@@ -107,10 +131,11 @@ def test_landed_files_are_ingested_once_although_a_batch_stops_halfway(spark, tm
     (landed / "a.dat").write_text("1::1::4::10\n1::1::4::10\n\n")
     run()
     (landed / "b.dat").write_text("2::1::4::5\n2::2::0.5::7\n2::3::9::7\n")
-    with stop_before_commit(landing.DISTRIBUTION), pytest.raises(StreamingQueryException):
+    with stop_before_commit(landing.DISTRIBUTION.name), pytest.raises(StreamingQueryException):
         run()
     run()
-    stored = {name: read_table(spark, f"{folder}/{name}") for name in ("ratings", "quarantine", "distribution")}
+    outputs = (landing.RATINGS, landing.QUARANTINE, landing.DISTRIBUTION)
+    stored = {output.name: output.open(spark, folder).read() for output in outputs}
     assert stored["ratings"].count() == 4
     assert rows_of(stored["quarantine"]) == [("a.dat", "", "field_count"), ("b.dat", "2::3::9::7", "off_scale")]
     assert rows_of(stored["distribution"]) == [(None, 2, None, None), (0.5, 1, 7, 7), (4.0, 3, 5, 10)]

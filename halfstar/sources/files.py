@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -41,10 +41,22 @@ def describe(spark: SparkSession, pattern: str) -> list[FileInfo]:
     ]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark understands it: absolute, and with the scheme of the default file system if it had none."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
+    create_file(spark, path, b"")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

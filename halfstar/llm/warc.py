@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.llm.arrays import CHUNK_BYTES
 from halfstar.llm.corpus import join_measured
 from halfstar.llm.warc_records import Record, encode_record, labelled_digest, parse_digest, read_records
+from halfstar.sources.files import qualified
 
 MIN_REVISIT_BYTES = 1000
 
@@ -87,7 +88,7 @@ def write_archives(
     )
     records = join_measured(pages, repeated, "content", extra_bytes=F.length("content"))
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_file, folder, date)
+    write = partial(_write_file, qualified(pages.sparkSession, folder), date)
     files = records.select("page_id", "url", "payload", "response_id").mapInArrow(write, "file string, n_records long")
     files.write.parquet(f"{folder}/_files")
     return pages.sparkSession.read.schema(files.schema).parquet(f"{folder}/_files/*.parquet")
@@ -190,4 +191,4 @@ def _record_id(date: str, page_id: int | None, digest: str) -> str:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """Spark's paths are not percent-encoded, while PyArrow expects that of a URI."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(path, safe="/:@"))

@@ -51,23 +51,18 @@ def revise(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame
 
 
 def join_measured(
-    rows: DataFrame,
-    table: DataFrame,
-    *keys: str,
-    how: str = "left",
-    extra_bytes: Column | int = 0,
-    census: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", extra_bytes: Column | int = 0
 ) -> DataFrame:
     """Store and measure ``table``, which has one row per key, and add its columns to the ``rows`` with equal keys.
 
     Within `MAX_BROADCAST_BYTES` it is broadcast, so that ``rows`` stay where they are. Beyond that, both sides are
-    shuffled and the keys that are hot in ``census`` are salted. ``extra_bytes`` is the size of a table row's
-    strings and arrays. Null matches null.
+    shuffled and hot keys are salted. ``extra_bytes`` is the size of a table row's strings and arrays.
+    Null matches null.
     """
     table, figures = materialize_with(table, size=F.sum(F.lit(_ROW_BYTES).cast("long") + extra_bytes))
     if (figures["size"] or 0) <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(table), *keys, how=how)
-    return lookup(rows, table, *keys, how=how, census=census)
+    return lookup(rows, table, *keys, how=how)
 
 
 def shard_starts(rows: DataFrame, size: str) -> DataFrame:

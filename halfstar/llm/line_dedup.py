@@ -4,12 +4,12 @@ Most lines occur once, and their text is never shuffled:
 
 1. The hashes of all lines pass through two Bloom filters, one for hashes seen once and one for those seen again.
    The filters are cut into shards by hash, so a task holds only a few megabytes of them.
-2. The twice-seen filter goes to the executors. It knows every repeated line, and suspects a few others.
+2. The twice-seen filter knows every repeated line, and suspects a few others. It goes to the executors while it is
+   small; beyond that it stays a table, and the lines' hashes go to it.
 3. Only suspected lines are shuffled, by their full key, to be counted exactly and to find their first occurrence.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -20,27 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from halfstar.llm.arrays import binary_array, mix, offsets_of, owners, text_chunks, utf8
+from halfstar.llm.arrays import offsets_of, owners, text_chunks, utf8
+from halfstar.llm.bloom import Layout, sightings, twice_seen
 from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
+from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
-MAX_FILTER_BYTES = 128 << 20
+MAX_BROADCAST_FILTER_BYTES = 64 << 20
 
-_ONCE_WORDS = 1 << 21
-_KEYS_PER_TWICE_WORD = 4
 _DOCUMENTS_PER_SHARD = 1 << 16
-_BITS_PER_KEY = 5
-_SIGHTINGS = "shard long, hashes binary"
+_PROBES = "doc_id long, text_hash long, line_no int, word long, bits long"
 _SUSPECTS = "doc_id long, text_hash long, line_no int, key binary, first_in_doc boolean"
 
 
-def dedup_lines(
-    docs: DataFrame,
-    min_documents: int = 10,
-    min_length: int = 1,
-    keep_first: bool = False,
-    max_filter_bytes: int = MAX_FILTER_BYTES,
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_documents`` of them, which must be two or more.
 
     Lines end at line feeds. A key is the line without ASCII white space at its ends and with A-Z in lower case;
@@ -48,16 +41,10 @@ def dedup_lines(
     (null first) and position stays too. ``n_lines`` counts a document's lines beforehand, and ``n_dropped`` those
     removed. A null or empty text is one empty line, and null stays null. Every row counts as a document, also one
     with a null or repeated id, and identical rows get identical results. No documents give no rows.
-
-    A twice-seen filter larger than ``max_filter_bytes`` is folded to that size. It then suspects more lines, which
-    costs time but changes no result.
     """
     if min_documents < 2:
         raise ValueError("A line repeats only if it is in two documents or more")
-    texts = texts_of(docs)
-    twice = docs.sparkSession.sparkContext.broadcast(twice_seen(texts, min_length, max_filter_bytes))
-    suspects = materialize(texts.mapInArrow(partial(_suspects, twice, min_length), _SUSPECTS))
-
+    suspects = materialize(suspected_lines(texts_of(docs), min_length))
     place = F.struct(*ROW_KEY, "line_no")
     repeats = (
         suspects.groupBy("key")
@@ -73,73 +60,45 @@ def dedup_lines(
     )
 
 
-class BloomFilter:
-    """A filter of a power of two of 64-bit words, in which all the bits of a hash lie in one word."""
-
-    def __init__(self, words: np.ndarray):
-        self.words = words
-
-    @classmethod
-    def empty(cls, n_words: int) -> "BloomFilter":
-        """A filter that holds nothing."""
-        return cls(np.zeros(n_words, np.uint64))
-
-    def add(self, hashes: np.ndarray) -> None:
-        """Put unsigned 64-bit hashes in."""
-        np.bitwise_or.at(self.words, hashes % len(self.words), _bits(hashes))
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        """True for every hash that was added, and for a few others."""
-        bits = _bits(hashes)
-        return self.words[hashes % len(self.words)] & bits == bits
-
-    def resized(self, n_words: int) -> "BloomFilter":
-        """A filter that holds all that this one does: its words are repeated, or folded onto each other."""
-        repeated = np.resize(self.words, max(n_words, len(self.words)))
-        return BloomFilter(np.bitwise_or.reduce(repeated.reshape(-1, n_words)))
-
-
-class ShardedFilter:
-    """Bloom filters of one size, each for its own share of the hashes."""
-
-    def __init__(self, n_shards: int, n_words: int):
-        self.words = np.zeros((n_shards, n_words), np.uint64)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        """`BloomFilter.holds` in the shard of each hash."""
-        n_shards, n_words = self.words.shape
-        bits = _bits(hashes)
-        return self.words[_shard(hashes, n_shards), hashes % n_words] & bits == bits
-
-
-def twice_seen(texts: DataFrame, min_length: int, max_bytes: int) -> ShardedFilter:
-    """A filter of the hashes of all keys that two or more rows have. It is sized by the repeats that were met."""
-    n_shards = max(texts.sparkSession.sparkContext.defaultParallelism, texts.count() // _DOCUMENTS_PER_SHARD)
-    n_shards = min(n_shards, max_bytes // 8)
-    sightings = texts.select("text").mapInArrow(partial(_sightings, n_shards, min_length), _SIGHTINGS)
-    shards = materialize(sightings.groupBy("shard").applyInArrow(_fill_shard, "shard long, words binary"))
-    largest = shards.agg(F.max(F.length("words"))).first()[0] or 8
-    n_words = 2 ** int(math.log2(min(largest, max_bytes // n_shards) // 8))
-    twice = ShardedFilter(n_shards, n_words)
-    for shard, words in shards.mapInArrow(partial(_resize, n_words), shards.schema).collect():
-        twice.words[shard] = np.frombuffer(words, np.uint64)
-    return twice
+def suspected_lines(texts: DataFrame, min_length: int) -> DataFrame:
+    """The ``line_no`` and ``key`` of every line whose key two rows of ``texts`` have, and of a few other lines."""
+    context = texts.sparkSession.sparkContext
+    n_shards = max(context.defaultParallelism, texts.count() // _DOCUMENTS_PER_SHARD)
+    seen = texts.select("text").mapInArrow(partial(_sightings, n_shards, min_length), "shard long, hashes binary")
+    twice = twice_seen(seen, n_shards)
+    if twice.layout.n_bytes <= MAX_BROADCAST_FILTER_BYTES:
+        suspect = partial(_in_filter, twice.layout, context.broadcast(twice.collect()))
+    else:
+        probes = materialize(texts.mapInArrow(partial(_probes, twice.layout, min_length), _PROBES))
+        hits = lookup(probes, twice.table(), "word", how="inner").where("(held & bits) = bits")
+        listed = hits.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("listed"))
+        texts = join_measured(texts, listed, *ROW_KEY, how="inner", extra_bytes=4 * F.size("listed"))
+        suspect = _in_list
+    return texts.mapInArrow(partial(_suspects, suspect, min_length), _SUSPECTS)
 
 
 class _Lines:
     """The lines of a chunk of texts whose keys are long enough."""
 
-    def __init__(self, texts: list[bytes], min_length: int):
-        split = [text.lower().split(b"\n") for text in texts]
+    def __init__(self, chunk: pa.RecordBatch, min_length: int):
+        split = [text.lower().split(b"\n") for text in utf8(chunk["text"])]
         offsets = offsets_of([len(lines) for lines in split])
         keys = np.array([line.strip() for line in chain.from_iterable(split)], object)
         counted = np.flatnonzero([_has_characters(key, min_length) for key in keys])
-        self.keys, self.rows = keys[counted], owners(offsets)[counted]
+        self.chunk, self.keys, self.rows = chunk, keys[counted], owners(offsets)[counted]
         self.numbers = (counted - offsets[self.rows]).astype(np.int32)
         self.hashes = np.fromiter(map(xxh3_64_intdigest, self.keys), np.uint64, len(counted))
+
+    def first_in_doc(self) -> np.ndarray:
+        """Whether no earlier line of the same text has each line's key."""
         firsts: dict[tuple[int, bytes], int] = {}
         pairs = enumerate(zip(self.rows.tolist(), self.keys))
-        self.first_in_doc = np.array([firsts.setdefault(pair, at) == at for at, pair in pairs], bool)
+        return np.array([firsts.setdefault(pair, at) == at for at, pair in pairs], bool)
+
+    def described(self, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        """The row key and number of each line, with further ``columns``."""
+        row_key = {name: self.chunk[name].take(self.rows) for name in ROW_KEY}
+        return pa.record_batch({**row_key, "line_no": self.numbers, **columns})
 
 
 def _has_characters(key: bytes, count: int) -> bool:
@@ -147,47 +106,34 @@ def _has_characters(key: bytes, count: int) -> bool:
 
 
 def _sightings(n_shards: int, min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's hashes, packed by shard. However common a line is, its hash leaves the task twice at most."""
-    chunks = (_Lines(utf8(chunk["text"]), min_length) for chunk in text_chunks(batches))
-    seen = np.concatenate([np.empty(0, np.uint64), *(lines.hashes[lines.first_in_doc] for lines in chunks)])
-    hashes, counts = np.unique(seen, return_counts=True)
-    hashes = np.repeat(hashes, np.minimum(counts, 2))
-    shards, sizes = np.unique(_shard(hashes, n_shards), return_counts=True)
-    packed = binary_array(hashes.tobytes(), 8 * offsets_of(sizes)).cast(pa.binary())
-    yield pa.record_batch({"shard": shards, "hashes": packed})
-
-
-def _fill_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, twice, n_repeats = BloomFilter.empty(_ONCE_WORDS), BloomFilter.empty(_ONCE_WORDS), 1
-    for batch in batches:
-        hashes, counts = np.unique(np.frombuffer(b"".join(utf8(batch["hashes"])), np.uint64), return_counts=True)
-        again = hashes[once.holds(hashes) | (counts > 1)]
-        n_repeats += np.count_nonzero(~twice.holds(again))
-        twice.add(again)
-        once.add(hashes)
-    n_words = min(_ONCE_WORDS, 1 << int(n_repeats // _KEYS_PER_TWICE_WORD).bit_length())
-    yield pa.record_batch({"shard": [key[0].as_py()], "words": [twice.resized(n_words).words.tobytes()]})
-
-
-def _resize(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        filters = (BloomFilter(np.frombuffer(words, np.uint64)).resized(n_words) for words in utf8(batch["words"]))
-        yield pa.record_batch({"shard": batch["shard"], "words": [bloom.words.tobytes() for bloom in filters]})
-
-
-def _suspects(twice: Broadcast, min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (_Lines(chunk, min_length) for chunk in text_chunks(batches))
+    if hashes := [lines.hashes[lines.first_in_doc()] for lines in chunks]:
+        yield sightings(np.concatenate(hashes), n_shards)
+
+
+def _probes(layout: Layout, min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        lines = _Lines(utf8(chunk["text"]), min_length)
-        suspected = twice.value.holds(lines.hashes)
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(lines.rows[suspected]),
-                "text_hash": chunk["text_hash"].take(lines.rows[suspected]),
-                "line_no": lines.numbers[suspected],
-                "key": pa.array(lines.keys[suspected], pa.binary()),
-                "first_in_doc": lines.first_in_doc[suspected],
-            }
-        )
+        lines = _Lines(chunk, min_length)
+        word, bits = layout.locate(lines.hashes)
+        yield lines.described(word=word, bits=bits)
+
+
+def _suspects(
+    suspect: Callable[[_Lines], np.ndarray], min_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        lines = _Lines(chunk, min_length)
+        described = lines.described(key=pa.array(lines.keys, pa.binary()), first_in_doc=lines.first_in_doc())
+        yield described.filter(suspect(lines))
+
+
+def _in_filter(layout: Layout, words: Broadcast, lines: _Lines) -> np.ndarray:
+    return layout.holds(words.value, lines.hashes)
+
+
+def _in_list(lines: _Lines) -> np.ndarray:
+    listed = [set(numbers) for numbers in lines.chunk["listed"].to_pylist()]
+    return np.array([number in listed[row] for row, number in zip(lines.rows.tolist(), lines.numbers.tolist())], bool)
 
 
 def _without_dropped() -> Column:
@@ -200,13 +146,3 @@ def _without_dropped() -> Column:
                 'n_lines', CAST(size(lines) AS long),
                 'n_dropped', CAST(coalesce(array_size(dropped), 0) AS long)))[0]"""
     )
-
-
-def _shard(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards follow the high bits of a hash, so that sorted hashes are grouped by shard; words follow the low ones."""
-    return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-
-
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    scrambled = mix(hashes)
-    return np.bitwise_or.reduce([np.uint64(1) << (scrambled >> 6 * k & 63) for k in range(_BITS_PER_KEY)])

@@ -1,30 +1,30 @@
 """Repeated lines: what the Bloom filters suspect, and which occurrences go."""
 
-import numpy as np
 import pytest
-from xxhash import xxh3_64_intdigest
 
-from halfstar.llm.line_dedup import MAX_FILTER_BYTES, dedup_lines, twice_seen
+from halfstar.llm import line_dedup
+from halfstar.llm.corpus import texts_of
+from halfstar.llm.line_dedup import dedup_lines, suspected_lines
 from tests.comparing import rows_of
 from tests.llm.corpora import documents_of
 
 
-def test_the_filter_knows_every_repeat_and_suspects_few_other_lines(spark):
+def test_every_repeat_and_few_other_lines_are_suspected_wherever_the_filter_is_probed(spark, monkeypatch):
     single, repeated = [f"single {n}" for n in range(30_000)], [f"repeated {n}" for n in range(3000)]
-    twice = twice_seen(documents_of(spark, single + repeated + repeated), 1, MAX_FILTER_BYTES)
+    texts = texts_of(documents_of(spark, single + repeated + repeated))
+    suspects = rows_of(suspected_lines(texts, 1).select("doc_id"))
+    assert suspects[-6000:] == list(zip(range(30_000, 36_000)))
+    assert 0 < len(suspects[:-6000]) < 0.01 * len(single)
+    assert dedup_lines(texts, min_documents=2).where("n_dropped > 0").count() == 6000
 
-    def suspected(lines: list[str]) -> float:
-        return twice.holds(np.array([xxh3_64_intdigest(line.encode()) for line in lines], np.uint64)).mean()
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_FILTER_BYTES", 0)
+    assert rows_of(suspected_lines(texts, 1).select("doc_id")) == suspects
 
-    assert suspected(repeated) == 1
-    assert suspected(single) < 0.01
 
-
-@pytest.mark.parametrize("max_filter_bytes", [MAX_FILTER_BYTES, 8])
-def test_the_first_occurrence_can_stay_even_if_the_filter_is_far_too_small(spark, max_filter_bytes):
+def test_the_first_occurrence_can_stay_and_rarer_repeats_always_do(spark):
     filler = "\n".join(f"pair {n}" for n in range(200))
     docs = documents_of(spark, ["a\n Menu\nmenu\n", "MENU\t\nb\nb\nb\n", "menu", None, filler, filler])
-    kept = dedup_lines(docs, min_documents=3, keep_first=True, max_filter_bytes=max_filter_bytes)
+    kept = dedup_lines(docs, min_documents=3, keep_first=True)
     assert rows_of(kept) == [
         *[(0, "a\n Menu\n", 4, 1), (1, "b\nb\nb\n", 5, 1), (2, "", 1, 1), (3, None, 1, 0)],
         *[(4, filler, 200, 0), (5, filler, 200, 0)],

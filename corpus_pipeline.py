@@ -19,7 +19,7 @@ from halfstar.llm.packing import assemble_sequences, pack_documents
 from halfstar.llm.queries import ids_crc32, packing_vocabulary, read_input
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.session import build_session
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import scratch_path, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
 MAX_CONTAMINATED_SHARE = 0.5
@@ -74,8 +74,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the documents of a data folder, storing each result as Parquet for the next."""
     docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

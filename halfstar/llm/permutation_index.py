@@ -39,8 +39,8 @@ class PermutationIndex:
     """Pivot inverted files over rows of ``vec_id`` and ``embedding``.
 
     Rows take no part, as candidates or as queries, if the id or the vector is null, or the vector is zero, holds a
-    null or non-finite component, or differs in length from most. An id with several rows is as near as its nearest.
-    Other columns are ignored.
+    null or non-finite component, or differs in length from most. Repeated rows count once. An id with several
+    vectors is a candidate for each, and as a query gets one list for all. Other columns are ignored.
     """
 
     shards: DataFrame
@@ -72,9 +72,8 @@ class PermutationIndex:
         blocks = _in_parts(rows, n_blocks, partial(_pack_queries, self.pivots, self.prefix), _BLOCK)
         meetings = _for_each(self.shards, "block", n_blocks).cogroup(_for_each(blocks, "shard", self.n_shards))
         found = meetings.applyInArrow(partial(_search, k, reranked_share), "query_id long, vec_id long, score double")
-        nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return nearest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -153,10 +152,9 @@ class _Shard:
         return prefix * (prefix + 1) - 2 * np.bincount(self._rows[postings], agreement, len(self.ids))
 
     def nearest(self, query: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest distinct ids among the ``candidates``, with their distances."""
+        """The ``k`` nearest ids among the ``candidates``, with their distances."""
         ids, distances = self.ids[candidates], np.sqrt(np.square(self._vectors[candidates] - query).sum(axis=1))
-        order = np.lexsort((ids, distances))
-        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+        best = np.lexsort((ids, distances))[:k]
         return ids[best], distances[best]
 
 

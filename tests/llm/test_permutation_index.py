@@ -42,8 +42,8 @@ def test_recall_over_several_shards_and_blocks_when_a_third_of_the_vectors_are_e
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(odd_corpus):
     assert rows_of(queries.nearest_vectors(odd_corpus.spark, odd_corpus.folder)) == [
-        *[(0, 1, 100, 0.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0), (0, 4, 3, 4.0)],
-        *[(100, 1, 0, 0.0), (100, 2, 1, 1.0), (100, 3, 2, 1.0), (100, 4, 3, 4.0)],
+        *[(0, 1, 100, 0.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0), (0, 4, 3, 4.0), (0, 5, 3, 8.0)],
+        *[(100, 1, 0, 0.0), (100, 2, 1, 1.0), (100, 3, 2, 1.0), (100, 4, 3, 4.0), (100, 5, 3, 8.0)],
     ]
 
 

@@ -21,7 +21,8 @@ from tests.comparing import rows_of
 from tests.llm.corpora import documents_of, prose, records
 
 BYTE_PAIRS, WORD_PAIRS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'|<=_1²é×÷Σİ日\u0301\u0338", "  ", "the", "s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'|<=_1²é×÷Σİ日\u0301\u0338"]
+FRAGMENTS += ["  ", "the", "s", "<|endoftext|>"]
 
 
 @cache

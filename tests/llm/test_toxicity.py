@@ -51,6 +51,7 @@ def test_held_out_documents_are_told_apart_with_calibrated_scores(medium):
 
 
 def test_the_evidence_is_the_nearest_examples_of_a_bounded_sample(spark):
+    # The insults are made up for the test.
     texts = [prose(n, 30 + n) + " grumbleworm" * (n % 4) + " Fizzwit" * (n % 3) * (n % 4 > 0) for n in range(120)]
     docs = documents_of(spark, texts)
     labels = local_table(spark, [(n, int(n % 4 > 0)) for n in range(120)], "doc_id long, toxic int")

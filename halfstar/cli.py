@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import EffectModel
-from halfstar.models.factors import MOVIE_AND_USER
 from halfstar.plans import ingest, merges, modelling
 from halfstar.plans.datasets import write_nested_split
 from halfstar.plans.refresh import refresh_movie_effects

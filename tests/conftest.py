@@ -38,13 +38,13 @@ def shuffling(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def small(spark: SparkSession) -> Dataset:
     """The given tables with 6,000 ratings."""
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Dataset(spark, _given_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium(spark: SparkSession) -> Dataset:
     """The given tables with 60,000 ratings."""
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Dataset(spark, _given_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +57,9 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Da
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     """All the tables, without a row."""
     return Dataset(spark, write_empty_tables(tmp_path_factory.mktemp("empty")))
+
+
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {name}", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -77,6 +77,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     for batch in batches:
         for part in _text_slices(batch["text"], chunk_bytes):
             yield batch[part]
+    pa.default_memory_pool().release_unused()  # the worker may now sit idle beside others
 
 
 def map_texts(function: Callable[[list[bytes]], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES) -> Column:

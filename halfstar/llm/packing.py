@@ -10,10 +10,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_array, list_array, mix, offsets_of, owners, ranges, text_chunks, utf8
+from halfstar.llm.arrays import binary_array, list_array, mix, offsets_of, owners, text_chunks, utf8
 from halfstar.llm.corpus import shard_starts, texts_of
 from halfstar.llm.hilbert import hilbert_keys
 from halfstar.llm.tokens import Vocabulary
@@ -28,10 +28,6 @@ BITS_PER_DIMENSION = 10
 
 _ORDER = ("curve_key", "doc_id", "text_hash", "row")
 _ENCODED = "doc_id long, text_hash long, curve_key long, doc_tokens long, packed_ids binary"
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long,"
-    " ids array<int>"
-)
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -45,7 +41,21 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int
     encoded = texts_of(docs).mapInArrow(partial(_encode, vocabulary), _ENCODED)
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
     placed = encoded.join(broadcast_if_few(_positions(encoded), encoded.count()), "row")
-    return placed.mapInArrow(partial(_cut, vocabulary.id_type, sequence_length), _PIECES)
+    touched = f"sequence(position DIV {sequence_length}, (position + doc_tokens - 1) DIV {sequence_length})"
+    pieces = placed.selectExpr("*", f"explode({touched}) AS sequence_id")
+    border = F.col("sequence_id") * sequence_length - F.col("position")
+    start = F.greatest(border, F.lit(0))
+    length = F.least(border + sequence_length, "doc_tokens") - start
+    return pieces.select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        "doc_tokens",
+        "sequence_id",
+        (start - border).alias("offset"),
+        "curve_key",
+        _ids_at(start, length, vocabulary.id_type).alias("ids"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -112,25 +122,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = offsets[-1]
 
 
-def _cut(id_type: np.dtype, sequence_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        first = batch["position"].to_numpy()
-        end = first + batch["doc_tokens"].to_numpy()
-        n_pieces = (end - 1) // sequence_length - first // sequence_length + 1
-        doc = owners(offsets_of(n_pieces))
-        sequence = ranges(first // sequence_length, n_pieces)
-        position = np.maximum(first[doc], sequence * sequence_length)
-        length = np.minimum(end[doc], (sequence + 1) * sequence_length) - position
-        ids = np.frombuffer(b"".join(utf8(batch["packed_ids"])), id_type).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(doc),
-                "start": position - first[doc],
-                "length": length,
-                "doc_tokens": batch["doc_tokens"].take(doc),
-                "sequence_id": sequence,
-                "offset": position % sequence_length,
-                "curve_key": batch["curve_key"].take(doc),
-                "ids": list_array(ids, offsets_of(length)),
-            }
-        )
+def _ids_at(start: Column, length: Column, id_type: np.dtype) -> Column:
+    """A stretch of ``packed_ids`` as an array."""
+
+    def unpack(packed: pa.Array) -> pa.Array:
+        stretches = utf8(packed)
+        offsets = offsets_of([len(stretch) for stretch in stretches]) // id_type.itemsize
+        return list_array(np.frombuffer(b"".join(stretches), id_type).astype(np.int32), offsets)
+
+    first_byte, n_bytes = (start * id_type.itemsize + 1).cast("int"), (length * id_type.itemsize).cast("int")
+    return F.arrow_udf(unpack, "array<int>")(F.substring("packed_ids", first_byte, n_bytes))

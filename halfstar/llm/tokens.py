@@ -8,6 +8,7 @@ differently in pieces is given whole texts.
 
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -24,6 +25,8 @@ from halfstar.llm.arrays import binary_array, offsets_of, row_positions, slices_
 REMEMBERED_BYTES = 10 << 20
 
 _BYTES_PER_CALL = 4 << 10
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_WORD = r"^ ?([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"  # the same letters, as UTF-8 bytes
 _TRIAL_TEXT = b"One, two.\n\n  It's 12 345\t(x) \r\n of the  end;\nand/or a.m. e-mail"
 
 
@@ -99,6 +102,13 @@ class _Encoder:
         pieces = binary_array(trial, np.union1d(self._word_ends(trial), [0, len(trial)]))
         self._cuts_at_words = np.array_equal(self._tokenize([trial])[0], self._tokenize(utf8(pieces))[0])
 
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
+        words = [f"{blank}{word}".encode() for blank in ("", " ") for word in (_LATIN_LETTERS, "The", "iPhoneXS")]
+        self._spells_words = not any(map(str.isalpha, added.split())) and np.array_equal(
+            self._tokenize(words)[0], self._tokenize_words(words)[0]
+        )
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
@@ -118,9 +128,11 @@ class _Encoder:
         hashes = np.fromiter(map(hash, values), np.int64, len(values))
         rows = self._memory.find(pieces, hashes)
         new = np.flatnonzero(rows < 0)
-        calls = slices_by_size(pc.binary_length(pieces).to_numpy()[new], _BYTES_PER_CALL)
-        ids, lengths = zip(*(self._tokenize(values[new[part]].tolist()) for part in calls))
-        rows[new] = self._memory.add(pieces.take(new), hashes[new], np.concatenate(ids), np.concatenate(lengths))
+        is_word = np.array(pc.match_substring_regex(pieces.take(new), _LATIN_WORD)) & self._spells_words
+        words, others = new[is_word], new[~is_word]
+        encoded = _in_calls(self._tokenize_words, pieces.take(words)) + _in_calls(self._tokenize, pieces.take(others))
+        new = np.append(words, others)
+        rows[new] = self._memory.add(pieces.take(new), hashes[new], *map(np.concatenate, zip(*encoded)))
         return rows
 
     def _tokenize(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +140,18 @@ class _Encoder:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, np.int32), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
 
+    def _tokenize_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A Latin word is normalised letter by letter and never split, so it can go straight to the model."""
+        spelled = b"\n".join(words).decode().translate(self._spelling).splitlines()
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        return np.array([token.id for word in tokens for token in word], np.int32), np.fromiter(map(len, tokens), int)
+
+    def _spelled(self, text: str) -> str:
+        """What the model gets to see of ``text``."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
     def _word_ends(self, data: bytes) -> np.ndarray:
         """Where a blank follows what is certainly no white space, or punctuation what is certainly a letter.
 
@@ -143,6 +167,12 @@ class _Encoder:
         return stops[np.where(stop <= ord(" "), visible, ascii_letter | latin_letter)]
 
 
+def _in_calls(tokenize: Callable[[list[bytes]], tuple], pieces: pa.Array) -> list[tuple]:
+    """Small calls keep the library's working memory in the processor's cache."""
+    calls = slices_by_size(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL)
+    return [tokenize(utf8(pieces[part])) for part in calls]
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One encoder per Python worker, kept from task to task."""

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -75,9 +75,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column ``text``, which is what a task's working memory follows."""
     for batch in batches:
-        for part in _text_slices(batch["text"], chunk_bytes):
+        for part in slices_by_size(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), chunk_bytes):
             yield batch[part]
-    pa.default_memory_pool().release_unused()  # the worker may now sit idle beside others
+        # Both allocators would keep their peak for the life of the worker. NumPy uses the system's.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[list[bytes]], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
@@ -87,10 +89,7 @@ def map_texts(function: Callable[[list[bytes]], pa.Array], returns: str, chunk_b
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(utf8(texts[part])) for part in _text_slices(texts, chunk_bytes)])
+        chunks = text_chunks([pa.record_batch({"text": texts})], chunk_bytes)
+        return pa.concat_arrays([function(utf8(chunk["text"])) for chunk in chunks])
 
     return F.arrow_udf(apply, returns).asNondeterministic()(F.col("text").cast("string"))
-
-
-def _text_slices(texts: pa.Array, chunk_bytes: int) -> list[slice]:
-    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)

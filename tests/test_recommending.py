@@ -20,7 +20,7 @@ from halfstar.queries.learning import MOVIE_NEIGHBORS_SQL, NEIGHBOR_PREDICTIONS_
 from halfstar.sources import schemas
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.local import local_table
-from halfstar.sources.scratch import checkpoint_root
+from halfstar.sources.scratch import scratch_path
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.frames import as_pandas, movies_of, ratings_of, write_parquet
 
@@ -51,7 +51,7 @@ def test_five_accounts_that_rated_everything_cost_rows_in_proportion_to_the_cata
         write_parquet(ratings, schemas.RATINGS, Path(data.path("ratings")))
         write_parquet(probe, schemas.RATINGS, Path(data.path("probe_ratings")))
 
-        scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+        scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
         earlier = set(scratch.rglob("*.parquet"))
         model = fit_neighbors(data.ratings, products_per_shard=1600)
         assert_same_rows(model.nearest(), run_sql(data.folder, MOVIE_NEIGHBORS_SQL))

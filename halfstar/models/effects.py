@@ -75,9 +75,13 @@ class EffectModel:
         tables = {label(factor): table for factor, table in self.effects.items()}
         return histograms("factor", tables, "effect", Bins(bins))
 
+    def figures(self) -> dict[str, float | None]:
+        """All of the model but its tables."""
+        return {"mu": self.mu, "lam": self.lam, "n": self.n}
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the figures, the effect tables and their order under ``path``."""
-        save_bundle(spark, path, {"mu": self.mu, "lam": self.lam, "n": self.n}, self.effects)
+        save_bundle(spark, path, self.figures(), self.effects)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EffectModel":

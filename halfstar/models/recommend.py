@@ -30,13 +30,22 @@ def recommend(model: EffectModel, ratings: DataFrame, movies: DataFrame, k: int
 
     ``ratings`` are those the model was fitted on. Candidates are the catalogue's movies that it has seen.
     """
-    users = model.effects[USER]
+    lists = first_unrated(_rank_movies(model, movies), model.effects[USER], rated(ratings), k)
+    return lists.select(USER, "place", MOVIE, (F.col("effect") + F.col("appeal") + model.mu).alias("pred"))
+
+
+def first_unrated(ranked: DataFrame, users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """For each of ``users``, the first ``k`` of the ``ranked`` movies that they have not ``seen``, by ``place``.
+
+    ``ranked`` numbers its movies from 0 in ``rank``. A user's ``n`` must be at least their number of movies in
+    ``seen``. The other columns of ``ranked`` and ``users`` come along.
+    """
     reach = users.select(F.max("n") + k).scalar()
-    leading = materialize(_rank_movies(model, movies).where(F.col("rank") < reach))
-    taken = lookup(rated(ratings), leading.drop("appeal"), MOVIE, how="inner")
-    picks = _first_free_ranks(users, lookup(taken, users, USER, census=ratings).where(f"rank < n + {k}"), k)
-    named = lookup(reusable_join(picks, leading), leading, "rank", how="inner")
-    return named.select(USER, "place", MOVIE, (F.col("effect") + F.col("appeal") + model.mu).alias("pred"))
+    leading = materialize(ranked.where(F.col("rank") < reach))
+    taken = lookup(seen.select(USER, MOVIE), leading.select(MOVIE, "rank"), MOVIE, how="inner", census=seen)
+    in_the_way = lookup(taken, users, USER, how="inner", census=seen).where(f"rank < n + {k}")
+    picks = _first_free_ranks(users.drop("n"), in_the_way, k)
+    return lookup(reusable_join(picks, leading), leading, "rank", how="inner")
 
 
 def _rank_movies(model: EffectModel, movies: DataFrame) -> DataFrame:
@@ -49,21 +58,21 @@ def _rank_movies(model: EffectModel, movies: DataFrame) -> DataFrame:
 
 
 def _first_free_ranks(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` lowest ranks that are not ``taken``, with the user's ``effect``.
+    """Each user's ``k`` lowest ranks that are not ``taken``, with the columns of ``users``.
 
     A run of ``k`` free ranks starts at 0 or just after a taken rank, so only the words at those places are
     looked at. Of these, the first ``k`` that are not full certainly hold the list.
     """
     n_words = ceil(k / _WORD)
-    at_start = users.selectExpr(USER, "effect", f"explode(sequence(0L, {n_words - 1})) AS word", "0L AS bits")
+    at_start = users.selectExpr("*", f"explode(sequence(0L, {n_words - 1})) AS word", "0L AS bits")
     at_taken = taken.selectExpr("*", f"explode(sequence(0, {n_words})) AS ahead").selectExpr(
-        USER, "effect", f"rank DIV {_WORD} + ahead AS word", f"IF(ahead = 0, shiftleft(1L, rank % {_WORD}), 0) AS bits"
+        *users.columns, f"rank DIV {_WORD} + ahead AS word", f"IF(ahead = 0, shiftleft(1L, rank % {_WORD}), 0) AS bits"
     )
-    words = at_start.unionByName(at_taken).groupBy(USER, "effect", "word").agg(F.bit_or("bits").alias("bits"))
+    words = at_start.unionByName(at_taken).groupBy(*users.columns, "word").agg(F.bit_or("bits").alias("bits"))
     free = (
         top_k_per_group(words.where("bits != -1"), [USER], k, ["word"])
         .selectExpr("*", f"explode(sequence(0, least(bit_count(bits) + {k}, {_WORD}) - 1)) AS bit")
         .where("getbit(bits, bit) = 0")
-        .selectExpr(USER, "effect", f"word * {_WORD} + bit AS rank")
+        .selectExpr(*users.columns, f"word * {_WORD} + bit AS rank")
     )
     return top_k_per_group(free, [USER], k, ["rank"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import release_year
 from halfstar.functions.columns import ColumnOrName
+from halfstar.functions.scale import liked
 from halfstar.functions.times import HALF_DAY_S
 
 MEASURES = ("n", "n_rated", "total", "total_sq")
@@ -22,6 +23,12 @@ def rated(ratings: DataFrame) -> DataFrame:
     return ratings.where("rating IS NOT NULL")
 
 
+def liked_pairs(ratings: DataFrame) -> DataFrame:
+    """The distinct ``user_id`` and ``movie_id`` for which the user's mean rating of the movie says "liked"."""
+    means = rated(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean"))
+    return means.where(liked("mean")).drop("mean")
+
+
 def totals_by(ratings: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Totals of the ratings per ``keys``."""
     return ratings.groupBy(*keys).agg(

@@ -4,14 +4,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from halfstar.operators.dense_core import dense_core
 from halfstar.operators.features import add_features
 from halfstar.operators.joins import stack, union_all
+from halfstar.operators.point_in_time import add_past_features
 from halfstar.operators.splits import nested_split, part_of
 from halfstar.operators.totals import rated
 from halfstar.plans.checks import check_adds_up, check_covers
 from halfstar.session import run_concurrently
 from halfstar.sources.scratch import scratch_scope
-from halfstar.sources.tables import Draft, Table, commit_together, stage_tables
+from halfstar.sources.tables import Draft, Table, commit_together, stage_tables, write_table
 
 
 def write_split(
@@ -49,3 +51,14 @@ def write_feature_table(sources: Mapping[str, DataFrame], movies: DataFrame, pat
     draft = Table(movies.sparkSession, path).stage(add_features(ratings, movies))
     check_adds_up(ratings, features=draft.rows)
     return draft.commit()
+
+
+def write_past_features(history: DataFrame, probe: DataFrame, path: str) -> DataFrame:
+    """Store both tables' rows, told apart by ``source``, with what ``history`` knew just before each of them."""
+    return write_table(add_past_features(stack("source", {"ratings": history, "probe_ratings": probe}), history), path)
+
+
+@scratch_scope()
+def write_dense_core(ratings: DataFrame, path: str) -> DataFrame:
+    """Store the ratings among the users and movies that each have at least ten of the others."""
+    return write_table(dense_core(ratings), path)

@@ -6,17 +6,22 @@ from pyspark.sql import functions as F
 from halfstar.models import evaluation
 from halfstar.models.effects import EffectModel
 from halfstar.models.factorization import FactorModel, fit_factors
-from halfstar.models.factors import FINAL_ORDER, GENRES, MOVIE_AND_USER
-from halfstar.models.fitting import fit
+from halfstar.models.factors import FINAL_ORDER, GENRES, MOVIE_AND_USER, TUNING_ORDER
+from halfstar.models.fitting import Spec, fit, fit_many
 from halfstar.models.forest import LIKE_THRESHOLD, fit_like_forest
 from halfstar.models.recommend import RECOMMENDING_ORDER, recommend
+from halfstar.models.tastes import TasteModel, fit_tastes, taste_gain
 from halfstar.models.tuning import sweep
+from halfstar.operators.histograms import genre_count_histograms
 from halfstar.operators.splits import TEST_SEED, covered_split, part_of
+from halfstar.operators.totals import movie_totals
 from halfstar.plans.checks import check_covers
 from halfstar.session import run_concurrently
 from halfstar.sources.scratch import scratch_scope
-from halfstar.sources.tables import write_table, write_tables
+from halfstar.sources.tables import commit_together, stage_tables, write_table, write_tables
 
+EFFECT_HISTOGRAMS = "effect_histograms"
+FACTOR_SUMMARY = "factor_summary"
 LEADERBOARD = "leaderboard"
 LAMBDA_CURVE = "lambda_curve"
 MODEL = "model"
@@ -44,7 +49,7 @@ def write_tuning_report(train: DataFrame, test: DataFrame, movies: DataFrame, fo
         LEADERBOARD: evaluation.leaderboard(tuned, test, movies),
         LAMBDA_CURVE: tuned.curve(spark),
         PREDICTION_RANGE: evaluation.nested_model_errors(tuned.plain_model, test, movies),
-        "effect_histograms": tuned.plain_model.histograms(),
+        EFFECT_HISTOGRAMS: tuned.plain_model.histograms(),
         "worst_residuals": evaluation.worst_residuals(tuned.plain_model, test, movies),
         "top_predicted": evaluation.top_predicted(tuned, test, movies),
     }
@@ -85,6 +90,28 @@ def write_final_model(
     return write_tables(spark, folder, tables)[RESULT]
 
 
+@scratch_scope()
+def write_diagnostics(
+    history: DataFrame, holdout: DataFrame, movies: DataFrame, folder: str, seed: int = TEST_SEED
+) -> dict[str, DataFrame]:
+    """Store a study's diagnostics under ``folder``, replacing those of an earlier run, and return them by name.
+
+    The factor summary describes the tuned final model. The effect histograms and the nested models' ranges describe
+    the unshrunk model, which is fitted in the same passes. ``holdout`` enters neither the tuning nor a fit.
+    """
+    with scratch_scope():
+        lam = sweep(*_train_and_test(history, seed), movies).best_model.lam
+    bank = fit_many(history, [Spec(FINAL_ORDER, lam), Spec(TUNING_ORDER, 0.0)], movies)
+    final, plain = bank.model(0), bank.model(1)
+    tables = {
+        FACTOR_SUMMARY: evaluation.factor_summary(final, holdout, movies),
+        PREDICTION_RANGE: evaluation.nested_model_errors(plain, holdout, movies),
+        EFFECT_HISTOGRAMS: plain.histograms(),
+        "genre_count_histograms": genre_count_histograms(movie_totals(history, movies)),
+    }
+    return write_tables(history.sparkSession, folder, tables)
+
+
 def score_batch(model_path: str, rows: DataFrame, movies: DataFrame, path: str) -> DataFrame:
     """Predict ``rows`` with the model saved at ``model_path``, and store the predictions at ``path``."""
     return write_table(EffectModel.load(rows.sparkSession, model_path).predict(rows, movies), path)
@@ -103,6 +130,17 @@ def write_factor_model(ratings: DataFrame, path: str) -> FactorModel:
     return FactorModel.load(ratings.sparkSession, path)
 
 
+@scratch_scope()
+def write_taste_model(ratings: DataFrame, holdout: DataFrame, movies: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Fit and save users' genre tastes. Store and return the holdout's predictions and errors with and without them."""
+    spark = ratings.sparkSession
+    fit_tastes(ratings, movies).save(spark, f"{folder}/{MODEL}")
+    predictions = TasteModel.load(spark, f"{folder}/{MODEL}").predict(holdout, movies)
+    drafts = stage_tables(spark, folder, {PREDICTIONS: predictions})
+    drafts |= stage_tables(spark, folder, {RESULT: taste_gain(drafts[PREDICTIONS].rows)})
+    return commit_together(spark, folder, drafts)
+
+
 @scratch_scope()
 def classify_likes(ratings: DataFrame, rows: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Grow a forest on ``ratings`` and store its verdict on ``rows``, with sensitivity, specificity and F1."""

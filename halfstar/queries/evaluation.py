@@ -7,6 +7,7 @@ from halfstar.models import backtest, evaluation
 from halfstar.models.bootstrap import rmse_interval
 from halfstar.models.factors import MOVIE, MOVIE_AND_USER
 from halfstar.models.fitting import fit
+from halfstar.models.list_quality import evaluate_lists
 from halfstar.models.tuning import sweep
 from halfstar.queries import shared_sql as sql
 from halfstar.sources.dataset import Dataset
@@ -152,3 +153,39 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def _movie_and_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return fit(data.ratings, factors=MOVIE_AND_USER).predict(data.probe_ratings)
+
+
+def evaluate_recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and reach of lists by movie effect and by number of ratings, against held-out likes."""
+    data = Dataset(spark, data_dir)
+    return evaluate_lists(data.ratings, data.probe_ratings)
+
+
+EVALUATE_RECOMMENDATION_LISTS_SQL = """
+WITH history AS (FROM ratings WHERE rating IS NOT NULL),
+merits AS (
+    SELECT 'most_rated' AS method, movie_id, count(*)::DOUBLE AS merit FROM history GROUP BY movie_id
+    UNION ALL
+    SELECT 'effect', movie_id, round(sum(rating - mu) / (count(*) + 5), 9)
+    FROM history, (SELECT avg(rating) AS mu FROM history) GROUP BY movie_id
+),
+likes AS (
+    SELECT user_id, movie_id, true AS hit FROM probe_ratings ANTI JOIN history USING (user_id, movie_id)
+    GROUP BY user_id, movie_id HAVING avg(rating) >= 4
+),
+users AS (SELECT user_id, count(*) AS n_likes FROM likes GROUP BY user_id),
+lists AS (
+    SELECT *, row_number() OVER (PARTITION BY method, user_id ORDER BY merit DESC, movie_id) AS place
+    FROM (FROM users, merits) ANTI JOIN history USING (user_id, movie_id) QUALIFY place <= 20
+),
+cases AS (
+    FROM (VALUES ('most_rated'), ('effect')) methods(method), (VALUES (1), (5), (10), (20)) lengths(k),
+         (SELECT count(*) AS n_users FROM users)
+)
+SELECT c.method, k, n_users, count(hit) AS n_hits, n_hits / nullif(k * n_users, 0) AS "precision",
+       coalesce(sum(1 / n_likes) FILTER (hit), 0) / nullif(n_users, 0) AS recall,
+       count(DISTINCT user_id) FILTER (hit) / nullif(n_users, 0) AS hit_rate,
+       count(DISTINCT movie_id) AS n_movies_listed
+FROM cases c LEFT JOIN (FROM lists LEFT JOIN likes USING (user_id, movie_id)) l ON l.method = c.method AND place <= k
+GROUP BY c.method, k, n_users
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import validation
 from halfstar.plans import ingest, merges, refresh
-from halfstar.plans.datasets import write_feature_table
+from halfstar.plans.datasets import write_feature_table, write_past_features
 from halfstar.queries.shared_sql import DELIVERED_MOVIES, RATED_AT, WELL_FORMED_RATINGS, described, held_out
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
@@ -141,3 +141,25 @@ SELECT movie_id, count(*) AS n, count(*) FILTER (is_new) AS n_new, avg(rating) A
        sum(rating - (SELECT avg(rating) FROM counted)) / (n + 5) AS effect
 FROM counted GROUP BY movie_id
 """
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every rating with the counts and means that its user and movie had just before it."""
+    data = Dataset(spark, data_dir)
+    return write_past_features(data.ratings, data.probe_ratings, scratch_path(spark, "past_features"))
+
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH pooled AS (
+    SELECT 'ratings' AS source, user_id, movie_id, rating, epoch_s, rating AS known FROM ratings
+    UNION ALL SELECT 'probe_ratings', user_id, movie_id, rating, epoch_s, NULL FROM probe_ratings
+)
+SELECT * EXCLUDE (known), count(known) OVER of_user AS user_n, avg(known) OVER of_user AS user_avg,
+       count(known) OVER of_movie AS movie_n, avg(known) OVER of_movie AS movie_avg,
+       count(known) OVER last_year AS movie_n_year
+FROM pooled WHERE epoch_s IS NOT NULL
+WINDOW of_user AS (PARTITION BY user_id ORDER BY epoch_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       of_movie AS (PARTITION BY movie_id ORDER BY epoch_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       last_year AS (PARTITION BY movie_id ORDER BY epoch_s RANGE BETWEEN 31536000 PRECEDING AND 1 PRECEDING)
+UNION ALL BY NAME SELECT * EXCLUDE (known) FROM pooled WHERE epoch_s IS NULL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import splits
 from halfstar.operators.sampling import stratified_draw
-from halfstar.plans.datasets import write_nested_split
+from halfstar.plans.datasets import write_dense_core, write_nested_split
 from halfstar.queries.shared_sql import drawn, held_out
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
@@ -63,3 +63,27 @@ def return_uncovered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 RETURN_UNCOVERED_ROWS_SQL = f"""
 SELECT *, false AS returned FROM ratings UNION ALL SELECT *, true FROM probe_ratings WHERE NOT ({_IS_COVERED_SQL})
 """
+
+
+def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest part of the history in which every user has ten movies and every movie ten users."""
+    return write_dense_core(Dataset(spark, data_dir).ratings, scratch_path(spark, "core"))
+
+
+DENSE_RATING_CORE_SQL = """
+WITH RECURSIVE peeled AS (
+    SELECT DISTINCT user_id, movie_id, false AS settled FROM ratings WHERE rating IS NOT NULL
+    UNION ALL
+    SELECT user_id, movie_id, bool_and(stays) OVER () FROM (
+        SELECT *, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY movie_id)) >= 10 AS stays
+        FROM peeled WHERE NOT settled
+    ) QUALIFY stays
+),
+core AS (
+    SELECT user_id, movie_id, count(*) OVER (PARTITION BY user_id) AS n_user_movies,
+           count(*) OVER (PARTITION BY movie_id) AS n_movie_users
+    FROM peeled WHERE settled
+)
+SELECT user_id, movie_id, rating, epoch_s, n_user_movies, n_movie_users
+FROM ratings JOIN core USING (user_id, movie_id) WHERE rating IS NOT NULL
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans import modelling, report
+from halfstar.plans.retraining import retrain_and_publish
 from halfstar.plans.study import run_study
 from halfstar.queries import shared_sql as sql
 from halfstar.sources.dataset import Dataset
@@ -15,13 +16,17 @@ def _inner_fit_sql(history: str, lams: str, movies: str = "movies") -> str:
     return f"(WITH sides AS {sql.held_out(history, seed=2024)} FROM {fit} WHERE NOT is_train)"
 
 
-def _final_result_sql(history: str, holdout: str, movies: str = "movies") -> str:
-    return f"""
-    WITH best AS (
+def _best_lambda_sql(history: str, movies: str = "movies") -> str:
+    return f"""(
         SELECT lam, {sql.rmse()} AS test_rmse
         FROM ({sql.LAMBDA_GRID}) LEFT JOIN {_inner_fit_sql(history, sql.LAMBDA_GRID, movies)} USING (lam)
         GROUP BY lam ORDER BY test_rmse, lam LIMIT 1
-    ),
+    )"""
+
+
+def _final_result_sql(history: str, holdout: str, movies: str = "movies") -> str:
+    return f"""
+    WITH best AS {_best_lambda_sql(history, movies)},
     errors AS (
         SELECT abs({sql.clamped()} - rating) AS error, sqrt(avg(error ** 2) OVER ()) AS overall
         FROM {sql.fitted(sql.YEAR_FIRST_FACTORS, "SELECT lam FROM best", history, holdout, movies)}
@@ -109,3 +114,58 @@ SELECT (SELECT count(*) FROM rating_lines) - (SELECT count(*) FROM accepted) AS
 FROM (SELECT count(*) FILTER (NOT held) AS n_train, count(*) FILTER (held) AS n_test FROM {sql.held_out("dev", 2024)}),
      ({_final_result_sql("dev", "(FROM outer_sides WHERE held)", "catalog")})
 """
+
+
+def study_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the study's diagnostics, and return the tuned final model's effects and unclamped range by factor."""
+    data = Dataset(spark, data_dir)
+    folder = scratch_path(spark, "diagnostics")
+    return modelling.write_diagnostics(data.ratings, data.probe_ratings, data.movies, folder)[modelling.FACTOR_SUMMARY]
+
+
+STUDY_DIAGNOSTICS_SQL = f"""
+WITH best AS MATERIALIZED {_best_lambda_sql("ratings")},
+fit AS MATERIALIZED {sql.fitted(sql.YEAR_FIRST_FACTORS, "SELECT lam FROM best")}
+""" + " UNION ALL ".join(
+    f"""
+    SELECT '{factor.removesuffix("_id")}' AS factor, (SELECT lam FROM best) AS lam, *
+    FROM (
+        SELECT count(*) AS n_levels, min(effect) AS min_effect, max(effect) AS max_effect
+        FROM (SELECT min({factor}_effect) AS effect FROM fit WHERE is_train GROUP BY {factor})
+    ), (
+        SELECT count(*) FILTER ({factor}_n = 0) AS n_unseen, min(so_far) AS min_pred, max(so_far) AS max_pred
+        FROM (SELECT *, mu + {" + ".join(f"{each}_effect" for each in sql.YEAR_FIRST_FACTORS[:n])} AS so_far FROM fit)
+        WHERE NOT is_train
+    )
+    """
+    for n, factor in enumerate(sql.YEAR_FIRST_FACTORS, start=1)
+)
+
+
+def retrain_and_publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on history plus live ratings, test both models on the newest events, and publish the better one."""
+    data = Dataset(spark, data_dir)
+    folder = scratch_path(spark, "retraining")
+    return retrain_and_publish(data.ratings, data.rating_feed, data.movies, folder).drop("version")
+
+
+_MODEL_SCORES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{model}' AS model, count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_test,
+           count(*) FILTER (user_id_n = 0 OR movie_id_n = 0) AS n_cold,
+           sqrt(avg(({sql.clamped()} - rating) ** 2) FILTER (NOT is_train)) AS rmse
+    FROM {sql.fitted(sql.YEAR_FIRST_FACTORS, train=train, test="(FROM live WHERE is_newest)")}
+    """
+    for model, train in {"serving": "ratings", "retrained": "extended"}.items()
+)
+
+RETRAIN_AND_PUBLISH_MODEL_SQL = f"""
+WITH live AS (
+    SELECT *, row_number() OVER (ORDER BY logged_at DESC, event_id DESC) <= (count(*) OVER () + 9) // 10 AS is_newest
+    FROM (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)
+),
+extended AS (FROM ratings UNION ALL BY NAME FROM live WHERE NOT is_newest),
+scores AS MATERIALIZED ({_MODEL_SCORES_SQL})
+SELECT scores.*, (model = 'retrained') = coalesce(gain > 1e-12, false) AS published
+FROM scores, (SELECT min(rmse) FILTER (model = 'serving') - min(rmse) FILTER (model = 'retrained') AS gain FROM scores)
+"""

@@ -10,12 +10,15 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.session import map_concurrently
 from halfstar.sources.local import local_table
 from halfstar.sources.tables import read_table, write_table
 
-_HEADER = "figures string, folder string, tables array<struct<name: string, schema: string>>"
+HEADER = "header"
+
+_HEADER_SCHEMA = "figures string, folder string, tables array<struct<name: string, schema: string>>"
 
 
 def save_bundle(spark: SparkSession, path: str, figures: Mapping[str, Any], tables: Mapping[str, DataFrame]) -> None:
@@ -23,11 +26,16 @@ def save_bundle(spark: SparkSession, path: str, figures: Mapping[str, Any], tabl
     folder = f"tables-{uuid.uuid4().hex}"
     map_concurrently(spark, lambda name: tables[name].write.parquet(f"{path}/{folder}/{name}"), tables)
     schemas = [(name, table.schema.toDDL()) for name, table in tables.items()]
-    write_table(local_table(spark, [(json.dumps(figures), folder, schemas)], _HEADER), f"{path}/header")
+    write_table(local_table(spark, [(json.dumps(figures), folder, schemas)], _HEADER_SCHEMA), f"{path}/{HEADER}")
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[dict[str, Any], dict[str, DataFrame]]:
     """The figures and the tables, in their order, that were last stored under ``path``."""
-    header = read_table(spark, f"{path}/header").first()
+    header = read_table(spark, f"{path}/{HEADER}").first()
     tables = {name: spark.read.schema(ddl).parquet(f"{path}/{header.folder}/{name}") for name, ddl in header.tables}
     return json.loads(header.figures), tables
+
+
+def header_pointing_at(spark: SparkSession, path: str, inner: str) -> DataFrame:
+    """A `HEADER` table that, once written under ``path``, makes it stand for the bundle in its subfolder ``inner``."""
+    return read_table(spark, f"{path}/{inner}/{HEADER}").withColumn("folder", F.concat(F.lit(f"{inner}/"), "folder"))

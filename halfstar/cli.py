@@ -8,10 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import EffectModel
+from halfstar.models.list_quality import evaluate_lists
+from halfstar.models.rules import liked_together_rules
 from halfstar.plans import ingest, merges, modelling
-from halfstar.plans.datasets import write_nested_split
+from halfstar.plans.datasets import write_dense_core, write_nested_split, write_past_features
 from halfstar.plans.refresh import refresh_movie_effects
 from halfstar.plans.report import write_report
+from halfstar.plans.retraining import retrain_and_publish
 from halfstar.plans.study import run_study
 from halfstar.queries.index import all_queries
 from halfstar.session import build_session
@@ -42,6 +45,16 @@ def split(spark: SparkSession, ratings: str, output: str) -> None:
     write_nested_split(_ratings(spark, ratings), output)
 
 
+def core(spark: SparkSession, ratings: str, output: str) -> None:
+    """Store the largest part of a ratings table in which every user has ten movies and every movie ten users."""
+    write_dense_core(_ratings(spark, ratings), output)
+
+
+def past_features(spark: SparkSession, ratings: str, holdout: str, output: str) -> None:
+    """Store every rating with what was known of its user and movie just before it."""
+    write_past_features(_ratings(spark, ratings), _ratings(spark, holdout), output)
+
+
 def merge_movies(spark: SparkSession, table: str, movies_file: str, quarantine: str) -> None:
     """Upsert a delivered catalogue file into a stored catalogue."""
     merges.merge_catalog(Table(spark, table), read_lines(spark, movies_file), quarantine)
@@ -68,6 +81,23 @@ def train(spark: SparkSession, ratings: str, holdout: str, movies: str, output:
     modelling.tune_and_score(_ratings(spark, ratings), _ratings(spark, holdout), _movies(spark, movies), output).show()
 
 
+def diagnose(spark: SparkSession, ratings: str, holdout: str, movies: str, output: str) -> None:
+    """Store the prediction ranges of the final and the nested models, and the spread of effects and genre counts."""
+    inputs = _ratings(spark, ratings), _ratings(spark, holdout), _movies(spark, movies)
+    modelling.write_diagnostics(*inputs, output)[modelling.FACTOR_SUMMARY].show()
+
+
+def retrain(spark: SparkSession, ratings: str, events: str, movies: str, output: str) -> None:
+    """Retrain with the feed's events, and publish the model that predicts the newest of them better."""
+    retrain_and_publish(_ratings(spark, ratings), _stored(spark, events), _movies(spark, movies), output).show()
+
+
+def tastes(spark: SparkSession, ratings: str, holdout: str, movies: str, output: str) -> None:
+    """Store every user's genre tastes, and show the holdout error with and without them."""
+    inputs = _ratings(spark, ratings), _ratings(spark, holdout), _movies(spark, movies)
+    modelling.write_taste_model(*inputs, output)[modelling.RESULT].show()
+
+
 def score(spark: SparkSession, model: str, ratings: str, movies: str, output: str) -> None:
     """Predict a ratings table with a saved model."""
     modelling.score_batch(model, _ratings(spark, ratings), _movies(spark, movies), output)
@@ -78,6 +108,17 @@ def recommend(spark: SparkSession, ratings: str, movies: str, output: str) -> No
     modelling.write_recommendations(_ratings(spark, ratings), _movies(spark, movies), output)
 
 
+def judge_lists(spark: SparkSession, ratings: str, holdout: str, output: str) -> None:
+    """Store how well recommendation lists find the movies that users like in a holdout table."""
+    quality = evaluate_lists(_ratings(spark, ratings), _ratings(spark, holdout))
+    write_table(quality, output).orderBy("method", "k").show()
+
+
+def rules(spark: SparkSession, ratings: str, output: str) -> None:
+    """Store the rules "users who like these movies also like that one"."""
+    write_table(liked_together_rules(_ratings(spark, ratings)), output)
+
+
 def refresh(spark: SparkSession, ratings: str, events: str, output: str) -> None:
     """Bring stored movie effects up to date with whatever the feed holds that is not merged yet."""
     refresh_movie_effects(_ratings(spark, ratings), _stored(spark, events), output)
@@ -110,13 +151,20 @@ COMMANDS = (
     load,
     prepare,
     split,
+    core,
+    past_features,
     merge_movies,
     merge_ratings,
     report,
     leaderboard,
     train,
+    diagnose,
+    retrain,
+    tastes,
     score,
     recommend,
+    judge_lists,
+    rules,
     refresh,
     watch_files,
     watch_feed,

@@ -1,7 +1,8 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The normalised items become a suffix automaton, through which every executor streams its documents. The corpus is
-not shuffled to be searched. A benchmark of over `AUTOMATON_BYTES` becomes several automata, one pass each.
+not shuffled to be searched. A benchmark of over `AUTOMATON_BYTES` becomes several automata. The corpus is then
+screened once, and each automaton reads only the documents that may hold one of the benchmark's windows.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import text_chunks, utf8
 from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
 from halfstar.llm.suffix_automaton import SuffixAutomaton
+from halfstar.llm.window_screen import WindowLength, suspected_texts
 from halfstar.llm.words import alphanumeric_words
 from halfstar.operators.joins import union_all
 from halfstar.sources.scratch import materialize, materialize_with
@@ -46,9 +48,13 @@ def decontaminate(
     null or repeated id. No items change no text, and no documents give no rows.
     """
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
+    window_length = partial(_window_length, window_words, item_coverage)
+    items, groups = _grouped_items(items)
+    if len(groups) > 1:
+        texts = materialize(suspected_texts(texts, items, window_length))
     passes = []
-    for group in _item_groups(items):
-        searcher = context.broadcast(_Searcher(group, window_words, item_coverage))
+    for group in groups:
+        searcher = context.broadcast(_Searcher(group.toArrow(), window_length))
         passes.append(materialize(texts.mapInArrow(partial(_search, searcher), _HITS)))
         searcher.unpersist()
     hits = union_all(passes).groupBy(*ROW_KEY).agg(
@@ -74,12 +80,12 @@ def decontaminate(
 class _Searcher:
     """The automaton of some items, with their ids and words."""
 
-    def __init__(self, items: pa.Table, window_words: int, item_coverage: float):
+    def __init__(self, items: pa.Table, window_length: WindowLength):
         words = alphanumeric_words(utf8(items["text"]))
         self._vocabulary, numbers = words.distinct()
         self._item_ids = items["item_id"].to_pylist()
         sequences = [numbers[start:end].tolist() for start, end in pairwise(words.offsets)]
-        windows = [max(1, min(window_words, math.ceil(item_coverage * len(item)))) for item in sequences]
+        windows = [window_length(len(item)) for item in sequences]
         self._shortest = min((window for window, item in zip(windows, sequences) if item), default=1)
         self._automaton = SuffixAutomaton(sequences, windows, len(self._vocabulary))
 
@@ -107,13 +113,17 @@ class _Searcher:
         return zip(starts[long_enough].tolist(), ends[long_enough].tolist())
 
 
-def _item_groups(items: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into groups of about `AUTOMATON_BYTES` at most."""
+def _window_length(window_words: int, item_coverage: float, n_words: int) -> int:
+    return max(1, min(window_words, math.ceil(item_coverage * n_words)))
+
+
+def _grouped_items(items: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The distinct items, whole and dealt by hash into groups of about `AUTOMATON_BYTES` at most."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toDF("item_id", "text")
     items, figures = materialize_with(items.distinct(), size=F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
     n_groups = (figures["size"] or 0) // AUTOMATON_BYTES + 1
-    for group in range(n_groups):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_groups)) == group).toArrow()
+    group_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_groups))
+    return items, [items.where(group_of_item == group) for group in range(n_groups)]
 
 
 def _search(searcher: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from halfstar.llm import decontamination
 from halfstar.llm.decontamination import decontaminate
 from halfstar.llm.queries import read_input
 from halfstar.llm.suffix_automaton import SuffixAutomaton
+from halfstar.llm.window_screen import suspected_texts
 from halfstar.sources.local import local_table
 from tests.comparing import rows_of
 from tests.llm.corpora import documents_of
@@ -45,3 +46,12 @@ def test_a_benchmark_in_several_automata_gives_the_same_result(medium, monkeypat
     assert decontaminate(whole, items).where("n_hit > 0").count() == 0
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 4000)
     assert rows_of(decontaminate(docs, items), "doc_id") == rows_of(whole, "doc_id")
+
+
+def test_the_screen_passes_every_text_with_a_window_and_sets_the_others_aside(spark):
+    items = documents_of(spark, ["a b c d e", "Solo", "x y", "...", None])
+    leaking = ["z B, c; D!", "c d e", "one solo part", "x-y"]
+    clean = ["a b", "c z d e", "y x", "y", "", None, *(f"a b {n} d e" for n in range(500))]
+    texts = documents_of(spark, leaking + clean)
+    assert sorted(row.text for row in suspected_texts(texts, items, lambda n: min(n, 3)).collect()) == sorted(leaking)
+    assert suspected_texts(texts, documents_of(spark, [None]), lambda n: 1).isEmpty()

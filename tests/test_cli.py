@@ -22,6 +22,19 @@ def test_from_delivery_to_live_monitoring(small, tmp_path, capsys):
     assert daily.groupBy().sum("n_events").first()[0] == small.rating_feed.dropna(subset="rating").distinct().count()
 
 
+def test_the_core_feeds_the_features_the_rules_and_the_list_test(small, tmp_path, capsys):
+    core, probe = f"{tmp_path}/core", small.path("probe_ratings")
+    main(["core", small.path("ratings"), core])
+    main(["past-features", core, probe, f"{tmp_path}/features"])
+    n_rows = read_table(small.spark, core).count() + small.probe_ratings.count()
+    assert read_table(small.spark, f"{tmp_path}/features").count() == n_rows
+
+    main(["rules", core, f"{tmp_path}/rules"])
+    assert read_table(small.spark, f"{tmp_path}/rules").groupBy().min("confidence").first()[0] >= 0.5
+    main(["judge-lists", core, probe, f"{tmp_path}/lists"])
+    assert "hit_rate" in capsys.readouterr().out
+
+
 def test_the_first_delivery_starts_a_merged_table(spark, tmp_path):
     (tmp_path / "ratings.dat").write_text("1::2::3::4\n1::2::5::3\n")
     main(["merge-ratings", f"{tmp_path}/current", f"{tmp_path}/ratings.dat", f"{tmp_path}/rejects"])

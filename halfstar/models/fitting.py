@@ -7,10 +7,10 @@ For the factors in order, the effect of a level with ``n`` ratings is::
 Models that differ in ``lam`` or in their factors share all scans and joins: an effect table holds an array
 with one slot per model. The first factor needs only each level's count and sum, whatever ``lam`` is, and
 factors that describe the movie are estimated together from sums per combination of their levels. Five effects
-therefore take four passes over the ratings, for one model or for forty.
+therefore take four passes over the ratings, for one model or for forty, and in one fold or in all.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,8 @@ from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, join_levels, with_catalog_levels
 from halfstar.operators.joins import lookup, lookup_each, reusable_join
+from halfstar.operators.splits import FOLD
 from halfstar.operators.totals import rated
-from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, materialize_with
 
 DEFAULT_LAM = 5.0
@@ -125,43 +125,71 @@ def fit(
 
 def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None = None) -> ModelBank:
     """Fit a model for every spec on the rated rows. A null level is a level like any other."""
-    return fit_subsets(ratings, ["true"], specs, movies)[0]
-
-
-def fit_subsets(
-    ratings: DataFrame, conditions: Sequence[str], specs: Sequence[Spec], movies: DataFrame | None = None
-) -> list[ModelBank]:
-    """`fit_many` on the rows that meet each of the SQL ``conditions``, such as the training sides of folds.
-
-    The subsets share the first factor's aggregation, its join back to the ratings, and any stored copy of that.
-    """
     first, *later = steps = list(_interleave(specs))
-    factors, subsets = sorted({step.factor for step in later}), range(len(conditions))
+    factors, passes = sorted({step.factor for step in later}), _group_into_passes(later)
     totals, overall = materialize_with(
-        _level_totals(rated(ratings), first.factor, conditions, factors, movies),
-        n=F.array(*(F.expr(f"coalesce(sum(_n{i}), 0)") for i in subsets)),
-        mu=F.array(*(F.expr(f"try_divide(sum(_sum{i}), sum(_n{i}))") for i in subsets)),
+        _level_totals(rated(ratings), first.factor, "count(*)", "sum(rating)", factors, movies),
+        n=F.expr("coalesce(sum(_n), 0)"),
+        mu=F.expr("try_divide(sum(_sum), sum(_n))"),
     )
+    mu = sql_double(overall["mu"])
+    figures = (f"_n AS {first.count}", f"_sum - _n * {mu} AS {first.value}")
     rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, totals)])
-    carried = (column for i in subsets for column in (f"_n{i}", f"_sum{i}", f"{conditions[i]} AS _in{i}"))
-    rows = rows.selectExpr(*factors, "rating AS _rating", *carried)
-    passes = _group_into_passes(later)
-    if len(passes) * len(conditions) > 1:
+    rows = rows.selectExpr(*factors, *figures, f"rating - {mu} AS _deviation")
+    if len(passes) > 1:
         rows = reusable_join(rows, totals)
 
-    def fit_subset(i: int) -> ModelBank:
-        mu = sql_double(overall["mu"][i])
-        figures = (f"_n{i} AS {first.count}", f"_sum{i} - _n{i} * {mu} AS {first.value}")
-        own = rows.where(f"_in{i}").selectExpr(*factors, *figures, f"_rating - {mu} AS _deviation")
-        tables: list[DataFrame] = []
-        for together in passes:
-            done = later[: len(tables)]
-            explained = lookup_each(own, [(step.factor, table) for step, table in zip(done, tables)])
-            tables += _fit_pass(explained, [first, *done], together)
-        first_table = totals.where(f"_n{i} > 0").selectExpr(first.factor, *figures)
-        return ModelBank(specs, overall["mu"][i], overall["n"][i], steps, [first_table, *tables])
+    tables: list[DataFrame] = []
+    for together in passes:
+        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(later, tables)])
+        tables += _fit_pass(explained, steps[: together[0].index], together)
+    return ModelBank(specs, overall["mu"], overall["n"], steps, [totals.selectExpr(first.factor, *figures), *tables])
 
-    return map_concurrently(ratings.sparkSession, fit_subset, subsets)
+
+def fold_rmses(
+    ratings: DataFrame, folds: Sequence[int], specs: Sequence[Spec], movies: DataFrame | None = None
+) -> list[list[float]]:
+    """For each of ``folds``, every spec's unclamped error on that fold when it is fitted on all the other rows.
+
+    ``ratings`` and ``folds`` are as `with_folds` gives them. A turn holds one fold out, and an effect table has
+    the effects of all turns in one row per level. A rating is therefore read and joined once per pass, however
+    many folds there are, and is repeated for its turns only inside the task that adds it up.
+    """
+    if not folds:
+        return []
+    first, *later = steps = list(_interleave(specs))
+    factors, turns = sorted({step.factor for step in later}), range(len(folds))
+    counts = _array_sql(f"count_if({FOLD} != {fold})" for fold in folds)
+    sums = _array_sql(f"sum(rating) FILTER (WHERE {FOLD} != {fold})" for fold in folds)
+    totals, overall = materialize_with(
+        _level_totals(ratings, first.factor, counts, sums, factors, movies),
+        mu=F.expr(_array_sql(f"sum(_sum[{turn}]) / sum(_n[{turn}])" for turn in turns)),
+    )
+    mu = f"{_array_sql(map(sql_double, overall['mu']))}[_turn]"
+    rows = join_levels(ratings, [first.factor, *factors], movies, [(first.factor, totals)])
+    rows = reusable_join(rows.select(*factors, "rating", FOLD, "_n", "_sum"), totals)
+
+    def in_turns(tables: Sequence[DataFrame], condition: str) -> DataFrame:
+        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(later, tables)])
+        repeated = explained.selectExpr("*", f"posexplode({_array_sql(map(str, folds))}) AS (_turn, _held_out)")
+        return repeated.where(condition).selectExpr(
+            "_turn",
+            *factors,
+            f"rating - {mu} AS _deviation",
+            f"nullif(_n[_turn], 0) AS {first.count}",
+            f"_sum[_turn] - _n[_turn] * {mu} AS {first.value}",
+            *(f"{step.value}[_turn] AS {step.value}" for step in later[: len(tables)]),
+        )
+
+    tables: list[DataFrame] = []
+    for together in _group_into_passes(later):
+        fitted = _fit_pass(in_turns(tables, f"{FOLD} != _held_out"), steps[: together[0].index], together, "_turn")
+        tables += [_turns_side_by_side(table, step, turns) for table, step in zip(fitted, together)]
+
+    effects = (" + ".join(f"coalesce({effect}, 0)" for effect in _effects_sql(steps, i)) for i in range(len(specs)))
+    errors = F.expr(_array_sql(f"sqrt(sum(pow({explained} - _deviation, 2)) / count(*))" for explained in effects))
+    by_turn = dict(in_turns(tables, f"{FOLD} = _held_out").groupBy("_turn").agg(errors.alias("rmses")).collect())
+    return [by_turn[turn] for turn in turns]
 
 
 def _interleave(specs: Sequence[Spec]) -> Iterator[_Step]:
@@ -188,41 +216,52 @@ def _group_into_passes(steps: Sequence[_Step]) -> list[list[_Step]]:
 
 
 def _level_totals(
-    ratings: DataFrame, factor: str, conditions: Sequence[str], later_factors: Sequence[str], movies: DataFrame | None
+    ratings: DataFrame, factor: str, count: str, total: str, later_factors: Sequence[str], movies: DataFrame | None
 ) -> DataFrame:
-    """Each level's count and sum of ratings per subset. Totals per movie take along what later steps need of it."""
-    figures = [f"count_if({condition}) AS _n{i}" for i, condition in enumerate(conditions)]
-    figures += [f"sum(IF({condition}, rating, NULL)) AS _sum{i}" for i, condition in enumerate(conditions)]
-    totals = join_levels(ratings, [factor], movies, []).groupBy(factor).agg(*map(F.expr, figures))
+    """Each level's ``count`` and ``total``, which are SQL. Totals per movie take along what later steps need of it."""
+    figures = F.expr(f"{count} AS _n"), F.expr(f"{total} AS _sum")
+    totals = join_levels(ratings, [factor], movies, []).groupBy(factor).agg(*figures)
     return with_catalog_levels(totals, ratings, later_factors, movies) if factor == MOVIE else totals
 
 
-def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]) -> list[DataFrame]:
+def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step], *apart: str) -> list[DataFrame]:
     """The tables of ``steps``, from one aggregation of ``rows``, which carry the effects of those ``done``.
 
-    Several steps share it through cells, the residual sums per combination of their levels.
+    Several steps share it through cells, the residual sums per combination of their levels. Rows that differ in the
+    columns ``apart`` are fitted separately.
     """
     specs = sorted({spec for step in steps for spec in step.lams})
     residuals = {spec: " - ".join(["_deviation", *_effects_sql(done, spec)]) for spec in specs}
     if len(steps) == 1:
-        return [_estimate(rows, steps[0], "count(*)", residuals)]
+        return [_estimate(rows, steps[0], "count(*)", residuals, *apart)]
 
-    sums = F.expr(f"array({', '.join(f'sum({residual})' for residual in residuals.values())}) AS _sums")
-    cells = materialize(rows.groupBy(*sorted({step.factor for step in steps})).agg(F.expr("count(*) AS _rows"), sums))
+    sums = F.expr(f"{_array_sql(f'sum({residual})' for residual in residuals.values())} AS _sums")
+    levels = sorted({step.factor for step in steps})
+    cells = materialize(rows.groupBy(*apart, *levels).agg(F.expr("count(*) AS _rows"), sums))
     residuals = {spec: f"_sums[{slot}]" for slot, spec in enumerate(specs)}
     tables = []
     for step in steps:
-        tables.append(_estimate(cells, step, "sum(_rows)", residuals))
-        cells = lookup(cells, tables[-1], step.factor)
+        tables.append(_estimate(cells, step, "sum(_rows)", residuals, *apart))
+        cells = lookup(cells, tables[-1], *apart, step.factor)
         residuals |= {spec: f"{residuals[spec]} - _rows * {step.effect_sql(spec)}" for spec in step.lams}
     return tables
 
 
-def _estimate(source: DataFrame, step: _Step, count: str, residuals: Mapping[int, str]) -> DataFrame:
+def _estimate(source: DataFrame, step: _Step, count: str, residuals: Mapping[int, str], *apart: str) -> DataFrame:
     """Each level's shrunk mean residual for every spec of the step; ``count`` and ``residuals`` are SQL."""
     effects = (f"sum({residuals[spec]}) / ({count} + {sql_double(lam)})" for spec, lam in step.lams.items())
-    figures = F.expr(f"{count} AS {step.count}"), F.expr(f"array({', '.join(effects)}) AS {step.value}")
-    return materialize(source.groupBy(step.factor).agg(*figures))
+    figures = F.expr(f"{count} AS {step.count}"), F.expr(f"{_array_sql(effects)} AS {step.value}")
+    return materialize(source.groupBy(*apart, step.factor).agg(*figures))
+
+
+def _turns_side_by_side(table: DataFrame, step: _Step, turns: Iterable[int]) -> DataFrame:
+    """One row per level, with its effects in each turn; null in a turn that did not see the level."""
+    effects = _array_sql(f"any_value({step.value}) FILTER (WHERE _turn = {turn})" for turn in turns)
+    return materialize(table.groupBy(step.factor).agg(F.expr(effects).alias(step.value)))
+
+
+def _array_sql(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
 
 
 def _effects_sql(steps: Sequence[_Step], spec: int) -> list[str]:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import FINAL_ORDER, TUNING_ORDER, label
-from halfstar.models.fitting import DEFAULT_LAM, ModelBank, Spec, fit_many, fit_subsets
-from halfstar.operators.splits import FOLD, with_folds
-from halfstar.session import map_concurrently
+from halfstar.models.fitting import DEFAULT_LAM, ModelBank, Spec, fit_many, fold_rmses
+from halfstar.operators.splits import with_folds
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import scratch_scope
 
@@ -75,14 +74,7 @@ def cross_validate(
 ) -> DataFrame:
     """The mean, lowest and highest error over the non-empty folds at each shrinkage, with the best marked."""
     spark = ratings.sparkSession
-    rows, usable = with_folds(ratings, folds)
-    specs = [Spec(tuple(factors), lam) for lam in lams]
-    banks = fit_subsets(rows, [f"{FOLD} != {fold}" for fold in usable], specs, movies) if usable else []
-
-    def errors_in(fold: int) -> list[float | None]:
-        return banks[usable.index(fold)].rmses(rows.where(f"{FOLD} = {fold}"), movies)
-
-    per_fold = map_concurrently(spark, errors_in, usable)
+    per_fold = fold_rmses(*with_folds(ratings, folds), [Spec(tuple(factors), lam) for lam in lams], movies)
     per_step = [[errors[step] for errors in per_fold] for step in range(len(lams))]
     figures = [(fmean(rmses), min(rmses), max(rmses)) if rmses else (None, None, None) for rmses in per_step]
     best = _best_step(lams, [mean for mean, _, _ in figures])

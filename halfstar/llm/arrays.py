@@ -73,13 +73,16 @@ def utf8(texts: pa.Array) -> list[bytes]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their column ``text``, which is what a task's working memory follows."""
+    """Cut batches by the size of their column ``text``, which is what a task's working memory follows.
+
+    The worker's Arrow is switched to the system's allocator, which NumPy uses too. Two allocators cannot reuse what
+    the other has freed, and each would keep its own peak for the life of the worker.
+    """
+    pa.set_memory_pool(pool := pa.system_memory_pool())
     for batch in batches:
         for part in slices_by_size(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), chunk_bytes):
             yield batch[part]
-        # Both allocators would keep their peak for the life of the worker. NumPy uses the system's.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        pool.release_unused()
 
 
 def map_texts(function: Callable[[list[bytes]], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import binary_array, list_array, mix, offsets_of, owners, text_chunks, utf8
 from halfstar.llm.corpus import shard_starts, texts_of
 from halfstar.llm.hilbert import hilbert_keys
-from halfstar.llm.tokens import Vocabulary
+from halfstar.llm.tokens import ENCODED_CHUNK_BYTES, Vocabulary
 from halfstar.operators.joins import broadcast_if_few
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
@@ -100,7 +100,7 @@ def _positions(encoded: DataFrame) -> DataFrame:
 
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, ENCODED_CHUNK_BYTES):
         ids, offsets = vocabulary.encode(utf8(chunk["text"]))
         packed = binary_array(ids.astype(vocabulary.id_type).tobytes(), offsets * vocabulary.id_type.itemsize)
         yield pa.record_batch(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import list_array, text_chunks, utf8
 from halfstar.llm.corpus import shard_starts, texts_of
-from halfstar.llm.tokens import Vocabulary
+from halfstar.llm.tokens import ENCODED_CHUNK_BYTES, Vocabulary
 from halfstar.operators.joins import broadcast_if_few
 
 STRIPE_BYTES = 32 << 20
@@ -68,7 +68,7 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     written = 0
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, ENCODED_CHUNK_BYTES):
         ids, offsets = vocabulary.encode(utf8(chunk["text"]))
         yield pa.record_batch(
             {

@@ -8,6 +8,8 @@ differently in pieces is given whole texts.
 
 import re
 import string
+from array import array
+from bisect import bisect
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,6 +25,7 @@ from tokenizers import Tokenizer
 from halfstar.llm.arrays import binary_array, offsets_of, row_positions, slices_by_size, utf8
 
 REMEMBERED_BYTES = 10 << 20
+ENCODED_CHUNK_BYTES = 1 << 20  # encoding takes some forty times a chunk's size in working memory
 
 _BYTES_PER_CALL = 4 << 10
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -51,42 +54,62 @@ class Vocabulary:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _Ragged:
+    """A ragged array that grows and shrinks in place, so that it is never held twice."""
+
+    def __init__(self, type_code: str):
+        self.values, self.offsets = array(type_code), array("q", [0])
+
+    def extend(self, values: bytes, lengths: np.ndarray | list[int]) -> None:
+        """Append rows of these ``lengths``."""
+        self.offsets.frombytes((len(self.values) + offsets_of(lengths)[1:]).tobytes())
+        self.values.frombytes(values)
+
+    def truncate(self, n_rows: int) -> None:
+        """Keep the first ``n_rows``."""
+        del self.values[self.offsets[n_rows] :], self.offsets[n_rows + 1 :]
+
+
 class _Memory:
     """Pieces of text and their ids, in flat arrays: a dictionary would take several times the space."""
 
     def __init__(self) -> None:
-        self.ids = np.empty(0, np.int32)
-        self.offsets = np.zeros(2, np.int64)
-        self._pieces = pa.array([b""], pa.large_binary())
-        self._hashes = np.array([np.iinfo(np.int64).max])  # sorted; the empty piece ends every search
-        self._rows = np.zeros(1, np.int32)
+        self._pieces, self._ids = _Ragged("B"), _Ragged("i")
+        self._hashes, self._rows = np.empty(0, np.int64), np.empty(0, np.int32)  # in order of hash
+        # The empty piece, under the largest hash, ends every search.
+        self.add([b""], np.array([np.iinfo(np.int64).max]), np.empty(0), np.zeros(1))
 
     def find(self, pieces: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """The row of each piece, or -1."""
         order = np.argsort(hashes)
         rows = np.empty(len(pieces), np.int32)
         rows[order] = self._rows[np.searchsorted(self._hashes, hashes[order])]
-        return np.where(pc.equal(self._pieces.take(rows), pieces).to_numpy(zero_copy_only=False), rows, -1)
+        known = binary_array(self._pieces.values, self._pieces.offsets).take(rows)
+        return np.where(pc.equal(known, pieces).to_numpy(zero_copy_only=False), rows, -1)
+
+    def ids_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces in ``rows``, one after the other, and how many each has."""
+        positions, lengths = row_positions(np.asarray(self._ids.offsets), rows)
+        return np.asarray(self._ids.values).take(positions), lengths
 
-    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def add(self, pieces: list[bytes], hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Remember new pieces, and return their rows."""
-        rows, order = len(self._pieces) + np.arange(len(pieces)), np.argsort(hashes)
+        rows, order = len(self._rows) + np.arange(len(pieces)), np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order])
         self._hashes = np.insert(self._hashes, places, hashes[order])
         self._rows = np.insert(self._rows, places, rows[order])
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
-        self.ids = np.append(self.ids, ids)
-        self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(lengths))
+        self._pieces.extend(b"".join(pieces), list(map(len, pieces)))
+        self._ids.extend(ids.astype(np.intc).tobytes(), lengths)
         return rows
 
     def trim(self) -> None:
         """Once too large, keep the half that was met first, which tends to hold the common pieces."""
-        sizes = np.cumsum(pc.binary_length(self._pieces).to_numpy())
-        if sizes[-1] > REMEMBERED_BYTES:
-            n_kept = np.searchsorted(sizes, REMEMBERED_BYTES // 2)
+        if len(self._pieces.values) > REMEMBERED_BYTES:
+            n_kept = bisect(self._pieces.offsets, REMEMBERED_BYTES // 2) - 1
             kept = self._rows < n_kept
-            self._hashes, self._rows, self._pieces = self._hashes[kept], self._rows[kept], self._pieces[:n_kept]
-            self.ids, self.offsets = self.ids[: self.offsets[n_kept]], self.offsets[: n_kept + 1]
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+            self._pieces.truncate(n_kept)
+            self._ids.truncate(n_kept)
 
 
 class _Encoder:
@@ -118,8 +141,8 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
         rows = self._learn(pieces.dictionary).take(pieces.indices.to_numpy())
-        positions, lengths = row_positions(self._memory.offsets, rows)
-        return self._memory.ids.take(positions), offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        ids, lengths = self._memory.ids_of(rows)
+        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Encode those of the distinct ``pieces`` that are new, and return where each is remembered."""
@@ -132,7 +155,7 @@ class _Encoder:
         words, others = new[is_word], new[~is_word]
         encoded = _in_calls(self._tokenize_words, pieces.take(words)) + _in_calls(self._tokenize, pieces.take(others))
         new = np.append(words, others)
-        rows[new] = self._memory.add(pieces.take(new), hashes[new], *map(np.concatenate, zip(*encoded)))
+        rows[new] = self._memory.add(values[new].tolist(), hashes[new], *map(np.concatenate, zip(*encoded)))
         return rows
 
     def _tokenize(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

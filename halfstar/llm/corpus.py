@@ -2,12 +2,15 @@
 
 Operators work on narrow tables and return to the texts once, at the end. Ids may be null or repeated, so a row
 is recognised by its id together with a hash of its text. Rows that agree in both get the same result.
+
+Spark hands Python up to 64 MB of rows at once, and both sides hold several copies of such a batch outside the heap.
+Taking texts from documents therefore sets `BATCH_SETTING` to `BATCH_BYTES`, unless the session has its own value.
 """
 
 from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import join_on, lookup
@@ -16,12 +19,15 @@ from halfstar.sources.scratch import materialize_with
 
 ROW_KEY = ("doc_id", "text_hash")
 MAX_BROADCAST_BYTES = 32 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000  # just under a whole number of chunks, so that no tiny one is left over
 
 _ROW_BYTES = 64  # a few fixed-width fields and their entry in a hash table
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``text``, and no column that could clash with an operator's own."""
+    _bound_batches(docs.sparkSession)
     return docs.select(*_keyed_text())
 
 
@@ -30,6 +36,7 @@ def with_results(docs: DataFrame, results: Column, join: Callable[[DataFrame], D
 
     ``results`` may use the columns of `texts_of`, and those that ``join`` adds to them.
     """
+    _bound_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("document"), *_keyed_text())
     rows = (join(rows) if join else rows).select("document", results.alias("results"))
     taken = rows.schema["results"].dataType.names
@@ -72,6 +79,11 @@ def shard_starts(rows: DataFrame, size: str) -> DataFrame:
     return local_table(rows.sparkSession, zip((shard for shard, _ in totals), starts), "shard int, shard_start long")
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _keyed_text() -> list[Column]:
     text = F.col("text").cast("string")
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text")]

@@ -1,5 +1,9 @@
 """Exact top-k search of sparse vectors in a block-max inverted index (Ding and Suel, 2011)."""
 
+from collections.abc import Iterable
+from heapq import heappush, heappushpop
+from itertools import pairwise
+
 import numpy as np
 
 from halfstar.llm.arrays import owners, row_positions
@@ -8,6 +12,11 @@ BLOCK_VECTORS = 64
 
 _FIRST_BLOCKS = 4
 _DECIMALS = 12
+_FAINT_SHARE = 1e-5  # of all squared weights; it moves the speed of a search, never its result
+_POSTINGS_AT_ONCE = 1 << 20
+
+# Numbers of terms or of vectors, and a value for each.
+Sparse = tuple[np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
@@ -15,13 +24,27 @@ class BlockMaxIndex:
 
     Every list is cut at the same vector numbers into blocks, and each block knows its largest weight. A query adds
     those up to bound the product of all vectors in a block, and never opens a block whose bound is too low.
+
+    The faintest terms would make up most postings and hardly any of a product, so they get no lists. Their part of a
+    product is at most the product of their lengths in both vectors, which is added to every bound. Each vector that
+    may then be among the best is multiplied in full.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_terms: int):
-        order = np.argsort(terms, kind="stable")
-        self._vectors, self._weights = owners(offsets)[order].astype(np.int32), weights[order]
         self._n_blocks = len(offsets) // BLOCK_VECTORS + 1
-        cells, starts = np.unique(terms[order] * self._n_blocks + self._vectors // BLOCK_VECTORS, return_index=True)
+        self._is_faint = _faint_terms(terms, weights, n_terms)
+        self._rows = [(terms[start:end], weights[start:end]) for start, end in pairwise(offsets.tolist())]
+        lengths = [np.linalg.norm(values[self._is_faint[numbers]]) for numbers, values in self._rows]
+        self._faint_lengths = np.zeros((self._n_blocks, BLOCK_VECTORS))
+        self._faint_lengths.flat[: len(lengths)] = lengths
+        self._longest_faint = self._faint_lengths.max(axis=1)
+
+        listed = np.flatnonzero(~self._is_faint[terms])
+        terms, weights, offsets = terms[listed].astype(np.int64), weights[listed], np.searchsorted(listed, offsets)
+        order = np.argsort(terms, kind="stable")
+        vectors, self._weights = owners(offsets)[order], weights[order]
+        self._places = (vectors % BLOCK_VECTORS).astype(np.int16)
+        cells, starts = np.unique(terms[order] * self._n_blocks + vectors // BLOCK_VECTORS, return_index=True)
         self._cells_of_term = np.searchsorted(cells, np.arange(n_terms + 1) * self._n_blocks)
         self._postings_of_cell = np.append(starts, len(order))
         self._block_of_cell = cells % self._n_blocks
@@ -29,35 +52,77 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors with the largest positive product with a query, and the products; ties go to the first."""
+        return self.nearest_each([(terms, weights)], k)[0]
+
+    def nearest_each(self, queries: Iterable[Sparse], k: int) -> list[Sparse]:
+        """`nearest` for each pair of terms and weights."""
+        results, dense = [], np.zeros(len(self._is_faint))
+        for terms, weights in queries:
+            faint = self._is_faint.take(terms)
+            dense[terms] = weights
+            results.append(self._search(terms[~faint], weights[~faint], dense, np.linalg.norm(weights[faint]), k))
+            dense[terms] = 0
+        return results
+
+    def _search(self, terms: np.ndarray, weights: np.ndarray, dense: np.ndarray, faint_length: float, k: int) -> Sparse:
         cells, lengths = row_positions(self._cells_of_term, terms)
-        cell_weights, blocks = np.repeat(weights, lengths), self._block_of_cell[cells]
-        bounds = np.bincount(blocks, cell_weights * self._largest_in_cell[cells], self._n_blocks).round(_DECIMALS)
+        cell_weights, blocks = weights.repeat(lengths), self._block_of_cell[cells]
+        bounds = np.bincount(blocks, cell_weights * self._largest_in_cell[cells], self._n_blocks)
+        bounds = bounds + faint_length * self._longest_faint
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        vectors, products, n_opened = np.empty(0, np.int64), np.empty(0), _FIRST_BLOCKS
+        best, n_opened = _Best(k), _FIRST_BLOCKS
         while len(waiting):
             opened, waiting, n_opened = waiting[:n_opened], waiting[n_opened:], 4 * n_opened
-            found, found_products = self._products(opened, cells, cell_weights)
-            vectors, products = _best(np.append(vectors, found), np.append(products, found_products), k)
-            if len(vectors) == k:
-                may_tie = (bounds[waiting] == products[-1]) & (waiting * BLOCK_VECTORS < vectors[-1])
-                waiting = waiting[(bounds[waiting] > products[-1]) | may_tie]
-        return vectors, products
-
-    def _products(self, blocks: np.ndarray, cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at_most = self._products(opened, cells, blocks, cell_weights)
+            at_most = at_most + faint_length * self._faint_lengths[opened].ravel()
+            hit = np.flatnonzero(at_most > best.needed)
+            hit = hit[np.argsort(-at_most[hit])]
+            found = opened[hit // BLOCK_VECTORS] * BLOCK_VECTORS + hit % BLOCK_VECTORS
+            for vector, bound in zip(found.tolist(), at_most[hit].tolist()):
+                if bound <= best.needed:
+                    break
+                numbers, values = self._rows[vector]
+                best.offer(vector, float(dense.take(numbers).dot(values)))
+            waiting = waiting[bounds[waiting] > best.needed]
+        return best.ranked()
+
+    def _products(self, opened: np.ndarray, cells: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The products of all vectors in the ``opened`` blocks, without the faint terms."""
         slot_of_block = np.full(self._n_blocks, -1)
-        slot_of_block[blocks] = np.arange(len(blocks))
-        slots = slot_of_block[self._block_of_cell[cells]]
-        inside = slots >= 0
+        slot_of_block[opened] = np.arange(len(opened))
+        slots = slot_of_block[blocks]
+        inside = np.flatnonzero(slots >= 0)
         postings, lengths = row_positions(self._postings_of_cell, cells[inside])
-        places = np.repeat(slots[inside] * BLOCK_VECTORS, lengths) + self._vectors[postings] % BLOCK_VECTORS
-        products = np.bincount(places, np.repeat(weights[inside], lengths) * self._weights[postings])
-        hit = np.flatnonzero(products)
-        return blocks[hit // BLOCK_VECTORS] * BLOCK_VECTORS + hit % BLOCK_VECTORS, products[hit].round(_DECIMALS)
-
-
-def _best(vectors: np.ndarray, products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(products) > k:
-        contending = products >= np.partition(products, -k)[-k]
-        vectors, products = vectors[contending], products[contending]
-    order = np.lexsort((vectors, -products))[:k]
-    return vectors[order], products[order]
+        places = (slots[inside] * BLOCK_VECTORS).repeat(lengths) + self._places[postings]
+        parts = weights[inside].repeat(lengths) * self._weights[postings]
+        return np.bincount(places, parts, len(opened) * BLOCK_VECTORS)
+
+
+class _Best:
+    """The ``k`` largest products so far. ``needed`` is just under the last, so that a tie with it still contends."""
+
+    def __init__(self, k: int):
+        self._k, self._heap, self.needed = k, [], 0.0
+
+    def offer(self, vector: int, product: float) -> None:
+        if product > self.needed:
+            push = heappush if len(self._heap) < self._k else heappushpop
+            push(self._heap, (round(product, _DECIMALS), -vector))
+            if len(self._heap) == self._k:
+                self.needed = max(self._heap[0][0] - 10.0**-_DECIMALS, 0.0)
+
+    def ranked(self) -> Sparse:
+        ranked = sorted(self._heap, reverse=True)
+        return np.array([-vector for _, vector in ranked], np.int64), np.array([product for product, _ in ranked])
+
+
+def _faint_terms(terms: np.ndarray, weights: np.ndarray, n_terms: int) -> np.ndarray:
+    """Marks the terms with the least squared weight per posting, up to `_FAINT_SHARE` of the total."""
+    squares, n_postings = np.zeros((2, n_terms))
+    for start in range(0, len(terms), _POSTINGS_AT_ONCE):
+        part = slice(start, start + _POSTINGS_AT_ONCE)
+        squares += np.bincount(terms[part], weights[part] ** 2, n_terms)
+        n_postings += np.bincount(terms[part], minlength=n_terms)
+    order, faint = np.argsort(squares / np.maximum(n_postings, 1), kind="stable"), np.zeros(n_terms, bool)
+    faint[order] = np.cumsum(squares[order]) <= _FAINT_SHARE * squares.sum()
+    return faint

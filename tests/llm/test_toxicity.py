@@ -31,6 +31,19 @@ def test_the_block_max_search_is_exact_also_among_ties(levels):
         np.testing.assert_allclose(found_products, products[best])
 
 
+def test_faint_terms_decide_between_vectors_that_are_otherwise_equal():
+    generator = np.random.default_rng(1)
+    matrix = generator.random((1050, 200)) * (generator.random((1050, 200)) < 0.2) * np.geomspace(1e-4, 1e-2, 200)
+    matrix[:, 0] = 1
+    matrix[:10, 0] = matrix[:10, 50:] = 0
+    index = index_of(matrix[50:])
+    for query in matrix[:50]:
+        products = (matrix[50:] @ query).round(12)
+        found, found_products = index.nearest(np.flatnonzero(query), query[query > 0], 9)
+        assert found.tolist() == np.argsort(-products, kind="stable")[:9].tolist()
+        np.testing.assert_allclose(found_products, products[found], rtol=0, atol=1e-12)
+
+
 def test_blocks_that_cannot_hold_a_neighbour_are_not_opened(monkeypatch):
     index, opened = index_of(np.linspace(0.1, 1, 6400)[:, None]), []
     products = index._products
@@ -71,6 +84,41 @@ def test_the_evidence_is_the_nearest_examples_of_a_bounded_sample(spark):
     assert cited.select("doc_id").distinct().count() <= 20
 
 
+def test_every_word_of_the_examples_counts_in_the_cosine(spark):
+    texts = [prose(n, 100) for n in range(30)]
+    labels = local_table(spark, [(n, n % 2) for n in range(30)], "doc_id long, toxic int")
+    model = ToxicityModel.fit(documents_of(spark, texts), labels)
+    [(terms, weights)] = model.space.vectors([" ".join(texts).encode()])
+    assert set(" ".join(texts).split()) <= set(model.space.terms.take(terms[weights > 0]).to_pylist())
+    probes = [text.encode() for text in texts] + [text[:600].encode() for text in texts]
+    nearest = [result["evidence"][0]["doc_id"] for result in model.judge(probes).to_pylist()]
+    assert nearest[:30] == list(range(30))
+
+    dense = np.zeros((len(probes), len(model.space.terms)))
+    for row, (terms, weights) in zip(dense, model.space.vectors(probes)):
+        row[terms] = weights
+    assert nearest == (dense @ dense[:30].T).argmax(axis=1).tolist()
+
+
+def test_toxic_near_copies_in_a_third_of_the_labels_do_not_hide_other_abuse(spark):
+    # The insults and the edited copies are made up for the test.
+    generator, vocabulary = np.random.default_rng(0), prose(0, 6000).split()
+    insults = ["grumbleworm", "fizzwit", "muckpug", "dumbjug"]
+
+    def text(toxic: int) -> str:
+        return " ".join([*generator.choice(vocabulary, 60), *generator.choice(insults, 4 * toxic)])
+
+    rant = np.array([*generator.choice(vocabulary, 900), *["bogwhump"] * 9])
+    copies = [" ".join(rant[generator.random(len(rant)) > 0.02]) for _ in range(150)]
+    marks = [int(n % 5 == 0) for n in range(300)]
+    labels = local_table(spark, enumerate(marks + [1] * len(copies)), "doc_id long, toxic int")
+    model = ToxicityModel.fit(documents_of(spark, [*map(text, marks), *copies]), labels)
+    held_out = score_toxicity(documents_of(spark, [text(n % 2) for n in range(200)]), model).orderBy("doc_id")
+    flagged = np.array([row.score >= 0.5 for row in held_out.collect()])
+    assert flagged[1::2].mean() >= 0.95
+    assert flagged[::2].mean() <= 0.02
+
+
 def test_every_row_gets_a_score(corpus):
     found = queries.toxicity_scores(corpus.spark, corpus.folder).collect()
     assert len(found) == len(records(corpus, "documents", "doc_id"))

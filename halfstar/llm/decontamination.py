@@ -1,8 +1,8 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The normalised items become a suffix automaton, through which every executor streams its documents. The corpus is
-not shuffled to be searched. A benchmark of over `AUTOMATON_BYTES` becomes several automata. The corpus is then
-screened once, and each automaton reads only the documents that may hold one of the benchmark's windows.
+not shuffled to be searched. A benchmark of over `AUTOMATON_BYTES` becomes several automata, built in tasks. The
+corpus is then screened once, and a suspected document goes only to the automata with which it shares a window's hash.
 """
 
 import math
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import text_chunks, utf8
 from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
 from halfstar.llm.suffix_automaton import SuffixAutomaton
-from halfstar.llm.window_screen import WindowLength, suspected_texts
+from halfstar.llm.window_screen import WindowLength, group_windows, suspected_texts
 from halfstar.llm.words import alphanumeric_words
-from halfstar.operators.joins import union_all
+from halfstar.operators.joins import join_on, lookup
 from halfstar.sources.scratch import materialize, materialize_with
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 2 << 20
+SEARCHED_BYTES = 16 << 20
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _SPANS_DDL = "array<struct<start: long, end: long>>"
@@ -47,17 +48,10 @@ def decontaminate(
     is removed but not listed, and items that share an id are listed once. Every row is treated, also one with a
     null or repeated id. No items change no text, and no documents give no rows.
     """
-    context, texts = docs.sparkSession.sparkContext, texts_of(docs)
     window_length = partial(_window_length, window_words, item_coverage)
-    items, groups = _grouped_items(items)
-    if len(groups) > 1:
-        texts = materialize(suspected_texts(texts, items, window_length))
-    passes = []
-    for group in groups:
-        searcher = context.broadcast(_Searcher(group.toArrow(), window_length))
-        passes.append(materialize(texts.mapInArrow(partial(_search, searcher), _HITS)))
-        searcher.unpersist()
-    hits = union_all(passes).groupBy(*ROW_KEY).agg(
+    items, n_groups = _grouped_items(items)
+    find_hits = _broadcast_hits if n_groups == 1 else _routed_hits
+    hits = find_hits(texts_of(docs), items, window_length).groupBy(*ROW_KEY).agg(
         F.flatten(F.collect_set("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
@@ -117,18 +111,57 @@ def _window_length(window_words: int, item_coverage: float, n_words: int) -> int
     return max(1, min(window_words, math.ceil(item_coverage * n_words)))
 
 
-def _grouped_items(items: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The distinct items, whole and dealt by hash into groups of about `AUTOMATON_BYTES` at most."""
+def _grouped_items(items: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct items, each dealt by hash into a ``group`` of about `AUTOMATON_BYTES`, and the number of groups."""
     items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toDF("item_id", "text")
     items, figures = materialize_with(items.distinct(), size=F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
     n_groups = (figures["size"] or 0) // AUTOMATON_BYTES + 1
     group_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_groups))
-    return items, [items.where(group_of_item == group) for group in range(n_groups)]
+    return items.withColumn("group", group_of_item), n_groups
+
+
+def _broadcast_hits(texts: DataFrame, items: DataFrame, window_length: WindowLength) -> DataFrame:
+    """Search the texts where they lie, for items that fit one automaton."""
+    searcher = texts.sparkSession.sparkContext.broadcast(_Searcher(items.toArrow(), window_length))
+    hits = materialize(texts.mapInArrow(partial(_search, searcher), _HITS))
+    searcher.unpersist()
+    return hits
+
+
+def _routed_hits(texts: DataFrame, items: DataFrame, window_length: WindowLength) -> DataFrame:
+    """Bring each group of items together with the texts that hold the hash of one of its windows.
+
+    A group gets a salt for every `SEARCHED_BYTES` of its texts, so a much-copied passage is spread over many tasks.
+    """
+    suspects = materialize(suspected_texts(texts, items, window_length).dropDuplicates(list(ROW_KEY)))
+    windows = suspects.select(*ROW_KEY, F.octet_length("text").alias("size"), "windows")
+    windows = windows.select(*ROW_KEY, "size", F.explode("windows").alias("window"))
+    routes = lookup(windows, materialize(group_windows(items, window_length)), "window", how="inner")
+    routes = materialize(routes.drop("window").distinct())
+    salts = materialize(routes.groupBy("group").agg(F.ceil(F.sum("size") / SEARCHED_BYTES).alias("n_salts")))
+    routes = lookup(routes, salts, "group", how="inner").withColumn("salt", F.pmod(F.xxhash64(*ROW_KEY), "n_salts"))
+    sent = join_on(suspects.drop("windows"), routes.select(*ROW_KEY, "group", "salt"), *ROW_KEY, how="inner")
+    sought = lookup(items, salts, "group", how="inner")
+    sought = sought.selectExpr("item_id", "text", "group", "explode(sequence(0, n_salts - 1)) AS salt")
+    together = sent.unionByName(sought, allowMissingColumns=True).groupBy("group", "salt")
+    return together.applyInArrow(lambda rows: _search_group(window_length, rows), _HITS)
 
 
 def _search(searcher: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _hits(searcher.value, batches)
+
+
+def _search_group(window_length: WindowLength, rows: pa.Table) -> pa.Table:
+    """Search the texts among ``rows`` for the items among them, which have no ``text_hash``."""
+    is_item = rows["text_hash"].is_null()
+    searcher = _Searcher(rows.filter(is_item), window_length)
+    schema = pa.schema([*rows.select(ROW_KEY).schema, ("spans", _SPANS), ("item_ids", pa.list_(pa.string()))])
+    return pa.Table.from_batches(_hits(searcher, rows.filter(pc.invert(is_item)).to_batches()), schema)
+
+
+def _hits(searcher: _Searcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        found = searcher.value.search(utf8(chunk["text"]))
+        found = searcher.search(utf8(chunk["text"]))
         keys = chunk.select(ROW_KEY).take(pa.array(found, pa.int64()))
         spans = pa.array([spans for spans, _ in found.values()], _SPANS)
         item_ids = pa.array([sorted(item_ids) for _, item_ids in found.values()], pa.list_(pa.string()))

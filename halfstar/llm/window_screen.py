@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from halfstar.llm.arrays import mix, owners, text_chunks, utf8
+from halfstar.llm.arrays import list_array, mix, offsets_of, owners, text_chunks, utf8
 from halfstar.llm.bloom import Layout
 from halfstar.llm.words import Words, alphanumeric_words
 from halfstar.sources.scratch import materialize_with
@@ -26,31 +26,57 @@ WindowLength = Callable[[int], int]
 
 
 def suspected_texts(texts: DataFrame, items: DataFrame, window_length: WindowLength) -> DataFrame:
-    """Every row of ``texts`` that holds a window of one of the ``items``, and a few other rows."""
+    """Every row of ``texts`` that holds a window of one of the ``items``, and a few other rows.
+
+    Added is ``windows``, the hashes of the row's windows that passed the filter.
+    """
     windows = items.select("text").mapInArrow(partial(_item_windows, window_length), "length int, word long, bits long")
     windows, used = materialize_with(windows, lengths=F.collect_set("length"))
     filled = windows.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     held = np.zeros(FILTER.n_words, np.int64)
     held[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(held)
-    return texts.mapInArrow(partial(_suspects, shared, set(used["lengths"])), texts.schema)
+    schema = texts.withColumn("windows", F.lit(None).cast("array<long>")).schema
+    return texts.mapInArrow(partial(_suspects, shared, set(used["lengths"])), schema)
+
+
+def group_windows(items: DataFrame, window_length: WindowLength) -> DataFrame:
+    """The distinct pairs of a ``group`` of ``items`` and the hash of a ``window`` in it."""
+    return items.mapInArrow(partial(_group_windows, window_length), "group long, window long").distinct()
 
 
 def _item_windows(window_length: WindowLength, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = alphanumeric_words(utf8(chunk["text"]))
-        lengths = np.array([window_length(n_words) for n_words in np.diff(words.offsets).tolist()], np.int32)
-        for length, rows, hashes in _window_hashes(words, set(lengths.tolist())):
-            word, bits = FILTER.locate(hashes[lengths[rows] == length])
+        for length, _, hashes in _item_hashes(window_length, chunk):
+            word, bits = FILTER.locate(hashes)
             yield pa.record_batch({"length": np.full(len(word), length, np.int32), "word": word, "bits": bits})
 
 
+def _group_windows(window_length: WindowLength, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        for _, rows, hashes in _item_hashes(window_length, chunk):
+            yield pa.record_batch({"group": chunk["group"].take(rows), "window": hashes.view(np.int64)})
+
+
+def _item_hashes(window_length: WindowLength, items: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like `_window_hashes`, but each item has only the windows of its own length."""
+    words = alphanumeric_words(utf8(items["text"]))
+    lengths = np.array([window_length(n_words) for n_words in np.diff(words.offsets).tolist()], np.int32)
+    for length, rows, hashes in _window_hashes(words, set(lengths.tolist())):
+        own = lengths[rows] == length
+        yield length, rows[own], hashes[own]
+
+
 def _suspects(held: Broadcast, lengths: set[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        suspected = np.zeros(len(chunk), bool)
+        passed = [np.empty((2, 0), np.int64)]
         for _, rows, hashes in _window_hashes(alphanumeric_words(utf8(chunk["text"])), lengths):
-            suspected[rows[FILTER.holds(held.value, hashes)]] = True
-        yield chunk.filter(suspected)
+            holds = FILTER.holds(held.value, hashes)
+            passed.append(np.stack([rows[holds], hashes[holds].view(np.int64)]))
+        rows, hashes = np.hstack(passed)
+        suspected, n_windows = np.unique(rows, return_counts=True)
+        windows = list_array(hashes[np.argsort(rows, kind="stable")], offsets_of(n_windows))
+        yield chunk.take(suspected).append_column("windows", windows)
 
 
 def _window_hashes(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

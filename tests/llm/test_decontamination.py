@@ -10,7 +10,7 @@ from halfstar.llm.suffix_automaton import SuffixAutomaton
 from halfstar.llm.window_screen import suspected_texts
 from halfstar.sources.local import local_table
 from tests.comparing import rows_of
-from tests.llm.corpora import documents_of
+from tests.llm.corpora import documents_of, prose
 
 words = st.lists(st.integers(0, 2), max_size=25)
 
@@ -48,6 +48,23 @@ def test_a_benchmark_in_several_automata_gives_the_same_result(medium, monkeypat
     assert rows_of(decontaminate(docs, items), "doc_id") == rows_of(whole, "doc_id")
 
 
+def test_a_large_benchmark_is_searched_without_collecting_its_texts(nothing_broadcast, monkeypatch):
+    passages = [prose(n, 30) for n in range(12)]
+    listed = [*enumerate(passages), (12, passages[0]), (None, "two words"), (13, None)]
+    items = local_table(nothing_broadcast, listed, "item_id long, text string")
+    texts = [f"{passages[0]} {prose(100 + n, 20)} {passages[n % 12]}" for n in range(40)]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "Two words!"), (50, None), (51, prose(200, 50))]
+    docs = local_table(nothing_broadcast, rows, "doc_id long, text string")
+    expected = rows_of(decontaminate(docs, items), "doc_id")
+
+    fetched, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda frame: fetched.extend(frame.columns) or to_arrow(frame))
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "SEARCHED_BYTES", 2000, raising=False)
+    assert rows_of(decontaminate(docs, items), "doc_id") == expected
+    assert "text" not in fetched
+
+
 def test_the_screen_passes_every_text_with_a_window_and_sets_the_others_aside(spark):
     items = documents_of(spark, ["a b c d e", "Solo", "x y", "...", None])
     leaking = ["z B, c; D!", "c d e", "one solo part", "x-y"]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
 
+_HASH_BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse modulo 2**64
+
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """The offsets of a ragged array whose rows have these lengths."""
@@ -61,6 +63,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+class RunHashes:
+    """Polynomial hashes of runs of ``values``, from prefix sums. Equal runs hash alike wherever they lie."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * np.full(len(values), _HASH_BASE, np.uint64).cumprod(), out=self._sums[1:])
+        self._unshift = np.full(len(values), pow(_HASH_BASE, -1, 2**64), np.uint64).cumprod()
+
+    def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The unsigned 64-bit hash of each run."""
+        return mix((self._sums[starts + lengths] - self._sums[starts]) * self._unshift[starts])
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into runs whose ``sizes`` add up to less than ``limit`` plus the run's last item."""
     run = offsets_of(sizes)[:-1] // limit

@@ -6,7 +6,8 @@ corpus is then screened once, and a suspected document goes only to the automata
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -14,24 +15,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import text_chunks, utf8
 from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
+from halfstar.llm.spans import SPANS, SPANS_DDL, Span, merged, merged_rows, without
 from halfstar.llm.suffix_automaton import SuffixAutomaton
 from halfstar.llm.window_screen import WindowLength, group_windows, suspected_texts
-from halfstar.llm.words import alphanumeric_words
-from halfstar.operators.joins import join_on, lookup
+from halfstar.llm.words import Words, alphanumeric_words
+from halfstar.operators.joins import join_on, lookup, union_all
 from halfstar.sources.scratch import materialize, materialize_with
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 2 << 20
 SEARCHED_BYTES = 16 << 20
 
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_SPANS_DDL = "array<struct<start: long, end: long>>"
-_HITS = f"doc_id long, text_hash long, spans {_SPANS_DDL}, item_ids array<string>"
+# What a search finds in a text that ``depth`` earlier searches have cut. Positions count the words that are left.
+_HITS = f"doc_id long, text_hash long, depth long, spans {SPANS_DDL}, item_ids array<string>"
+_HIT_FIELDS = pa.schema(
+    dict.fromkeys([*ROW_KEY, "depth"], pa.int64()) | {"spans": SPANS, "item_ids": pa.list_(pa.string())}
+)
 
 
 def decontaminate(
@@ -40,26 +44,31 @@ def decontaminate(
     """``docs`` with the spans that they share with benchmark ``items`` (``item_id``, ``text``) cut out of ``text``.
 
     A shared run of words goes if it is ``window_words`` long, or covers the share ``item_coverage`` of its item.
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. Added are ``n_words``
-    (beforehand), ``n_hit`` (removed), the removed ``spans`` as ranges of word positions, and the ``item_ids``
-    concerned, as sorted strings.
-
-    A null or empty text has no words and stays as it is. An item without words matches nothing, one without an id
-    is removed but not listed, and items that share an id are listed once. Every row is treated, also one with a
-    null or repeated id. No items change no text, and no documents give no rows.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. Four added columns
+    describe the text as it came: ``n_words``, ``n_hit``, the hit ``spans`` as ranges of word positions, and the
+    ``item_ids`` concerned, as sorted strings. A cut can join the halves of another passage, so what is left is
+    searched and cut again until it is clean, and ``n_removed`` counts all the words that went.
+
+    A null or empty text has no words and stays as it is, and a very long one is streamed whole. An item without words
+    matches nothing, one without an id is removed but not listed, and items that share an id are listed once. Every
+    row is treated, also one with a null or repeated id. Input columns with the names of the results give way to them.
+    No items change no text, and no documents give no rows.
     """
     window_length = partial(_window_length, window_words, item_coverage)
     items, n_groups = _grouped_items(items)
     find_hits = _broadcast_hits if n_groups == 1 else _routed_hits
-    hits = find_hits(texts_of(docs), items, window_length).groupBy(*ROW_KEY).agg(
-        F.flatten(F.collect_set("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    hits = find_hits(texts_of(docs), items, window_length).groupBy(*ROW_KEY)
+    hits = hits.agg(
+        F.collect_set(F.struct("depth", "spans")).alias("cuts"),
+        F.expr("array_sort(array_distinct(flatten(collect_set(item_ids) FILTER (WHERE depth = 0)))) AS item_ids"),
     )
-    hit_bytes = 32 * F.size("spans") + 16 * F.size("item_ids") + F.octet_length(F.array_join("item_ids", ""))
-    cut = F.arrow_udf(_cut_out, f"text string, n_words long, n_hit long, spans {_SPANS_DDL}").asNondeterministic()
+    n_entries = F.size("cuts") + F.size(F.flatten("cuts.spans")) + F.size("item_ids")
+    hit_bytes = 32 * n_entries + F.octet_length(F.array_join("item_ids", ""))
+    cut = F.arrow_udf(_cut_out, f"text string, n_words long, n_hit long, spans {SPANS_DDL}, n_removed long")
 
     def treat(rows: DataFrame) -> DataFrame:
-        return join_measured(rows, hits, *ROW_KEY, extra_bytes=hit_bytes).withColumn("cut", cut("text", "spans"))
+        rows = join_measured(rows, hits, *ROW_KEY, extra_bytes=hit_bytes)
+        return rows.withColumn("cut", cut.asNondeterministic()("text", "cuts"))
 
     results = F.struct(
         F.coalesce("cut.text", "text").alias("text"),
@@ -67,6 +76,7 @@ def decontaminate(
         "cut.n_hit",
         "cut.spans",
         F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "cut.n_removed",
     )
     return with_results(docs, results, treat)
 
@@ -78,14 +88,13 @@ class _Searcher:
         words = alphanumeric_words(utf8(items["text"]))
         self._vocabulary, numbers = words.distinct()
         self._item_ids = items["item_id"].to_pylist()
-        sequences = [numbers[start:end].tolist() for start, end in pairwise(words.offsets)]
+        sequences = [memoryview(numbers[start:end]) for start, end in pairwise(words.offsets)]
         windows = [window_length(len(item)) for item in sequences]
         self._shortest = min((window for window, item in zip(windows, sequences) if item), default=1)
-        self._automaton = SuffixAutomaton(sequences, windows, len(self._vocabulary))
+        self._automaton = SuffixAutomaton(sequences, windows)
 
-    def search(self, texts: list[bytes]) -> dict[int, tuple[list[tuple[int, int]], set[str]]]:
+    def search(self, words: Words) -> dict[int, tuple[list[Span], set[str]]]:
         """The matching spans and item ids of each text that has any, by its index."""
-        words = alphanumeric_words(texts)
         numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
         found = {}
         for start, end in self._known_runs(numbers >= 0, words.offsets):
@@ -93,12 +102,12 @@ class _Searcher:
                 row = int(np.searchsorted(words.offsets, start, side="right")) - 1
                 origin = start - int(words.offsets[row])
                 spans, item_ids = found.setdefault(row, ([], set()))
-                spans.extend(_merged((origin + first, origin + after) for first, after, _ in matches))
-                item_ids.update(self._item_ids[item] for item in set().union(*(items for _, _, items in matches)))
+                spans.extend(merged({(origin + first, origin + after) for first, after, _ in matches}))
+                item_ids.update(self._item_ids[item] for _, _, item in matches)
                 item_ids.discard(None)
         return found
 
-    def _known_runs(self, known: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _known_runs(self, known: np.ndarray, offsets: np.ndarray) -> Iterator[Span]:
         """A word that no item has resets the automaton, so only long enough runs of known words are streamed."""
         continues = np.append(known, False) & np.append(False, known)
         continues[offsets] = False
@@ -129,66 +138,89 @@ def _broadcast_hits(texts: DataFrame, items: DataFrame, window_length: WindowLen
 
 
 def _routed_hits(texts: DataFrame, items: DataFrame, window_length: WindowLength) -> DataFrame:
+    """Search for items in several groups. One group's cut may complete another's passage, so each depth is a job."""
+    windows, hits = materialize(group_windows(items, window_length)), []
+    while not hits or not hits[-1].isEmpty():
+        suspects = materialize(suspected_texts(texts, items, window_length).dropDuplicates(list(ROW_KEY)))
+        search = partial(_search_group, window_length, len(hits))
+        hits.append(materialize(_meetings(suspects, items, windows).applyInArrow(lambda rows: search(rows), _HITS)))
+        spans = hits[-1].groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        left = F.arrow_udf(_remainders, "binary")("text", "spans").cast("string")
+        texts = join_on(suspects, spans, *ROW_KEY, how="inner").select(*ROW_KEY, left.alias("text"))
+    return union_all(hits)
+
+
+def _meetings(suspects: DataFrame, items: DataFrame, item_windows: DataFrame) -> GroupedData:
     """Bring each group of items together with the texts that hold the hash of one of its windows.
 
     A group gets a salt for every `SEARCHED_BYTES` of its texts, so a much-copied passage is spread over many tasks.
     """
-    suspects = materialize(suspected_texts(texts, items, window_length).dropDuplicates(list(ROW_KEY)))
     windows = suspects.select(*ROW_KEY, F.octet_length("text").alias("size"), "windows")
     windows = windows.select(*ROW_KEY, "size", F.explode("windows").alias("window"))
-    routes = lookup(windows, materialize(group_windows(items, window_length)), "window", how="inner")
-    routes = materialize(routes.drop("window").distinct())
+    routes = materialize(lookup(windows, item_windows, "window", how="inner").drop("window").distinct())
     salts = materialize(routes.groupBy("group").agg(F.ceil(F.sum("size") / SEARCHED_BYTES).alias("n_salts")))
     routes = lookup(routes, salts, "group", how="inner").withColumn("salt", F.pmod(F.xxhash64(*ROW_KEY), "n_salts"))
     sent = join_on(suspects.drop("windows"), routes.select(*ROW_KEY, "group", "salt"), *ROW_KEY, how="inner")
     sought = lookup(items, salts, "group", how="inner")
     sought = sought.selectExpr("item_id", "text", "group", "explode(sequence(0, n_salts - 1)) AS salt")
-    together = sent.unionByName(sought, allowMissingColumns=True).groupBy("group", "salt")
-    return together.applyInArrow(lambda rows: _search_group(window_length, rows), _HITS)
+    return sent.unionByName(sought, allowMissingColumns=True).groupBy("group", "salt")
 
 
 def _search(searcher: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _hits(searcher.value, batches)
+    """Search and cut each text until nothing more is found."""
+    for chunk in text_chunks(batches):
+        keys, texts, depth = chunk, utf8(chunk["text"]), 0
+        while texts:
+            words = alphanumeric_words(texts)
+            found = searcher.value.search(words)
+            keys = _hit_rows(keys, depth, found)
+            yield keys
+            texts, depth = [without(texts[row], spans, words, row) for row, (spans, _) in found.items()], depth + 1
 
 
-def _search_group(window_length: WindowLength, rows: pa.Table) -> pa.Table:
+def _search_group(window_length: WindowLength, depth: int, rows: pa.Table) -> pa.Table:
     """Search the texts among ``rows`` for the items among them, which have no ``text_hash``."""
     is_item = rows["text_hash"].is_null()
     searcher = _Searcher(rows.filter(is_item), window_length)
-    schema = pa.schema([*rows.select(ROW_KEY).schema, ("spans", _SPANS), ("item_ids", pa.list_(pa.string()))])
-    return pa.Table.from_batches(_hits(searcher, rows.filter(pc.invert(is_item)).to_batches()), schema)
+    chunks = text_chunks(rows.filter(pc.invert(is_item)).to_batches())
+    hits = (_hit_rows(chunk, depth, searcher.search(alphanumeric_words(utf8(chunk["text"])))) for chunk in chunks)
+    return pa.Table.from_batches(hits, _HIT_FIELDS)
 
 
-def _hits(searcher: _Searcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        found = searcher.search(utf8(chunk["text"]))
-        keys = chunk.select(ROW_KEY).take(pa.array(found, pa.int64()))
-        spans = pa.array([spans for spans, _ in found.values()], _SPANS)
-        item_ids = pa.array([sorted(item_ids) for _, item_ids in found.values()], pa.list_(pa.string()))
-        yield keys.append_column("spans", spans).append_column("item_ids", item_ids)
+def _hit_rows(searched: pa.RecordBatch, depth: int, found: dict[int, tuple[list[Span], set[str]]]) -> pa.RecordBatch:
+    keys = searched.select(ROW_KEY).take(pa.array(found, pa.int64()))
+    spans, item_ids = [spans for spans, _ in found.values()], [sorted(ids) for _, ids in found.values()]
+    return pa.record_batch([*keys.columns, [depth] * len(found), spans, item_ids], _HIT_FIELDS)
+
+
+def _remainders(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    encoded = utf8(texts)
+    words = alphanumeric_words(encoded)
+    left = [without(encoded[row], cuts, words, row) for row, cuts in enumerate(merged_rows(spans))]
+    return pa.array(left, pa.binary())
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Count the words of each text, and rewrite those with spans. The others get a null text, to save sending it."""
+def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    """Count the words of each text, and rewrite those with cuts. The others get a null text, to save sending it."""
     results = []
-    for chunk in text_chunks([pa.record_batch({"text": texts, "spans": spans})]):
+    for chunk in text_chunks([pa.record_batch({"text": texts, "cuts": cuts})]):
         encoded = utf8(chunk["text"])
-        words = alphanumeric_words(encoded)
-        for text, found, (origin, after) in zip(encoded, chunk["spans"].to_pylist(), pairwise(words.offsets.tolist())):
-            merged = _merged((span["start"], span["end"]) for span in found or ())
-            edges = [(words.starts[origin + start], words.ends[origin + end - 1]) for start, end in merged]
-            kept = (text[start:end] for (_, start), (end, _) in pairwise([(0, 0), *edges, (len(text), 0)]))
-            rewritten = b"".join(kept).decode(errors="replace") if merged else None
-            results.append((rewritten, after - origin, sum(end - start for start, end in merged), merged))
-    fields = {"text": pa.string(), "n_words": pa.int64(), "n_hit": pa.int64(), "spans": _SPANS}
+        counts = np.diff(alphanumeric_words(encoded).offsets).tolist()
+        for text, n_words, found in zip(encoded, counts, chunk["cuts"].to_pylist()):
+            if not found:
+                results.append((None, n_words, 0, [], 0))
+                continue
+            by_depth = _spans_by_depth(found)
+            for spans in by_depth:
+                text = without(text, spans, alphanumeric_words([text]), 0)
+            sizes = [sum(end - start for start, end in spans) for spans in by_depth]
+            results.append((text.decode(errors="replace"), n_words, sizes[0], by_depth[0], sum(sizes)))
+    fields = {"text": pa.string(), "n_words": pa.int64(), "n_hit": pa.int64(), "spans": SPANS, "n_removed": pa.int64()}
     return pa.array(results, pa.struct(fields))
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-        else:
-            merged.append((start, end))
-    return merged
+def _spans_by_depth(cuts: list[dict]) -> list[list[Span]]:
+    spans = defaultdict(list)
+    for cut in cuts:
+        spans[cut["depth"]] += [(span["start"], span["end"]) for span in cut["spans"]]
+    return [merged(spans[depth]) for depth in sorted(spans)]

@@ -4,9 +4,8 @@ Texts are linked when they share about half of their triples, which tolerates fa
 """
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
-from halfstar.llm.arrays import mix, owners, utf8
+from halfstar.llm.arrays import mix, owners
 from halfstar.llm.components import smallest_linked
 from halfstar.llm.words import Words
 
@@ -19,8 +18,7 @@ _MIN_RESEMBLANCE = 0.5
 
 def signatures(words: Words) -> np.ndarray:
     """A row of `SIGNATURE_LENGTH` hashes per text. Shingles get shorter towards a text's end, so every word has one."""
-    distinct, occurrences = words.distinct()
-    of_word = np.fromiter(map(xxh3_64_intdigest, utf8(distinct)), np.uint64, len(distinct))[occurrences]
+    of_word = words.hashes()
     left, shingles = words.offsets[1:][owners(words.offsets)] - np.arange(len(of_word)), np.zeros_like(of_word)
     for ahead in range(_SHINGLE_WORDS):
         shingles = mix(shingles ^ (np.roll(of_word, -ahead) * (left > ahead)))

@@ -1,101 +1,164 @@
-"""A generalised suffix automaton over words (Blumer et al., 1985), which finds windows of test items in text."""
+"""Generalised suffix automata over words (Blumer et al., 1985), held in flat arrays of about 35 bytes a word."""
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+
+from halfstar.llm.arrays import offsets_of
+
 _ROOT = 0
+_NONE = -1
 
 
-class SuffixAutomaton:
-    """Recognises every run of words of its items, which are sequences of word numbers below ``n_words``.
+class WordAutomaton:
+    """Recognises every run of words of its items, which are sequences of word numbers.
 
-    ``windows[i]`` is how many consecutive words of item ``i`` make a match. There are at most twice as many states
-    as the items have words.
+    There are at most twice as many states as the items have words. Each state's moves are sorted by word.
     """
 
-    def __init__(self, items: Sequence[Sequence[int]], windows: Sequence[int], n_words: int):
+    def __init__(self, items: Iterable[Sequence[int]]):
         builder = _Builder()
-        for item in items:
-            builder.add(item)
-        self._n_words, self._link, self._longest = n_words, builder.link, builder.longest
-        self._moves = {
-            state * n_words + word: target
-            for state, moves in enumerate(builder.moves)
-            for word, target in moves.items()
-        }
-        self._windows: dict[int, dict[int, set[int]]] = {}
-        for number, (item, window) in enumerate(zip(items, windows, strict=True)):
-            self._mark(number, item, window)
-        self._nearest_marked = [_ROOT] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._longest.__getitem__):
-            self._nearest_marked[state] = state if state in self._windows else self._nearest_marked[self._link[state]]
-
-    def matches(self, words: Iterable[int]) -> Iterator[tuple[int, int, set[int]]]:
-        """Stream ``words`` and yield ``(start, end, items)`` for each occurrence of a window, in order of end.
-
-        The automaton tracks the longest run that ends at the current word and occurs in an item. Windows that
-        end here are suffixes of that run, so they lie along the suffix links.
+        for number, item in enumerate(items):
+            builder.add(item, number)
+        self._link, self._longest, self._first_item = builder.link, builder.longest, builder.first_item
+        self._moves, self._words, self._targets = array("i", [0]), array("i"), array("i")
+        for state in range(len(self._link)):
+            for word, target in builder.take_moves(state):
+                self._words.append(word)
+                self._targets.append(target)
+            self._moves.append(len(self._words))
+
+    def matching_statistics(self, words: Iterable[int], n_items: int) -> list[int]:
+        """For each of ``words``, the length of the longest run that ends there and is in the first ``n_items``."""
+        return [length for _, length in self._stream(words, n_items)]
+
+    def _stream(self, words: Iterable[int], n_items: int) -> Iterator[tuple[int, int]]:
+        """The state and length of the longest match at each word.
+
+        All runs of a state occur in the same items, so ignoring the states that only later items reach leaves
+        an automaton of the earlier ones.
         """
-        moves, link, longest, nearest_marked = self._moves, self._link, self._longest, self._nearest_marked
-        state, length, n_words = _ROOT, 0, self._n_words
-        for end, word in enumerate(words, 1):
-            while (target := moves.get(state * n_words + word)) is None and state != _ROOT:
+        moves, known, targets = self._moves, self._words, self._targets
+        link, longest, first_item = self._link, self._longest, self._first_item
+        state, length = _ROOT, 0
+        for word in words:
+            while True:
+                end = moves[state + 1]
+                move = bisect_left(known, word, moves[state], end)
+                if move < end and known[move] == word and first_item[targets[move]] < n_items:
+                    state, length = targets[move], length + 1
+                    break
+                if state == _ROOT:
+                    break
                 state = link[state]
                 length = longest[state]
-            state, length = (_ROOT, 0) if target is None else (target, length + 1)
+            yield state, length
+
+
+class SuffixAutomaton(WordAutomaton):
+    """An automaton that reports windows: ``windows[i]`` is how many consecutive words of item ``i`` make a match."""
+
+    def __init__(self, items: Sequence[Sequence[int]], windows: Sequence[int]):
+        super().__init__(items)
+        self._windows = array("i", windows)
+        marks = array("q")
+        for number, (item, window) in enumerate(zip(items, windows, strict=True)):
+            marks.extend(state * len(items) + number for state in self._window_states(item, window))
+        states, numbers = np.divmod(np.unique(marks), max(len(items), 1))
+        self._marks = array("i", offsets_of(np.bincount(states, minlength=len(self._link))))
+        self._marked_items = array("i", numbers)
+        self._nearest_marked = array("i", [_ROOT]) * len(self._link)
+        for state in memoryview(np.argsort(self._longest, kind="stable")[1:]):
+            is_marked = self._marks[state] < self._marks[state + 1]
+            self._nearest_marked[state] = state if is_marked else self._nearest_marked[self._link[state]]
+
+    def matches(self, words: Iterable[int]) -> Iterator[tuple[int, int, int]]:
+        """Stream ``words`` and yield ``(start, end, item)`` for each occurrence of a window, in order of end.
+
+        Windows that end at a word are suffixes of the longest match there, so they lie along the suffix links.
+        """
+        nearest_marked, marks, windows = self._nearest_marked, self._marks, self._windows
+        for end, (state, length) in enumerate(self._stream(words, len(windows)), 1):
             marked = nearest_marked[state]
             while marked != _ROOT:
-                for window, items in self._windows[marked].items():
-                    if window <= length:
-                        yield end - window, end, items
-                marked = nearest_marked[link[marked]]
+                for item in self._marked_items[marks[marked] : marks[marked + 1]]:
+                    if windows[item] <= length:
+                        yield end - windows[item], end, item
+                marked = nearest_marked[self._link[marked]]
 
-    def _mark(self, number: int, item: Sequence[int], window: int) -> None:
-        """Note the item at the state of each of its windows."""
+    def _window_states(self, item: Sequence[int], window: int) -> Iterator[int]:
         state = _ROOT
         for end, word in enumerate(item, 1):
-            state = self._moves[state * self._n_words + word]
+            state = self._targets[bisect_left(self._words, word, self._moves[state], self._moves[state + 1])]
             if end >= window:
                 while self._longest[self._link[state]] >= window:
                     state = self._link[state]
-                self._windows.setdefault(state, {}).setdefault(window, set()).add(number)
+                yield state
 
 
 class _Builder:
-    """The online construction, which starts again at the root for each item."""
+    """The online construction, which starts again at the root for each item.
+
+    Most states never get a second move. The first therefore lies in flat arrays, and only others in dictionaries.
+    """
 
     def __init__(self) -> None:
-        self.moves: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.longest = [0]
+        self.link, self.longest, self.first_item, self._word, self._target = (array("i") for _ in range(5))
+        self._further: dict[int, dict[int, int]] = {}
+        self._new_state(_NONE, 0, 0)
 
-    def add(self, item: Iterable[int]) -> None:
+    def add(self, item: Iterable[int], number: int) -> None:
         last = _ROOT
         for word in item:
-            last = self._exact_target(last, word) if word in self.moves[last] else self._extend(last, word)
-
-    def _extend(self, last: int, word: int) -> int:
-        new, state = self._new_state({}, _ROOT, self.longest[last] + 1), last
-        while state >= 0 and word not in self.moves[state]:
-            self.moves[state][word] = new
+            is_new = self._move(last, word) == _NONE
+            last = self._extend(last, word, number) if is_new else self._exact_target(last, word)
+
+    def take_moves(self, state: int) -> list[tuple[int, int]]:
+        """The sorted pairs of a word and its target. They are given once."""
+        if self._word[state] == _NONE:
+            return []
+        return sorted([(self._word[state], self._target[state]), *self._further.pop(state, {}).items()])
+
+    def _extend(self, last: int, word: int, number: int) -> int:
+        new, state = self._new_state(_ROOT, self.longest[last] + 1, number), last
+        while state != _NONE and self._move(state, word) == _NONE:
+            self._set_move(state, word, new)
             state = self.link[state]
-        if state >= 0:
+        if state != _NONE:
             self.link[new] = self._exact_target(state, word)
         return new
 
     def _exact_target(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, split off if it is not there yet."""
-        target = self.moves[state][word]
+        target = self._move(state, word)
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self._new_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
-        self.link[target] = clone
-        while state >= 0 and self.moves[state].get(word) == target:
-            self.moves[state][word] = clone
+        clone = self._new_state(self.link[target], self.longest[state] + 1, self.first_item[target])
+        self._word[clone], self._target[clone], self.link[target] = self._word[target], self._target[target], clone
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
+        while state != _NONE and self._move(state, word) == target:
+            self._set_move(state, word, clone)
             state = self.link[state]
         return clone
 
-    def _new_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self.moves.append(moves)
+    def _move(self, state: int, word: int) -> int:
+        if self._word[state] == word:
+            return self._target[state]
+        return self._further[state].get(word, _NONE) if state in self._further else _NONE
+
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if self._word[state] in (_NONE, word):
+            self._word[state], self._target[state] = word, target
+        else:
+            self._further.setdefault(state, {})[word] = target
+
+    def _new_state(self, link: int, longest: int, first_item: int) -> int:
         self.link.append(link)
         self.longest.append(longest)
+        self.first_item.append(first_item)
+        self._word.append(_NONE)
+        self._target.append(_NONE)
         return len(self.link) - 1

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from halfstar.llm.arrays import list_array, mix, offsets_of, owners, text_chunks, utf8
 from halfstar.llm.bloom import Layout
@@ -81,8 +80,7 @@ def _suspects(held: Broadcast, lengths: set[int], batches: Iterator[pa.RecordBat
 
 def _window_hashes(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each of the ``lengths``, the text and the hash of every run of so many words."""
-    distinct, occurrences = words.distinct()
-    of_word = np.fromiter(map(xxh3_64_intdigest, utf8(distinct)), np.uint64, len(distinct))[occurrences]
+    of_word = words.hashes()
     rows = owners(words.offsets)
     left, hashes = words.offsets[1:][rows] - np.arange(len(rows)), np.zeros(len(rows), np.uint64)
     for length in range(1, max(lengths, default=0) + 1):

@@ -7,14 +7,16 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
-from halfstar.llm.arrays import binary_array, offsets_of
+from halfstar.llm.arrays import binary_array, offsets_of, utf8
 
 _SPACE = ord(" ")
 _LAST_LETTER_PLANE_END = 0x40000
 
 # Maps ASCII letters and digits to lower case, keeps the bytes of all other scripts, and blanks the rest.
 _ASCII_FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
+_BLANK_CONTROLS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,20 @@ class Words:
         encoded = self.values.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def hashes(self) -> np.ndarray:
+        """An unsigned 64-bit hash of each occurrence."""
+        distinct, occurrences = self.distinct()
+        return np.fromiter(map(xxh3_64_intdigest, utf8(distinct)), np.uint64, len(distinct))[occurrences]
+
+
+def spaced_words(texts: list[bytes]) -> Words:
+    """Whatever lies between ASCII white space, unchanged. Positions count bytes."""
+    return _folded_words(texts, _BLANK_CONTROLS)
+
 
 def alphanumeric_words(texts: list[bytes]) -> Words:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. Positions count bytes."""
-    spaced = b" ".join(texts).translate(_ASCII_FOLD)
-    starts, ends = _runs(np.frombuffer(spaced, np.uint8))
-    return _by_text(_cut(spaced, ends - starts), starts, ends, [len(text) for text in texts])
+    return _folded_words(texts, _ASCII_FOLD)
 
 
 def letter_words(texts: list[bytes]) -> Words:
@@ -63,6 +73,12 @@ def _letter_fold() -> np.ndarray:
     return fold
 
 
+def _folded_words(texts: list[bytes], fold: bytes) -> Words:
+    spaced = b" ".join(texts).translate(fold)
+    starts, ends = _runs(np.frombuffer(spaced, np.uint8))
+    return _by_text(_cut(spaced, ends - starts), starts, ends, [len(text) for text in texts])
+
+
 def _runs(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(units != _SPACE, prepend=False, append=False))
     return edges[::2], edges[1::2]

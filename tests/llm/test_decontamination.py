@@ -1,5 +1,10 @@
 """The suffix automaton against a search for every window, and the texts that are left."""
 
+import pickle
+import tracemalloc
+
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,8 +23,8 @@ words = st.lists(st.integers(0, 2), max_size=25)
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.tuples(words, st.integers(1, 6)), max_size=6), words)
 def test_the_automaton_finds_exactly_the_windows_of_its_items(items, text):
-    automaton = SuffixAutomaton([item for item, _ in items], [window for _, window in items], n_words=3)
-    assert {(start, end, number) for start, end, numbers in automaton.matches(text) for number in numbers} == {
+    automaton = SuffixAutomaton([item for item, _ in items], [window for _, window in items])
+    assert set(automaton.matches(text)) == {
         (start, start + window, number)
         for number, (item, window) in enumerate(items)
         for first in range(len(item) - window + 1)
@@ -33,12 +38,37 @@ def test_spans_beyond_the_length_or_coverage_limit_are_cut_out(spark):
     docs = documents_of(spark, ["Über: B, c;  D e. Then x y zé!", "a b c - w x", "a b", "c d", None]).coalesce(1)
     cleaned = decontaminate(docs.sortWithinPartitions("doc_id"), items, window_words=4, item_coverage=0.75)
     assert rows_of(cleaned, "doc_id") == [
-        (0, "Über: . Then !", 9, 7, [(1, 5), (6, 9)], ["long", "short"]),
-        *[(1, "a b c - w x", 5, 0, [], []), (2, "a b", 2, 0, [], []), (3, "c d", 2, 0, [], [])],
-        (4, None, 0, 0, [], []),
+        (0, "Über: . Then !", 9, 7, [(1, 5), (6, 9)], ["long", "short"], 7),
+        *[(1, "a b c - w x", 5, 0, [], [], 0), (2, "a b", 2, 0, [], [], 0), (3, "c d", 2, 0, [], [], 0)],
+        (4, None, 0, 0, [], [], 0),
     ]
 
 
+@pytest.mark.parametrize("automaton_bytes", [decontamination.AUTOMATON_BYTES, 50])
+def test_passages_that_a_cut_puts_together_go_too(spark, monkeypatch, automaton_bytes):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", automaton_bytes)
+    inner, middle, outer = prose(1, 12), prose(2, 18).split(), prose(3, 18).split()
+    items = local_table(spark, enumerate([inner, " ".join(middle), " ".join(outer)]), "item_id long, text string")
+    nested = " ".join(["Start", *outer[:9], *middle[:9], inner, *middle[9:], *outer[9:], "end"])
+    cleaned = decontaminate(documents_of(spark, [nested, f"only {inner}"]), items)
+    assert rows_of(cleaned, "doc_id") == [
+        (0, "Start  end", 50, 12, [(19, 31)], ["0"], 48),
+        (1, "only ", 13, 12, [(1, 13)], ["0"], 12),
+    ]
+
+
+def test_an_automaton_takes_few_bytes_a_word_also_while_it_is_built():
+    generator, n_words = np.random.default_rng(0), 30_000
+    items = [memoryview(item) for item in (generator.zipf(1.2, n_words) % 60_000).reshape(-1, 50)]
+    tracemalloc.start()
+    try:
+        automaton = SuffixAutomaton(items, [10] * len(items))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(pickle.dumps(automaton)) < 60 * n_words and peak < 140 * n_words
+
+
 def test_a_benchmark_in_several_automata_gives_the_same_result(medium, monkeypatch):
     docs, items = (read_input(medium.spark, medium.folder, name) for name in ("documents", "benchmark"))
     whole = decontaminate(docs, items)

@@ -53,7 +53,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what documents share with the folder's benchmark; one that would lose over half its words goes."""
     items = read_input(spark, sf_dir, "benchmark")
-    mostly_own = F.col("n_hit") <= MAX_CONTAMINATED_SHARE * F.col("n_words")
+    mostly_own = F.col("n_removed") <= MAX_CONTAMINATED_SHARE * F.col("n_words")
     return revise(docs, lambda texts: decontaminate(texts, items).where(mostly_own))
 
 

@@ -1,4 +1,4 @@
-"""Small corpora. All texts, credentials and insults in this folder are made up for the tests."""
+"""Small corpora. All texts, chat turns, credentials and insults in this folder are made up for the tests."""
 
 import random
 from collections.abc import Iterable
@@ -16,6 +16,7 @@ from tests.frames import write_parquet
 CLASHING = (
     "score segments evidence secrets spans n_lines n_words N_HIT item_ids text_hash fingerprint leads key dropped row"
     " shard origin content payload response_id part count document results original cut toxic held_out"
+    " n_removed passage windows leaf place node path shown segment seen cost audit"
 ).split()
 
 SCHEMAS = {
@@ -24,6 +25,7 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>",
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, toxic int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 
@@ -88,4 +90,10 @@ def write_odd_corpus(folder: Path) -> str:
         ],
         benchmark=[(2, passage), (10, passage), (10, passage), (3, "TWO, words"), (4, None), (5, "?!"), (None, "one")],
         labels=[(16, 1), (16, 0), (17, 0), (18, 0), (18, 0), (19, None), (None, 1), (1, 1), (0, 0), (999, 1)],
+        conversations=[
+            *[(1, 0, "system", "Be brief."), (1, 1, "user", "Hi?"), (1, 1, "user", "Hi?"), (1, 5, "assistant", "Yes")],
+            *[(2, None, None, None), (2, None, "user", "Why!\n"), (2, 3, "", "é 😀."), (2, 3, "tool", " \t\x0b")],
+            *[(3, None, "assistant", "z" * 200_000), (None, 1, "user", "Lost."), (None, 2, "User", "Found.\u00a0")],
+            *[(4, -(2**40), "user", "Early."), (4, 2**40, "agent", "Late."), (5, 0, "system", "")],
+        ],
     )

@@ -20,6 +20,7 @@ from halfstar.llm.permutation_index import PermutationIndex
 from halfstar.llm.secrets import BASE_KINDS, RandomnessModel, find_secrets, labelled_samples
 from halfstar.llm.shipping import ship_library
 from halfstar.llm.simhash import near_duplicate_groups
+from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.llm.token_files import read_token_files, write_token_files
 from halfstar.llm.tokens import Vocabulary
 from halfstar.llm.toxicity import ToxicityModel, score_toxicity
@@ -197,6 +198,34 @@ FROM docs LEFT JOIN hits USING (doc)
 """
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 50 that an earlier one has, and a digest of those that stay."""
+    kept = dedup_substrings(read_input(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+
+
+REPEATED_SUBSTRINGS_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(concat(text), '[^ \t-\r]+') AS parts FROM documents
+), words AS (
+    SELECT doc, doc_id, len(parts) AS n_words, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM docs
+), windows AS (
+    SELECT *, IF(place + 49 <= n_words, string_agg(word, ' ') OVER ahead, NULL) AS gram FROM words
+    WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, gram IS NOT NULL AND coalesce(doc_id > min(doc_id) OVER (PARTITION BY gram), false) AS repeats
+    FROM windows
+), covered AS (
+    SELECT doc, place, word, bool_or(repeats) OVER (PARTITION BY doc ORDER BY place ROWS 49 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM (SELECT doc, doc_id FROM docs) LEFT JOIN covered USING (doc) GROUP BY doc, doc_id
+"""
+
+
 def _held_out() -> Column:
     """One fold in `N_FOLDS`, by a checksum of the id. A row without an id is held out."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % N_FOLDS == 0

@@ -30,6 +30,7 @@ def nothing_broadcast(shuffling: SparkSession, monkeypatch: pytest.MonkeyPatch)
     """A session in which every table that grows with the corpus counts as too large to broadcast."""
     monkeypatch.setattr("halfstar.llm.corpus.MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr("halfstar.llm.line_dedup.MAX_BROADCAST_FILTER_BYTES", -1)
+    monkeypatch.setattr("halfstar.llm.substring_dedup.MAX_BROADCAST_AUTOMATA_BYTES", -1)
     monkeypatch.setattr("halfstar.llm.components.MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr("halfstar.operators.joins.MAX_BROADCAST_ROWS", -1)
     return shuffling

@@ -14,6 +14,7 @@ definitions = pytest.mark.parametrize(
         pytest.param(queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL, id="warc"),
         pytest.param(queries.repeated_lines, queries.REPEATED_LINES_SQL, id="lines"),
         pytest.param(queries.benchmark_overlap, queries.BENCHMARK_OVERLAP_SQL, id="benchmark"),
+        pytest.param(queries.repeated_substrings, queries.REPEATED_SUBSTRINGS_SQL, id="substrings"),
     ],
 )
 

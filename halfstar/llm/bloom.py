@@ -1,22 +1,24 @@
-"""Which hashes occur more than once, by a pair of Bloom filters: one for those seen, one for those seen again.
+"""Bloom filters: one for the members of a table, or a pair for the hashes seen and those seen again.
 
 All the bits of a hash lie in one 64-bit word (Putze, Sanders and Singler, 2007). A filter is therefore just as well
 an array, for probing in memory, as a table of words, for probing by a join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binary_array, mix, offsets_of, utf8
 from halfstar.sources.scratch import materialize
 
+MAX_BROADCAST_WORDS = 1 << 22
+
 _WORKING_WORDS = 1 << 21
 _HASHES_PER_WORD = 4
 _BITS_PER_HASH = 5
@@ -65,6 +67,34 @@ class TwiceSeen:
         return self.shards.mapInArrow(partial(_word_rows, self.layout.n_words), "word long, held long")
 
 
+def filled(located: DataFrame, layout: Layout) -> np.ndarray:
+    """The words of a filter of one shard, from rows of a ``word`` and some ``bits`` of it."""
+    combined = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(layout.n_words, np.int64)
+    words[combined["word"].to_numpy()] = combined["bits"].to_numpy()
+    return words
+
+
+def membership(hashes: DataFrame, n_hashes: int) -> Callable[[Column], Column]:
+    """A test that holds for all values in the one column of ``hashes``, and for a few others.
+
+    Its filter has at most `MAX_BROADCAST_WORDS`. Beyond some fifty million hashes, ever more others pass.
+    """
+    layout = Layout(1, min(MAX_BROADCAST_WORDS, 1 << (n_hashes // _HASHES_PER_WORD).bit_length()))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*layout.locate(batch[0].to_numpy().view(np.uint64))], ["word", "bits"])
+
+    located = hashes.mapInArrow(locate, "word long, bits long")
+    words = hashes.sparkSession.sparkContext.broadcast(filled(located, layout))
+
+    def holds(probed: pa.Array) -> pa.Array:
+        return pa.array(layout.holds(words.value, probed.to_numpy().view(np.uint64)))
+
+    return F.arrow_udf(holds, "boolean")
+
+
 def sightings(hashes: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """A task's ``hashes``, packed by ``shard``. However common a hash is, it leaves the task twice at most."""
     distinct, counts = np.unique(hashes, return_counts=True)

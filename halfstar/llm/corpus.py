@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.bloom import membership
 from halfstar.operators.joins import join_on, lookup
 from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize_with
@@ -66,10 +67,25 @@ def join_measured(
     shuffled and hot keys are salted. ``extra_bytes`` is the size of a table row's strings and arrays.
     Null matches null.
     """
-    table, figures = materialize_with(table, size=F.sum(F.lit(_ROW_BYTES).cast("long") + extra_bytes))
-    if (figures["size"] or 0) <= MAX_BROADCAST_BYTES:
-        return join_on(rows, F.broadcast(table), *keys, how=how)
-    return lookup(rows, table, *keys, how=how)
+    table, is_small = _measured(table, extra_bytes)
+    return join_on(rows, F.broadcast(table), *keys, how=how) if is_small else lookup(rows, table, *keys, how=how)
+
+
+def join_findings(
+    texts: DataFrame, findings: DataFrame, *keys: str, how: str = "left", extra_bytes: Column | int = 0
+) -> DataFrame:
+    """`join_measured` for bulky ``texts`` of which only some have ``findings``.
+
+    Where those are too many to broadcast, a Bloom filter of their keys picks the texts that are shuffled. The others
+    stay where they are, at the price of reading the input twice.
+    """
+    findings, is_small = _measured(findings, extra_bytes)
+    if is_small:
+        return join_on(texts, F.broadcast(findings), *keys, how=how)
+    key = F.xxhash64(*keys)
+    may_match = membership(findings.select(key), findings.count())(key)
+    joined = lookup(texts.where(may_match), findings, *keys, how=how, census=texts)
+    return joined.unionByName(texts.where(~may_match), allowMissingColumns=True) if how == "left" else joined
 
 
 def shard_starts(rows: DataFrame, size: str) -> DataFrame:
@@ -79,6 +95,11 @@ def shard_starts(rows: DataFrame, size: str) -> DataFrame:
     return local_table(rows.sparkSession, zip((shard for shard, _ in totals), starts), "shard int, shard_start long")
 
 
+def _measured(table: DataFrame, extra_bytes: Column | int) -> tuple[DataFrame, bool]:
+    table, figures = materialize_with(table, size=F.sum(F.lit(_ROW_BYTES).cast("long") + extra_bytes))
+    return table, (figures["size"] or 0) <= MAX_BROADCAST_BYTES
+
+
 def _bound_batches(spark: SparkSession) -> None:
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)

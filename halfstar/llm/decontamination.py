@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import text_chunks, utf8
-from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
+from halfstar.llm.corpus import ROW_KEY, join_findings, texts_of, with_results
 from halfstar.llm.spans import SPANS, SPANS_DDL, Span, merged, merged_rows, without
 from halfstar.llm.suffix_automaton import SuffixAutomaton
 from halfstar.llm.window_screen import WindowLength, group_windows, suspected_texts
@@ -67,7 +67,7 @@ def decontaminate(
     cut = F.arrow_udf(_cut_out, f"text string, n_words long, n_hit long, spans {SPANS_DDL}, n_removed long")
 
     def treat(rows: DataFrame) -> DataFrame:
-        rows = join_measured(rows, hits, *ROW_KEY, extra_bytes=hit_bytes)
+        rows = join_findings(rows, hits, *ROW_KEY, extra_bytes=hit_bytes)
         return rows.withColumn("cut", cut.asNondeterministic()("text", "cuts"))
 
     results = F.struct(

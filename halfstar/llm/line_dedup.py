@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from halfstar.llm.arrays import offsets_of, owners, text_chunks, utf8
 from halfstar.llm.bloom import Layout, sightings, twice_seen
-from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
+from halfstar.llm.corpus import ROW_KEY, join_findings, join_measured, texts_of, with_results
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, k
         unwanted = unwanted.where(place != F.col("first"))
     drops = unwanted.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
     return with_results(
-        docs, _without_dropped(), lambda rows: join_measured(rows, drops, *ROW_KEY, extra_bytes=4 * F.size("dropped"))
+        docs, _without_dropped(), lambda rows: join_findings(rows, drops, *ROW_KEY, extra_bytes=4 * F.size("dropped"))
     )
 
 
@@ -72,7 +72,7 @@ def suspected_lines(texts: DataFrame, min_length: int) -> DataFrame:
         probes = materialize(texts.mapInArrow(partial(_probes, twice.layout, min_length), _PROBES))
         hits = lookup(probes, twice.table(), "word", how="inner").where("(held & bits) = bits")
         listed = hits.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("listed"))
-        texts = join_measured(texts, listed, *ROW_KEY, how="inner", extra_bytes=4 * F.size("listed"))
+        texts = join_findings(texts, listed, *ROW_KEY, how="inner", extra_bytes=4 * F.size("listed"))
         suspect = _in_list
     return texts.mapInArrow(partial(_suspects, suspect, min_length), _SUSPECTS)
 

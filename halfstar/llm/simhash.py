@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from halfstar.llm.arrays import map_texts, offsets_of, owners, ranges
 from halfstar.llm.components import connected_components, local_roots, smallest_linked
-from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
+from halfstar.llm.corpus import ROW_KEY, join_findings, join_measured, texts_of, with_results
 from halfstar.operators.joins import join_on
 from halfstar.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     fates = materialize(fates)
 
     def survivors(rows: DataFrame) -> DataFrame:
-        judged = join_measured(rows, fates, *ROW_KEY)
+        judged = join_findings(rows, fates, *ROW_KEY)
         single = judged.where("leads IS NULL")
         if fates.where("leads").isEmpty():
             return single

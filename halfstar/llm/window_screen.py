@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import list_array, mix, offsets_of, owners, text_chunks, utf8
-from halfstar.llm.bloom import Layout
+from halfstar.llm.bloom import MAX_BROADCAST_WORDS, Layout, filled
 from halfstar.llm.words import Words, alphanumeric_words
 from halfstar.sources.scratch import materialize_with
 
-FILTER = Layout(n_shards=1, n_words=1 << 22)
+FILTER = Layout(n_shards=1, n_words=MAX_BROADCAST_WORDS)
 
 # The words in a window of an item, given the item's number of words.
 WindowLength = Callable[[int], int]
@@ -31,10 +31,7 @@ def suspected_texts(texts: DataFrame, items: DataFrame, window_length: WindowLen
     """
     windows = items.select("text").mapInArrow(partial(_item_windows, window_length), "length int, word long, bits long")
     windows, used = materialize_with(windows, lengths=F.collect_set("length"))
-    filled = windows.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    held = np.zeros(FILTER.n_words, np.int64)
-    held[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(held)
+    shared = texts.sparkSession.sparkContext.broadcast(filled(windows, FILTER))
     schema = texts.withColumn("windows", F.lit(None).cast("array<long>")).schema
     return texts.mapInArrow(partial(_suspects, shared, set(used["lengths"])), schema)
 

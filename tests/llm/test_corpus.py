@@ -1,10 +1,12 @@
-"""How texts reach the Python workers."""
+"""How texts reach the Python workers, and how findings get back to them."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from halfstar.llm.corpus import BATCH_BYTES, BATCH_SETTING, texts_of
+from halfstar.llm.corpus import BATCH_BYTES, BATCH_SETTING, join_findings, texts_of
+from tests.comparing import rows_of
+from tests.plans import rows_shuffled
 
 
 @pytest.mark.parametrize(
@@ -23,3 +25,13 @@ def test_texts_arrive_whole_in_bounded_batches(spark, own_limit, text_bytes, tex
 
     batches = texts_of(docs).mapInArrow(measure, "lengths array<long>").collect()
     assert [row.lengths for row in batches] == [[text_bytes] * texts_per_batch] * (6 // texts_per_batch)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_only_texts_with_findings_are_shuffled(nothing_broadcast, how):
+    texts = nothing_broadcast.range(5000).selectExpr("nullif(id, 0) AS doc_id", "string(id) AS text")
+    findings = nothing_broadcast.range(0, 6000, 10).selectExpr("nullif(id, 0) AS doc_id", "id AS finding")
+    joined = join_findings(texts, findings, "doc_id", how=how)
+    expected = [(n or None, str(n), None if n % 10 else n) for n in range(0, 5000, 1 if how == "left" else 10)]
+    assert rows_of(joined) == expected
+    assert 500 <= sum(rows_shuffled(joined, "text")) < 550

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import RunHashes, ranges, text_chunks, utf8
-from halfstar.llm.corpus import ROW_KEY, join_measured
-from halfstar.llm.spans import merged_rows
+from halfstar.llm.corpus import ROW_KEY, join_findings
+from halfstar.llm.shared_hashes import earlier_occurrences, shared_occurrences
+from halfstar.llm.spans import SPANS, SPANS_DDL, merged, merged_rows
 from halfstar.llm.words import Words, spaced_words
-from halfstar.sources.scratch import materialize
 
 WINDOWS_PER_PASSAGE = 512
 
+_BYTES_PER_WORD = 6  # a guess, for sizing a shuffle
 _POSITION_MASK = np.uint64(2**32 - 1)
 
 
@@ -30,30 +31,24 @@ def suspected_passages(texts: DataFrame, window_words: int) -> DataFrame:
     A long stretch comes as overlapping passages of `WINDOWS_PER_PASSAGE` windows.
     """
     texts = texts.where("doc_id IS NOT NULL")
-    schema = "anchor long, doc_id long, start int, end int"
-    anchors = materialize(texts.drop("text_hash").mapInArrow(partial(_anchors, window_words), schema))
-    shared = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
-    suspected = join_measured(anchors, shared.select("anchor"), "anchor", how="inner")
-    windows = suspected.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("windows"))
-    suspects = join_measured(texts, windows, "doc_id", how="inner", extra_bytes=32 * F.size("windows"))
+    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    n_anchors = 4 * n_words // (window_words + 3)
+    shared = shared_occurrences(texts.drop("text_hash"), partial(_anchors, window_words), n_anchors)
+    windows = shared.groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
+    windows = windows.select("doc_id", F.arrow_udf(_window_ranges, SPANS_DDL)("tags").alias("windows"))
+    suspects = join_findings(texts, windows, "doc_id", how="inner", extra_bytes=32 * F.size("windows"))
     schema = "doc_id long, text_hash long, start long, n_words long, text binary"
     return suspects.mapInArrow(partial(_cut_passages, window_words), schema)
 
 
 def earlier_sources(passages: DataFrame, window_words: int) -> DataFrame:
-    """Pairs of a ``passage`` and a ``source``, the passage of smallest ``doc_id`` with one of its windows' hashes.
+    """Pairs of a ``passage`` and a ``source``: for each of its windows' hashes that smaller ids have, one such passage.
 
-    However many passages have a window, they all point to one source, so the pairs never outnumber the windows.
+    However many passages have a window, each points to one source, so the pairs never outnumber the windows.
     """
-    windows = passages.select("doc_id", "passage", "text")
-    windows = windows.mapInArrow(partial(_window_hashes, window_words), "doc_id long, passage long, window long")
-    firsts = windows.groupBy("window").agg(
-        F.min("doc_id").alias("first_id"),
-        F.max("doc_id").alias("last_id"),
-        F.min_by("passage", "doc_id").alias("source"),
-    )
-    repeats = join_measured(windows, firsts.where("first_id < last_id").drop("last_id"), "window", how="inner")
-    return repeats.where("doc_id > first_id").select("passage", "source").distinct()
+    n_windows = passages.agg(F.sum(F.col("n_words") - (window_words - 1))).first()[0] or 0
+    find = partial(_window_hashes, window_words)
+    return earlier_occurrences(passages.select("doc_id", "passage", "text"), find, n_windows).toDF("passage", "source")
 
 
 def _windows(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,26 +57,20 @@ def _windows(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(counts)), counts), ranges(words.offsets[:-1], counts)
 
 
-def _anchors(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each anchor, with the range of the windows that have it."""
-    anchor_words = (window_words + 1) // 2
-    for chunk in text_chunks(batches):
-        words = spaced_words(utf8(chunk["text"]))
-        rows, windows = _windows(words, window_words)
-        if not len(windows):
-            continue
-        hashes = RunHashes(words.hashes()).of(np.arange(len(words.starts) - anchor_words + 1), anchor_words)
-        chosen = _sliding_argmin(hashes, window_words - anchor_words + 1)[windows]
-        changes = np.flatnonzero(np.diff(chosen, prepend=-1))
-        starts = windows[changes] - words.offsets[rows[changes]]
-        yield pa.record_batch(
-            {
-                "anchor": hashes[chosen[changes]].view(np.int64),
-                "doc_id": chunk["doc_id"].take(rows[changes]),
-                "start": starts.astype(np.int32),
-                "end": (starts + np.diff(changes, append=len(chosen))).astype(np.int32),
-            }
-        )
+def _anchors(window_words: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each anchor and its document. The halves of its tag are the start and the end of the windows that have it."""
+    words, anchor_words = spaced_words(utf8(chunk["text"])), (window_words + 1) // 2
+    rows, windows = _windows(words, window_words)
+    hashes = RunHashes(words.hashes()).of(np.arange(len(words.starts) - anchor_words + 1), anchor_words)
+    chosen = _sliding_argmin(hashes, window_words - anchor_words + 1)[windows]
+    changes = np.flatnonzero(np.diff(chosen, prepend=-1))
+    starts = windows[changes] - words.offsets[rows[changes]]
+    tags = starts << 32 | starts + np.diff(changes, append=len(chosen))
+    return hashes[chosen[changes]].view(np.int64), chunk["doc_id"].to_numpy()[rows[changes]], tags
+
+
+def _window_ranges(tags: pa.Array) -> pa.Array:
+    return pa.array([merged(divmod(tag, 2**32) for tag in own.values.to_numpy().tolist()) for own in tags], SPANS)
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -111,9 +100,8 @@ def _cut_passages(window_words: int, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch(keys.columns + columns, [*ROW_KEY, "start", "n_words", "text"])
 
 
-def _window_hashes(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = spaced_words(utf8(chunk["text"]))
-        rows, windows = _windows(words, window_words)
-        hashes = RunHashes(words.hashes()).of(windows, window_words).view(np.int64)
-        yield chunk.select(["doc_id", "passage"]).take(rows).append_column("window", pa.array(hashes))
+def _window_hashes(window_words: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words = spaced_words(utf8(chunk["text"]))
+    rows, windows = _windows(words, window_words)
+    hashes = RunHashes(words.hashes()).of(windows, window_words).view(np.int64)
+    return hashes, chunk["doc_id"].to_numpy()[rows], chunk["passage"].to_numpy()[rows]

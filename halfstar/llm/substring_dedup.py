@@ -4,15 +4,16 @@ The passages that later documents may repeat are the reference. It is dealt into
 makes a suffix automaton of each. Streaming a document's passage through an automaton gives its matching statistics:
 at every word, the longest run that ends there and occurs under a smaller id. Maximal runs of at least a window go.
 
-The automata are broadcast while their measured size allows; beyond that each is sent only to the tasks that stream
-its passages. Streaming everything through every shard would be quadratic, so hashes first set aside the text that
-cannot repeat and name the shards worth trying (`halfstar.llm.shared_passages`). They never decide what is removed.
+The automata that most text is streamed through are broadcast, as many as a size limit allows, so much-copied passages
+are matched where they lie. Each other automaton is built in the task that its few passages are sent to. Streaming
+everything through every shard would be quadratic, so hashes first set aside the text that cannot repeat and name the
+shards worth trying (`halfstar.llm.shared_passages`). They never decide what is removed.
 """
 
 import pickle
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import text_chunks, utf8
-from halfstar.llm.corpus import ROW_KEY, join_measured, texts_of, with_results
+from halfstar.llm.corpus import ROW_KEY, join_findings, join_measured, texts_of, with_results
 from halfstar.llm.shared_passages import earlier_sources, suspected_passages
 from halfstar.llm.spans import SPANS, SPANS_DDL, merged_rows, without
 from halfstar.llm.suffix_automaton import WordAutomaton
 from halfstar.llm.words import spaced_words
-from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize, materialize_with
+from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize
 
 WINDOW_WORDS = 50
 SHARD_WORDS = 100_000
 STREAMED_WORDS = 1_000_000
 MAX_BROADCAST_AUTOMATA_BYTES = 32 << 20
 
+_MOST_BYTES_PER_WORD = 80  # two states, three moves, a place in the vocabulary and a passage's id
+_MOST_BROADCAST_SHARDS = 256
 _MATCHES = pa.schema(dict.fromkeys([*ROW_KEY, "start", "end"], pa.int64()))
 _MATCHES_DDL = "doc_id long, text_hash long, start long, end long"
 
@@ -56,7 +59,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     cut = F.arrow_udf(_cut_out, f"text string, n_words long, n_removed long, spans {SPANS_DDL}").asNondeterministic()
 
     def treat(rows: DataFrame) -> DataFrame:
-        rows = join_measured(rows, spans, *ROW_KEY, extra_bytes=32 * F.size("spans"))
+        rows = join_findings(rows, spans, *ROW_KEY, extra_bytes=32 * F.size("spans"))
         return rows.withColumn("cut", cut("text", "spans"))
 
     results = F.struct(F.coalesce("cut.text", "text").alias("text"), "cut.n_words", "cut.n_removed", "cut.spans")
@@ -96,42 +99,53 @@ def _matches(texts: DataFrame, window_words: int) -> DataFrame:
 
     reference = distinct.join(sources.selectExpr("source AS passage").distinct(), "passage", "semi")
     n_shards = (reference.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS + 1
-    shards = reference.withColumn("shard", F.pmod("passage", F.lit(n_shards))).repartition(n_shards, "shard")
-    automata = shards.groupBy("shard").applyInArrow(_build, "shard long, automaton binary")
-    automata, figures = materialize_with(automata, size=F.sum(F.length("automaton")))
+    reference = reference.select("doc_id", "n_words", "text", F.pmod("passage", F.lit(n_shards)).alias("shard"))
 
     routes = sources.groupBy("passage").agg(F.collect_set(F.pmod("source", F.lit(n_shards))).alias("shards"))
     routed = join_measured(passages, routes, "passage", how="inner", extra_bytes=8 * F.size("shards"))
     routed = routed.select(*ROW_KEY, "start", "n_words", "text", F.explode("shards").alias("shard"))
-    stream = _stream_in_place if (figures["size"] or 0) <= MAX_BROADCAST_AUTOMATA_BYTES else _stream_by_shard
-    return stream(routed, automata, window_words)
-
-
-def _stream_in_place(routed: DataFrame, automata: DataFrame, window_words: int) -> DataFrame:
-    shards = routed.sparkSession.sparkContext.broadcast(_load(automata.toArrow()))
-    return routed.mapInArrow(lambda batches: _stream(shards.value, window_words, batches), _MATCHES_DDL)
-
-
-def _stream_by_shard(routed: DataFrame, automata: DataFrame, window_words: int) -> DataFrame:
-    """Give a shard a copy of its automaton for every `STREAMED_WORDS`, so that a much-copied passage is spread out."""
-    salts = materialize(routed.groupBy("shard").agg(F.ceil(F.sum("n_words") / STREAMED_WORDS).alias("n_salts")))
-    sent = lookup(routed, salts, "shard", how="inner")
-    sent = sent.withColumn("salt", F.pmod(F.xxhash64(*ROW_KEY, "start"), "n_salts"))
-    copies = automata.join(salts, "shard").selectExpr("shard", "automaton", "explode(sequence(0, n_salts - 1)) AS salt")
+    loads = materialize(routed.groupBy("shard").agg(F.sum("n_words").alias("n_streamed")))
+    busiest = _busiest_shards(loads, reference)
+    is_busy = F.col("shard").isin(busiest)
+    matches = _stream_in_place(routed.where(is_busy), reference.where(is_busy), window_words)
+    if len(busiest) == n_shards:
+        return matches
+    return matches.union(_stream_by_shard(routed.where(~is_busy), reference.where(~is_busy), loads, window_words))
+
+
+def _busiest_shards(loads: DataFrame, reference: DataFrame) -> list[int]:
+    """The shards with the most words to stream whose automata cannot exceed `MAX_BROADCAST_AUTOMATA_BYTES` together."""
+    at_most = F.sum(F.col("n_words") * _MOST_BYTES_PER_WORD + F.length("text")).alias("size")
+    sized = loads.join(reference.groupBy("shard").agg(at_most), "shard")
+    leading = sized.orderBy(F.desc("n_streamed"), "shard").take(_MOST_BROADCAST_SHARDS)
+    totals = accumulate(row["size"] for row in leading)
+    return [row["shard"] for row, total in zip(leading, totals) if total <= MAX_BROADCAST_AUTOMATA_BYTES]
+
+
+def _stream_in_place(routed: DataFrame, reference: DataFrame, window_words: int) -> DataFrame:
+    shards = reference.repartition(shuffle_partitions(routed.sparkSession), "shard").groupBy("shard")
+    automata = shards.applyInArrow(_build, "shard long, automaton binary").collect()
+    shared = routed.sparkSession.sparkContext.broadcast({shard: pickle.loads(built) for shard, built in automata})
+    return routed.mapInArrow(lambda batches: _stream(shared.value, window_words, batches), _MATCHES_DDL)
+
+
+def _stream_by_shard(routed: DataFrame, reference: DataFrame, loads: DataFrame, window_words: int) -> DataFrame:
+    """Give a shard a task for every `STREAMED_WORDS`, so that a much-copied passage is spread out here too."""
+    crowded = loads.where(F.col("n_streamed") > STREAMED_WORDS)
+    n_salts = F.coalesce(F.ceil(F.col("n_streamed") / STREAMED_WORDS), F.lit(1))
+    sent = join_measured(routed, crowded, "shard").withColumn("salt", F.pmod(F.xxhash64(*ROW_KEY, "start"), n_salts))
+    copies = join_measured(reference, crowded, "shard").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     meetings = sent.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))
     return meetings.applyInArrow(partial(_stream_group, window_words), _MATCHES_DDL)
 
 
-def _build(passages: pa.Table) -> pa.Table:
-    return pa.table({"shard": passages["shard"][:1], "automaton": [pickle.dumps(ReferenceShard(passages))]})
-
-
-def _load(automata: pa.Table) -> dict[int, ReferenceShard]:
-    return dict(zip(automata["shard"].to_pylist(), map(pickle.loads, automata["automaton"].to_pylist())))
+def _build(reference: pa.Table) -> pa.Table:
+    return pa.table({"shard": reference["shard"][:1], "automaton": [pickle.dumps(ReferenceShard(reference))]})
 
 
-def _stream_group(window_words: int, passages: pa.Table, automata: pa.Table) -> pa.Table:
-    return pa.Table.from_batches(_stream(_load(automata), window_words, iter(passages.to_batches())), _MATCHES)
+def _stream_group(window_words: int, passages: pa.Table, reference: pa.Table) -> pa.Table:
+    shards = {reference["shard"][0].as_py(): ReferenceShard(reference)}
+    return pa.Table.from_batches(_stream(shards, window_words, iter(passages.to_batches())), _MATCHES)
 
 
 def _stream(

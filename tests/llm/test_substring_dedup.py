@@ -95,6 +95,23 @@ def test_large_groups_of_copies_and_near_copies_match_brute_force(nothing_broadc
     assert_matches_brute_force(nothing_broadcast, list(enumerate(texts)), 50)
 
 
+def test_the_busiest_automata_are_broadcast_and_the_others_built_where_needed(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 200)
+    monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_AUTOMATA_BYTES", 60_000)
+    choose, chosen = substring_dedup._busiest_shards, []
+    monkeypatch.setattr(substring_dedup, "_busiest_shards", lambda *tables: chosen.extend(choose(*tables)) or chosen)
+    texts = [f"{prose(100 + n, 20)} {prose(min(n // 2, 40), 55)}" for n in range(300)]
+    assert_matches_brute_force(spark, list(enumerate(texts)), 50)
+    assert 1 <= len(chosen) <= 5
+
+
+def test_a_repeated_id_is_a_source_whichever_task_holds_its_texts(spark):
+    words = prose(1, 80).split()
+    variants = [" ".join(words[:end] + ["other"] + words[end + 1 :]) for end in (10, 20, 60, 70)]
+    rows = [(1, variants[0]), (1, variants[1]), (1, variants[2]), (1, variants[3]), (2, variants[0]), (3, variants[1])]
+    assert_matches_brute_force(spark, rows, 50)
+
+
 def test_text_that_nobody_repeats_is_not_streamed(spark):
     texts = [prose(n, 2000) for n in range(20)] + [f"{prose(30 + n, 1000)} {prose(99, 60)}" for n in range(2)]
     passages = shared_passages.suspected_passages(texts_of(documents_of(spark, texts)), 50).collect()

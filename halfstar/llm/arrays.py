@@ -5,6 +5,7 @@ A ragged array is a pair of flat ``values`` and ``offsets``: row ``i`` is ``valu
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,20 @@ CHUNK_BYTES = 2 << 20
 _HASH_BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse modulo 2**64
 
 
+class Sparse(NamedTuple):
+    """Sparse vectors: ragged arrays of their ``columns`` and ``values``."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+
+    def rows(self, start: int, stop: int) -> "Sparse":
+        """The vectors from ``start`` up to ``stop``, without copying them."""
+        offsets = self.offsets[start : stop + 1]
+        inside = slice(offsets[0], offsets[-1])
+        return Sparse(self.columns[inside], self.values[inside], offsets - offsets[0])
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """The offsets of a ragged array whose rows have these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -44,6 +59,13 @@ def row_positions(offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np
     return ranges(starts, lengths), lengths
 
 
+def first_per_row(rows: np.ndarray, k: int, *order: np.ndarray) -> np.ndarray:
+    """The positions of the first ``k`` values of each of ``rows`` by the keys of ``order``, row by row."""
+    ordered = np.lexsort((*reversed(order), rows))
+    rows = rows[ordered]
+    return ordered[np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows] < k]
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A ragged array in Arrow's form."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -1,128 +1,182 @@
-"""Exact top-k search of sparse vectors in a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k search of sparse vectors in a block-max inverted index (Ding and Suel, 2011), many queries at a time.
+
+The private constants choose layouts and batch sizes. They move the speed of a search, never its result.
+"""
 
-from collections.abc import Iterable
-from heapq import heappush, heappushpop
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.llm.arrays import owners, row_positions
+from halfstar.llm.arrays import Sparse, first_per_row, owners, row_positions, slices_by_size
 
 BLOCK_VECTORS = 64
+FULL_LISTS = 512
 
-_FIRST_BLOCKS = 4
-_DECIMALS = 12
-_FAINT_SHARE = 1e-5  # of all squared weights; it moves the speed of a search, never its result
+_FAINT_SHARE = 1e-4  # of all squared weights
+_QUERIES_AT_ONCE = 256
 _POSTINGS_AT_ONCE = 1 << 20
+_DECIMALS = 12
+
+
+class _Cells(NamedTuple):
+    """Blocks of posting lists that some queries touch, each with a query's weight and its meeting with the block."""
 
-# Numbers of terms or of vectors, and a value for each.
-Sparse = tuple[np.ndarray, np.ndarray]
+    numbers: np.ndarray
+    weights: np.ndarray
+    meetings: np.ndarray
 
 
 class BlockMaxIndex:
-    """Posting lists of vectors with positive weights, given as ragged arrays of ``terms`` and ``weights``.
+    """Posting lists of ``vectors`` with positive weights. Equal products go to the smallest of ``ids``, or the first.
 
     Every list is cut at the same vector numbers into blocks, and each block knows its largest weight. A query adds
-    those up to bound the product of all vectors in a block, and never opens a block whose bound is too low.
+    those up to bound the product of all vectors in a block, and never opens a block whose bound is too low. The
+    `FULL_LISTS` longest lists are stored with their zeros, so that one matrix product serves all who open a block.
 
     The faintest terms would make up most postings and hardly any of a product, so they get no lists. Their part of a
     product is at most the product of their lengths in both vectors, which is added to every bound. Each vector that
     may then be among the best is multiplied in full.
     """
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_terms: int):
-        self._n_blocks = len(offsets) // BLOCK_VECTORS + 1
-        self._is_faint = _faint_terms(terms, weights, n_terms)
-        self._rows = [(terms[start:end], weights[start:end]) for start, end in pairwise(offsets.tolist())]
-        lengths = [np.linalg.norm(values[self._is_faint[numbers]]) for numbers, values in self._rows]
+    def __init__(self, vectors: Sparse, n_terms: int, ids: np.ndarray | None = None):
+        n_vectors = len(vectors.offsets) - 1
+        self._vectors, self._ids = vectors, np.arange(n_vectors) if ids is None else ids
+        self._n_blocks = n_vectors // BLOCK_VECTORS + 1
+        self._is_faint = _faint_terms(vectors, n_terms)
         self._faint_lengths = np.zeros((self._n_blocks, BLOCK_VECTORS))
-        self._faint_lengths.flat[: len(lengths)] = lengths
-        self._longest_faint = self._faint_lengths.max(axis=1)
-
-        listed = np.flatnonzero(~self._is_faint[terms])
-        terms, weights, offsets = terms[listed].astype(np.int64), weights[listed], np.searchsorted(listed, offsets)
-        order = np.argsort(terms, kind="stable")
-        vectors, self._weights = owners(offsets)[order], weights[order]
-        self._places = (vectors % BLOCK_VECTORS).astype(np.int16)
-        cells, starts = np.unique(terms[order] * self._n_blocks + vectors // BLOCK_VECTORS, return_index=True)
-        self._cells_of_term = np.searchsorted(cells, np.arange(n_terms + 1) * self._n_blocks)
+        for part in slices_by_size(np.diff(vectors.offsets), _POSTINGS_AT_ONCE):
+            self._faint_lengths.flat[part] = self._faint_lengths_of(vectors.rows(part.start, part.stop))
+
+        listed = _only(vectors, ~self._is_faint)
+        longest = np.argsort(-np.bincount(listed.columns, minlength=n_terms), kind="stable")[:FULL_LISTS]
+        self._full_list_of_term, self._n_full = np.full(n_terms, -1, np.int16), len(longest)
+        self._full_list_of_term[longest] = np.arange(len(longest))
+        self._is_sparse = self._full_list_of_term < 0
+        self._full = self._full_part(listed, self._faint_lengths.size).reshape(self._n_blocks, BLOCK_VECTORS, -1)
+        self._largest_in_full, self._mean_in_full = self._full.max(axis=1), self._full.mean(axis=1)
+        self._mean_in_full[-1] *= BLOCK_VECTORS / max(n_vectors % BLOCK_VECTORS, 1)
+        self._invert(_only(listed, self._is_sparse), n_terms)
+
+    def nearest(self, queries: Sparse, k: int) -> Sparse:
+        """For each query the ``k`` vectors with the largest positive product, best first, and those products."""
+        n_queries, spread, found = len(queries.offsets) - 1, np.zeros(len(self._is_faint)), []
+        for first in range(0, max(n_queries, 1), _QUERIES_AT_ONCE):
+            some = queries.rows(first, first + _QUERIES_AT_ONCE)
+            query, vector = self._contenders(some, k)
+            products = self._whole_products(some, query, vector, spread).round(_DECIMALS)
+            best = first_per_row(query, k, -products, self._ids[vector])
+            best = best[products[best] > 0]
+            found.append((first + query[best], vector[best], products[best]))
+        query, vector, products = map(np.concatenate, zip(*found))
+        return Sparse(vector, products, np.searchsorted(query, np.arange(n_queries + 1)))
+
+    def _invert(self, vectors: Sparse, n_terms: int) -> None:
+        order = np.argsort(vectors.columns, kind="stable")
+        numbers, self._weights = owners(vectors.offsets)[order], vectors.values[order]
+        self._places = (numbers % BLOCK_VECTORS).astype(np.int16)
+        cells = vectors.columns[order].astype(np.int64) * self._n_blocks + numbers // BLOCK_VECTORS
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        self._cells_of_term = np.searchsorted(cells[starts], np.arange(n_terms + 1) * self._n_blocks)
         self._postings_of_cell = np.append(starts, len(order))
-        self._block_of_cell = cells % self._n_blocks
+        self._block_of_cell = cells[starts] % self._n_blocks
         self._largest_in_cell = np.maximum.reduceat(self._weights, starts)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` vectors with the largest positive product with a query, and the products; ties go to the first."""
-        return self.nearest_each([(terms, weights)], k)[0]
-
-    def nearest_each(self, queries: Iterable[Sparse], k: int) -> list[Sparse]:
-        """`nearest` for each pair of terms and weights."""
-        results, dense = [], np.zeros(len(self._is_faint))
-        for terms, weights in queries:
-            faint = self._is_faint.take(terms)
-            dense[terms] = weights
-            results.append(self._search(terms[~faint], weights[~faint], dense, np.linalg.norm(weights[faint]), k))
-            dense[terms] = 0
-        return results
-
-    def _search(self, terms: np.ndarray, weights: np.ndarray, dense: np.ndarray, faint_length: float, k: int) -> Sparse:
-        cells, lengths = row_positions(self._cells_of_term, terms)
-        cell_weights, blocks = weights.repeat(lengths), self._block_of_cell[cells]
-        bounds = np.bincount(blocks, cell_weights * self._largest_in_cell[cells], self._n_blocks)
-        bounds = bounds + faint_length * self._longest_faint
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, n_opened = _Best(k), _FIRST_BLOCKS
-        while len(waiting):
-            opened, waiting, n_opened = waiting[:n_opened], waiting[n_opened:], 4 * n_opened
-            at_most = self._products(opened, cells, blocks, cell_weights)
-            at_most = at_most + faint_length * self._faint_lengths[opened].ravel()
-            hit = np.flatnonzero(at_most > best.needed)
-            hit = hit[np.argsort(-at_most[hit])]
-            found = opened[hit // BLOCK_VECTORS] * BLOCK_VECTORS + hit % BLOCK_VECTORS
-            for vector, bound in zip(found.tolist(), at_most[hit].tolist()):
-                if bound <= best.needed:
-                    break
-                numbers, values = self._rows[vector]
-                best.offer(vector, float(dense.take(numbers).dot(values)))
-            waiting = waiting[bounds[waiting] > best.needed]
-        return best.ranked()
-
-    def _products(self, opened: np.ndarray, cells: np.ndarray, blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The products of all vectors in the ``opened`` blocks, without the faint terms."""
-        slot_of_block = np.full(self._n_blocks, -1)
-        slot_of_block[opened] = np.arange(len(opened))
-        slots = slot_of_block[blocks]
-        inside = np.flatnonzero(slots >= 0)
-        postings, lengths = row_positions(self._postings_of_cell, cells[inside])
-        places = (slots[inside] * BLOCK_VECTORS).repeat(lengths) + self._places[postings]
-        parts = weights[inside].repeat(lengths) * self._weights[postings]
-        return np.bincount(places, parts, len(opened) * BLOCK_VECTORS)
-
-
-class _Best:
-    """The ``k`` largest products so far. ``needed`` is just under the last, so that a tie with it still contends."""
-
-    def __init__(self, k: int):
-        self._k, self._heap, self.needed = k, [], 0.0
-
-    def offer(self, vector: int, product: float) -> None:
-        if product > self.needed:
-            push = heappush if len(self._heap) < self._k else heappushpop
-            push(self._heap, (round(product, _DECIMALS), -vector))
-            if len(self._heap) == self._k:
-                self.needed = max(self._heap[0][0] - 10.0**-_DECIMALS, 0.0)
-
-    def ranked(self) -> Sparse:
-        ranked = sorted(self._heap, reverse=True)
-        return np.array([-vector for _, vector in ranked], np.int64), np.array([product for product, _ in ranked])
-
-
-def _faint_terms(terms: np.ndarray, weights: np.ndarray, n_terms: int) -> np.ndarray:
+    def _contenders(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a vector that may be among its best, in order of query.
+
+        Blocks are opened in growing rounds, those with the best mean product first. A product without its faint terms
+        is too low, so the ``k``-th largest of those is a floor that the best must reach.
+        """
+        listed, faint = _only(queries, ~self._is_faint), self._faint_lengths_of(queries)
+        full, cells = self._full_part(listed, len(faint)), self._cells(_only(listed, self._is_sparse))
+        leeway = np.outer(self._faint_lengths.max(axis=1), faint)
+        bounds = np.bincount(cells.meetings, cells.weights * self._largest_in_cell.take(cells.numbers), leeway.size)
+        bounds = bounds.reshape(leeway.shape) + self._largest_in_full @ full.T + leeway
+        turn = (-self._mean_in_full @ full.T).argsort(axis=0).argsort(axis=0)
+
+        floor, n_due = np.zeros(len(faint)), 2
+        query, vector, low, high = np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0)
+        while (waiting := bounds > floor).any():
+            opened, n_due = waiting & (turn < n_due), 10 * n_due
+            bounds[opened], (block, asker) = 0, np.nonzero(opened)
+            products = self._products(opened, full, cells)
+            slot, place = np.divmod(np.flatnonzero(products > (floor - leeway)[opened][:, None]), BLOCK_VECTORS)
+            asker, hit, at_least = asker[slot], block[slot] * BLOCK_VECTORS + place, products[slot, place]
+            at_most = at_least + faint[asker] * self._faint_lengths.take(hit)
+            query, vector, low, high = map(np.append, (query, vector, low, high), (asker, hit, at_least, at_most))
+            above = low > floor[query]
+            floor = np.maximum(floor, _kth_largest(query[above], low[above], k, len(floor)) - 2 * 10.0**-_DECIMALS)
+            kept = np.flatnonzero(high > floor[query])
+            query, vector, low, high = query[kept], vector[kept], low[kept], high[kept]
+        order = np.argsort(query, kind="stable")
+        return query[order], vector[order]
+
+    def _products(self, opened: np.ndarray, full: np.ndarray, cells: _Cells) -> np.ndarray:
+        """For each ``opened`` meeting of a block and a query, the products without the faint terms."""
+        slots = opened.cumsum() - 1
+        products, first = np.empty((slots[-1] + 1, BLOCK_VECTORS)), 0
+        for block in np.flatnonzero(opened.any(axis=1)):
+            askers = full[opened[block]]
+            np.matmul(askers, self._full[block].T, out=products[first : first + len(askers)])
+            first += len(askers)
+        inside = np.flatnonzero(opened.take(cells.meetings))
+        for some in np.array_split(inside, len(inside) * BLOCK_VECTORS // (4 * _POSTINGS_AT_ONCE) + 1):
+            postings, lengths = row_positions(self._postings_of_cell, cells.numbers[some])
+            places = (slots[cells.meetings[some]] * BLOCK_VECTORS).repeat(lengths) + self._places.take(postings)
+            np.add.at(products.ravel(), places, cells.weights[some].repeat(lengths) * self._weights.take(postings))
+        return products
+
+    def _whole_products(self, queries: Sparse, query: np.ndarray, vector: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """The product of each pair. A query is written out in ``spread``, which is zero before and after."""
+        products, (terms, weights, offsets) = np.zeros(len(query)), self._vectors
+        pairs = pairwise(np.searchsorted(query, np.arange(len(queries.offsets))).tolist())
+        for (start, end), (first, last) in zip(pairwise(queries.offsets.tolist()), pairs):
+            spread[queries.columns[start:end]] = queries.values[start:end]
+            for part in range(first, last, BLOCK_VECTORS):
+                some = slice(part, min(part + BLOCK_VECTORS, last))
+                postings, lengths = row_positions(offsets, vector[some])
+                parts = spread.take(terms.take(postings)) * weights.take(postings)
+                products[some] = np.add.reduceat(parts, lengths.cumsum() - lengths)
+            spread[queries.columns[start:end]] = 0
+        return products
+
+    def _cells(self, queries: Sparse) -> _Cells:
+        numbers, lengths = row_positions(self._cells_of_term, queries.columns)
+        meetings = self._block_of_cell.take(numbers) * (len(queries.offsets) - 1)
+        return _Cells(numbers, queries.values.repeat(lengths), meetings + owners(queries.offsets).repeat(lengths))
+
+    def _full_part(self, vectors: Sparse, n_rows: int) -> np.ndarray:
+        terms, weights, offsets = _only(vectors, ~self._is_sparse)
+        matrix = np.zeros((n_rows, self._n_full))
+        matrix[owners(offsets), self._full_list_of_term[terms]] = weights
+        return matrix
+
+    def _faint_lengths_of(self, vectors: Sparse) -> np.ndarray:
+        squares = np.square(vectors.values) * self._is_faint.take(vectors.columns)
+        return np.sqrt(np.bincount(owners(vectors.offsets), squares, len(vectors.offsets) - 1))
+
+
+def _only(vectors: Sparse, is_wanted: np.ndarray) -> Sparse:
+    wanted = np.flatnonzero(is_wanted[vectors.columns])
+    return Sparse(vectors.columns[wanted], vectors.values[wanted], np.searchsorted(wanted, vectors.offsets))
+
+
+def _kth_largest(rows: np.ndarray, values: np.ndarray, k: int, n_rows: int) -> np.ndarray:
+    """Each row's ``k``-th largest value, or 0 if it has fewer."""
+    best = first_per_row(rows, k, -values)
+    counts, kth = np.bincount(rows[best], minlength=n_rows), np.zeros(n_rows)
+    kth[counts == k] = values[best[counts.cumsum()[counts == k] - 1]]
+    return kth
+
+
+def _faint_terms(vectors: Sparse, n_terms: int) -> np.ndarray:
     """Marks the terms with the least squared weight per posting, up to `_FAINT_SHARE` of the total."""
     squares, n_postings = np.zeros((2, n_terms))
-    for start in range(0, len(terms), _POSTINGS_AT_ONCE):
+    for start in range(0, len(vectors.columns), _POSTINGS_AT_ONCE):
         part = slice(start, start + _POSTINGS_AT_ONCE)
-        squares += np.bincount(terms[part], weights[part] ** 2, n_terms)
-        n_postings += np.bincount(terms[part], minlength=n_terms)
+        squares += np.bincount(vectors.columns[part], vectors.values[part] ** 2, n_terms)
+        n_postings += np.bincount(vectors.columns[part], minlength=n_terms)
     order, faint = np.argsort(squares / np.maximum(n_postings, 1), kind="stable"), np.zeros(n_terms, bool)
     faint[order] = np.cumsum(squares[order]) <= _FAINT_SHARE * squares.sum()
     return faint

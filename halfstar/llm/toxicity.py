@@ -1,301 +1,105 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors over all words and stems of the examples, and one more term that every word counts for. A
-term weighs more the more surely toxic examples overuse it, where a group of near copies counts as one example.
-Without those weights a few abusive words would vanish in a text's topic; with the extra term, the cosine
-still sees how dense they are. A block-max index finds the exact nearest examples, their votes are weighted by
-inverse distance, and a logistic curve fitted to leave-one-out votes turns the vote into a probability.
+Texts are TF-IDF vectors (`halfstar.llm.terms`) in which abusive terms weigh most (`halfstar.llm.term_relevance`).
+Because every word also counts for one common term, the cosine sees how dense the abuse is, and not only which words
+it uses. Block-max indexes find the exact nearest examples (`halfstar.llm.nearest_examples`), their votes are weighted
+by inverse distance, and a logistic curve fitted to leave-one-out votes turns the vote into a probability.
 
-The corpus is read twice, for document frequencies and for scoring, and never shuffled.
+That common term makes harmless texts resemble each other, with cosines close to 1. What counts in a vote, and what
+the evidence should be read for, is therefore how the distances of a text's neighbours compare with each other.
 """
 
-import zlib
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import map_texts, offsets_of, owners, text_chunks, utf8
-from halfstar.llm.block_max import BlockMaxIndex
-from halfstar.llm.corpus import texts_of, with_results
-from halfstar.llm.near_copies import SIGNATURE_LENGTH, copy_groups, signatures
-from halfstar.llm.words import Words, letter_words
+from halfstar.llm.corpus import ROW_KEY, texts_of, with_results
+from halfstar.llm.nearest_examples import ExampleIndex
 from halfstar.operators.joins import broadcast_if_few, union_all
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with
 
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 7
-STEM_LENGTHS = range(3, 8)
+DISTANCE_MARGIN = 0.01  # of the last neighbour's distance; an identical example gets a hundred times its weight
 
-_ANY_WORD = ""
-# A term that reaches all three of these has the full weight.
-_FULL_TOXIC_DOCUMENTS = 3
-_FULL_LIFT = 3
-_FULL_LOG_LIKELIHOOD_RATIO = 20
-_COUNTED_PER_DOCUMENT = 5  # in weighing terms, so that one repetitive text cannot make a term heavy
-_NEAREST_DISTANCE = 0.01  # keeps the weight of an identical example finite
-_EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()}))
-_VECTORS = "doc_id long, toxic int, any_weight double, packed binary"
-_RESULT = "score double, evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
+_LEAST_DISTANCE = 1e-9
 
 
 @dataclass(frozen=True)
-class TermSpace:
-    """Terms, which are words and their first letters, each with its inverse document frequency times its relevance."""
-
-    terms: pa.Array
-    scale: np.ndarray
-
-    def vectors(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The term numbers and weights of each text."""
-        return [(terms, self.weights(terms, counts)) for terms, counts in self.counts(texts)]
-
-    def counts(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The term numbers of each text, in rising order, and how often each occurs."""
-        text, term, count = _count_terms(letter_words(texts), self.terms)
-        offsets = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
-        return [(term[start:end], count[start:end]) for start, end in pairwise(offsets)]
-
-    def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """One text's weights: root of the count times the term's scale, brought to length one."""
-        weights = np.sqrt(counts) * self.scale.take(terms)
-        return weights / np.sqrt(np.square(weights).sum())
-
-
 class ToxicityModel:
-    """Indexed examples. Those with equal term counts form one entry, which has all their votes and their smallest id.
+    """Indexed examples, and the ``intercept`` and ``slope`` that turn their vote into log odds."""
 
-    A model is pickled without its index, which is rebuilt from the far smaller compressed counts where it is used.
-    """
-
-    def __init__(self, space: TermSpace, examples: pa.Table, class_sizes: list[int]):
-        entries = defaultdict(list)
-        for row in examples.sort_by("doc_id").to_pylist():
-            entries[row["any_weight"], row["packed"]].append(row)
-        keys = sorted(entries)  # vectors alike in the weight of any word share blocks, which makes the bounds tight
-        self.space = space
-        self._packed = [packed for _, packed in keys]
-        self._doc_ids = np.array([entries[key][0]["doc_id"] for key in keys], np.int64)
-        labels = (np.bincount([row["toxic"] for row in entries[key]], minlength=2) for key in keys)
-        self._votes = np.array(list(labels), float).reshape(-1, 2)
-        self._curve = self._calibrate(np.array(class_sizes))
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_index"}
+    index: ExampleIndex
+    intercept: float
+    slope: float
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> "ToxicityModel":
-        """Learn from at most ``max_examples`` of the ``docs`` that ``labels`` (``doc_id``, ``toxic``) mark 0 or 1.
+        """Learn from at most ``max_examples`` distinct texts of ``docs`` that ``labels`` mark ``toxic`` 0 or 1.
 
-        Each class may fill half of the sample, and calibration restores their true shares. Document frequencies come
-        from all ``docs``. Labels with a null are ignored, conflicting ones count as toxic, and an id with several
-        texts gives one example. The model holds every term of every example, so its size follows the sample's text.
+        Copies of a text are one example, under their smallest ``doc_id``, and its vote is the toxic share of all their
+        labels. Each class may fill half of the sample, and calibration restores their true shares. Document
+        frequencies come from all ``docs``. Labels with a null are ignored, a repeated one counts once, and an id's
+        labels hold for each of its texts. No documents or no labels give a model without examples.
         """
         texts = texts_of(docs)
-        marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
-        marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        marks = materialize(marks.join(texts.select("doc_id").distinct(), "doc_id"))
-        sizes = dict(marks.groupBy("toxic").count().collect())
-        classes = (marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
-        sample = union_all(members.limit(max_examples // 2) for members in classes)
-        examples = texts.join(broadcast_if_few(sample, max_examples), "doc_id")
-        examples = examples.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        examples = examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        examples = materialize(examples)
-        space = _weigh_terms(texts, _tally_vocabulary(examples))
-        vectors = examples.mapInArrow(partial(_vectorize, space), _VECTORS)
-        return cls(space, vectors.toArrow(), [sizes.get(0, 0), sizes.get(1, 0)])
-
-    def judge(self, texts: list[bytes]) -> pa.Array:
-        """The results of `score_toxicity` for some texts. Equal vectors are searched once."""
-        distinct, places, rows, results = [], {}, [], []
-        for terms, weights in self.space.vectors(texts):
-            rows.append(places.setdefault((terms.tobytes(), weights.tobytes()), len(distinct)))
-            if rows[-1] == len(distinct):
-                distinct.append((terms, weights))
-        for entries, cosines in self._index.nearest_each(distinct, NEIGHBOURS):
-            votes = self._votes[entries]
-            evidence = zip(self._doc_ids[entries], cosines, votes[:, 1] / votes.sum(axis=1))
-            results.append((_logistic(self._curve @ (1, _toxic_vote(votes, cosines))), list(evidence)))
-        return pa.array(results, pa.struct({"score": pa.float64(), "evidence": _EVIDENCE})).take(np.array(rows, int))
-
-    @cached_property
-    def _index(self) -> BlockMaxIndex:
-        terms, weights, lengths = array("i"), array("d"), []
-        for numbers, values in self._vectors():
-            terms.frombytes(numbers.tobytes())
-            weights.frombytes(values.tobytes())
-            lengths.append(len(numbers))
-        return BlockMaxIndex(np.asarray(terms), np.asarray(weights), offsets_of(lengths), len(self.space.terms))
-
-    def _vectors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for terms, counts in map(_unpack, self._packed):
-            yield terms, self.space.weights(terms, counts)
-
-    def _calibrate(self, class_sizes: np.ndarray) -> np.ndarray:
-        """Platt scaling of each example's vote by the others: the intercept and slope of the log odds."""
-        cases = np.argwhere(self._votes)
-        nearest = self._index.nearest_each(self._vectors(), NEIGHBOURS + 1)
-        votes = np.array([self._vote_without(entry, label, *nearest[entry]) for entry, label in cases])
-        stands_for = class_sizes / np.maximum(self._votes.sum(axis=0), 1)
-        counts = (self._votes * stands_for)[cases[:, 0], cases[:, 1]]
-        # Two imagined cases that follow their vote keep the curve finite and rising when examples are few.
-        votes, outcomes = np.append(votes, (0, 1)), np.append(cases[:, 1], (0.1, 0.9))
-        counts = np.append(counts, (1, 1))
-        design, curve = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2)
-        for _ in range(50):
-            fitted = _logistic(design @ curve)
-            curvature = design.T * (counts * fitted * (1 - fitted)) @ design
-            curve += np.linalg.solve(curvature + 1e-6 * np.eye(2), design.T @ (counts * (outcomes - fitted)))
-        return curve
-
-    def _vote_without(self, entry: int, label: int, entries: np.ndarray, cosines: np.ndarray) -> float:
-        votes = self._votes[entries]
-        votes[entries == entry, label] -= 1
-        others = np.flatnonzero(votes.sum(axis=1))[:NEIGHBOURS]
-        return _toxic_vote(votes[others], cosines[others])
+        examples, class_sizes = _sample_examples(texts, labels, max_examples)
+        index = ExampleIndex.build(examples, texts)
+        others = F.slice(F.filter("nearest", lambda example: example["doc_id"] != F.col("doc_id")), 1, NEIGHBOURS)
+        tried = index.with_nearest(examples, NEIGHBOURS + 1).select("toxic_share", others.alias("others"))
+        outcomes, votes = (column.to_numpy() for column in tried.select("toxic_share", _vote("others")).toArrow())
+        return cls(index, *_calibrate(votes, outcomes, class_sizes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, the probability of being toxic, and the nearest examples as ``evidence``.
 
-    A text that is null or has no word has no neighbour, and scores like one whose neighbours are all clean. So does
-    every text if there were no labels. Equally near examples are taken in the index's order, which does not depend
-    on partitioning. Rows are independent, so ids and repeats do not matter.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_results(docs, map_texts(lambda texts: shared.value.judge(texts), _RESULT))
-
-
-def _tally_vocabulary(examples: DataFrame) -> pa.Table:
-    """Every term of the examples, with its counts in ``toxic`` and ``clean`` ones and its ``toxic_documents``."""
-    columns = "term string, toxic double, clean double, toxic_documents double"
-    tallies = examples.mapInArrow(partial(_tally_terms, _example_shares(examples)), columns)
-    sums = (F.round(F.sum(name), 8).alias(name) for name in tallies.columns[1:])  # the same in any order of adding
-    return tallies.groupBy("term").agg(*sums).toArrow().sort_by([("clean", "descending"), ("term", "ascending")])
-
-
-def _example_shares(examples: DataFrame) -> dict[int, float]:
-    """How much each example counts, by its id. Near copies with the same label count once between them."""
-    signature = map_texts(lambda texts: pa.array([row.tobytes() for row in signatures(letter_words(texts))]), "binary")
-    signed = examples.select("doc_id", "toxic", signature.alias("signature")).toArrow()
-    groups = copy_groups(np.frombuffer(b"".join(utf8(signed["signature"])), np.uint64).reshape(-1, SIGNATURE_LENGTH))
-    groups = 2 * groups + signed["toxic"].to_numpy()
-    return dict(zip(signed["doc_id"].to_pylist(), (1 / np.bincount(groups)[groups]).tolist()))
-
-
-def _relevance(toxic: np.ndarray, clean: np.ndarray, toxic_documents: np.ndarray) -> np.ndarray:
-    """Each term's weight, above zero and at most one.
-
-    It is the product of three factors: how many toxic examples have the term, how far they overuse it, and how surely
-    by Dunning's G statistic. The product is squared, or hundreds of ordinary words would outweigh one abusive word.
+    An example is given by its ``doc_id``, ``cosine``, ``toxic_share`` and ``n_labels``; ties go to the smaller id. A
+    text that is null or has no word has no neighbour, and scores like one whose neighbours are all clean. So does every
+    text if there were no labels. A very long text is weighed whole. Rows are independent, so ids and repeats do not
+    matter. Input columns with the names of the results give way to them, and no documents give no rows.
     """
-    if not (toxic.any() and clean.any()):
-        return np.ones(len(toxic))
-    counts = np.stack([toxic, clean])
-    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    excess = counts / (shares * counts.sum(axis=0))
-    surprise = 2 * (counts * np.log(np.where(counts > 0, excess, 1))).sum(axis=0) * (excess[0] > 1)
-    toxic_rate, clean_rate = counts / shares + 1  # as if each term had one more occurrence, spread over both classes
-    factors = (
-        (1 + toxic_documents) / (1 + _FULL_TOXIC_DOCUMENTS),
-        toxic_rate / clean_rate / _FULL_LIFT,
-        (1 + surprise) / (1 + _FULL_LOG_LIKELIHOOD_RATIO),
-    )
-    return np.minimum(factors, 1).prod(axis=0) ** 2
-
-
-def _weigh_terms(texts: DataFrame, tallies: pa.Table) -> TermSpace:
-    terms = pa.concat_arrays([pa.array([_ANY_WORD], pa.large_string()), *tallies["term"].cast("large_string").chunks])
-    relevance = _relevance(*(tallies[name].to_numpy() for name in ("toxic", "clean", "toxic_documents")))
-    partial_counts = texts.select("text").mapInArrow(partial(_document_frequencies, terms), "term long, n long")
-    counts = partial_counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(len(terms))
-    frequencies[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    return TermSpace(terms, np.append(1, relevance) * (1 + np.log((1 + texts.count()) / (1 + frequencies))))
-
-
-def _forms(words: pa.Array) -> Iterator[pa.Array]:
-    """The words, and then their stems of each length; null where a word is no longer than that."""
-    yield words
-    lengths = pc.utf8_length(words)
-    for length in STEM_LENGTHS:
-        yield pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
-
-
-def _term_numbers(forms: pa.Array, terms: pa.Array) -> np.ndarray:
-    """Each form's place among ``terms``, or -1. The hash table is built from the forms, which are far fewer."""
-    encoded = forms.dictionary_encode(null_encoding="encode")
-    places = pc.index_in(terms, encoded.dictionary).fill_null(-1).to_numpy()
-    numbers = np.full(len(encoded.dictionary), -1)
-    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
-    return numbers[encoded.indices.to_numpy()]
-
-
-def _count_terms(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted triples of a text's number, a term's number and its count there."""
-    distinct, occurrences = words.distinct()
-    forms = [*_forms(distinct), pa.repeat(pa.scalar(_ANY_WORD, terms.type), len(distinct))]
-    numbers = _term_numbers(pa.concat_arrays(forms), terms).reshape(len(forms), -1)
-    text_cells, cells = owners(words.offsets) * len(terms), []
-    for term_of_word in numbers:
-        term = term_of_word.take(occurrences)
-        cells.append(text_cells[term >= 0] + term[term >= 0])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return *np.divmod(cells, len(terms)), counts
-
-
-def _tally_terms(shares: dict[int, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = letter_words(utf8(chunk["text"]))
-        terms = pa.concat_arrays(list(_forms(words.values.unique()))).drop_null().unique()
-        text, term, count = _count_terms(words, terms)
-        toxic, count = chunk["toxic"].to_numpy()[text], np.minimum(count, _COUNTED_PER_DOCUMENT)
-        share = np.array([shares[doc_id] for doc_id in chunk["doc_id"].to_pylist()])[text]
-        sums = {"toxic": toxic * count, "clean": (1 - toxic) * count, "toxic_documents": toxic}
-        tallies = {name: np.bincount(term, share * x).astype(float) for name, x in sums.items()}
-        yield pa.record_batch({"term": terms} | tallies)
-
-
-def _document_frequencies(terms: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    frequencies = np.zeros(len(terms), np.int64)
-    for chunk in text_chunks(batches):
-        frequencies += np.bincount(_count_terms(letter_words(utf8(chunk["text"])), terms)[1], minlength=len(terms))
-    yield pa.record_batch({"term": np.flatnonzero(frequencies), "n": frequencies[frequencies > 0]})
-
-
-def _vectorize(space: TermSpace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        counted = space.counts(utf8(chunk["text"]))
-        any_weight = pa.array([space.weights(terms, counts)[:1].sum() for terms, counts in counted])
-        packed = pa.array([_pack(terms, counts) for terms, counts in counted])
-        yield chunk.select(["doc_id", "toxic"]).append_column("any_weight", any_weight).append_column("packed", packed)
-
-
-def _pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
-    return zlib.compress(np.array([np.diff(terms, prepend=0), counts], "<i4").tobytes(), level=1)
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    gaps, counts = np.frombuffer(zlib.decompress(packed), "<i4").reshape(2, -1)
-    return np.cumsum(gaps, dtype=np.int32), counts
-
-
-def _toxic_vote(votes: np.ndarray, cosines: np.ndarray) -> float:
-    """The toxic share among the `NEIGHBOURS` nearest examples of some entries, weighted by inverse cosine distance."""
-    sizes = votes.sum(axis=1)
-    seats = np.diff(np.minimum(np.cumsum(sizes), NEIGHBOURS), prepend=0)
-    weights = seats / (1 - cosines + _NEAREST_DISTANCE)
-    return weights @ (votes[:, 1] / sizes) / weights.sum() if len(votes) else 0.0
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+    score = (1 + F.tanh((model.intercept + model.slope * _vote("nearest")) / 2)) / 2
+    results = F.struct(score.alias("score"), F.col("nearest").alias("evidence"))
+    return with_results(docs, results, lambda rows: model.index.with_nearest(rows, NEIGHBOURS))
+
+
+def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, np.ndarray]:
+    """The stored examples, and how many clean and toxic texts they stand for. Only sampled texts are shuffled."""
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
+    labelled = texts.select(*ROW_KEY).distinct().join(marks, "doc_id").groupBy("text_hash")
+    figures = F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic_share"), F.count("*").alias("n_labels")
+    is_toxic = F.col("toxic_share") >= 0.5
+    labelled, sizes = materialize_with(labelled.agg(*figures), clean=F.count_if(~is_toxic), toxic=F.count_if(is_toxic))
+    classes = (labelled.where(member).orderBy("text_hash").limit(max_examples // 2) for member in (~is_toxic, is_toxic))
+    sample = union_all(classes).toArrow().sort_by("text_hash")
+    sample = texts.sparkSession.createDataFrame(sample.append_column("number", [np.arange(len(sample))]))
+    examples = texts.join(broadcast_if_few(sample, max_examples), list(ROW_KEY)).distinct()
+    return materialize(examples), np.array([sizes["clean"], sizes["toxic"]])
+
+
+def _vote(examples: str) -> Column:
+    """The toxic share among some nearest ``examples``, weighted by inverse cosine distance; 0 if there are none."""
+    margin = DISTANCE_MARGIN * (1 - F.try_element_at(examples, F.lit(-1))["cosine"]) + _LEAST_DISTANCE
+
+    def add(sums: Column, example: Column) -> Column:
+        weight = 1 / (1 - example["cosine"] + margin)
+        return F.array(sums[0] + weight * example["toxic_share"], sums[1] + weight)
+
+    return F.aggregate(examples, F.lit([0.0, 0.0]), add, lambda sums: F.zeroifnull(F.try_divide(sums[0], sums[1])))
+
+
+def _calibrate(votes: np.ndarray, outcomes: np.ndarray, class_sizes: np.ndarray) -> list[float]:
+    """Platt scaling of each example's vote by the others: the intercept and slope of the log odds."""
+    classes = (outcomes >= 0.5).astype(int)
+    counts = class_sizes[classes] / np.bincount(classes)[classes]
+    # Two imagined cases that follow their vote keep the curve finite and rising when examples are few.
+    votes, outcomes, counts = np.append(votes, (0, 1)), np.append(outcomes, (0.1, 0.9)), np.append(counts, (1, 1))
+    design, curve = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2)
+    for _ in range(50):
+        fitted = (1 + np.tanh(design @ curve / 2)) / 2
+        curvature = design.T * (counts * fitted * (1 - fitted)) @ design
+        curve += np.linalg.solve(curvature + 1e-6 * np.eye(2), design.T @ (counts * (outcomes - fitted)))
+    return curve.tolist()

@@ -59,6 +59,14 @@ def letter_words(texts: list[bytes]) -> Words:
     return _by_text(values, *_runs(points), [len(text) for text in decoded])
 
 
+def letter_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The `letter_words` uncut: all texts' folded code points, each word's start and length there, and the offsets."""
+    decoded = [text.decode(errors="replace") for text in texts]
+    points = _letter_fold().take(code_points(" ".join(decoded)))
+    starts, ends = _runs(points)
+    return points, starts, ends - starts, np.searchsorted(starts, offsets_of([len(text) + 1 for text in decoded]))
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of ``text`` as integers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -1,55 +1,18 @@
-"""Toxicity: the index against a dense product, and the scores by held-out accuracy."""
+"""Toxicity: the scores against a plain recomputation, and by held-out accuracy."""
 
 import zlib
 
 import numpy as np
 import pytest
 
-from halfstar.llm import queries
-from halfstar.llm.arrays import offsets_of
-from halfstar.llm.block_max import BlockMaxIndex
-from halfstar.llm.toxicity import NEIGHBOURS, ToxicityModel, score_toxicity
+from halfstar.llm import nearest_examples, queries
+from halfstar.llm.toxicity import ToxicityModel, score_toxicity
 from halfstar.sources.local import local_table
-from tests.llm.corpora import documents_of, prose, records
+from tests.comparing import rows_of
+from tests.llm.corpora import documents_of, prose, records, write_corpus
+from tests.llm.plain_toxicity import plain_scores
 
-
-def index_of(matrix: np.ndarray) -> BlockMaxIndex:
-    rows, terms = np.nonzero(matrix)
-    return BlockMaxIndex(terms, matrix[rows, terms], offsets_of(np.count_nonzero(matrix, axis=1)), matrix.shape[1])
-
-
-@pytest.mark.parametrize("levels", [2, 1000])
-def test_the_block_max_search_is_exact_also_among_ties(levels):
-    generator = np.random.default_rng(0)
-    matrix = generator.integers(1, levels + 1, (3050, 40)) * (generator.random((3050, 40)) < 0.08) / 8
-    index = index_of(matrix[50:])
-    for query in matrix[:50]:
-        products = matrix[50:] @ query
-        best = [row for row in np.argsort(-products, kind="stable")[:9] if products[row] > 0]
-        found, found_products = index.nearest(np.flatnonzero(query), query[query > 0], 9)
-        assert found.tolist() == best
-        np.testing.assert_allclose(found_products, products[best])
-
-
-def test_faint_terms_decide_between_vectors_that_are_otherwise_equal():
-    generator = np.random.default_rng(1)
-    matrix = generator.random((1050, 200)) * (generator.random((1050, 200)) < 0.2) * np.geomspace(1e-4, 1e-2, 200)
-    matrix[:, 0] = 1
-    matrix[:10, 0] = matrix[:10, 50:] = 0
-    index = index_of(matrix[50:])
-    for query in matrix[:50]:
-        products = (matrix[50:] @ query).round(12)
-        found, found_products = index.nearest(np.flatnonzero(query), query[query > 0], 9)
-        assert found.tolist() == np.argsort(-products, kind="stable")[:9].tolist()
-        np.testing.assert_allclose(found_products, products[found], rtol=0, atol=1e-12)
-
-
-def test_blocks_that_cannot_hold_a_neighbour_are_not_opened(monkeypatch):
-    index, opened = index_of(np.linspace(0.1, 1, 6400)[:, None]), []
-    products = index._products
-    monkeypatch.setattr(index, "_products", lambda blocks, *rest: opened.extend(blocks) or products(blocks, *rest))
-    assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
-    assert len(opened) <= 5
+LABELS = "doc_id long, toxic int"
 
 
 def test_held_out_documents_are_told_apart_with_calibrated_scores(medium):
@@ -61,43 +24,63 @@ def test_held_out_documents_are_told_apart_with_calibrated_scores(medium):
     assert toxic[scores >= 0.5].mean() >= 0.9
     assert (scores[toxic == 1] >= 0.5).mean() >= 0.6
     assert abs(scores.mean() - toxic.mean()) < 0.05
+    assert all(row.score > 0.5 for row in found if not row.held_out and truth.get(row.doc_id))
 
 
-def test_the_evidence_is_the_nearest_examples_of_a_bounded_sample(spark):
-    # The insults are made up for the test.
-    texts = [prose(n, 30 + n) + " grumbleworm" * (n % 4) + " Fizzwit" * (n % 3) * (n % 4 > 0) for n in range(120)]
-    docs = documents_of(spark, texts)
-    labels = local_table(spark, [(n, int(n % 4 > 0)) for n in range(120)], "doc_id long, toxic int")
-    probes = [prose(500, 80) + " GRUMBLEWORMS, fizzwit!", prose(501, 80), None]
-    model = ToxicityModel.fit(docs, labels)
-    abusive, harmless, empty = score_toxicity(documents_of(spark, probes), model).orderBy("doc_id").collect()
-    assert abusive.score > 0.9 and harmless.score < 0.1 and (empty.score, empty.evidence) == (harmless.score, [])
-
-    dense = np.zeros((121, len(model.space.terms)))
-    for row, (terms, weights) in zip(dense, model.space.vectors([text.encode() for text in texts + probes[:1]])):
-        row[terms] = weights
-    cosines = dense[:-1] @ dense[-1]
-    assert [example.doc_id for example in abusive.evidence] == np.argsort(-cosines)[:NEIGHBOURS].tolist()
-    assert [example.cosine for example in abusive.evidence] == pytest.approx(sorted(cosines)[::-1][:NEIGHBOURS])
+def abusive_texts() -> tuple[list[str], list[int]]:
+    """Texts over a shared vocabulary, and their labels. The insults are made up for the test."""
+    generator, vocabulary = np.random.default_rng(0), prose(0, 900, "aeinorstlé").split()
+    texts = [" ".join(generator.choice(vocabulary, 30 + n)) for n in range(120)]
+    texts = [text + " grumbleworm" * (n % 4) + " Fizzwit" * (n % 3) * (n % 4 > 0) for n, text in enumerate(texts)]
+    return texts, [int(n % 4 > 0) for n in range(120)]
+
 
+@pytest.mark.parametrize(("shard_bytes", "session"), [(None, "spark"), (330_000, "nothing_broadcast")])
+def test_evidence_and_scores_equal_a_plain_recomputation(request, monkeypatch, shard_bytes, session):
+    spark = request.getfixturevalue(session)
+    monkeypatch.setattr(nearest_examples, "SHARD_BYTES", shard_bytes or nearest_examples.SHARD_BYTES)
+    texts, marks = abusive_texts()
+    texts, marks = [*texts, texts[0], texts[0], texts[5], "", "42"], [*marks, 1, 0, 0, 0, 1]
+    texts += [prose(500, 80) + " GRUMBLEWORMS, fizzwit!", prose(501, 80), None, texts[7].upper(), " ".join(texts)]
+    docs = documents_of(spark, texts)
+    model = ToxicityModel.fit(docs, local_table(spark, enumerate(marks), LABELS))
+    assert (len(model.index.shards) > 2) == bool(shard_bytes)
+    found = score_toxicity(docs, model).orderBy("doc_id").collect()
+    for row, (score, evidence) in zip(found, plain_scores(texts, marks), strict=True):
+        np.testing.assert_allclose(row.evidence, evidence, rtol=0, atol=1e-9)
+        assert row.score == pytest.approx(score, abs=1e-5)
+    abusive, harmless, empty = found[125:128]
+    assert abusive.score > 0.9 and harmless.score < 0.1 and empty.score < 0.1 and empty.evidence == []
+
+
+def test_the_sample_is_bounded_and_copies_take_one_place_in_it(spark):
+    texts, marks = abusive_texts()
+    docs = documents_of(spark, texts + texts[:2] * 200)
+    labels = local_table(spark, enumerate(marks + marks[:2] * 200), LABELS)
     cited = score_toxicity(docs, ToxicityModel.fit(docs, labels, max_examples=20)).selectExpr("inline(evidence)")
-    assert cited.select("doc_id").distinct().count() <= 20
+    assert cited.select("doc_id").distinct().count() == 20
+
+
+def test_copies_vote_with_all_their_labels(spark):
+    texts, marks = abusive_texts()
+    docs = documents_of(spark, texts + [prose(900, 60)] * 200 + [prose(901, 60)] * 200)
+    labels = local_table(spark, enumerate(marks + [1] + [0] * 199 + [0] + [1] * 199), LABELS)
+    found = score_toxicity(docs, ToxicityModel.fit(docs, labels)).orderBy("doc_id").collect()
+    assert found[120].score < 0.5 < found[320].score
+    assert found[130].evidence[0] == pytest.approx((120, 1, 1 / 200, 200))
+    assert found[330].evidence[0] == pytest.approx((320, 1, 199 / 200, 200))
+
 
+def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path_factory):
+    texts, marks = abusive_texts()
 
-def test_every_word_of_the_examples_counts_in_the_cosine(spark):
-    texts = [prose(n, 100) for n in range(30)]
-    labels = local_table(spark, [(n, n % 2) for n in range(30)], "doc_id long, toxic int")
-    model = ToxicityModel.fit(documents_of(spark, texts), labels)
-    [(terms, weights)] = model.space.vectors([" ".join(texts).encode()])
-    assert set(" ".join(texts).split()) <= set(model.space.terms.take(terms[weights > 0]).to_pylist())
-    probes = [text.encode() for text in texts] + [text[:600].encode() for text in texts]
-    nearest = [result["evidence"][0]["doc_id"] for result in model.judge(probes).to_pylist()]
-    assert nearest[:30] == list(range(30))
+    def scores(name: str, flip: int) -> list[tuple]:
+        labels = [(n, mark ^ (flip and zlib.crc32(str(n).encode()) % 5 == 0)) for n, mark in enumerate(marks)]
+        documents = [(n, text, f"{name}{marks[n]}", name, 0) for n, text in enumerate(texts)]
+        folder = write_corpus(tmp_path_factory.mktemp(name), documents=documents, labels=labels)
+        return rows_of(queries.toxicity_scores(spark, folder))
 
-    dense = np.zeros((len(probes), len(model.space.terms)))
-    for row, (terms, weights) in zip(dense, model.space.vectors(probes)):
-        row[terms] = weights
-    assert nearest == (dense @ dense[:30].T).argmax(axis=1).tolist()
+    np.testing.assert_allclose(scores("xx", 0), scores("yy", 1), rtol=0, atol=1e-9)
 
 
 def test_toxic_near_copies_in_a_third_of_the_labels_do_not_hide_other_abuse(spark):
@@ -111,7 +94,7 @@ def test_toxic_near_copies_in_a_third_of_the_labels_do_not_hide_other_abuse(spar
     rant = np.array([*generator.choice(vocabulary, 900), *["bogwhump"] * 9])
     copies = [" ".join(rant[generator.random(len(rant)) > 0.02]) for _ in range(150)]
     marks = [int(n % 5 == 0) for n in range(300)]
-    labels = local_table(spark, enumerate(marks + [1] * len(copies)), "doc_id long, toxic int")
+    labels = local_table(spark, enumerate(marks + [1] * len(copies)), LABELS)
     model = ToxicityModel.fit(documents_of(spark, [*map(text, marks), *copies]), labels)
     held_out = score_toxicity(documents_of(spark, [text(n % 2) for n in range(200)]), model).orderBy("doc_id")
     flagged = np.array([row.score >= 0.5 for row in held_out.collect()])

@@ -18,7 +18,7 @@ from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.permutation_index import PermutationIndex
 from halfstar.llm.secrets import BASE_KINDS, RandomnessModel, find_secrets, labelled_samples
-from halfstar.llm.shipping import ship_library
+from halfstar.llm.shipping import prepare_session
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.substring_dedup import dedup_substrings
 from halfstar.llm.token_files import read_token_files, write_token_files
@@ -34,8 +34,8 @@ QUERY_ID_STEP = 100
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with whatever columns it has. Every job starts here, so the library is sent too."""
-    ship_library(spark)
+    """A table of the data folder, with whatever columns it has. Jobs start here, so it prepares the session."""
+    prepare_session(spark)
     return spark.read.parquet(Dataset(spark, data_dir).path(name))
 
 

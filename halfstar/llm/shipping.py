@@ -1,4 +1,4 @@
-"""Making the library importable on executors that do not have it installed."""
+"""Getting a session ready to send texts and code to Python workers. No operator changes a session by itself."""
 
 import io
 import zipfile
@@ -13,9 +13,22 @@ import halfstar
 from halfstar.sources.files import create_file, qualified
 from halfstar.sources.scratch import scratch_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000  # just under a whole number of chunks, so that no tiny one is left over
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Call `ship_library`, and set `BATCH_SETTING` to `BATCH_BYTES` unless the session has its own value.
+
+    Spark would hand Python up to 64 MB of rows at once, and both sides hold several copies of a batch outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send the source to the executors, once per application. Nothing is sent if it came in a ``--py-files`` zip."""
     package, context = Path(halfstar.__file__).parent, spark.sparkContext

@@ -4,7 +4,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from halfstar.llm.corpus import BATCH_BYTES, BATCH_SETTING, join_findings, texts_of
+from halfstar.llm.corpus import join_findings, texts_of
+from halfstar.llm.line_dedup import dedup_lines
+from halfstar.llm.shipping import BATCH_BYTES, BATCH_SETTING, prepare_session
 from tests.comparing import rows_of
 from tests.plans import rows_shuffled
 
@@ -17,6 +19,7 @@ def test_texts_arrive_whole_in_bounded_batches(spark, own_limit, text_bytes, tex
     session = spark.newSession()
     if own_limit:
         session.conf.set(BATCH_SETTING, own_limit)
+    prepare_session(session)
     docs = session.range(0, 6, 1, 1).selectExpr("id AS doc_id", f"repeat(string(id), {text_bytes}) AS text")
 
     def measure(batches):
@@ -27,6 +30,13 @@ def test_texts_arrive_whole_in_bounded_batches(spark, own_limit, text_bytes, tex
     assert [row.lengths for row in batches] == [[text_bytes] * texts_per_batch] * (6 // texts_per_batch)
 
 
+def test_an_operator_leaves_the_session_as_it_is(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    dedup_lines(session.range(3).selectExpr("id AS doc_id", "'line' AS text")).collect()
+    assert session.conf.getAll == before
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_only_texts_with_findings_are_shuffled(nothing_broadcast, how):
     texts = nothing_broadcast.range(5000).selectExpr("nullif(id, 0) AS doc_id", "string(id) AS text")

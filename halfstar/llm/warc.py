@@ -1,7 +1,7 @@
 """Reading and writing web archives.
 
-A task streams whole files through PyArrow's file systems (local, HDFS, S3, GCS), so its memory follows the largest
-record, not the largest file.
+A task streams whole files through PyArrow's file systems, so its memory follows the largest record, not the largest
+file. Paths are given as to Spark, with one of the schemes in `ARROW_SCHEMES`; any other is refused at once.
 """
 
 import io
@@ -26,6 +26,20 @@ from halfstar.llm.corpus import join_measured
 from halfstar.llm.warc_records import Record, encode_record, labelled_digest, parse_digest, read_records
 from halfstar.sources.files import qualified
 
+# Hadoop's names for file systems, and PyArrow's.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
 MIN_REVISIT_BYTES = 1000
 
 RECORDS = pa.schema(
@@ -59,6 +73,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     and does not stop the rest of its file. ``payload_digest`` is in lower-case hex. A revisit has no ``payload``,
     but states the size and digest of the one it stands for.
     """
+    arrow_uri(qualified(spark, path))
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(path)
     return listing.select("path").mapInArrow(_read_files, from_arrow_schema(RECORDS))
 
@@ -71,8 +86,10 @@ def write_archives(
     Among pages with one payload of at least ``min_revisit_bytes``, the largest id gets the response and the others
     get revisit records. Rows that share that id are all responses, and a null id counts as the smallest. Null html
     is an empty payload, a null url is ``about:blank``, and blanks and control characters in a url are escaped.
-    Other columns are ignored, and no pages give no files. The folder is complete once it has ``_files/_SUCCESS``.
+    A very long page is one record like any other. Other columns are ignored, and no pages give no files. The folder
+    is complete once it has ``_files/_SUCCESS``.
     """
+    arrow_uri(folder := qualified(pages.sparkSession, folder))
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -88,12 +105,20 @@ def write_archives(
     )
     records = join_measured(pages, repeated, "content", extra_bytes=F.length("content"))
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_file, qualified(pages.sparkSession, folder), date)
+    write = partial(_write_file, folder, date)
     files = records.select("page_id", "url", "payload", "response_id").mapInArrow(write, "file string, n_records long")
     files.write.parquet(f"{folder}/_files")
     return pages.sparkSession.read.schema(files.schema).parquet(f"{folder}/_files/*.parquet")
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Spark path as PyArrow names it: under its own scheme, and percent-encoded."""
+    scheme, _, rest = path.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"Archives cannot be streamed at {path}; the scheme must be one of {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
@@ -190,5 +215,4 @@ def _record_id(date: str, page_id: int | None, digest: str) -> str:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    """Spark's paths are not percent-encoded, while PyArrow expects that of a URI."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(path))

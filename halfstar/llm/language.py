@@ -20,12 +20,17 @@ from halfstar.llm.arrays import CHUNK_BYTES, list_array, map_texts, mix, offsets
 from halfstar.llm.corpus import with_results
 from halfstar.llm.crf import forward_backward
 from halfstar.llm.words import Words, code_points, letter_words
+from halfstar.operators.joins import broadcast_if_few
+from halfstar.operators.ranking import top_k_per_group
+from halfstar.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_PASSAGES = 10_000
+MIN_PASSAGES_PER_LANGUAGE = 50
 PASSAGE_CHARACTERS = 400
-LEXICON_WORDS = 20_000
+MAX_MODEL_BYTES = 512 << 20
 
+_DRAWN_PER_URN = 1000  # up to here, Spark picks the first rows of a group before it shuffles
 _HASHED_FEATURES = 1 << 17
 _LONGEST_GRAM = 3
 _LONGEST_AFFIX = 4
@@ -49,18 +54,20 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_passages: int = MAX_PASSAGES) -> "LanguageModel":
-        """Learn from a sample of at most ``max_passages`` passages of the rows with a ``text`` and a ``lang``.
+        """Learn every ``lang`` that some ``text`` with a letter has, from a sample of passages.
 
-        The sample favours rare languages, and is the same however the rows are partitioned. If it has no word, the
-        model knows no language.
+        Each language has an equal share of ``max_passages`` to itself, and at least `MIN_PASSAGES_PER_LANGUAGE`, so a
+        rare one is learned however large the others grow. The sample does not depend on partitioning, and the lexicon
+        holds every word that occurs twice in it. Without a labelled letter, the model knows no language. So many
+        languages that the weights would exceed `MAX_MODEL_BYTES`, which takes several hundred, are refused.
         """
         passages = _sample_passages(docs, max_passages)
         words = letter_words(utf8(passages["text"]))
         by_word = passages["lang"].combine_chunks().take(owners(words.offsets)).dictionary_encode()
         distinct, occurrences = words.distinct()
-        counts = np.bincount(occurrences)
-        lexicon = distinct.take(np.argsort(-counts, kind="stable")[: min(LEXICON_WORDS, np.sum(counts > 1))])
+        lexicon = distinct.filter(np.bincount(occurrences) > 1)
         n_languages = len(by_word.dictionary)
+        _check_size(n_languages, len(lexicon))
         weights = np.zeros((n_languages, _HASHED_FEATURES + len(lexicon) + 1), np.float32)
         model = cls(tuple(by_word.dictionary.to_pylist()), lexicon, weights, np.zeros((n_languages, n_languages)))
         if n_languages > 1:
@@ -120,7 +127,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A segment is a run of words in one ``lang``, from ``start`` to ``end`` in code points. A text that is null or has
     no letter is `UNDETERMINED` with score 0, as is every text if the model knows no language. A tie goes to the
-    model's first language. Rows are independent, so ids and repeats do not matter, and nothing is shuffled.
+    model's first language, which is the first by its bytes. A very long text is labelled whole, as one chain. Rows are
+    independent, so ids and repeats do not matter, and nothing is shuffled. Input columns with the names of the results
+    give way to them, and no documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     chunk_bytes = CHUNK_BYTES * 8 // max(8, len(model.languages))
@@ -128,15 +137,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_passages(docs: DataFrame, max_passages: int) -> pa.Table:
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    rows = rows.where("lang IS NOT NULL")
-    counts = dict(rows.groupBy("lang").count().collect())
-    rates = [F.lit(part) for lang, n in counts.items() for part in (lang, max_passages / len(counts) / n)]
-    lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
-    chosen = rows.where(lot <= F.create_map(*rates).cast("map<string, double>")[F.col("lang")])
+    rows = docs.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
+    rows, has_letter = rows.where("lang IS NOT NULL"), F.col("text").rlike(r"\p{L}")
+    n_languages = rows.select("lang").distinct().count()
+    _check_size(n_languages)
+    quota = max(max_passages // max(n_languages, 1), MIN_PASSAGES_PER_LANGUAGE)
     stretch = rf"(?s).{{1,{PASSAGE_CHARACTERS}}}(?:\s|\z)|.{{{PASSAGE_CHARACTERS}}}"
-    passages = chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(stretch), 0)).alias("text"))
-    return passages.distinct().orderBy(F.xxhash64("text"), "lang").limit(max_passages).toArrow()
+    passages = _draw(rows.where(has_letter), quota, n_languages, seed=0)
+    passages = passages.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(stretch), 0)))
+    passages = _draw(materialize(passages.where(has_letter)), quota, n_languages, seed=1)
+    return passages.toArrow().sort_by([("lang", "ascending"), ("lot", "ascending")])
+
+
+def _draw(rows: DataFrame, quota: int, n_languages: int, seed: int) -> DataFrame:
+    """At most ``quota`` distinct texts of each ``lang``, by ``lot``. Of the others, only the lots are shuffled."""
+    rows, n_urns = rows.withColumn("lot", F.xxhash64(F.lit(seed), "text")), -(-quota // _DRAWN_PER_URN)
+    lots = rows.select("lang", "lot").distinct().withColumn("urn", F.pmod("lot", F.lit(n_urns)))
+    drawn = top_k_per_group(lots, ["lang", "urn"], quota // n_urns, ["lot"]).select("lang", "lot")
+    return rows.join(broadcast_if_few(drawn, quota * n_languages), ["lang", "lot"]).distinct()
+
+
+def _check_size(n_languages: int, n_lexicon_words: int = 0) -> None:
+    if 4 * n_languages * (_HASHED_FEATURES + n_lexicon_words) > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {n_languages} languages would take over {MAX_MODEL_BYTES >> 20} MB")
 
 
 def _character_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

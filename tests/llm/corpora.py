@@ -35,6 +35,12 @@ def prose(seed: int, n_words: int, letters: str = "aeinorstl") -> str:
     return " ".join("".join(generator.choices(letters, k=generator.randint(4, 9))) for _ in range(n_words))
 
 
+def rare_language_rows() -> list[tuple[int, str, str]]:
+    """The id, text and language of ten documents, each the only one in its script."""
+    alphabets = ("".join(chr(ord(first) + step) for step in range(12)) for first in "αаաაאبकกあ가")
+    return [(-1 - n, prose(n, 40, letters), f"rare{n}") for n, letters in enumerate(alphabets)]
+
+
 def documents_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents with ids from 0, in several partitions."""
     return local_table(spark, enumerate(texts), "doc_id long, text string").repartition(3)

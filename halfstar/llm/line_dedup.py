@@ -40,7 +40,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, k
     keys of fewer than ``min_length`` characters always stay. With ``keep_first``, the first occurrence by ``doc_id``
     (null first) and position stays too. ``n_lines`` counts a document's lines beforehand, and ``n_dropped`` those
     removed. A null or empty text is one empty line, and null stays null. Every row counts as a document, also one
-    with a null or repeated id, and identical rows get identical results. No documents give no rows.
+    with a null or repeated id, and identical rows get identical results. Texts and lines of any length are compared
+    whole. Input columns with the names of the results give way to them, and no documents give no rows.
     """
     if min_documents < 2:
         raise ValueError("A line repeats only if it is in two documents or more")

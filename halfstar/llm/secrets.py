@@ -96,7 +96,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
     Spans are ordered by start and then as in `KINDS`; those of different kinds may overlap. An ``assign`` span
     covers the name and the value. A token that is an access or hex key is not reported again as ``random``. A null
-    or empty text has no spans. Rows are independent, so ids and repeats do not matter.
+    or empty text has no spans, and a very long one is scanned whole. Rows are independent, so ids and repeats do not
+    matter. An input column ``secrets`` gives way to the result, and no documents give no rows.
     """
     text = F.coalesce("text", F.lit(""))
 

@@ -35,8 +35,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the smallest ``doc_id``
     that links reach; it is null only where all of them are. A null text, or one without words, has fingerprint zero
-    and links like any other. Repeated rows each get their result. Other columns are ignored, and no documents give
-    no rows.
+    and links like any other. A very long text counts with all its shingles, and a bit that is set in exactly half of
+    them is 0. Repeated rows each get their result. Other columns are ignored, and no documents give no rows.
     """
     groups = _groups(docs, shingle_words, radius)
     return groups.select(*ROW_KEY, "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -46,7 +46,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """One row of ``docs`` for each of the `near_duplicate_groups`: that with the smallest ``doc_id``.
 
     A null id is the last choice, and a hash of the text decides between equal ids. Among rows that agree in both,
-    any one stays.
+    any one stays. All columns pass through, whatever their names.
     """
     is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_hash") == F.col("leader.text_hash"))
     fates = _groups(docs, shingle_words, radius).where("group_size > 1").groupBy(*ROW_KEY)

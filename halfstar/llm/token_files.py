@@ -32,9 +32,9 @@ _ENCODED = "doc_id long, shard_offset long, n_tokens long, ids array<int>"
 def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, stripe_bytes: int = STRIPE_BYTES) -> None:
     """Encode every document and store the ids in the new ``folder``, with one range shuffle.
 
-    A null or empty text is just the end id. Every row is written, also a repeated one. Null ids come first, and
-    rows with one id are ordered by a hash of their text. Other columns are ignored. No documents give a folder
-    that reads as empty.
+    A null or empty text is just the end id, and a very long one is encoded whole, into one row. Every row is written,
+    also a repeated one. Null ids come first, and rows with one id are ordered by a hash of their text. Other columns
+    are ignored, whatever their names. No documents give a folder that reads as empty.
     """
     # The input partition lets the range shuffle divide even a huge group of identical rows.
     texts = texts_of(docs).withColumn("origin", F.spark_partition_id())

@@ -1,12 +1,14 @@
 """Secret scanning against Python's regular expressions. Every credential here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import queries
 from halfstar.llm.secrets import RandomnessModel, find_secrets, labelled_samples
@@ -80,3 +82,38 @@ def test_the_labels_decide_what_counts_as_random(spark):
     samples = [("abab" * 20, True), ("cdcd" * 20, False), (None, True), ("abab", None), ("é", False)]
     model = RandomnessModel.fit(local_table(spark, samples, "sample string, is_random boolean"))
     assert scan(spark, model, ["ab" * 10, "cd" * 10]) == [[("random", 0, 20)], []]
+
+
+def chance_of(pair: str, seen: Counter) -> float:
+    """P(second | first) from the ``seen`` pairs, with fifty imagined ones that follow the kinds of character."""
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    before, after = (next(kind for kind in kinds if character in kind) for character in pair)
+
+    def count(firsts: str, seconds: str = "".join(kinds)) -> int:
+        return sum(n for (first, second), n in seen.items() if first in firsts and second in seconds)
+
+    by_kind = (count(before, after) + 1) / (count(before) + len(kinds)) / len(after)
+    return (seen[pair] + 50 * by_kind) / (count(pair[0]) + 50)
+
+
+def test_ratios_and_random_spans_equal_a_plain_recomputation(spark):
+    generator, words = random.Random(1), ["get", "User", "_id", "MAX", "path/", "v2", "-list"]
+    keys = ["".join(generator.choices("abXY019+tesr", k=30)) for _ in range(60)]
+    names = ["".join(generator.choices(words, k=8)) for _ in range(60)]
+    samples = [(key, True) for key in keys] + [(name, False) for name in names]
+    model = RandomnessModel.fit(local_table(spark, samples, "sample string, is_random boolean"))
+    in_keys, in_names = (Counter(re.findall(r"(?=(\S\S))", " ".join(texts))) for texts in (keys, names))
+
+    def ratio(token: str) -> float:
+        pairs = re.findall("(?=(..))", token)
+        return sum(math.log(chance_of(pair, in_keys) / chance_of(pair, in_names)) for pair in pairs)
+
+    tokens = [key[: n // 2] + name[n // 3 :] for n, (key, name) in enumerate(zip(keys, names))] + ["ab019" * 5, "aX"]
+    found = documents_of(spark, tokens).select("doc_id", model.log_ratio(F.col("text"))).collect()
+    assert [value for _, value in sorted(found)] == pytest.approx([ratio(token) for token in tokens])
+
+    text = " é, ".join(tokens)
+    candidates = (match for match in re.finditer(r"(?a)[\w+/-]{20,}", text) if not re.fullmatch("[0-9a-f]+", match[0]))
+    expected = [("random", *match.span()) for match in candidates if ratio(match[0]) >= 8]
+    assert 5 < len(expected) < 55
+    assert [span for span in scan(spark, model, [text])[0] if span[0] == "random"] == expected

@@ -1,37 +1,70 @@
 """Approximate nearest neighbours by a permutation index (Amato and Savino, 2008).
 
-Close vectors see a set of pivots in nearly the same order. Each vector is posted, with the pivot's place, in the
-inverted files of its nearest pivots. A query walks the files of its own nearest pivots, ranks the vectors by
-Spearman's footrule, and reranks the best by their true distance.
+Close vectors see a set of pivots in nearly the same order. Each distinct vector is posted, with a prefix of that
+order, in the inverted files of its nearest pivots. A query reads only the files of its own nearest pivots, ranks
+their postings by Spearman's footrule, and reranks the best by their true distance.
 
-The index is cut into shards by row, not by pivot, so no popular pivot or crowd of equal vectors loads one task.
-Each block of queries meets each shard once.
+The files are laid end to end and cut into shards of one size, so small files share a task and a popular pivot's is
+split. How far a query must read depends on the data: not far where vectors cluster, very far where they are uniform.
+The index therefore measures it, on a sample whose true neighbours it finds by brute force.
 """
 
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from halfstar.llm.arrays import list_array, offsets_of, row_positions
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from halfstar.llm.arrays import first_per_row, list_array, offsets_of, ranges
+from halfstar.llm.corpus import join_measured
+from halfstar.llm.pivot_files import (
+    MAX_PIVOTS,
+    MAX_PREFIX,
+    Entries,
+    Pivots,
+    exact_nearest,
+    footrules,
+    matrix,
+    packed,
+    search_files,
+)
+from halfstar.operators.joins import broadcast_if_few, lookup
+from halfstar.operators.ranking import top_k_per_group
+from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
 
-N_PIVOTS = 1024
+logger = logging.getLogger(__name__)
+
 PREFIX = 128
-RERANKED_SHARE = 0.1
-ROWS_PER_SHARD = 4096
-QUERIES_PER_BLOCK = 8192
+FILES_PER_VECTOR = 2
+MAX_PIVOT_BYTES = 32 << 20
+POSTINGS_PER_SHARD = 8192
+QUERIES_PER_BLOCK = 2048
+TARGET_RECALL = 0.96
+TRIAL_QUERIES = 256
+
+_PIVOTS_PER_ROOT = 4  # of the number of vectors
+_LEAST_POSTINGS_PER_RESULT = 50
+_KEY = ("vector_hash", "vector_check")  # 128 bits that stand for a vector
+_FOUND = pa.schema(dict.fromkeys(["query_id", *_KEY, "first_id"], pa.int64()) | {"score": pa.float64()})
+
+
+class Effort(NamedTuple):
+    """A query opens files until it has read this many ``postings``, and reranks those within this ``footrule``."""
+
+    postings: int
+    footrule: int
 
-_RERANKED_PER_RESULT = 10
-_SHARD = "shard long, ids array<long>, vectors binary, file_offsets array<long>, rows array<int>, places array<short>"
-_BLOCK = "block long, query_ids array<long>, query_vectors binary, query_pivots array<int>"
+
+EXHAUSTIVE = Effort(2**62, MAX_PREFIX * (MAX_PREFIX + 1))
 
 
 @dataclass(frozen=True)
@@ -39,134 +72,150 @@ class PermutationIndex:
     """Pivot inverted files over rows of ``vec_id`` and ``embedding``.
 
     Rows take no part, as candidates or as queries, if the id or the vector is null, or the vector is zero, holds a
-    null or non-finite component, or differs in length from most. Repeated rows count once. An id with several
-    vectors is a candidate for each, and as a query gets one list for all. Other columns are ignored.
+    null or non-finite component, or differs in length from most. Repeated rows count once. Equal vectors share their
+    ``postings``, and ``members`` lists the ids of each. An id with several vectors is a candidate for each, and as a
+    query gets one list for all. Other columns are ignored, and no rows give an index in which nothing is found.
     """
 
-    shards: DataFrame
-    n_shards: int
+    postings: DataFrame
+    members: DataFrame
     pivots: Broadcast
-    prefix: int
+    file_offsets: np.ndarray
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = N_PIVOTS, prefix: int = PREFIX) -> "PermutationIndex":
-        """Index every usable row. The pivots are a sample of at most ``n_pivots`` distinct vectors."""
-        rows = _usable(vectors)
+    def build(cls, vectors: DataFrame, n_pivots: int | None = None, prefix: int = PREFIX) -> "PermutationIndex":
+        """Index every usable row.
+
+        The pivots are a sample of ``n_pivots`` distinct vectors, by default four times the root of their number, and
+        never more than `MAX_PIVOTS` or `MAX_PIVOT_BYTES`.
+        """
+        if not FILES_PER_VECTOR <= prefix <= MAX_PREFIX:
+            raise ValueError(f"A prefix must have {FILES_PER_VECTOR} to {MAX_PREFIX} pivots, not {prefix}")
+        spark, rows = vectors.sparkSession, _usable(vectors)
         lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length")
         length, n_rows = lengths.first() or (1, 0)
         rows = rows.where(F.size("embedding") == length)
-        sample = rows.orderBy(F.xxhash64("vec_id", "embedding")).select("embedding").take(n_pivots)
-        pivots = np.unique(np.reshape([row.embedding for row in sample], (-1, length)), axis=0)
-        pivots, prefix = vectors.sparkSession.sparkContext.broadcast(pivots), min(prefix, len(pivots))
-        n_shards = n_rows // ROWS_PER_SHARD + 1
-        return cls(_in_parts(rows, n_shards, partial(_index_shard, pivots, prefix), _SHARD), n_shards, pivots, prefix)
-
-    def search(self, queries: DataFrame, k: int = 10, reranked_share: float = RERANKED_SHARE) -> DataFrame:
+        n_pivots = min(n_pivots or _PIVOTS_PER_ROOT * math.isqrt(n_rows), MAX_PIVOTS, MAX_PIVOT_BYTES // (8 * length))
+        chosen = rows.select("vector_hash").distinct().orderBy("vector_hash").limit(n_pivots)
+        sample = rows.join(broadcast_if_few(chosen, n_pivots), "vector_hash").select("embedding").distinct().toArrow()
+        sample = np.unique(sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length), axis=0)
+        pivots = spark.sparkContext.broadcast(Pivots(sample.astype(float), min(prefix, len(sample))))
+
+        distinct = rows.groupBy(*_KEY, "embedding").agg(F.min("vec_id").alias("vec_id"))
+        placed = F.arrow_udf(lambda given: _place(pivots.value, given), "prefix binary, files array<int>")("embedding")
+        posted = materialize(distinct.withColumn("placed", placed).select(*distinct.columns, "placed.*"))
+        posted = posted.selectExpr("*", "posexplode(files) AS (choice, file)").drop("files")
+        files, sizes = (column.to_numpy() for column in posted.groupBy("file").count().toArrow())
+        offsets = offsets_of(np.bincount(files, sizes, len(sample)))
+        extents = local_table(spark, zip(files, offsets[files], sizes), "file int, start long, size long")
+        shard = F.expr(f"(start + pmod(vector_check, size)) DIV {POSTINGS_PER_SHARD} AS shard")
+        postings = posted.join(broadcast_if_few(extents, MAX_PIVOTS), "file").select(*posted.columns, shard)
+        return cls(postings, materialize(rows.select(*_KEY, "vec_id").distinct()), pivots, offsets)
+
+    def search(self, queries: DataFrame, k: int = 10, effort: Effort | None = None) -> DataFrame:
         """The ``k`` nearest rows found for each query, itself excepted: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-        ``score`` is the exact Euclidean distance, and ties go to the smaller id. Each shard reranks
-        ``reranked_share`` of its rows; 1 makes the search exact. No queries or no candidates give no rows.
+        ``score`` is the exact Euclidean distance, and ties go to the smaller id. Without an ``effort``, that of
+        `effort_for` is made; `EXHAUSTIVE` makes the search exact. No queries or no candidates give no rows.
+        """
+        effort = effort or self.effort_for(k)
+        visits = materialize(self.visits(queries, effort))
+        blocks = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")))
+        asked = join_measured(visits, blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+        read = join_measured(self.postings, blocks, "shard", how="inner")
+        read = read.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        meetings = read.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
+        found = meetings.applyInArrow(partial(_search_shard, k + 1, effort.footrule), from_arrow_schema(_FOUND))
+        found = top_k_per_group(found, ["query_id"], FILES_PER_VECTOR * (k + 1), ["score", "first_id"])
+        found = materialize(found.drop("place", "first_id").distinct())
+        holders = top_k_per_group(self.members, _KEY, k + 1, ["vec_id"]).drop("place")
+        others = lookup(found, holders, *_KEY, how="inner").where("vec_id != query_id")
+        ranked = top_k_per_group(others, ["query_id"], k, ["score", "vec_id"])
+        return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def visits(self, queries: DataFrame, effort: Effort) -> DataFrame:
+        """A row for each query and each ``shard`` that it goes to, with the ``files`` that it reads there."""
+        rows = _usable(queries).where(F.size("embedding") == self.pivots.value.vectors.shape[1])
+        rows = rows.where(F.lit(len(self.file_offsets) > 1)).select("vec_id", "embedding")
+        route = partial(_route, self.pivots, self.file_offsets, effort.postings)
+        return rows.mapInArrow(route, f"{rows.schema.toDDL()}, prefix binary, shard long, files array<int>")
+
+    def effort_for(self, k: int = 10, recall: float = TARGET_RECALL, n_trials: int = TRIAL_QUERIES) -> Effort:
+        """What it takes to find the share ``recall`` of the ``k`` nearest of a sample of ``n_trials`` indexed vectors.
+
+        Three quarters of the misses may come from files that are not read, and the rest from the footrule.
         """
-        rows = _usable(queries).where(F.size("embedding") == self.pivots.value.shape[1])
-        n_blocks = rows.count() // QUERIES_PER_BLOCK + 1
-        blocks = _in_parts(rows, n_blocks, partial(_pack_queries, self.pivots, self.prefix), _BLOCK)
-        meetings = _for_each(self.shards, "block", n_blocks).cogroup(_for_each(blocks, "shard", self.n_shards))
-        found = meetings.applyInArrow(partial(_search, k, reranked_share), "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        vectors = self.postings.where("choice = 0")
+        trials, least = vectors.orderBy("vector_check").limit(n_trials).toArrow(), _LEAST_POSTINGS_PER_RESULT * (k + 1)
+        if len(trials) < 2:
+            return EXHAUSTIVE
+        tried = Entries.of(trials)
+        schema = f"{vectors.schema.toDDL()}, trial long, score double"
+        nearest = vectors.mapInArrow(partial(_try_all, tried.vectors, k + 1), schema).where("score > 0")
+        if not (nearest := top_k_per_group(nearest, ["trial"], k, ["score", "vec_id"]).toArrow()):
+            return EXHAUSTIVE
+        trial, prefixes, reads, apart = nearest["trial"].to_numpy(), Entries.of(nearest).prefixes, [], []
+        sizes = np.diff(self.file_offsets)
+        orders = (order for some in self.pivots.value.orders(tried.vectors, len(sizes)) for order in some)
+        for number, order in enumerate(orders):
+            if len(neighbours := prefixes[trial == number]):
+                read_before = offsets_of(sizes[order])[np.argsort(order)]
+                reads.extend(read_before[neighbours[:, :FILES_PER_VECTOR]].min(axis=1) + 1)
+                apart.extend(footrules(neighbours, tried.prefixes[[number]]).ravel())
+        postings = np.quantile(reads, 1 - 0.75 * (1 - recall), method="higher")
+        effort = Effort(max(int(postings), least), int(np.quantile(apart, 1 - 0.25 * (1 - recall), method="higher")))
+        logger.info("A recall of %s takes %s among %d postings", recall, effort, self.file_offsets[-1])
+        return effort
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    """The rows that take part, with their `_KEY`. Single precision is kept, since it moves half the bytes."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("embedding"))
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-
-
-def _in_parts(rows: DataFrame, n_parts: int, pack: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Deal the distinct rows evenly over the values of ``part``, and store what ``pack`` makes of each part."""
-    dealt = rows.distinct().withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_parts)))
-    return materialize(dealt.groupBy("part").applyInArrow(lambda part: pack(part), schema))
-
-
-def _for_each(parts: DataFrame, column: str, count: int) -> GroupedData:
-    return parts.withColumn(column, F.expr(f"explode(sequence(0L, {count - 1}L))")).groupBy("shard", "block")
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    centre = pivots.sum(axis=0) / max(1, len(pivots))
-    remoteness = np.square(pivots - centre).sum(axis=1) - 2 * (vectors - centre) @ (pivots - centre).T
-    return np.argsort(remoteness, axis=1)[:, :prefix].astype(np.int32)
-
-
-def _one_list(values: np.ndarray) -> pa.Array:
-    return list_array(values.ravel(), np.array([0, values.size]))
-
-
-def _index_shard(pivots: Broadcast, prefix: int, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows)
-    nearest = _nearest_pivots(vectors, pivots.value, prefix).ravel()
-    postings = np.argsort(nearest, kind="stable")
-    return pa.table(
-        {
-            "shard": rows["part"][:1],
-            "ids": _one_list(rows["vec_id"].to_numpy()),
-            "vectors": [vectors.tobytes()],
-            "file_offsets": _one_list(offsets_of(np.bincount(nearest, minlength=len(pivots.value)))),
-            "rows": _one_list((postings // prefix).astype(np.int32)),
-            "places": _one_list((postings % prefix).astype(np.int16)),
-        }
-    )
-
-
-def _pack_queries(pivots: Broadcast, prefix: int, rows: pa.Table) -> pa.Table:
-    vectors = _matrix(rows)
-    return pa.table(
-        {
-            "block": rows["part"][:1],
-            "query_ids": _one_list(rows["vec_id"].to_numpy()),
-            "query_vectors": [vectors.tobytes()],
-            "query_pivots": _one_list(_nearest_pivots(vectors, pivots.value, prefix)),
-        }
-    )
-
-
-class _Shard:
-    """The vectors of one shard, in order of id, and their inverted files."""
-
-    def __init__(self, stored: pa.Table):
-        self.ids, self._file_offsets, self._rows, self._places = (
-            stored[name][0].values.to_numpy() for name in ("ids", "file_offsets", "rows", "places")
-        )
-        self._vectors = np.frombuffer(stored["vectors"][0].as_buffer()).reshape(len(self.ids), -1)
-
-    def footrule(self, query_pivots: np.ndarray) -> np.ndarray:
-        """Each vector's summed difference in places from the query; a pivot outside a prefix comes just after it."""
-        prefix = len(query_pivots)
-        postings, lengths = row_positions(self._file_offsets, query_pivots)
-        agreement = prefix - np.maximum(self._places[postings], np.repeat(np.arange(prefix, dtype=np.int16), lengths))
-        return prefix * (prefix + 1) - 2 * np.bincount(self._rows[postings], agreement, len(self.ids))
-
-    def nearest(self, query: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest ids among the ``candidates``, with their distances."""
-        ids, distances = self.ids[candidates], np.sqrt(np.square(self._vectors[candidates] - query).sum(axis=1))
-        best = np.lexsort((ids, distances))[:k]
-        return ids[best], distances[best]
-
-
-def _search(k: int, reranked_share: float, stored: pa.Table, block: pa.Table) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(stored) and len(block):
-        shard, query_ids = _Shard(stored), block["query_ids"][0].values.to_numpy()
-        vectors = np.frombuffer(block["query_vectors"][0].as_buffer()).reshape(len(query_ids), -1)
-        pivots = block["query_pivots"][0].values.to_numpy().reshape(len(query_ids), -1)
-        n_reranked = max(_RERANKED_PER_RESULT * k, math.ceil(reranked_share * len(shard.ids)))
-        for query_id, vector, query_pivots in zip(query_ids, vectors, pivots):
-            ranked = np.argsort(shard.footrule(query_pivots), kind="stable")
-            ids, distances = shard.nearest(vector, ranked[shard.ids[ranked] != query_id][:n_reranked], k)
-            found.append((np.full(len(ids), query_id), ids, distances))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+    rows = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    return rows.withColumns({name: F.xxhash64(F.lit(name), "embedding") for name in _KEY})
+
+
+def _place(pivots: Pivots, embeddings: pa.Array) -> pa.Array:
+    prefixes = np.concatenate(list(pivots.orders(matrix(embeddings), pivots.prefix)))
+    files = prefixes[:, :FILES_PER_VECTOR].astype(np.int32)
+    files = list_array(files.ravel(), np.arange(len(files) + 1) * files.shape[1])
+    return pa.StructArray.from_arrays([packed(prefixes), files], ["prefix", "files"])
+
+
+def _route(
+    pivots: Broadcast, file_offsets: np.ndarray, n_postings: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sizes, first_shards = np.diff(file_offsets), file_offsets[:-1] // POSTINGS_PER_SHARD
+    n_shards = ((file_offsets[1:] - 1) // POSTINGS_PER_SHARD - first_shards + 1) * (sizes > 0)
+    for batch in batches:
+        for orders in pivots.value.orders(matrix(batch["embedding"]), len(sizes)):
+            queries, batch = batch[: len(orders)], batch[len(orders) :]
+            query, place = np.nonzero(sizes[orders].cumsum(axis=1) - sizes[orders] < n_postings)
+            file = orders[query, place]
+            stops = np.stack([query.repeat(n_shards[file]), ranges(first_shards[file], n_shards[file])])
+            order = np.lexsort(stops)
+            starts = np.flatnonzero(np.diff(stops[:, order], prepend=-1).any(axis=0))
+            query, shard = stops[:, order[starts]]
+            files = list_array(file.repeat(n_shards[file])[order].astype(np.int32), np.append(starts, len(order)))
+            visitors = queries.append_column("prefix", packed(orders[:, : pivots.value.prefix])).take(query)
+            yield visitors.append_column("shard", pa.array(shard)).append_column("files", files)
+
+
+def _search_shard(k: int, max_footrule: int, shard: pa.Table, visits: pa.Table) -> pa.Table:
+    if not (len(shard) and len(visits)):
+        return _FOUND.empty_table()
+    shard = shard.sort_by([("file", "ascending"), ("vec_id", "ascending")])
+    postings, queries, wanted = Entries.of(shard), Entries.of(visits), visits["files"].combine_chunks()
+    query, posting, distances = search_files(postings, shard["file"].to_numpy(), queries, wanted, k, max_footrule)
+    best = first_per_row(query, FILES_PER_VECTOR * k, distances, postings.ids[posting])
+    found = shard.select([*_KEY, "vec_id"]).take(posting[best])
+    return pa.table([queries.ids[query[best]], *found.columns, distances[best]], _FOUND)
+
+
+def _try_all(trials: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        trial, row, distances = exact_nearest(matrix(batch["embedding"]), trials, k)
+        yield batch.take(row).append_column("trial", pa.array(trial)).append_column("score", pa.array(distances))

@@ -1,10 +1,13 @@
 """Nearest neighbours against brute force."""
 
+from heapq import nsmallest
+
 import numpy as np
 import pytest
 
 from halfstar.llm import permutation_index, queries
-from halfstar.llm.permutation_index import PermutationIndex
+from halfstar.llm.permutation_index import EXHAUSTIVE, PermutationIndex
+from halfstar.llm.pivot_files import footrules
 from halfstar.sources.local import local_table
 from tests.comparing import rows_of
 from tests.llm.corpora import records
@@ -14,12 +17,12 @@ def recall(found: list[tuple], vectors: dict[int, list[float]]) -> float:
     """The share of the true ten nearest that were found. Also checks ranks and distances."""
     ids, matrix, hits = np.array(list(vectors)), np.array(list(vectors.values())), []
     for query in ids[ids % 100 == 0]:
-        distances = dict(zip(ids, np.linalg.norm(matrix - vectors[query], axis=1)))
+        distances = dict(zip(vectors, np.linalg.norm(matrix - vectors[query], axis=1).tolist()))
         del distances[query]
         _, ranks, neighbours, scores = zip(*(row for row in found if row[0] == query))
         assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores)
         assert scores == pytest.approx([distances[neighbour] for neighbour in neighbours], abs=1e-12)
-        hits += [true in neighbours for true in sorted(distances, key=lambda other: (distances[other], other))[:10]]
+        hits += [true in neighbours for true in nsmallest(10, distances, key=lambda other: (distances[other], other))]
     return np.mean(hits)
 
 
@@ -35,9 +38,44 @@ def test_recall_over_several_shards_and_blocks_when_a_third_of_the_vectors_are_e
     vectors = dict(enumerate(matrix.tolist()))
     rows = local_table(spark, vectors.items(), "vec_id long, embedding array<double>")
     index, asked = PermutationIndex.build(rows), rows.where("vec_id % 100 = 0")
-    assert index.n_shards > 1
+    assert index.postings.select("shard").distinct().count() > 1
+    assert index.members.count() == len(vectors)
     assert recall(rows_of(index.search(asked)), vectors) >= 0.9
-    assert recall(rows_of(index.search(asked, reranked_share=1)), vectors) == 1
+    assert recall(rows_of(index.search(asked, effort=EXHAUSTIVE)), vectors) == 1
+
+
+def test_on_clustered_vectors_four_times_the_rows_cost_far_less_than_sixteen_times_the_work(spark):
+    def postings_read(n_rows: int) -> int:
+        generator = np.random.default_rng(0)
+        centres, axes = generator.normal(size=(20, 64)), generator.normal(size=(20, 6, 64)) / 8
+        cluster, within = generator.integers(20, size=n_rows), generator.normal(size=(n_rows, 6))
+        vectors = dict(enumerate((centres[cluster] + np.einsum("ij,ijk->ik", within, axes[cluster])).tolist()))
+        rows = local_table(spark, vectors.items(), "vec_id long, embedding array<double>")
+        index, asked = PermutationIndex.build(rows), rows.where("vec_id % 100 = 0")
+        effort = index.effort_for()
+        assert recall(rows_of(index.search(asked, effort=effort)), vectors) >= 0.9
+        opened = index.visits(asked, effort).selectExpr("shard", "explode(files) AS file")
+        n_read = opened.join(index.postings, ["shard", "file"]).count()
+        assert n_read < 0.1 * asked.count() * index.postings.count()
+        return n_read
+
+    assert postings_read(16_000) < 8 * postings_read(4000)
+
+
+def test_a_popular_pivots_file_is_split_over_shards(spark):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(12_000, 3)).tolist()))
+    rows = local_table(spark, vectors.items(), "vec_id long, embedding array<double>")
+    index = PermutationIndex.build(rows, n_pivots=2)
+    assert max(n for _, n in index.postings.groupBy("shard").count().collect()) < 9000
+    assert recall(rows_of(index.search(rows.where("vec_id % 100 = 0"))), vectors) >= 0.9
+
+
+def test_the_footrule_sums_the_differences_in_place():
+    generator = np.random.default_rng(0)
+    prefixes = np.array([generator.permutation(400)[:255] for _ in range(6)], np.uint16)
+    places = np.full((6, 400), 255)
+    np.put_along_axis(places, prefixes, np.arange(255), axis=1)
+    assert (footrules(prefixes, prefixes[:4]) == np.abs(places[:, None] - places[:4]).sum(axis=2)).all()
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(odd_corpus):

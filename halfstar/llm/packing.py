@@ -2,7 +2,11 @@
 
 A document's token counts are hashed into a vector, which is projected to a few dimensions. Documents are range-
 sorted by the Hilbert key of that point, laid end to end, and cut every ``sequence_length`` ids. Only the very last
-sequence can be short. Texts are encoded once, and the sort moves keys and lengths, not ids.
+sequence can be short.
+
+Texts are encoded once, and their ids are shuffled once. A sort of just keys and lengths finds the documents in which
+the shards begin, each a whole number of sequences. The encoded documents then go to their shards, which are all
+equally large, and are ordered, cut and joined into sequences there.
 """
 
 from collections.abc import Iterator
@@ -10,66 +14,56 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import binary_array, list_array, mix, offsets_of, owners, text_chunks, utf8
-from halfstar.llm.corpus import shard_starts, texts_of
+from halfstar.llm.arrays import binary_array, list_array, mix, offsets_of, owners, ranges, text_chunks, utf8
+from halfstar.llm.corpus import texts_of
 from halfstar.llm.hilbert import hilbert_keys
 from halfstar.llm.tokens import ENCODED_CHUNK_BYTES, Vocabulary
-from halfstar.operators.joins import broadcast_if_few
+from halfstar.operators.ranking import running_total
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize_with
 
 SEQUENCE_LENGTH = 2048
 HASHED_FEATURES = 256
 DIMENSIONS = 6
 BITS_PER_DIMENSION = 10
+TOKENS_PER_SHARD = 1 << 23
+MAX_SHARDS = 500_000  # bounds the broadcast borders; beyond it, shards grow
 
-_ORDER = ("curve_key", "doc_id", "text_hash", "row")
 _ENCODED = "doc_id long, text_hash long, curve_key long, doc_tokens long, packed_ids binary"
+_LEAST_ID = -(2**63)
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """One row per piece: the ``length`` ``ids`` from ``start`` in a document, at ``offset`` in ``sequence_id``.
 
-    Every id lies in exactly one piece, and a long document runs on through several sequences. A null or empty text
+    Every id lies in exactly one piece, and a very long document runs on through many sequences. A null or empty text
     is just the end id. Every row is packed, also one with a null or repeated id. Documents with one ``curve_key``
     follow in order of ``doc_id``, so the layout does not depend on partitioning. Other columns are ignored, and no
     documents give no pieces.
     """
-    encoded = texts_of(docs).mapInArrow(partial(_encode, vocabulary), _ENCODED)
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
-    placed = encoded.join(broadcast_if_few(_positions(encoded), encoded.count()), "row")
-    touched = f"sequence(position DIV {sequence_length}, (position + doc_tokens - 1) DIV {sequence_length})"
-    pieces = placed.selectExpr("*", f"explode({touched}) AS sequence_id")
-    border = F.col("sequence_id") * sequence_length - F.col("position")
-    start = F.greatest(border, F.lit(0))
-    length = F.least(border + sequence_length, "doc_tokens") - start
-    return pieces.select(
-        "doc_id",
-        start.alias("start"),
-        length.alias("length"),
-        "doc_tokens",
-        "sequence_id",
-        (start - border).alias("offset"),
-        "curve_key",
-        _ids_at(start, length, vocabulary.id_type).alias("ids"),
-    )
+    layout = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "curve_key")
+    ids = _unpacked(F.col("packed_ids"), vocabulary.id_type)
+    return _pieces(docs, vocabulary, sequence_length).select(*layout, ids.alias("ids"))
 
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Join pieces into rows of ``sequence_id``, ``n_tokens``, ``ids`` and the ``doc_ids`` with their ``offsets``.
+def pack_sequences(
+    docs: DataFrame, vocabulary: Vocabulary, pad_id: int, sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """The pieces of `pack_documents`, joined: ``sequence_id``, ``n_tokens``, ``ids``, ``doc_ids`` and ``offsets``.
 
     A short sequence is filled up with ``pad_id``, unless its length is a power of two.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "packed_ids")))
+    sequences = _pieces(docs, vocabulary, sequence_length).groupBy("shard", "sequence_id")
+    ids = _unpacked(F.aggregate("parts.packed_ids", F.lit(b""), lambda a, b: F.concat(a, b)), vocabulary.id_type)
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(sequence_length - F.col("n_tokens"))
-    return sequences.select(
+    return sequences.agg(parts.alias("parts"), F.sum("length").alias("n_tokens")).select(
         "sequence_id",
         "n_tokens",
-        F.concat(F.flatten("parts.ids"), F.array_repeat(F.lit(pad_id), missing.cast("int"))).alias("ids"),
+        F.concat(ids, F.array_repeat(F.lit(pad_id), missing.cast("int"))).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )
@@ -90,13 +84,56 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_keys(in_unit_cube * (2**BITS_PER_DIMENSION - 1), BITS_PER_DIMENSION)
 
 
-def _positions(encoded: DataFrame) -> DataFrame:
-    """For each ``row``, the number of ids before it along the curve."""
-    ordered = encoded.select(*_ORDER, "doc_tokens").repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-    summed = ordered.select("row", "doc_tokens").mapInArrow(_add_up, "row long, doc_tokens long, shard_offset long")
-    summed = materialize(summed.withColumn("shard", F.spark_partition_id()))
-    starts = broadcast_if_few(shard_starts(summed, "doc_tokens"), shuffle_partitions(encoded.sparkSession))
-    return summed.join(starts, "shard").select("row", (F.col("shard_start") + F.col("shard_offset")).alias("position"))
+class _Borders:
+    """For each shard, the document in which it begins and the number of ids before that document."""
+
+    def __init__(self, encoded: DataFrame, shard_tokens: int):
+        ends = running_total(encoded.select("order", "doc_tokens"), ["order"], "doc_tokens", "end")
+        first, last = f"(end - doc_tokens + {shard_tokens - 1}) DIV {shard_tokens}", f"(end - 1) DIV {shard_tokens}"
+        shards = f"explode(sequence({first}, {last})) AS shard"
+        borders = ends.where(f"{first} <= {last}").selectExpr("order", "end - doc_tokens AS position", shards)
+        borders = borders.toArrow().sort_by("shard")
+        self._keys, self._positions = _comparable(borders["order"].combine_chunks()), borders["position"].to_numpy()
+
+    def shards_of(self, order: pa.Array) -> pa.Array:
+        """The shards that each document may reach into, each with the position of its first document."""
+        keys = _comparable(order)
+        first = np.maximum(np.searchsorted(self._keys, keys, side="left") - 1, 0)
+        counts = np.searchsorted(self._keys, keys, side="right") - first
+        shards = ranges(first, counts)
+        visits = pa.StructArray.from_arrays([shards.astype(np.int32), self._positions[shards]], ["shard", "origin"])
+        return list_array(visits, offsets_of(counts))
+
+
+def _pieces(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int) -> DataFrame:
+    """The pieces with their ``packed_ids``, in one partition per ``shard``."""
+    encoded = texts_of(docs).mapInArrow(partial(_encode, vocabulary), _ENCODED)
+    fields = "curve_key", F.coalesce("doc_id", F.lit(_LEAST_ID)), "text_hash", F.monotonically_increasing_id()
+    encoded, figures = materialize_with(encoded.withColumn("order", F.struct(*fields)), n_tokens=F.sum("doc_tokens"))
+    n_tokens = figures["n_tokens"] or 1
+    n_shards = min(max(n_tokens // TOKENS_PER_SHARD, shuffle_partitions(docs.sparkSession)), MAX_SHARDS)
+    shard_sequences = -(-n_tokens // (n_shards * sequence_length))
+    borders = docs.sparkSession.sparkContext.broadcast(_Borders(encoded, shard_sequences * sequence_length))
+    route = F.arrow_udf(lambda order: borders.value.shards_of(order), "array<struct<shard: int, origin: long>>")
+    sharded = encoded.select("*", F.inline(route.asNondeterministic()("order"))).repartitionById(n_shards, "shard")
+
+    so_far = Window.partitionBy("shard").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = sharded.withColumn("position", F.col("origin") + F.sum("doc_tokens").over(so_far) - F.col("doc_tokens"))
+    touched = f"sequence(position DIV {sequence_length}, (position + doc_tokens - 1) DIV {sequence_length})"
+    pieces = placed.selectExpr("*", f"explode({touched}) AS sequence_id")
+    border, id_bytes = F.col("sequence_id") * sequence_length - F.col("position"), vocabulary.id_type.itemsize
+    start = F.greatest(border, F.lit(0))
+    length = F.least(border + sequence_length, "doc_tokens") - start
+    packed = F.substring("packed_ids", (start * id_bytes + 1).cast("int"), (length * id_bytes).cast("int"))
+    return pieces.where(f"sequence_id DIV {shard_sequences} = shard").withColumns(
+        {"start": start, "length": length, "offset": start - border, "packed_ids": packed}
+    )
+
+
+def _comparable(order: pa.StructArray) -> np.ndarray:
+    """Structs of signed integers as byte strings that sort alike."""
+    fields = np.column_stack([field.to_numpy() for field in order.flatten()]) ^ _LEAST_ID
+    return fields.astype(">i8").view(f"S{8 * order.type.num_fields}").ravel()
 
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,21 +151,10 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = 0
-    for batch in batches:
-        offsets = before + offsets_of(batch["doc_tokens"].to_numpy())
-        yield batch.append_column("shard_offset", pa.array(offsets[:-1]))
-        before = offsets[-1]
-
-
-def _ids_at(start: Column, length: Column, id_type: np.dtype) -> Column:
-    """A stretch of ``packed_ids`` as an array."""
-
+def _unpacked(packed_ids: Column, id_type: np.dtype) -> Column:
     def unpack(packed: pa.Array) -> pa.Array:
         stretches = utf8(packed)
         offsets = offsets_of([len(stretch) for stretch in stretches]) // id_type.itemsize
         return list_array(np.frombuffer(b"".join(stretches), id_type).astype(np.int32), offsets)
 
-    first_byte, n_bytes = (start * id_type.itemsize + 1).cast("int"), (length * id_type.itemsize).cast("int")
-    return F.arrow_udf(unpack, "array<int>")(F.substring("packed_ids", first_byte, n_bytes))
+    return F.arrow_udf(unpack, "array<int>")(packed_ids)

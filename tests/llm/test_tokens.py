@@ -13,12 +13,13 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer, models
 
-from halfstar.llm import queries, tokens
+from halfstar.llm import packing, queries, tokens
 from halfstar.llm.hilbert import hilbert_keys
-from halfstar.llm.packing import assemble_sequences, pack_documents
+from halfstar.llm.packing import pack_documents, pack_sequences
 from halfstar.llm.token_files import read_token_files, write_token_files
 from tests.comparing import rows_of
 from tests.llm.corpora import documents_of, prose, records
+from tests.plans import rows_shuffled
 
 BYTE_PAIRS, WORD_PAIRS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'|<=_1²é×÷Σİ日\u0301\u0338"]
@@ -126,12 +127,25 @@ def test_packing_keeps_topics_together_however_the_input_is_partitioned(spark, n
 
 @pytest.mark.parametrize(("n_words", "sizes"), [(10, [8, 8]), (11, [8, 4])])
 def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, n_words, sizes):
-    pieces = pack_documents(documents_of(spark, ["the " * n_words]), queries.packing_vocabulary(spark), 8)
-    sequences = assemble_sequences(pieces, pad_id=-1, sequence_length=8).orderBy("sequence_id").collect()
+    docs, vocabulary = documents_of(spark, ["the " * n_words]), queries.packing_vocabulary(spark)
+    sequences = pack_sequences(docs, vocabulary, pad_id=-1, sequence_length=8).orderBy("sequence_id").collect()
     assert [len(row.ids) for row in sequences] == sizes
     assert [i for row in sequences for i in row.ids if i >= 0] == encoded(WORD_PAIRS, "the " * n_words, 1)
 
 
+def test_ids_are_shuffled_once_and_shards_do_not_change_the_sequences(nothing_broadcast, monkeypatch):
+    docs = documents_of(nothing_broadcast, [prose(n % 150, n % 7 + 500 * (n == 3)) for n in range(200)]).cache()
+    vocabulary = queries.packing_vocabulary(nothing_broadcast)
+    pieces = pack_documents(docs, vocabulary, 4).orderBy("sequence_id", "offset").collect()
+    monkeypatch.setattr(packing, "TOKENS_PER_SHARD", sum(piece.length for piece in pieces) // 20)
+    sequences = pack_sequences(docs, vocabulary, pad_id=-1, sequence_length=4)
+    [n_shuffled] = rows_shuffled(sequences, "packed_ids")
+    assert 200 <= n_shuffled <= 220 and not rows_shuffled(sequences, "sequence_id")
+    found = sorted(sequences.collect())
+    assert [i for row in found for i in row.ids if i >= 0] == [i for piece in pieces for i in piece.ids]
+    assert [place for row in found for place in zip(row.doc_ids, row.offsets)] == [(p.doc_id, p.offset) for p in pieces]
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 5), (3, 3), (6, 2)])
 def test_the_hilbert_curve_visits_every_cell_by_single_steps(dimensions, bits):
     cells = np.array(list(product(range(2**bits), repeat=dimensions)))

@@ -1,12 +1,15 @@
 """From raw documents to packed training tokens.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT_DIR [--work-dir FOLDER]
 
 Each stage takes the documents that the one before kept. All but the last return them with the columns they came
 with; where a stage shortens a text, ``n_chars`` follows. Ids may be null or repeated, and no documents give no rows.
+Texts of any length are treated whole, and other columns may have any names.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,12 @@ from halfstar.llm.corpus import revise
 from halfstar.llm.decontamination import decontaminate
 from halfstar.llm.language import LanguageModel, identify_languages
 from halfstar.llm.line_dedup import dedup_lines
-from halfstar.llm.packing import assemble_sequences, pack_documents
+from halfstar.llm.packing import pack_documents, pack_sequences
 from halfstar.llm.queries import ids_crc32, packing_vocabulary, read_input
 from halfstar.llm.simhash import drop_near_duplicates
+from halfstar.plans.stages import claim_folder, run_chain
 from halfstar.session import build_session
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -73,23 +78,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the documents of a data folder, storing each result as Parquet for the next."""
-    docs = read_input(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    return _apply(STAGES, spark, sf_dir, scratch_path(spark, "pipeline"))
+
+
+def write_sequences(spark: SparkSession, data_dir: str, out_dir: str, work_dir: str | None = None) -> None:
+    """Run the pipeline and store whole, padded sequences. With a ``work_dir``, a stopped run resumes at its stage."""
+    docs = _apply(STAGES[:-1], spark, data_dir, work_dir or scratch_path(spark, "pipeline"))
+    with scratch_scope():
+        pack_sequences(docs, packing_vocabulary(spark), PAD_ID).write.parquet(out_dir)
 
 
 def main() -> None:
-    """Run the pipeline and store whole, padded sequences."""
+    """Call `write_sequences` as the command line says."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out_dir", help="new folder for the sequences")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; name it again to resume")
     arguments = parser.parse_args()
-    pieces = run(build_session("halfstar-corpus"), arguments.data_dir)
-    assemble_sequences(pieces, PAD_ID).write.parquet(arguments.out_dir)
+    write_sequences(build_session("halfstar-corpus"), **vars(arguments))
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    claim_folder(spark, work_dir, *map(Dataset(spark, data_dir).path, ("documents", "benchmark")))
+    chain = [(name, partial(stage, spark, sf_dir=data_dir)) for name, stage in stages]
+    return run_chain(read_input(spark, data_dir, "documents"), chain, work_dir)
 
 
 if __name__ == "__main__":

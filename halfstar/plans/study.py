@@ -4,7 +4,6 @@ Stages hand over through stored tables and leave a marker when they finish, so a
 done. The output folder is tied to its input files, so that a resumed run never mixes two deliveries.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ from halfstar.operators.totals import movie_totals
 from halfstar.plans import ingest, modelling
 from halfstar.plans.datasets import write_split
 from halfstar.plans.report import write_report
+from halfstar.plans.stages import claim_folder
 from halfstar.session import run_concurrently
 from halfstar.sources import files
 from halfstar.sources.delimited import read_lines
@@ -35,7 +35,7 @@ def run_study(spark: SparkSession, ratings_file: str, movies_file: str, folder:
     ``rating_rates``, ``tuning/`` and ``final/``. Exploration runs alongside the modelling stages.
     """
     study = _Study(spark, ratings_file, movies_file, folder.rstrip("/"))
-    study.claim_folder()
+    claim_folder(spark, study.folder, ratings_file, movies_file)
     study.run(study.prepare)
     run_concurrently(spark, lambda: study.run(study.split, study.tune, study.finish), lambda: study.run(study.explore))
     return study.summary()
@@ -50,17 +50,6 @@ class _Study:
     movies_file: str
     folder: str
 
-    def claim_folder(self) -> None:
-        inputs = [files.describe(self.spark, path) for path in (self.ratings_file, self.movies_file)]
-        if not all(inputs):
-            raise FileNotFoundError(f"{self.ratings_file} or {self.movies_file} does not exist")
-        marker = f"_progress/inputs-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
-        claims = files.glob(self.spark, f"{self.folder}/_progress/inputs-*")
-        if not claims:
-            files.create_marker(self.spark, f"{self.folder}/{marker}")
-        elif not claims[0].endswith(marker):
-            raise ValueError(f"{self.folder} holds a study of other input files; choose a new folder")
-
     def run(self, *stages: Callable[[], None]) -> None:
         for stage in stages:
             marker = f"{self.folder}/_progress/{stage.__name__}"

@@ -17,6 +17,18 @@ class FileInfo(NamedTuple):
     modified_ms: int
 
 
+class FreshFolder:
+    """A folder that is created now, under a new name in ``parent``, and that only this object can remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._location = _create_folder(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder and all it holds."""
+        self._file_system.delete(self._location, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match ``pattern``, sorted."""
     return [status.getPath().toString() for status in _matches(spark, pattern)]
@@ -68,12 +80,11 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a fresh name under ``parent``, and remove it when the block ends."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _create_folder(spark, path)
+    folder = FreshFolder(spark, parent)
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def _create_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

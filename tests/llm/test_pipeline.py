@@ -1,11 +1,17 @@
 """The stages of the corpus pipeline, on planted cases and on odd tables."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from halfstar.llm.decontamination import decontaminate
 from halfstar.llm.queries import read_input
+from halfstar.sources.local import local_table
 from halfstar.sources.scratch import materialize
-from tests.llm.corpora import documents_of, prose, write_corpus
+from tests.llm.corpora import documents_of, prose, rare_language_rows, write_corpus
+from tests.stopping import Stopped, stop_before_commit
 
 
 def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -54,3 +60,33 @@ def test_every_stage_takes_odd_rows_as_they_come(odd_corpus):
 def test_without_any_language_label_only_texts_without_letters_go(spark):
     docs = documents_of(spark, ["words", "123", None]).withColumn("lang", F.lit(None).cast("string"))
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [0]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_only_document_of_a_language_stays_beside_a_corpus_of_any_size(medium, size):
+    spark, folder = medium.spark, str(Path(medium.folder).with_name(size))
+    rare = local_table(spark, rare_language_rows(), "doc_id long, text string, lang string")
+    docs = read_input(spark, folder, "documents").unionByName(rare, allowMissingColumns=True)
+    assert corpus_pipeline.keep_known_languages(spark, docs, folder).where("doc_id < 0").count() == 10
+
+
+def test_a_cut_leaves_no_benchmark_passage_that_it_has_joined(spark, tmp_path):
+    outer, inner = prose(1, 18).split(), prose(2, 12)
+    text = " ".join([prose(3, 40), *outer[:9], inner, *outer[9:]])
+    items = [(1, " ".join(outer)), (2, inner)]
+    folder = write_corpus(tmp_path, documents=[(1, text, "xx", "web", len(text))], benchmark=items)
+    kept = corpus_pipeline.cut_benchmark_passages(spark, read_input(spark, folder, "documents"), folder)
+    [again] = decontaminate(kept, read_input(spark, folder, "benchmark")).collect()
+    assert (again.text.split(), again.n_hit) == (prose(3, 40).split(), 0)
+
+
+def test_a_stopped_run_resumes_at_its_stage(spark, tmp_path_factory, monkeypatch):
+    documents = [(n, prose(n // 2, 60), "xx", "web", 0) for n in range(10)]
+    folder, out = write_corpus(tmp_path_factory.mktemp("in"), documents=documents), tmp_path_factory.mktemp("out")
+    with pytest.raises(Stopped), stop_before_commit("4-decontamination"):
+        corpus_pipeline.write_sequences(spark, folder, f"{out}/sequences", f"{out}/work")
+    finished = [(name, lambda *_, **__: pytest.fail("A stage ran again")) for name, _ in corpus_pipeline.STAGES[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[3:])
+    corpus_pipeline.write_sequences(spark, folder, f"{out}/sequences", f"{out}/work")
+    [sequence] = spark.read.parquet(f"{out}/sequences").collect()
+    assert sorted(sequence.doc_ids) == [0, 2, 4, 6, 8] and len(sequence.ids) == 2048

@@ -1,8 +1,8 @@
 """Jobs over the live rating feed. Each takes the stream from `halfstar.streaming.sources.read_feed`.
 
-The stream's only state is the set of event ids seen. Each batch of new events is then treated like any table: it
-reads just its own users and movies from the static side, salts the keys that are hot in it, and adds its sums to
-the output under its batch label.
+A stream's state is the set of event ids seen, and any static tables that are too large to broadcast. Each batch of new
+events gets just its own users and movies from those, and is then treated like any table: it salts the keys that are
+hot in it, and adds its sums to the output under its batch label.
 """
 
 from collections.abc import Callable, Mapping
@@ -21,7 +21,7 @@ from halfstar.operators.ranking import latest_per_key
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.streaming import sinks
-from halfstar.streaming.side_tables import SideTable
+from halfstar.streaming.side_tables import Side, SideTables
 from halfstar.streaming.sinks import Output, summed_by
 from halfstar.streaming.sources import once_per_event
 
@@ -47,14 +47,17 @@ DAILY_ERROR = Output(
     ),
 )
 
-# What a batch of events adds to each output.
-_Additions = Callable[[DataFrame], Mapping[Output, DataFrame]]
+_CATALOG = "catalog"
+
+# A batch's part of each side table, and what the batch then adds to each output.
+_Found = Mapping[str, DataFrame]
+_Additions = Callable[[DataFrame, _Found], Mapping[Output, DataFrame]]
 
 
 def enrich_events(events: DataFrame, movies: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each event once, with title, genres, release year and week, to `EVENTS`."""
-    catalog = SideTable(movies, MOVIE)
-    return _follow(events, lambda batch: {EVENTS: _enriched(batch, catalog.rows_for(batch))}, folder, every)
+    sides = _sides(movies=movies)
+    return _follow(events, sides, lambda batch, found: {EVENTS: _enriched(batch, found[_CATALOG])}, folder, every)
 
 
 def keep_latest_ratings(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -68,7 +71,7 @@ def keep_latest_ratings(events: DataFrame, folder: str, every: str | None = None
 
 def keep_weekly_ratings(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep `WEEKLY_RATINGS`: events, mean rating, and events logged after the week closed. None is too late."""
-    return _follow(events, lambda batch: {WEEKLY_RATINGS: _weekly_counts(batch)}, folder, every)
+    return _follow(events, {}, lambda batch, _: {WEEKLY_RATINGS: _weekly_counts(batch)}, folder, every)
 
 
 def keep_user_effects(events: DataFrame, model: EffectModel, folder: str, every: str | None = None) -> StreamingQuery:
@@ -77,8 +80,11 @@ def keep_user_effects(events: DataFrame, model: EffectModel, folder: str, every:
     ``model`` begins with movie and user effects. Its mean and movie effects stay fixed.
     """
     _check_leading_factors(model)
-    model_for = _per_batch(model.leading(len(MOVIE_AND_USER)))
-    return _follow(rated(events), lambda batch: {USER_EFFECTS: _user_residuals(batch, model_for(batch))}, folder, every)
+
+    def additions(batch: DataFrame, found: _Found) -> Mapping[Output, DataFrame]:
+        return {USER_EFFECTS: _user_residuals(batch, _cut_down(model, found))}
+
+    return _follow(rated(events), _sides(model), additions, folder, every)
 
 
 def keep_daily_error(
@@ -90,12 +96,11 @@ def keep_daily_error(
     goal: float = GOAL_RMSE,
 ) -> StreamingQuery:
     """Keep `DAILY_ERROR`: the model's clamped error and bias per UTC date of logging, against the goal."""
-    model_for, catalog = _per_batch(model), None if movies is None else SideTable(movies, MOVIE)
 
-    def additions(batch: DataFrame) -> Mapping[Output, DataFrame]:
-        return {DAILY_ERROR: _errors(batch, model_for(batch), catalog and catalog.rows_for(batch), goal)}
+    def additions(batch: DataFrame, found: _Found) -> Mapping[Output, DataFrame]:
+        return {DAILY_ERROR: _errors(batch, _cut_down(model, found), found.get(_CATALOG), goal)}
 
-    return _follow(rated(events), additions, folder, every)
+    return _follow(rated(events), _sides(model, movies), additions, folder, every)
 
 
 def keep_all(
@@ -103,10 +108,9 @@ def keep_all(
 ) -> StreamingQuery:
     """Keep all five tables from one stream, which reads and de-duplicates the feed once."""
     _check_leading_factors(model)
-    model_for, catalog = _per_batch(model), SideTable(movies, MOVIE)
 
-    def additions(batch: DataFrame) -> Mapping[Output, DataFrame]:
-        its_model, its_movies = model_for(batch), catalog.rows_for(batch)
+    def additions(batch: DataFrame, found: _Found) -> Mapping[Output, DataFrame]:
+        its_model, its_movies = _cut_down(model, found), found[_CATALOG]
         return {
             EVENTS: _enriched(batch, its_movies),
             LATEST_RATINGS: _ratings(batch),
@@ -115,18 +119,21 @@ def keep_all(
             DAILY_ERROR: _errors(batch, its_model, its_movies, GOAL_RMSE),
         }
 
-    return _follow(events, additions, folder, every)
+    return _follow(events, _sides(model, movies), additions, folder, every)
 
 
-def _follow(events: DataFrame, additions: _Additions, folder: str, every: str | None) -> StreamingQuery:
+def _follow(
+    events: DataFrame, sides: Mapping[str, Side], additions: _Additions, folder: str, every: str | None
+) -> StreamingQuery:
     spark, tables = events.sparkSession, {}
+    static = SideTables(spark, sides, folder)
 
     @scratch_scope()
     def store(batch: DataFrame, label: str) -> None:
-        for output, rows in additions(materialize(batch)).items():
+        for output, rows in additions(*static.split(materialize(batch))).items():
             tables.setdefault(output, output.open(spark, folder)).add(rows, label)
 
-    return sinks.start(once_per_event(events), store, folder, every)
+    return sinks.start(static.alongside(once_per_event(events), events), store, folder, every)
 
 
 def _check_leading_factors(model: EffectModel) -> None:
@@ -134,10 +141,14 @@ def _check_leading_factors(model: EffectModel) -> None:
         raise ValueError(f"Expected a model that begins with {MOVIE_AND_USER}, not one of {tuple(model.effects)}")
 
 
-def _per_batch(model: EffectModel) -> Callable[[DataFrame], EffectModel]:
-    """Cuts the model down to a batch's movies and users. The other factors have few levels."""
-    sides = {key: SideTable(model.effects[key], key) for key in MOVIE_AND_USER if key in model.effects}
-    return lambda batch: replace(model, effects={**model.effects, **{key: sides[key].rows_for(batch) for key in sides}})
+def _sides(model: EffectModel | None = None, movies: DataFrame | None = None) -> dict[str, Side]:
+    """The static tables that grow with the data. A model's other factors have few levels."""
+    sides = {key: Side(model.effects[key], key) for key in MOVIE_AND_USER if model and key in model.effects}
+    return sides if movies is None else sides | {_CATALOG: Side(movies.select(MOVIE, "title", "genres"), MOVIE)}
+
+
+def _cut_down(model: EffectModel, found: _Found) -> EffectModel:
+    return replace(model, effects={factor: found.get(factor, table) for factor, table in model.effects.items()})
 
 
 def _enriched(batch: DataFrame, movies: DataFrame) -> DataFrame:

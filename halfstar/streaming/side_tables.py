@@ -1,38 +1,87 @@
-"""Static tables that a stream looks keys up in, at a cost that follows the batch and not the table."""
+"""Static tables that a stream looks keys up in, at a cost that follows the batch and not the table.
 
-from pyspark.sql import Column, DataFrame
+A table that is too large to broadcast is loaded once into the stream's keyed state. Its rows and the keys that events
+ask for feed one streaming aggregation, which in update mode emits just the keys of the present batch, each with its
+row. Every task combines its requests first, so a hot key costs one lookup.
+
+The rows reach the state as a numbered snapshot in the job's folder. A job that is restarted with other tables writes a
+further snapshot, whose rows replace the earlier ones. One that is restarted with the same tables loads nothing.
+"""
+
+from collections.abc import Mapping
+from pathlib import PurePosixPath
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import broadcast_if_few, fits_broadcast
-from halfstar.sources.scratch import materialize, scratch_path
+from halfstar.operators.digests import digest
+from halfstar.operators.joins import fits_broadcast, stack
+from halfstar.sources import files
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import MARKER
+
+SNAPSHOTS = "side_tables"
+
+_SNAPSHOT = "side string, key bigint, entry struct<version: int, row: string>"
+_WITNESS = ""  # a side with one key, which every event asks for, so that each batch tells the state's version
+
+
+class Side(NamedTuple):
+    """A ``table`` with one row per ``key``, a never-null id that events have under the same name."""
+
+    table: DataFrame
+    key: str
+
 
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 20_000
+class SideTables:
+    """The named ``sides`` of the stream whose checkpoint lies in ``folder``."""
 
+    def __init__(self, spark: SparkSession, sides: Mapping[str, Side], folder: str):
+        self._spark, self._path = spark, f"{folder}/{SNAPSHOTS}"
+        self._whole = {name: side.table for name, side in sides.items()}
+        self._large = {name: side for name, side in sides.items() if not fits_broadcast(side.table)}
+        self._version = self._current_snapshot() if sides else None
 
-class SideTable:
-    """A table with one row per ``key``, a never-null id. If it is large, it is stored once in folders by hash."""
+    def alongside(self, rows: DataFrame, events: DataFrame) -> DataFrame:
+        """The stream ``rows`` together with the side rows that the stream ``events`` asks for. Run it in update mode."""
+        if not self._whole:
+            return rows
+        keys = {_WITNESS: F.lit(0), **{name: F.col(side.key) for name, side in self._large.items()}}
+        asked = (F.struct(F.lit(name).alias("side"), key.cast("bigint").alias("key")) for name, key in keys.items())
+        snapshots = self._spark.readStream.schema(_SNAPSHOT).parquet(f"{self._path}/*")
+        both = snapshots.unionByName(events.select(F.inline(F.array(*asked))), allowMissingColumns=True)
+        state = both.groupBy("side", "key").agg(F.max("entry").alias("entry"), F.expr("bool_or(entry IS NULL) AS asked"))
+        answers = state.where("asked").selectExpr("struct(side, entry.version, entry.row) AS _answer")
+        return rows.unionByName(answers, allowMissingColumns=True)
 
-    def __init__(self, table: DataFrame, key: str):
-        self._table, self._key, self._n_buckets = table, key, 0
-        if not fits_broadcast(table):
-            self._n_buckets = min(table.count() // ROWS_PER_BUCKET + 1, MAX_BUCKETS)
-            bucketed, path = table.withColumn("_bucket", self._bucket()), scratch_path(table.sparkSession, "side")
-            bucketed.repartition("_bucket").write.partitionBy("_bucket").parquet(path)
-            self._table = table.sparkSession.read.schema(bucketed.schema).parquet(path)
+    def split(self, batch: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The rows of a stored batch of `alongside`, and of each side at least the rows that they refer to."""
+        if not self._whole:
+            return batch, {}
+        rows = batch.where("_answer IS NULL").drop("_answer")
+        answers = batch.select("_answer.*").where(F.col("version") == self._version)
+        # Spark replays a stopped batch with its old inputs, and so without a snapshot that was written since.
+        if not self._large or (answers.isEmpty() and not rows.isEmpty()):
+            return rows, self._whole
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        """At least the rows that ``batch`` refers to.
+        def answered(name: str) -> DataFrame:
+            parsed = F.from_json("row", self._whole[name].schema).alias("row")
+            return materialize(answers.where(F.col("side") == name).select(parsed).select("row.*"))
 
-        Only the folders of its keys are read. While the keys are few enough to broadcast, the rest of those folders
-        is dropped in the scan, unshuffled.
-        """
-        if not self._n_buckets:
-            return self._table
-        keys = batch.select(self._key).distinct()
-        keys_in = dict(keys.groupBy(self._bucket()).count().collect())
-        nearby = self._table.where(f"_bucket IN ({', '.join(map(str, keys_in)) or 'NULL'})").drop("_bucket")
-        return materialize(nearby.join(broadcast_if_few(keys, sum(keys_in.values())), self._key, "semi"))
+        return rows, self._whole | {name: answered(name) for name in self._large}
 
-    def _bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64(bigint({self._key})), {self._n_buckets}))")
+    def _current_snapshot(self) -> int:
+        """The number of the newest snapshot, which is written now unless it is complete and holds these tables."""
+        content = digest(**{name: side.table for name, side in self._large.items()})
+        names = [PurePosixPath(path).name for path in files.glob(self._spark, f"{self._path}/*")]
+        newest = max((int(name.partition("-")[0]) for name in names), default=0)
+        if files.glob(self._spark, f"{self._path}/{newest}-{content}/{MARKER}"):
+            return newest
+        tables = {_WITNESS: self._spark.sql("SELECT 0L AS key, '' AS row")}
+        for name, (table, key) in self._large.items():
+            tables[name] = table.select(F.col(key).cast("bigint").alias("key"), F.to_json(F.struct("*")).alias("row"))
+        folder, entry = f"{self._path}/{newest + 1}-{content}", f"struct({newest + 1} AS version, row) AS entry"
+        stack("side", tables).selectExpr("side", "key", entry).write.parquet(folder)
+        files.create_marker(self._spark, f"{folder}/{MARKER}")
+        return newest + 1

@@ -86,7 +86,7 @@ def start(
     With an interval such as ``"1 minute"`` as ``every``, it runs until it is stopped. Without, it processes
     what has arrived so far and ends.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _settings_lock, _default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 from halfstar.models.factors import MOVIE, MOVIE_AND_USER
 from halfstar.models.fitting import fit
 from halfstar.queries import streams
+from halfstar.sources import schemas
 from halfstar.sources.dataset import Dataset
 from halfstar.streaming import feed, landing
-from halfstar.streaming.side_tables import SideTable
+from halfstar.streaming.side_tables import SNAPSHOTS
 from halfstar.streaming.sinks import LiveTable
 from halfstar.streaming.sources import read_arriving_lines, read_feed
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.frames import movies_of, write_parquet
 from tests.stopping import stop_before_commit
 
 
@@ -89,7 +92,6 @@ def test_each_event_is_stored_once_across_restarts(awkward, tmp_path):
 
 def test_hot_ids_of_a_batch_are_salted_without_changing_the_result(shuffling, awkward, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
-    monkeypatch.setattr("halfstar.streaming.side_tables.ROWS_PER_BUCKET", 10)
     caplog.set_level(logging.INFO, "halfstar")
     shuffling.conf.set("spark.sql.shuffle.partitions", "8")
     data = Dataset(shuffling, awkward.folder)
@@ -97,7 +99,7 @@ def test_hot_ids_of_a_batch_are_salted_without_changing_the_result(shuffling, aw
     job = feed.keep_all(events, model, data.movies, str(tmp_path))
     job.awaitTermination()
     assert re.search("[1-9] values of movie_id are hot", caplog.text)
-    assert len(job.lastProgress["stateOperators"]) == 1
+    assert sorted(state["operatorName"] for state in job.lastProgress["stateOperators"]) == ["dedupe", "stateStoreSave"]
     for output, sql in {
         feed.EVENTS: streams.STREAM_ENRICH_FEED_SQL,
         feed.LATEST_RATINGS: streams.STREAM_LATEST_RATINGS_SQL,
@@ -108,17 +110,48 @@ def test_hot_ids_of_a_batch_are_salted_without_changing_the_result(shuffling, aw
         assert_same_rows(output.open(shuffling, str(tmp_path)).read(), run_sql(awkward.folder, sql))
 
 
-def test_a_batch_of_ten_neither_reads_nor_shuffles_the_whole_user_table(shuffling, monkeypatch):
-    monkeypatch.setattr("halfstar.streaming.side_tables.ROWS_PER_BUCKET", 500)
-    monkeypatch.setattr("halfstar.streaming.side_tables.materialize", lambda rows: rows)
-    shuffling.conf.set("spark.sql.adaptive.enabled", False)
-    users = SideTable(shuffling.range(50_000).selectExpr("id AS user_id", "-id AS effect"), "user_id")
-    found = users.rows_for(shuffling.range(10).toDF("user_id"))
-    assert sorted(found.collect()) == [(user, -user) for user in range(10)]
-    plan = found._jdf.queryExecution().executedPlan()
-    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() < 6000
-    assert "Exchange" not in plan.toString().split("FileScan")[0]
-    assert users.rows_for(shuffling.range(0).toDF("user_id")).isEmpty()
+def land_votes(folder: Path, number: int, movie_ids: list[int]) -> None:
+    """Land the ``number``-th file of a feed, with an event for each of ``movie_ids``."""
+    folder.mkdir(exist_ok=True)
+    events = [(10**6 * number + n, 1, movie, 4.0, 0, datetime.now(UTC)) for n, movie in enumerate(movie_ids)]
+    write_parquet(events, schemas.FEED, folder / f"{number}.parquet")
+
+
+def test_a_batch_of_any_size_reads_only_its_own_keys_of_a_large_table(shuffling, tmp_path):
+    movies = shuffling.range(100_000).selectExpr("id AS movie_id", "string(-id) AS title", "'Drama' AS genres")
+    for number, wanted in enumerate([[5], [*range(10)], [*range(0, 110_000, 50), *[50] * 3000]]):
+        land_votes(tmp_path / "in", number, wanted)
+        job = feed.enrich_events(read_feed(shuffling, f"{tmp_path}/in"), movies, f"{tmp_path}/out")
+        job.awaitTermination()
+        [progress] = job.recentProgress
+        [snapshots] = (source for source in progress["sources"] if SNAPSHOTS in source["description"])
+        [state] = (state for state in progress["stateOperators"] if state["operatorName"] == "stateStoreSave")
+        if number:
+            assert snapshots["numInputRows"] == 0
+            assert state["numRowsUpdated"] == len(set(wanted)) + 1
+            assert state["customMetrics"]["rocksdbGetCount"] <= 2 * state["numRowsUpdated"]
+            assert state["customMetrics"]["rocksdbTotalBytesReadThroughIterator"] == 0
+    stored = feed.EVENTS.open(shuffling, f"{tmp_path}/out").read().collect()
+    assert len(stored) == 5211
+    assert all(row.title == (str(-row.movie_id) if row.movie_id < 100_000 else None) for row in stored)
+
+
+def test_a_restart_with_another_catalogue_replaces_the_state_also_for_a_replayed_batch(shuffling, tmp_path):
+    def run(*catalog: tuple) -> None:
+        events = read_feed(shuffling, f"{tmp_path}/in")
+        feed.enrich_events(events, movies_of(shuffling, catalog), f"{tmp_path}/out").awaitTermination()
+
+    old, new = [(1, "Old", None), (2, "Withdrawn", None)], [(1, "New", None), (3, "Added", None)]
+    land_votes(tmp_path / "in", 0, [1, 2, 3])
+    run(*old)
+    land_votes(tmp_path / "in", 1, [1, 2, 3])
+    with stop_before_commit(feed.EVENTS.name), pytest.raises(StreamingQueryException):
+        run(*old)
+    land_votes(tmp_path / "in", 2, [1, 2, 3])
+    run(*new)
+    titles = [row.title for row in feed.EVENTS.open(shuffling, f"{tmp_path}/out").read().orderBy("event_id").collect()]
+    assert titles == ["Old", "Withdrawn", None] + ["New", None, "Added"] * 2
+    assert len(list(tmp_path.glob(f"out/{SNAPSHOTS}/*"))) == 2
 
 
 def test_landed_files_are_ingested_once_although_a_batch_stops_halfway(spark, tmp_path):

@@ -10,6 +10,7 @@ from halfstar.models.factors import FINAL_ORDER, GENRES, MOVIE_AND_USER, TUNING_
 from halfstar.models.fitting import Spec, fit, fit_many
 from halfstar.models.forest import LIKE_THRESHOLD, fit_like_forest
 from halfstar.models.recommend import RECOMMENDING_ORDER, recommend
+from halfstar.models.segments import Segments, segment_users
 from halfstar.models.tastes import TasteModel, fit_tastes, taste_gain
 from halfstar.models.tuning import sweep
 from halfstar.operators.histograms import genre_count_histograms
@@ -141,6 +142,13 @@ def write_taste_model(ratings: DataFrame, holdout: DataFrame, movies: DataFrame,
     return commit_together(spark, folder, drafts)
 
 
+@scratch_scope()
+def write_segments(ratings: DataFrame, movies: DataFrame, folder: str) -> Segments:
+    """Group the users by their genre tastes, and store each one's segment and each segment's size and profile."""
+    segments = segment_users(fit_tastes(ratings, movies))
+    return Segments(**write_tables(ratings.sparkSession, folder, segments._asdict()))
+
+
 @scratch_scope()
 def classify_likes(ratings: DataFrame, rows: DataFrame, movies: DataFrame, folder: str) -> DataFrame:
     """Grow a forest on ``ratings`` and store its verdict on ``rows``, with sensitivity, specificity and F1."""

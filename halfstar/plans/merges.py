@@ -14,40 +14,48 @@ from halfstar.sources.tables import Table, write_table
 
 
 def merge_catalog(target: Table, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Upsert a catalogue delivery. A delivered movie replaces both title and genres; nothing is deleted.
-
-    The stored column ``outcome`` says what this merge did to each movie: ``inserted``, ``updated`` or ``unchanged``.
-    """
+    """Validate a catalogue delivery and apply `upsert_movies` to a stored table. The first delivery starts it."""
     accepted, rejected = check_movie_lines(lines)
     write_table(rejected, quarantine)
-    delivered = last_line_per_movie(accepted)
-    old = _rows_so_far(target, like=delivered).selectExpr("movie_id", "struct(title, genres) AS old")
-    new = delivered.selectExpr("movie_id", "struct(title, genres) AS new")
+    return target.replace(upsert_movies(target.read() if target.exists() else accepted.limit(0), accepted))
+
+
+def upsert_movies(movies: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``movies`` after the ``accepted`` lines. A delivered movie replaces both title and genres; nothing is deleted.
+
+    The column ``outcome`` says what this did to each movie: ``inserted``, ``updated`` or ``unchanged``.
+    """
+    old = movies.selectExpr("movie_id", "struct(title, genres) AS old")
+    new = last_line_per_movie(accepted).selectExpr("movie_id", "struct(title, genres) AS new")
     merged = old.join(new, "movie_id", "full").selectExpr(
         "movie_id",
         "coalesce(new, old) AS kept",
         "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR new <=> old THEN 'unchanged' ELSE 'updated' END"
         " AS outcome",
     )
-    return target.replace(merged.select("movie_id", "kept.*", "outcome"))
+    return merged.select("movie_id", "kept.*", "outcome")
+
+
+def as_stored(history: DataFrame) -> DataFrame:
+    """The rated rows, marked with the ``source`` that they have in a merge."""
+    return rated(history).withColumn("source", F.lit("stored"))
 
 
 def current_ratings(history: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie, in the form that `merge_ratings` expects of its target."""
-    return _latest_per_pair(rated(history).withColumn("source", F.lit("stored")))
+    return _latest_per_pair(as_stored(history))
 
 
 def merge_ratings(target: Table, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Upsert a ratings delivery into a table of current ratings; an older rating never replaces a newer one."""
+    """Validate a ratings delivery and apply `upsert_ratings` to a stored table. The first delivery starts it."""
     accepted, rejected = check_rating_lines(lines)
     write_table(rejected, quarantine)
-    delivered = accepted.withColumn("source", F.lit("delivered"))
-    return target.replace(_latest_per_pair(_rows_so_far(target, like=delivered).unionByName(delivered)))
+    return target.replace(upsert_ratings(target.read() if target.exists() else as_stored(accepted.limit(0)), accepted))
 
 
-def _rows_so_far(target: Table, like: DataFrame) -> DataFrame:
-    """The first delivery starts the table."""
-    return target.read() if target.exists() else like.limit(0)
+def upsert_ratings(ratings: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each pair's current rating after the ``accepted`` lines; an older rating never replaces a newer one."""
+    return _latest_per_pair(ratings.unionByName(accepted.withColumn("source", F.lit("delivered"))))
 
 
 def _latest_per_pair(candidates: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.components import residual_components
 from halfstar.models.effects import EffectModel
 from halfstar.models.list_quality import evaluate_lists
 from halfstar.models.rules import liked_together_rules
 from halfstar.plans import ingest, merges, modelling
 from halfstar.plans.datasets import write_dense_core, write_nested_split, write_past_features
+from halfstar.plans.deliveries import publish_delivery
+from halfstar.plans.matrix_export import export_matrix
 from halfstar.plans.refresh import refresh_movie_effects
 from halfstar.plans.report import write_report
 from halfstar.plans.retraining import retrain_and_publish
@@ -65,6 +68,18 @@ def merge_ratings(spark: SparkSession, table: str, ratings_file: str, quarantine
     merges.merge_ratings(Table(spark, table), read_lines(spark, ratings_file), quarantine)
 
 
+def deliver(spark: SparkSession, ratings: str, movies: str, ratings_file: str, movies_file: str, output: str) -> None:
+    """Merge two delivered files into the stored tables, refit, publish new top-ten lists and count what changed."""
+    lines = read_lines(spark, ratings_file), read_lines(spark, movies_file)
+    publish_delivery(_ratings(spark, ratings), _movies(spark, movies), *lines, output).groupBy("change").count().show()
+
+
+def export(spark: SparkSession, ratings: str, output: str) -> None:
+    """Export a ratings table as a Matrix Market matrix, with dictionaries of its users and movies."""
+    matrix = export_matrix(_ratings(spark, ratings), output)
+    print(f"{matrix.folder}: {matrix.n_rows} users, {matrix.n_columns} movies, {matrix.n_cells} ratings")
+
+
 def report(spark: SparkSession, ratings: str, movies: str, output: str) -> None:
     """Store the exploration report of a ratings table."""
     write_report(_ratings(spark, ratings), _movies(spark, movies), output)["summary"].show(vertical=True)
@@ -98,6 +113,17 @@ def tastes(spark: SparkSession, ratings: str, holdout: str, movies: str, output:
     modelling.write_taste_model(*inputs, output)[modelling.RESULT].show()
 
 
+def segments(spark: SparkSession, ratings: str, movies: str, output: str) -> None:
+    """Store eight segments of users with similar genre tastes, with their sizes and taste profiles."""
+    modelling.write_segments(_ratings(spark, ratings), _movies(spark, movies), output).sizes.orderBy("segment").show()
+
+
+def components(spark: SparkSession, ratings: str, output: str) -> None:
+    """Store the ten strongest patterns that movie and user effects leave unexplained."""
+    stored = write_table(residual_components(_ratings(spark, ratings)), output)
+    stored.select("component", "singular_value", "share").distinct().orderBy("component").show()
+
+
 def score(spark: SparkSession, model: str, ratings: str, movies: str, output: str) -> None:
     """Predict a ratings table with a saved model."""
     modelling.score_batch(model, _ratings(spark, ratings), _movies(spark, movies), output)
@@ -155,12 +181,16 @@ COMMANDS = (
     past_features,
     merge_movies,
     merge_ratings,
+    deliver,
+    export,
     report,
     leaderboard,
     train,
     diagnose,
     retrain,
     tastes,
+    segments,
+    components,
     score,
     recommend,
     judge_lists,

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import validation
 from halfstar.plans import ingest, merges, refresh
 from halfstar.plans.datasets import write_feature_table, write_past_features
-from halfstar.queries.shared_sql import DELIVERED_MOVIES, RATED_AT, WELL_FORMED_RATINGS, described, held_out
+from halfstar.plans.deliveries import publish_delivery
+from halfstar.plans.matrix_export import export_matrix
+from halfstar.queries.shared_sql import (
+    DELIVERED_MOVIES,
+    RATED_AT,
+    WELL_FORMED_RATINGS,
+    described,
+    held_out,
+    top_ten_lists,
+)
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import Table
@@ -126,6 +135,41 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC
 """
 
 
+def delivery_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in each user's published top ten when the delivered files are merged and the model is refitted."""
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "published")
+    return publish_delivery(data.ratings, data.movies, data.rating_lines, data.movie_lines, folder)
+
+
+_CURRENT_RATINGS_SQL = """
+FROM ratings WHERE rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC NULLS LAST, rating DESC) = 1
+"""
+
+DELIVERY_TO_RECOMMENDATIONS_SQL = f"""
+WITH current_ratings AS ({_CURRENT_RATINGS_SQL}),
+merged_ratings AS ({MERGE_RATING_DELIVERY_SQL}),
+merged_movies AS ({MERGE_MOVIE_CATALOG_SQL})
+SELECT user_id, movie_id, o.place AS old_place, n.place AS new_place, n.pred,
+       CASE WHEN o.place IS NULL THEN 'added' WHEN n.place IS NULL THEN 'dropped'
+            WHEN o.place = n.place THEN 'kept' ELSE 'moved' END AS change
+FROM ({top_ten_lists("current_ratings")}) o
+FULL JOIN ({top_ten_lists("merged_ratings", "merged_movies")}) n USING (user_id, movie_id)
+"""
+
+
+def export_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the exported user-by-movie matrix, read back through its dictionaries."""
+    return export_matrix(Dataset(spark, data_dir).ratings, scratch_path(spark, "matrix")).with_ids()
+
+
+EXPORT_RATING_MATRIX_SQL = f"""
+SELECT dense_rank() OVER (ORDER BY user_id) AS row_no, dense_rank() OVER (ORDER BY movie_id) AS col_no,
+       user_id, movie_id, rating
+FROM ({_CURRENT_RATINGS_SQL})
+"""
+
+
 def refresh_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunk movie effects after merging the feed, month by month, into stored totals of the history."""
     data = Dataset(spark, data_dir)

@@ -79,6 +79,21 @@ def fitted(
     return with_effects(f"(FROM {described(both, movies)}, ({lams}))", factors)
 
 
+def top_ten_lists(ratings: str = "ratings", movies: str = "movies") -> str:
+    """A query for each user's ten best unrated movies, which pairs every user with every movie."""
+    return f"""
+    WITH fit AS (FROM {fitted(YEAR_FIRST_FACTORS[:4], train=ratings, movies=movies)} WHERE is_train),
+    users AS (SELECT user_id, min(mu + user_id_effect) AS baseline FROM fit GROUP BY user_id),
+    candidates AS (
+        SELECT movie_id, min(movie_id_effect + release_year_effect + genres_effect) AS appeal
+        FROM fit SEMI JOIN {movies} USING (movie_id) GROUP BY movie_id
+    )
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(appeal, 9) DESC, movie_id)::INTEGER AS place,
+           movie_id, baseline + appeal AS pred
+    FROM (FROM users, candidates) ANTI JOIN fit USING (user_id, movie_id) QUALIFY place <= 10
+    """
+
+
 def rmse(pred: str = "pred") -> str:
     """The root mean squared error of ``pred``."""
     return f"sqrt(avg(({pred} - rating) ** 2))"

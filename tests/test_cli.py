@@ -52,3 +52,14 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     assert "lambda_sweep" in capsys.readouterr().out
+
+
+def test_a_delivery_feeds_the_export_the_segments_and_the_components(small, tmp_path, capsys):
+    main(["deliver", *map(small.path, ("ratings", "movies", "rating_lines", "movie_lines")), str(tmp_path)])
+    assert "added" in capsys.readouterr().out
+    main(["export", f"{tmp_path}/ratings", f"{tmp_path}/matrix"])
+    assert f"{read_table(small.spark, f'{tmp_path}/ratings').count()} ratings" in capsys.readouterr().out
+    main(["segments", f"{tmp_path}/ratings", f"{tmp_path}/movies", f"{tmp_path}/segments"])
+    assert "n_users" in capsys.readouterr().out
+    main(["components", f"{tmp_path}/ratings", f"{tmp_path}/components"])
+    assert "singular_value" in capsys.readouterr().out

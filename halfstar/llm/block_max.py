@@ -1,6 +1,6 @@
 """Exact top-k search of sparse vectors in a block-max inverted index (Ding and Suel, 2011), many queries at a time.
 
-The private constants choose layouts and batch sizes. They move the speed of a search, never its result.
+The constants choose layouts and batch sizes. They move the speed of a search, never its result.
 """
 
 from itertools import pairwise
@@ -11,10 +11,11 @@ import numpy as np
 from halfstar.llm.arrays import Sparse, first_per_row, owners, row_positions, slices_by_size
 
 BLOCK_VECTORS = 64
-FULL_LISTS = 512
+FULL_LISTS = 384
 
-_FAINT_SHARE = 1e-4  # of all squared weights
-_QUERIES_AT_ONCE = 256
+_FAINT_SHARE = 2e-4  # of all squared weights
+_FAINT_GROUPS = 512  # a power of two
+_QUERIES_AT_ONCE = 400
 _POSTINGS_AT_ONCE = 1 << 20
 _DECIMALS = 12
 
@@ -35,8 +36,9 @@ class BlockMaxIndex:
     `FULL_LISTS` longest lists are stored with their zeros, so that one matrix product serves all who open a block.
 
     The faintest terms would make up most postings and hardly any of a product, so they get no lists. Their part of a
-    product is at most the product of their lengths in both vectors, which is added to every bound. Each vector that
-    may then be among the best is multiplied in full.
+    product is at most the product of their lengths in both vectors, which is added to every bound. A vector that may
+    then be among the best is bounded again, by its lengths in many small groups of those terms, and if it still
+    contends it is multiplied in full.
     """
 
     def __init__(self, vectors: Sparse, n_terms: int, ids: np.ndarray | None = None):
@@ -44,9 +46,10 @@ class BlockMaxIndex:
         self._vectors, self._ids = vectors, np.arange(n_vectors) if ids is None else ids
         self._n_blocks = n_vectors // BLOCK_VECTORS + 1
         self._is_faint = _faint_terms(vectors, n_terms)
-        self._faint_lengths = np.zeros((self._n_blocks, BLOCK_VECTORS))
+        self._faint_parts = np.zeros((self._n_blocks * BLOCK_VECTORS, _FAINT_GROUPS), np.float32)
         for part in slices_by_size(np.diff(vectors.offsets), _POSTINGS_AT_ONCE):
-            self._faint_lengths.flat[part] = self._faint_lengths_of(vectors.rows(part.start, part.stop))
+            self._faint_parts[part] = self._faint_parts_of(vectors.rows(part.start, part.stop))
+        self._faint_lengths = np.linalg.norm(self._faint_parts, axis=1).reshape(-1, BLOCK_VECTORS)
 
         listed = _only(vectors, ~self._is_faint)
         longest = np.argsort(-np.bincount(listed.columns, minlength=n_terms), kind="stable")[:FULL_LISTS]
@@ -88,7 +91,8 @@ class BlockMaxIndex:
         Blocks are opened in growing rounds, those with the best mean product first. A product without its faint terms
         is too low, so the ``k``-th largest of those is a floor that the best must reach.
         """
-        listed, faint = _only(queries, ~self._is_faint), self._faint_lengths_of(queries)
+        listed, faint_parts = _only(queries, ~self._is_faint), self._faint_parts_of(queries)
+        faint = np.linalg.norm(faint_parts, axis=1)
         full, cells = self._full_part(listed, len(faint)), self._cells(_only(listed, self._is_sparse))
         leeway = np.outer(self._faint_lengths.max(axis=1), faint)
         bounds = np.bincount(cells.meetings, cells.weights * self._largest_in_cell.take(cells.numbers), leeway.size)
@@ -110,6 +114,9 @@ class BlockMaxIndex:
             kept = np.flatnonzero(high > floor[query])
             query, vector, low, high = query[kept], vector[kept], low[kept], high[kept]
         order = np.argsort(query, kind="stable")
+        for own_parts, pairs in zip(faint_parts, np.split(order, np.bincount(query).cumsum())):
+            high[pairs] = low[pairs] + self._faint_parts[vector[pairs]] @ own_parts
+        order = order[(high > floor[query])[order]]
         return query[order], vector[order]
 
     def _products(self, opened: np.ndarray, full: np.ndarray, cells: _Cells) -> np.ndarray:
@@ -152,9 +159,12 @@ class BlockMaxIndex:
         matrix[owners(offsets), self._full_list_of_term[terms]] = weights
         return matrix
 
-    def _faint_lengths_of(self, vectors: Sparse) -> np.ndarray:
+    def _faint_parts_of(self, vectors: Sparse) -> np.ndarray:
+        """Each vector's length in each group of faint terms, raised by more than single precision can lose."""
         squares = np.square(vectors.values) * self._is_faint.take(vectors.columns)
-        return np.sqrt(np.bincount(owners(vectors.offsets), squares, len(vectors.offsets) - 1))
+        groups = owners(vectors.offsets) * _FAINT_GROUPS + (vectors.columns & (_FAINT_GROUPS - 1))
+        sums = np.bincount(groups, squares, (len(vectors.offsets) - 1) * _FAINT_GROUPS)
+        return (1.0001 * np.sqrt(sums)).astype(np.float32).reshape(-1, _FAINT_GROUPS)
 
 
 def _only(vectors: Sparse, is_wanted: np.ndarray) -> Sparse:

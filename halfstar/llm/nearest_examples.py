@@ -26,9 +26,11 @@ from halfstar.sources.scratch import materialize
 
 SHARD_BYTES = 256 << 20
 
+_CHUNK_BYTES = 512 << 10  # small enough for the working arrays to be reused
+_EXAMPLES_PER_BAND = 1024
 _WEIGHT_BYTES = 12  # for a term of an example
 _TERM_BYTES = 60  # for a term of the vocabulary
-_VECTORS = "doc_id long, toxic_share double, n_labels long, norm double, n_terms long, packed binary"
+_VECTORS = "doc_id long, toxic_share double, n_labels long, norm double, heaviest long, n_terms long, packed binary"
 _FOUND = "squares double, best array<struct<remoteness: double, doc_id: long, toxic_share: double, n_labels: long>>"
 
 
@@ -45,15 +47,15 @@ class ExampleIndex:
         An example has a ``number`` from 0, ``doc_id``, ``text``, ``n_labels`` and the ``toxic_share`` of those.
         """
         vocabulary, n_terms = weigh_terms(examples)
-        parts, n_texts = _parts(examples, n_terms), texts.count()
+        parts = _parts(examples, n_terms)
         if len(parts) == 1:
-            return cls((_build_shard(examples, vocabulary.withColumn("is_owned", F.lit(True)), texts, n_texts),))
+            return cls((_build_shard(examples, vocabulary.withColumn("is_owned", F.lit(True)), texts, is_first=True),))
         shards, earlier = [], vocabulary.select("term").limit(0)
         for part in parts:
             members = examples.where(F.col("number").between(part.start, part.stop - 1))
             used = materialize(members.mapInArrow(_terms_used, "term long").distinct())
             own = vocabulary.join(used, "term").join(earlier.distinct().selectExpr("*", "1 AS met"), "term", "left")
-            shards.append(_build_shard(members, own.withColumn("is_owned", F.isnull("met")), texts, n_texts))
+            shards.append(_build_shard(members, own.withColumn("is_owned", F.isnull("met")), texts, not shards))
             earlier = earlier.union(used)
         return cls(tuple(shards))
 
@@ -108,24 +110,25 @@ def _parts(examples: DataFrame, n_terms: int) -> list[slice]:
     return slices_by_size(sizes, max(if_all_are_new, (SHARD_BYTES - n_terms * _TERM_BYTES) // _WEIGHT_BYTES))
 
 
-def _build_shard(examples: DataFrame, vocabulary: DataFrame, texts: DataFrame, n_texts: int) -> Broadcast:
-    """Common terms get neighbouring numbers and like examples neighbouring places, which speeds up the search."""
+def _build_shard(examples: DataFrame, vocabulary: DataFrame, texts: DataFrame, is_first: bool) -> Broadcast:
+    """Common terms get neighbouring numbers, and examples alike in norm and heaviest term share blocks, for speed."""
     context = examples.sparkSession.sparkContext
     known = vocabulary.select("term", "relevance", "is_owned", "count").toArrow()
     order = np.lexsort((known["term"].to_numpy(), -known["count"].to_numpy()))
-    for_any_word = {"term": ANY_WORD, "relevance": 1.0, "is_owned": True}
+    for_any_word = {"term": ANY_WORD, "relevance": 1.0, "is_owned": is_first}
     terms, relevance, is_owned = (np.append(own, known[name].to_numpy()[order]) for name, own in for_any_word.items())
 
     count = partial(_document_frequencies, context.broadcast(TermSpace(terms, relevance)))
     counted = texts.select("text").mapInArrow(count, "term int, n long").groupBy("term").sum("n").toArrow()
     frequencies = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), len(terms))
-    space = TermSpace(terms, relevance * (1 + np.log((1 + n_texts) / (1 + frequencies))))
+    space = TermSpace(terms, relevance * (1 + np.log((1 + texts.count()) / (1 + frequencies))))
     vectors = examples.mapInArrow(partial(_vectorize, context.broadcast(space)), _VECTORS).toArrow()
-    return context.broadcast(_Shard(space, is_owned, vectors.sort_by([("norm", "ascending"), ("doc_id", "ascending")])))
+    bands = vectors["norm"].to_numpy().argsort().argsort() // _EXAMPLES_PER_BAND
+    return context.broadcast(_Shard(space, is_owned, vectors.take(np.lexsort((vectors["heaviest"].to_numpy(), bands)))))
 
 
 def _search(shard: Broadcast, k: int) -> Column:
-    return map_texts(lambda texts: shard.value.search(texts, k), _FOUND)
+    return map_texts(lambda texts: shard.value.search(texts, k), _FOUND, _CHUNK_BYTES)
 
 
 def _merged(rows: DataFrame, earlier: DataFrame | None, k: int) -> DataFrame:
@@ -133,8 +136,8 @@ def _merged(rows: DataFrame, earlier: DataFrame | None, k: int) -> DataFrame:
     if earlier is None:
         return rows
     best = f"slice(sort_array(concat(earlier.best, found.best)), 1, {k}) AS best"
-    rows = join_measured(rows, earlier, *ROW_KEY, extra_bytes=48 * k)
-    return rows.withColumn("found", F.expr(f"struct(earlier.squares + found.squares AS squares, {best})")).drop("earlier")
+    both = F.expr(f"struct(earlier.squares + found.squares AS squares, {best})")
+    return join_measured(rows, earlier, *ROW_KEY, extra_bytes=48 * k).withColumn("found", both).drop("earlier")
 
 
 def _terms_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,22 +147,28 @@ def _terms_used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _document_frequencies(space: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frequencies = np.zeros(len(space.value.terms), np.int64)
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         np.add.at(frequencies, space.value.counts(utf8(chunk["text"])).columns, 1)
     yield pa.record_batch({"term": np.flatnonzero(frequencies).astype(np.int32), "n": frequencies[frequencies > 0]})
 
 
 def _vectorize(space: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         counts = space.value.counts(utf8(chunk["text"]))
+        weights = space.value.weights(counts)
         vectors = {
-            "norm": np.sqrt(_squared_lengths(space.value.weights(counts))),
+            "norm": np.sqrt(_squared_lengths(weights)),
+            "heaviest": [_heaviest_term(weights.rows(row, row + 1)) for row in range(len(chunk))],
             "n_terms": np.diff(counts.offsets),
             "packed": [_pack(counts.rows(row, row + 1)) for row in range(len(chunk))],
         }
         yield pa.record_batch({name: chunk[name] for name in ("doc_id", "toxic_share", "n_labels")} | vectors)
 
 
+def _heaviest_term(vector: Sparse) -> int:
+    return int(vector.columns[1:][vector.values[1:].argmax()]) if len(vector.columns) > 1 else ANY_WORD
+
+
 def _squared_lengths(vectors: Sparse) -> np.ndarray:
     return np.bincount(owners(vectors.offsets), np.square(vectors.values), len(vectors.offsets) - 1).astype(float)
 

@@ -29,7 +29,7 @@ _SAME_POINT = 1e-10
 
 @dataclass(frozen=True)
 class Clusters:
-    """A point belongs to the group of the nearest of ``sites``. The groups have these ``sizes`` and mean ``centres``."""
+    """A point is in the group of the nearest of ``sites``. The groups have these ``sizes`` and mean ``centres``."""
 
     sites: np.ndarray
     centres: np.ndarray
@@ -104,7 +104,8 @@ def _partial_tally(
 def _assign(sites: np.ndarray, centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, points in _blocks(batches, centres.shape[1]):
         groups = _squared_distances(points, sites).argmin(axis=1).astype(np.int32)
-        yield pa.record_batch({"id": ids, "group": groups, "distance": np.linalg.norm(points - centres[groups], axis=1)})
+        distances = np.linalg.norm(points - centres[groups], axis=1)
+        yield pa.record_batch({"id": ids, "group": groups, "distance": distances})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], n_dimensions: int) -> Iterator[tuple[pa.Array, np.ndarray]]:

@@ -44,14 +44,14 @@ class SideTables:
         self._version = self._current_snapshot() if sides else None
 
     def alongside(self, rows: DataFrame, events: DataFrame) -> DataFrame:
-        """The stream ``rows`` together with the side rows that the stream ``events`` asks for. Run it in update mode."""
+        """The stream ``rows``, with the side rows that the stream ``events`` asks for. Run it in update mode."""
         if not self._whole:
             return rows
         keys = {_WITNESS: F.lit(0), **{name: F.col(side.key) for name, side in self._large.items()}}
         asked = (F.struct(F.lit(name).alias("side"), key.cast("bigint").alias("key")) for name, key in keys.items())
         snapshots = self._spark.readStream.schema(_SNAPSHOT).parquet(f"{self._path}/*")
         both = snapshots.unionByName(events.select(F.inline(F.array(*asked))), allowMissingColumns=True)
-        state = both.groupBy("side", "key").agg(F.max("entry").alias("entry"), F.expr("bool_or(entry IS NULL) AS asked"))
+        state = both.groupBy("side", "key").agg(F.expr("max(entry) AS entry"), F.expr("any(entry IS NULL) AS asked"))
         answers = state.where("asked").selectExpr("struct(side, entry.version, entry.row) AS _answer")
         return rows.unionByName(answers, allowMissingColumns=True)
 

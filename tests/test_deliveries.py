@@ -49,7 +49,8 @@ def test_a_delivery_is_merged_refitted_and_published_once(spark, stored, deliver
 
 def test_a_stop_leaves_the_old_lists_whole(spark, stored, delivery, tmp_path):
     nothing = lines_of(spark, [])
-    assert rows_of(publish_delivery(*stored, nothing, nothing, str(tmp_path)).groupBy("change").count()) == [("kept", 3)]
+    unchanged = publish_delivery(*stored, nothing, nothing, str(tmp_path))
+    assert rows_of(unchanged.groupBy("change").count()) == [("kept", 3)]
 
     def published() -> list:
         tables = [rows_of(read_table(spark, f"{tmp_path}/{name}")) for name in (LISTS, CHANGES, "ratings")]

@@ -49,7 +49,7 @@ def test_matrices_that_are_narrow_of_low_rank_or_with_equal_values(spark, n_colu
     generator = np.random.default_rng(0)
     left, right = (np.linalg.qr(generator.normal(size=(n, len(spectrum)))).Q for n in (50, n_columns))
     matrix = left * spectrum @ right.T
-    cells = local_table(spark, [(*cell, value) for cell, value in np.ndenumerate(matrix)], "i long, j long, value double")
+    cells = local_table(spark, [(*at, value) for at, value in np.ndenumerate(matrix)], "i long, j long, value double")
     values, columns = leading_singular_vectors(cells, "i", "j", 10)
     assert_leading(matrix, values, np.array([loadings for _, loadings in rows_of(columns, "j")]))
 
@@ -58,7 +58,7 @@ def test_matrices_that_are_narrow_of_low_rank_or_with_equal_values(spark, n_colu
 def test_segments_are_tight_settled_and_repeatable(request, shuffling, tables, tmp_path):
     data = request.getfixturevalue(tables)
     rows = with_residuals(data)
-    by_genre = rows.dropna(subset="genres").assign(genre=lambda own: own.genres.str.split("|").map(set)).explode("genre")
+    by_genre = rows.assign(genre=rows.genres.str.split("|").map(set, na_action="ignore")).explode("genre")
     sums = by_genre.groupby(["user_id", "genre"]).residual
     tastes = (sums.sum() / (sums.count() + 5)).unstack().reindex(np.unique(rows.user_id)).fillna(0)
 

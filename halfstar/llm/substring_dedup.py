@@ -56,6 +56,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
         raise ValueError(f"A window needs at least one word, not {window_words}")
     matches = _matches(texts_of(docs), window_words)
     spans = matches.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.withColumn("spans", F.arrow_udf(lambda rows: pa.array(merged_rows(rows), SPANS), SPANS_DDL)("spans"))
     cut = F.arrow_udf(_cut_out, f"text string, n_words long, n_removed long, spans {SPANS_DDL}").asNondeterministic()
 
     def treat(rows: DataFrame) -> DataFrame:
@@ -94,16 +95,14 @@ def _matches(texts: DataFrame, window_words: int) -> DataFrame:
     passages = materialize(suspected_passages(texts, window_words).withColumn("passage", F.xxhash64("text")))
     distinct = passages.groupBy("passage", "text", "n_words")
     distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id")))
-    copied = distinct.where("doc_id < last_id").selectExpr("passage", "passage AS source")
-    sources = materialize(earlier_sources(distinct, window_words).union(copied))
+    sources = materialize(earlier_sources(distinct, window_words))
 
-    reference = distinct.join(sources.selectExpr("source AS passage").distinct(), "passage", "semi")
+    needed = distinct.where("doc_id < last_id").select("passage").union(sources.select("source")).distinct()
+    reference = distinct.join(materialize(needed), "passage", "semi")
     n_shards = (reference.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS + 1
     reference = reference.select("doc_id", "n_words", "text", F.pmod("passage", F.lit(n_shards)).alias("shard"))
 
-    routes = sources.groupBy("passage").agg(F.collect_set(F.pmod("source", F.lit(n_shards))).alias("shards"))
-    routed = join_measured(passages, routes, "passage", how="inner", extra_bytes=8 * F.size("shards"))
-    routed = routed.select(*ROW_KEY, "start", "n_words", "text", F.explode("shards").alias("shard"))
+    routed = _routed(passages, distinct.select("passage", "doc_id"), sources, n_shards)
     loads = materialize(routed.groupBy("shard").agg(F.sum("n_words").alias("n_streamed")))
     busiest = _busiest_shards(loads, reference)
     is_busy = F.col("shard").isin(busiest)
@@ -113,6 +112,15 @@ def _matches(texts: DataFrame, window_words: int) -> DataFrame:
     return matches.union(_stream_by_shard(routed.where(~is_busy), reference.where(~is_busy), loads, window_words))
 
 
+def _routed(passages: DataFrame, first_holders: DataFrame, sources: DataFrame, n_shards: int) -> DataFrame:
+    """Each passage once per ``shard`` that it must try: its sources' for its first holder, and its own for a copy."""
+    routes = first_holders.join(sources, "passage", "left").groupBy("passage", "doc_id")
+    routes = routes.agg(F.collect_set(F.pmod("source", F.lit(n_shards))).alias("shards"))
+    shards = F.coalesce("shards", F.array(F.pmod("passage", F.lit(n_shards))))
+    routed = join_measured(passages, routes, "passage", "doc_id", extra_bytes=8 * F.size("shards"))
+    return routed.select(*ROW_KEY, "start", "n_words", "text", F.explode(shards).alias("shard"))
+
+
 def _busiest_shards(loads: DataFrame, reference: DataFrame) -> list[int]:
     """The shards with the most words to stream whose automata cannot exceed `MAX_BROADCAST_AUTOMATA_BYTES` together."""
     at_most = F.sum(F.col("n_words") * _MOST_BYTES_PER_WORD + F.length("text")).alias("size")

@@ -149,12 +149,13 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY epoch_s DESC
 DELIVERY_TO_RECOMMENDATIONS_SQL = f"""
 WITH current_ratings AS ({_CURRENT_RATINGS_SQL}),
 merged_ratings AS ({MERGE_RATING_DELIVERY_SQL}),
-merged_movies AS ({MERGE_MOVIE_CATALOG_SQL})
+merged_movies AS ({MERGE_MOVIE_CATALOG_SQL}),
+old_lists AS ({top_ten_lists("current_ratings")}),
+new_lists AS ({top_ten_lists("merged_ratings", "merged_movies")})
 SELECT user_id, movie_id, o.place AS old_place, n.place AS new_place, n.pred,
        CASE WHEN o.place IS NULL THEN 'added' WHEN n.place IS NULL THEN 'dropped'
             WHEN o.place = n.place THEN 'kept' ELSE 'moved' END AS change
-FROM ({top_ten_lists("current_ratings")}) o
-FULL JOIN ({top_ten_lists("merged_ratings", "merged_movies")}) n USING (user_id, movie_id)
+FROM old_lists o FULL JOIN new_lists n USING (user_id, movie_id)
 """
 
 

@@ -3,12 +3,13 @@
 The constants choose layouts and batch sizes. They move the speed of a search, never its result.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.llm.arrays import Sparse, first_per_row, owners, row_positions, slices_by_size
+from halfstar.llm.arrays import Sparse, first_per_row, offsets_of, owners, row_positions, slices_by_size
 
 BLOCK_VECTORS = 64
 FULL_LISTS = 384
@@ -16,10 +17,26 @@ FULL_LISTS = 384
 _FAINT_SHARE = 2e-4  # of all squared weights
 _FAINT_GROUPS = 512  # a power of two
 _QUERIES_AT_ONCE = 400
-_POSTINGS_AT_ONCE = 1 << 20
+_POSTINGS_AT_ONCE = 1 << 18
 _DECIMALS = 12
 
 
+class FactoredVectors(NamedTuple):
+    """Sparse vectors in half the usual memory: a weight is its code's level times a scale of its term and vector."""
+
+    codes: Sparse
+    levels: np.ndarray
+    term_scales: np.ndarray
+    vector_scales: np.ndarray
+
+    def in_parts(self) -> Iterator[tuple[slice, Sparse]]:
+        """Ranges of the vectors, with their weights multiplied out."""
+        for part in slices_by_size(np.diff(self.codes.offsets), _POSTINGS_AT_ONCE):
+            terms, codes, offsets = self.codes.rows(part.start, part.stop)
+            scales = self.term_scales.take(terms) * self.vector_scales[part].repeat(np.diff(offsets))
+            yield part, Sparse(terms, self.levels.take(codes) * scales, offsets)
+
+
 class _Cells(NamedTuple):
     """Blocks of posting lists that some queries touch, each with a query's weight and its meeting with the block."""
 
@@ -41,17 +58,20 @@ class BlockMaxIndex:
     contends it is multiplied in full.
     """
 
-    def __init__(self, vectors: Sparse, n_terms: int, ids: np.ndarray | None = None):
-        n_vectors = len(vectors.offsets) - 1
+    def __init__(self, vectors: FactoredVectors, ids: np.ndarray | None = None):
+        n_vectors, n_terms = len(vectors.vector_scales), len(vectors.term_scales)
         self._vectors, self._ids = vectors, np.arange(n_vectors) if ids is None else ids
-        self._n_blocks = n_vectors // BLOCK_VECTORS + 1
-        self._is_faint = _faint_terms(vectors, n_terms)
+        self._n_blocks, self._is_faint = n_vectors // BLOCK_VECTORS + 1, _faint_terms(vectors)
         self._faint_parts = np.zeros((self._n_blocks * BLOCK_VECTORS, _FAINT_GROUPS), np.float32)
-        for part in slices_by_size(np.diff(vectors.offsets), _POSTINGS_AT_ONCE):
-            self._faint_parts[part] = self._faint_parts_of(vectors.rows(part.start, part.stop))
-        self._faint_lengths = np.linalg.norm(self._faint_parts, axis=1).reshape(-1, BLOCK_VECTORS)
-
-        listed = _only(vectors, ~self._is_faint)
+        self._faint_lengths, strong = np.zeros((self._n_blocks, BLOCK_VECTORS)), []
+        for part, some in vectors.in_parts():
+            self._faint_parts[part] = self._faint_parts_of(some)
+            self._faint_lengths.flat[part] = np.linalg.norm(self._faint_parts[part], axis=1)
+            terms, weights, offsets = _only(some, ~self._is_faint)
+            strong.append((terms, weights, np.diff(offsets)))
+
+        terms, weights, lengths = map(np.concatenate, zip(*strong))
+        listed = Sparse(terms, weights, offsets_of(lengths))
         longest = np.argsort(-np.bincount(listed.columns, minlength=n_terms), kind="stable")[:FULL_LISTS]
         self._full_list_of_term, self._n_full = np.full(n_terms, -1, np.int16), len(longest)
         self._full_list_of_term[longest] = np.arange(len(longest))
@@ -128,7 +148,7 @@ class BlockMaxIndex:
             np.matmul(askers, self._full[block].T, out=products[first : first + len(askers)])
             first += len(askers)
         inside = np.flatnonzero(opened.take(cells.meetings))
-        for some in np.array_split(inside, len(inside) * BLOCK_VECTORS // (4 * _POSTINGS_AT_ONCE) + 1):
+        for some in np.array_split(inside, len(inside) * BLOCK_VECTORS // (16 * _POSTINGS_AT_ONCE) + 1):
             postings, lengths = row_positions(self._postings_of_cell, cells.numbers[some])
             places = (slots[cells.meetings[some]] * BLOCK_VECTORS).repeat(lengths) + self._places.take(postings)
             np.add.at(products.ravel(), places, cells.weights[some].repeat(lengths) * self._weights.take(postings))
@@ -136,17 +156,18 @@ class BlockMaxIndex:
 
     def _whole_products(self, queries: Sparse, query: np.ndarray, vector: np.ndarray, spread: np.ndarray) -> np.ndarray:
         """The product of each pair. A query is written out in ``spread``, which is zero before and after."""
-        products, (terms, weights, offsets) = np.zeros(len(query)), self._vectors
+        (terms, codes, offsets), levels, term_scales, vector_scales = self._vectors
+        products, scaled = np.zeros(len(query)), queries.values * term_scales.take(queries.columns)
         pairs = pairwise(np.searchsorted(query, np.arange(len(queries.offsets))).tolist())
         for (start, end), (first, last) in zip(pairwise(queries.offsets.tolist()), pairs):
-            spread[queries.columns[start:end]] = queries.values[start:end]
+            spread[queries.columns[start:end]] = scaled[start:end]
             for part in range(first, last, BLOCK_VECTORS):
                 some = slice(part, min(part + BLOCK_VECTORS, last))
                 postings, lengths = row_positions(offsets, vector[some])
-                parts = spread.take(terms.take(postings)) * weights.take(postings)
+                parts = spread.take(terms.take(postings)) * levels.take(codes.take(postings))
                 products[some] = np.add.reduceat(parts, lengths.cumsum() - lengths)
             spread[queries.columns[start:end]] = 0
-        return products
+        return products * vector_scales[vector]
 
     def _cells(self, queries: Sparse) -> _Cells:
         numbers, lengths = row_positions(self._cells_of_term, queries.columns)
@@ -180,13 +201,12 @@ def _kth_largest(rows: np.ndarray, values: np.ndarray, k: int, n_rows: int) -> n
     return kth
 
 
-def _faint_terms(vectors: Sparse, n_terms: int) -> np.ndarray:
+def _faint_terms(vectors: FactoredVectors) -> np.ndarray:
     """Marks the terms with the least squared weight per posting, up to `_FAINT_SHARE` of the total."""
-    squares, n_postings = np.zeros((2, n_terms))
-    for start in range(0, len(vectors.columns), _POSTINGS_AT_ONCE):
-        part = slice(start, start + _POSTINGS_AT_ONCE)
-        squares += np.bincount(vectors.columns[part], vectors.values[part] ** 2, n_terms)
-        n_postings += np.bincount(vectors.columns[part], minlength=n_terms)
-    order, faint = np.argsort(squares / np.maximum(n_postings, 1), kind="stable"), np.zeros(n_terms, bool)
+    squares, n_postings = np.zeros((2, len(vectors.term_scales)))
+    for _, (terms, weights, _) in vectors.in_parts():
+        np.add.at(squares, terms, np.square(weights))
+        np.add.at(n_postings, terms, 1.0)
+    order, faint = np.argsort(squares / np.maximum(n_postings, 1), kind="stable"), np.zeros(len(squares), bool)
     faint[order] = np.cumsum(squares[order]) <= _FAINT_SHARE * squares.sum()
     return faint

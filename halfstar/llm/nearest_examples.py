@@ -18,17 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Sparse, list_array, map_texts, offsets_of, owners, slices_by_size, text_chunks, utf8
-from halfstar.llm.block_max import BlockMaxIndex
+from halfstar.llm.block_max import BlockMaxIndex, FactoredVectors
 from halfstar.llm.corpus import ROW_KEY, join_measured
 from halfstar.llm.term_relevance import weigh_terms
 from halfstar.llm.terms import ANY_WORD, TermSpace, count_all_terms
 from halfstar.sources.scratch import materialize
 
-SHARD_BYTES = 256 << 20
+SHARD_BYTES = 384 << 20
 
 _CHUNK_BYTES = 512 << 10  # small enough for the working arrays to be reused
 _EXAMPLES_PER_BAND = 1024
-_WEIGHT_BYTES = 12  # for a term of an example
+_EXAMPLE_BYTES = 5200
+_WEIGHT_BYTES = 10  # for a term of an example
 _TERM_BYTES = 60  # for a term of the vocabulary
 _VECTORS = "doc_id long, toxic_share double, n_labels long, norm double, heaviest long, n_terms long, packed binary"
 _FOUND = "squares double, best array<struct<remoteness: double, doc_id: long, toxic_share: double, n_labels: long>>"
@@ -94,20 +95,31 @@ class _Shard:
 
     @cached_property
     def _index(self) -> BlockMaxIndex:
+        return BlockMaxIndex(self._vectors(), self.examples["doc_id"].to_numpy())
+
+    def _vectors(self) -> FactoredVectors:
+        """The examples' `TermSpace.weights`, brought to length one. Only an example without words has a norm below 1."""
         offsets = offsets_of(self.examples["n_terms"].to_numpy())
-        vectors = Sparse(np.empty(offsets[-1], np.int32), np.empty(offsets[-1]), offsets)
-        for (start, end), packed, norm in zip(pairwise(offsets), self.examples["packed"], self.examples["norm"]):
-            terms, weights, _ = self.space.weights(_unpack(packed.as_py()))
-            vectors.columns[start:end], vectors.values[start:end] = terms, weights / norm.as_py()
-        return BlockMaxIndex(vectors, len(self.space.terms), self.examples["doc_id"].to_numpy())
+        terms, counts = np.empty(offsets[-1], np.int32), np.ones(offsets[-1] + 1, np.int32)
+        for (start, end), packed in zip(pairwise(offsets), self.examples["packed"]):
+            terms[start:end], counts[start:end] = _unpack(packed.as_py())
+        distinct = pa.array(counts).unique().to_numpy()
+        code_of_count = np.zeros(distinct.max() + 1, np.min_scalar_type(len(distinct)))
+        code_of_count[distinct] = np.arange(len(distinct))
+        n_words = counts[offsets[:-1]]
+        lengths = np.sqrt(n_words) * np.maximum(self.examples["norm"].to_numpy(), 1)
+        codes = Sparse(terms, code_of_count[counts[:-1]], offsets)
+        return FactoredVectors(codes, np.sqrt(distinct), self.space.scale, 1 / lengths)
 
 
 def _parts(examples: DataFrame, n_terms: int) -> list[slice]:
     """Ranges of example numbers that fit a shard but for their last example, however many of the terms they use."""
     size = map_texts(lambda texts: pa.array(np.diff(count_all_terms(texts)[1].offsets)), "long")
     sizes = examples.select("number", size.alias("size")).toArrow().sort_by("number")["size"].to_numpy()
-    if_all_are_new = SHARD_BYTES // (_WEIGHT_BYTES + _TERM_BYTES)
-    return slices_by_size(sizes, max(if_all_are_new, (SHARD_BYTES - n_terms * _TERM_BYTES) // _WEIGHT_BYTES))
+    own_bytes = _EXAMPLE_BYTES + sizes * _WEIGHT_BYTES
+    if n_terms * _TERM_BYTES <= SHARD_BYTES // 2:
+        return slices_by_size(own_bytes, SHARD_BYTES - n_terms * _TERM_BYTES)
+    return slices_by_size(own_bytes + sizes * _TERM_BYTES, SHARD_BYTES)
 
 
 def _build_shard(examples: DataFrame, vocabulary: DataFrame, texts: DataFrame, is_first: bool) -> Broadcast:
@@ -177,6 +189,6 @@ def _pack(counts: Sparse) -> bytes:
     return zlib.compress(np.array([np.diff(counts.columns, prepend=0), counts.values], "<i4").tobytes(), level=1)
 
 
-def _unpack(packed: bytes) -> Sparse:
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     gaps, counts = np.frombuffer(zlib.decompress(packed), "<i4").reshape(2, -1)
-    return Sparse(gaps.cumsum(), counts, np.array([0, len(counts)]))
+    return gaps.cumsum(), counts

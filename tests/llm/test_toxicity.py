@@ -35,7 +35,7 @@ def abusive_texts() -> tuple[list[str], list[int]]:
     return texts, [int(n % 4 > 0) for n in range(120)]
 
 
-@pytest.mark.parametrize(("shard_bytes", "session"), [(None, "spark"), (330_000, "nothing_broadcast")])
+@pytest.mark.parametrize(("shard_bytes", "session"), [(None, "spark"), (600_000, "nothing_broadcast")])
 def test_evidence_and_scores_equal_a_plain_recomputation(request, monkeypatch, shard_bytes, session):
     spark = request.getfixturevalue(session)
     monkeypatch.setattr(nearest_examples, "SHARD_BYTES", shard_bytes or nearest_examples.SHARD_BYTES)

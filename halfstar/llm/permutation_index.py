@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import first_per_row, list_array, offsets_of, ranges
-from halfstar.llm.corpus import join_measured
 from halfstar.llm.pivot_files import (
     MAX_PIVOTS,
     MAX_PREFIX,
@@ -48,7 +47,7 @@ FILES_PER_VECTOR = 2
 MAX_PIVOT_BYTES = 32 << 20
 POSTINGS_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 2048
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.97
 TRIAL_QUERIES = 256
 
 _PIVOTS_PER_ROOT = 4  # of the number of vectors
@@ -101,7 +100,7 @@ class PermutationIndex:
         sample = np.unique(sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, length), axis=0)
         pivots = spark.sparkContext.broadcast(Pivots(sample.astype(float), min(prefix, len(sample))))
 
-        distinct = rows.groupBy(*_KEY, "embedding").agg(F.min("vec_id").alias("vec_id"))
+        distinct = rows.groupBy(*_KEY, "embedding").agg(F.min("vec_id").alias("vec_id"), F.max("vec_id").alias("last"))
         placed = F.arrow_udf(lambda given: _place(pivots.value, given), "prefix binary, files array<int>")("embedding")
         posted = materialize(distinct.withColumn("placed", placed).select(*distinct.columns, "placed.*"))
         posted = posted.selectExpr("*", "posexplode(files) AS (choice, file)").drop("files")
@@ -121,9 +120,9 @@ class PermutationIndex:
         effort = effort or self.effort_for(k)
         visits = materialize(self.visits(queries, effort))
         blocks = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")))
-        asked = join_measured(visits, blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
-        read = join_measured(self.postings, blocks, "shard", how="inner")
-        read = read.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+        asked = lookup(visits, blocks, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+        read = lookup(self.postings, blocks, "shard", how="inner")
+        read = read.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))")).drop("n_blocks")
         meetings = read.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         found = meetings.applyInArrow(partial(_search_shard, k + 1, effort.footrule), from_arrow_schema(_FOUND))
         found = top_k_per_group(found, ["query_id"], FILES_PER_VECTOR * (k + 1), ["score", "first_id"])
@@ -136,7 +135,7 @@ class PermutationIndex:
     def visits(self, queries: DataFrame, effort: Effort) -> DataFrame:
         """A row for each query and each ``shard`` that it goes to, with the ``files`` that it reads there."""
         rows = _usable(queries).where(F.size("embedding") == self.pivots.value.vectors.shape[1])
-        rows = rows.where(F.lit(len(self.file_offsets) > 1)).select("vec_id", "embedding")
+        rows = rows.where(F.lit(len(self.file_offsets) > 1)).select("vec_id", "embedding").distinct()
         route = partial(_route, self.pivots, self.file_offsets, effort.postings)
         return rows.mapInArrow(route, f"{rows.schema.toDDL()}, prefix binary, shard long, files array<int>")
 
@@ -208,7 +207,7 @@ def _search_shard(k: int, max_footrule: int, shard: pa.Table, visits: pa.Table)
     if not (len(shard) and len(visits)):
         return _FOUND.empty_table()
     shard = shard.sort_by([("file", "ascending"), ("vec_id", "ascending")])
-    postings, queries, wanted = Entries.of(shard), Entries.of(visits), visits["files"].combine_chunks()
+    postings, queries, wanted = Entries.of(shard, "last"), Entries.of(visits), visits["files"].combine_chunks()
     query, posting, distances = search_files(postings, shard["file"].to_numpy(), queries, wanted, k, max_footrule)
     best = first_per_row(query, FILES_PER_VECTOR * k, distances, postings.ids[posting])
     found = shard.select([*_KEY, "vec_id"]).take(posting[best])

@@ -37,20 +37,22 @@ class Pivots:
 
 @dataclass(frozen=True)
 class Entries:
-    """Postings or queries: each one's id, vector and prefix of pivots."""
+    """Postings or queries: each one's smallest and largest id, its vector and its prefix of pivots."""
 
     ids: np.ndarray
+    last_ids: np.ndarray
     vectors: np.ndarray
     prefixes: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "Entries":
-        """From ``vec_id``, ``embedding`` and ``prefix``."""
+    def of(cls, rows: pa.Table, last_id: str = "vec_id") -> "Entries":
+        """From ``vec_id``, the column ``last_id``, ``embedding`` and ``prefix``."""
         prefixes = np.frombuffer(b"".join(utf8(rows["prefix"])), PIVOT_TYPE).reshape(len(rows), -1)
-        return cls(rows["vec_id"].to_numpy(), matrix(rows["embedding"].combine_chunks()), prefixes)
+        vectors = matrix(rows["embedding"].combine_chunks())
+        return cls(rows["vec_id"].to_numpy(), rows[last_id].to_numpy(), vectors, prefixes)
 
     def __getitem__(self, chosen: np.ndarray | slice) -> "Entries":
-        return Entries(self.ids[chosen], self.vectors[chosen], self.prefixes[chosen])
+        return Entries(self.ids[chosen], self.last_ids[chosen], self.vectors[chosen], self.prefixes[chosen])
 
 
 def matrix(embeddings: pa.Array) -> np.ndarray:
@@ -83,7 +85,8 @@ def search_files(
     """Triples of a query, a posting and their distance: each query's ``k`` nearest in each file that it ``wanted``.
 
     ``postings`` are sorted by their ``files`` and then by id, and a vector may be in several. Reranked are those within
-    ``max_footrule`` of the query, and in any case the ``k`` of each file with the least footrule distance.
+    ``max_footrule`` of the query, and in any case the ``k`` of each file with the least footrule distance. A vector
+    that no id but the query's has is passed over.
     """
     asked = wanted.flatten().to_numpy()
     order = np.argsort(asked, kind="stable")
@@ -108,9 +111,11 @@ def exact_nearest(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.
 
 
 def _search_file(file: Entries, queries: Entries, k: int, max_footrule: int) -> tuple[np.ndarray, ...]:
-    apart = footrules(file.prefixes, queries.prefixes).T
+    is_own = (queries.ids[:, None] == file.ids) & (file.ids == file.last_ids)
+    apart = np.where(is_own, np.iinfo(np.uint16).max, footrules(file.prefixes, queries.prefixes).T)
     kth = min(k, len(file.ids)) - 1
-    query, posting = np.nonzero(apart <= np.maximum(np.partition(apart, kth, axis=1)[:, [kth]], max_footrule))
+    limits = np.maximum(np.partition(apart, kth, axis=1)[:, [kth]], max_footrule)
+    query, posting = np.nonzero((apart <= limits) & ~is_own)
     distances = _distances(queries.vectors, query, file.vectors, posting)
     best = first_per_row(query, k, distances)
     return query[best], posting[best], distances[best]

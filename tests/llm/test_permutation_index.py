@@ -9,9 +9,12 @@ from halfstar.llm import permutation_index, queries
 from halfstar.llm.permutation_index import EXHAUSTIVE, PermutationIndex
 from halfstar.llm.pivot_files import footrules
 from halfstar.sources.local import local_table
+from halfstar.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import records
 
+VECTORS = "vec_id long, embedding array<double>"
+
 
 def recall(found: list[tuple], vectors: dict[int, list[float]]) -> float:
     """The share of the true ten nearest that were found. Also checks ranks and distances."""
@@ -36,7 +39,7 @@ def test_recall_over_several_shards_and_blocks_when_a_third_of_the_vectors_are_e
     matrix = np.random.default_rng(0).normal(size=(9000, 48))
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
-    rows = local_table(spark, vectors.items(), "vec_id long, embedding array<double>")
+    rows = materialize(local_table(spark, vectors.items(), VECTORS))
     index, asked = PermutationIndex.build(rows), rows.where("vec_id % 100 = 0")
     assert index.postings.select("shard").distinct().count() > 1
     assert index.members.count() == len(vectors)
@@ -50,7 +53,7 @@ def test_on_clustered_vectors_four_times_the_rows_cost_far_less_than_sixteen_tim
         centres, axes = generator.normal(size=(20, 64)), generator.normal(size=(20, 6, 64)) / 8
         cluster, within = generator.integers(20, size=n_rows), generator.normal(size=(n_rows, 6))
         vectors = dict(enumerate((centres[cluster] + np.einsum("ij,ijk->ik", within, axes[cluster])).tolist()))
-        rows = local_table(spark, vectors.items(), "vec_id long, embedding array<double>")
+        rows = materialize(local_table(spark, vectors.items(), VECTORS))
         index, asked = PermutationIndex.build(rows), rows.where("vec_id % 100 = 0")
         effort = index.effort_for()
         assert recall(rows_of(index.search(asked, effort=effort)), vectors) >= 0.9
@@ -64,7 +67,7 @@ def test_on_clustered_vectors_four_times_the_rows_cost_far_less_than_sixteen_tim
 
 def test_a_popular_pivots_file_is_split_over_shards(spark):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(12_000, 3)).tolist()))
-    rows = local_table(spark, vectors.items(), "vec_id long, embedding array<double>")
+    rows = materialize(local_table(spark, vectors.items(), VECTORS))
     index = PermutationIndex.build(rows, n_pivots=2)
     assert max(n for _, n in index.postings.groupBy("shard").count().collect()) < 9000
     assert recall(rows_of(index.search(rows.where("vec_id % 100 = 0"))), vectors) >= 0.9
@@ -85,5 +88,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(odd_corpus)
     ]
 
 
+def test_repeated_queries_and_an_id_with_many_vectors_still_get_k_neighbours(spark):
+    rows = [(0, [1.0, n / 100]) for n in range(30)] + [(n, [1.0 + n, 0.0]) for n in range(1, 13)]
+    vectors = local_table(spark, rows, VECTORS)
+    found = PermutationIndex.build(vectors, n_pivots=2).search(local_table(spark, rows[:1] * 5, VECTORS))
+    assert rows_of(found) == [(0, n, n, float(n)) for n in range(1, 11)]
+
+
 def test_no_vectors_give_no_neighbours(empty_corpus):
     assert queries.nearest_vectors(empty_corpus.spark, empty_corpus.folder).collect() == []

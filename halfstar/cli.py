@@ -1,12 +1,10 @@
 """The command line: ``python -m halfstar <command> ...``."""
 
-import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.commands import run_command
 from halfstar.models.components import residual_components
 from halfstar.models.effects import EffectModel
 from halfstar.models.list_quality import evaluate_lists
@@ -20,7 +18,6 @@ from halfstar.plans.report import write_report
 from halfstar.plans.retraining import retrain_and_publish
 from halfstar.plans.study import run_study
 from halfstar.queries.index import all_queries
-from halfstar.session import build_session
 from halfstar.sources import schemas
 from halfstar.sources.delimited import read_lines
 from halfstar.sources.tables import Table, write_table
@@ -204,32 +201,8 @@ COMMANDS = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
-    arguments = vars(_parser().parse_args(argv))
-    command: Callable[..., None] = arguments.pop("command")
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("halfstar").setLevel(logging.INFO)
-    command(SparkSession.getActiveSession() or build_session(f"halfstar {command.__name__}"), **arguments)
-
-
-def _parser() -> argparse.ArgumentParser:
-    """A command's parameters are its arguments: positional, or options where they have a default."""
-    parser = argparse.ArgumentParser(prog="halfstar", description="Load, profile, split and predict movie ratings.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        subparser = subparsers.add_parser(
-            command.__name__.replace("_", "-"),
-            help=command.__doc__,
-            description=command.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if command is query and name == "name":
-                subparser.add_argument(name, choices=all_queries(), metavar=name)
-                subparser.epilog = "\n".join(f"{key:28}{each.summary}" for key, each in all_queries().items())
-            else:
-                subparser.add_argument(name if parameter.default is parameter.empty else f"--{name}")
-    return parser
+    queries = {name: each.summary for name, each in all_queries().items()}
+    run_command("halfstar", "Load, profile, split and predict movie ratings.", COMMANDS, argv, {"name": queries})
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:

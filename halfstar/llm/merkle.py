@@ -7,7 +7,8 @@ is the SHA-256 of its children's digests, written in lower-case hex.
 Proofs come from pointer jumping (Wyllie, 1979). A node points to an ancestor and holds the siblings on the way
 there. Joining the nodes with themselves appends the ancestor's segment and doubles the distance, so a tree of
 height h takes about log2(h) joins. Leaves are seven eighths of all nodes and nobody's ancestor, so they join only
-once, at the end, and no whole proof of a leaf is ever shuffled. Texts are hashed where they lie.
+once, at the end, and get even their own siblings from their parent then. No part of a proof is ever shuffled with a
+leaf, and texts are hashed where they lie.
 """
 
 from dataclasses import dataclass
@@ -24,11 +25,12 @@ FAN_OUT = 8
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _LEVELS = 128  # a node's number is its place times this, plus its level
+_NODE = ("node", "doc_id", "digest", "subroot", "below")  # the last holds its children's digests
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The ``root`` of a corpus, its ``leaves`` with their siblings, and the ``paths`` from their parents to the root.
+    """The ``root`` of a corpus, its ``leaves``, and the ``paths`` from all inner nodes to the root.
 
     Every row is a leaf, also a repeated one or one with nulls; ids tie by their leaves, and null comes first. Texts
     of any length are hashed whole, and an empty one differs from null. Columns outside `LEAF_FIELDS` are ignored.
@@ -51,12 +53,13 @@ class Manifest:
         )
         upper, top = _grow(subroots, n_languages, fan_out, level=len(lower))
         no_siblings = F.array().cast("array<struct<before: binary, after: binary>>")
-        top = top.selectExpr("node", "doc_id", "digest", "subroot", "node AS ancestor").withColumn("path", no_siblings)
+        top = top.selectExpr(*_NODE, "node AS ancestor", "0 AS slot").withColumn("path", no_siblings)
         root_node, root = top.select("node", _hex(F.col("digest"))).first() or (0, None)
 
         nodes, is_leaf = union_all([*lower, *upper, top]), F.col("node") % _LEVELS == 0
-        inner = nodes.where(~is_leaf).select("node", "subroot", "ancestor", "path")
-        return cls(root, nodes.where(is_leaf), _jump_to_root(inner, root_node, len(lower) + len(upper) - 1))
+        inner = nodes.where(~is_leaf).select("node", "subroot", "below", "ancestor", "path")
+        leaves = nodes.where(is_leaf).select("node", "doc_id", "digest", "subroot", "ancestor", "slot")
+        return cls(root, leaves, _jump_to_root(inner, root_node, len(lower) + len(upper) - 1))
 
     def proofs(self) -> DataFrame:
         """Per document its ``doc_id``, ``position`` from 1, ``leaf``, ``subroot``, ``root`` and ``proof``.
@@ -71,11 +74,12 @@ class Manifest:
         Rows are found ``on`` their ``doc_id`` or, where ids repeat, on a column ``leaf`` with the `leaf_hash` that
         they were entered under. A proof fails if any of its rows has changed. If it has none, ``folded_root`` is null.
         """
-        shown = docs.select(on, leaf_hash().alias("shown")).groupBy(on)
+        key, value = ("digest", F.unhex(on)) if on == "leaf" else (on, F.col(on))
+        shown = docs.select(value.alias(key), F.unhex(leaf_hash()).alias("shown")).groupBy(key)
         shown = shown.agg(F.min("shown").alias("lowest"), F.max("shown").alias("highest"))
-        leaves = join_measured(self.leaves.withColumn("leaf", _hex(F.col("digest"))), shown, on, extra_bytes=3 * 64)
-        leaves = leaves.withColumn("shown", F.expr("IF(lowest = leaf, highest, lowest)"))
-        folded = self._proofs_of(leaves, "shown").withColumn("folded_root", fold(F.col("shown"), F.col("proof")))
+        leaves = join_measured(self.leaves, shown, key, extra_bytes=3 * 40)
+        proofs = self._proofs_of(leaves.withColumn("shown", F.expr("IF(lowest = digest, highest, lowest)")), "shown")
+        folded = proofs.withColumn("folded_root", fold(_hex(F.col("shown")), F.col("proof")))
         return folded.withColumn("verified", F.expr("folded_root <=> root")).drop("shown")
 
     def _proofs_of(self, leaves: DataFrame, *kept: str) -> DataFrame:
@@ -83,7 +87,9 @@ class Manifest:
             return F.struct(*(_hex(step[side]).alias(side) for side in ("before", "after")))
 
         root = F.lit(self.root).cast("string")
-        return _advance(lookup(leaves, _as_ancestors(self.paths), "ancestor", census=self.leaves)).select(
+        joined = lookup(leaves, _as_ancestors(self.paths, "below"), "ancestor", census=self.leaves)
+        first_step = F.expr(f"IF(below IS NULL, array(), array({_siblings_in('below')}))")
+        return _advance(joined.withColumn("path", first_step)).select(
             "doc_id",
             F.expr(f"node DIV {_LEVELS} AS position"),
             _hex(F.col("digest")).alias("leaf"),
@@ -119,7 +125,8 @@ def _placed_leaves(docs: DataFrame) -> tuple[DataFrame, int, int]:
     leaves = lookup(numbered, trees, "lang", how="inner").selectExpr(
         "tree", "width", "place - tree AS place", f"place * {_LEVELS} AS node", "doc_id", "digest"
     )
-    return leaves.withColumn("subroot", F.lit(None).cast("binary")), figures["largest"] or 0, figures["n"]
+    leaves = leaves.withColumns(dict.fromkeys(["subroot", "below"], F.lit(None).cast("binary")))
+    return leaves, figures["largest"] or 0, figures["n"]
 
 
 def _grow(nodes: DataFrame, largest: int, fan_out: int, level: int) -> tuple[list[DataFrame], DataFrame]:
@@ -131,7 +138,7 @@ def _grow(nodes: DataFrame, largest: int, fan_out: int, level: int) -> tuple[lis
     while largest > 1:
         largest, level = -(-largest // fan_out), level + 1
         tops.append(nodes.where("width = 1"))
-        children = F.array_sort(F.collect_list(F.struct("place", "node", "doc_id", "digest", "subroot")))
+        children = F.array_sort(F.collect_list(F.struct("place", *_NODE)))
         runs = nodes.where("width > 1").groupBy("tree", "width", F.expr(f"place DIV {fan_out} AS run"))
         runs = materialize(runs.agg(children.alias("children"))).selectExpr(
             "*",
@@ -147,14 +154,19 @@ def _grow(nodes: DataFrame, largest: int, fan_out: int, level: int) -> tuple[lis
             "bigint(NULL) AS doc_id",
             "unhex(sha2(lower(hex(joined)), 256)) AS digest",
             "binary(NULL) AS subroot",
+            "joined AS below",
         )
     return levels, union_all([*tops, nodes])
 
 
 def _children(runs: DataFrame) -> DataFrame:
-    siblings = "struct(substring(joined, 1, 32 * slot) AS before, substring(joined, 32 * slot + 33) AS after)"
     children = runs.selectExpr("ancestor", "joined", "posexplode(children) AS (slot, child)")
-    return children.selectExpr("child.*", "ancestor", f"array({siblings}) AS path").drop("place")
+    return children.selectExpr("child.*", "ancestor", "slot", f"array({_siblings_in('joined')}) AS path").drop("place")
+
+
+def _siblings_in(digests: str) -> str:
+    """SQL for the step of a proof that the node in ``slot`` of a run's joined ``digests`` takes."""
+    return f"struct(substring({digests}, 1, 32 * slot) AS before, substring({digests}, 32 * slot + 33) AS after)"
 
 
 def _jump_to_root(nodes: DataFrame, root_node: int, farthest: int) -> DataFrame:
@@ -172,9 +184,9 @@ def _jump_to_root(nodes: DataFrame, root_node: int, farthest: int) -> DataFrame:
     return nodes
 
 
-def _as_ancestors(nodes: DataFrame) -> DataFrame:
+def _as_ancestors(nodes: DataFrame, *kept: str) -> DataFrame:
     onward = ("ancestor AS onward", "path AS onward_path", "subroot AS onward_subroot")
-    return nodes.selectExpr("node AS ancestor", *onward)
+    return nodes.selectExpr("node AS ancestor", *onward, *kept)
 
 
 def _advance(joined: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ leaf, and texts are hashed where they lie.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import join_measured
 from halfstar.operators.joins import lookup, union_all
 from halfstar.operators.ranking import number_rows
+from halfstar.sources.bundles import load_bundle, save_bundle
 from halfstar.sources.scratch import materialize, materialize_with
 
 FAN_OUT = 8
@@ -61,6 +62,16 @@ class Manifest:
         leaves = nodes.where(is_leaf).select("node", "doc_id", "digest", "subroot", "ancestor", "slot")
         return cls(root, leaves, _jump_to_root(inner, root_node, len(lower) + len(upper) - 1))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Manifest":
+        """The manifest last saved under ``path``. Trust it only if its ``root`` is the one that was published."""
+        figures, tables = load_bundle(spark, path)
+        return cls(**figures, **tables)
+
+    def save(self, path: str) -> None:
+        """Store the manifest under ``path``. It holds digests and ids, but no text."""
+        save_bundle(self.leaves.sparkSession, path, {"root": self.root}, {"leaves": self.leaves, "paths": self.paths})
+
     def proofs(self) -> DataFrame:
         """Per document its ``doc_id``, ``position`` from 1, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
@@ -82,6 +93,16 @@ class Manifest:
         folded = proofs.withColumn("folded_root", fold(_hex(F.col("shown")), F.col("proof")))
         return folded.withColumn("verified", F.expr("folded_root <=> root")).drop("shown")
 
+    def unlisted(self, docs: DataFrame) -> DataFrame:
+        """Each ``doc_id`` and ``leaf`` of which ``docs`` has ``n_extra`` more rows than the manifest.
+
+        Proofs show that what was listed is unchanged. This shows what was slipped in, repeated or changed beside it.
+        """
+        shown = docs.select(F.col("doc_id").cast("long"), F.unhex(leaf_hash()), F.lit(1))
+        both = self.leaves.selectExpr("doc_id", "digest", "-1 AS n").union(shown)
+        surplus = both.groupBy("doc_id", "digest").agg(F.sum("n").alias("n_extra")).where("n_extra > 0")
+        return surplus.select("doc_id", _hex(F.col("digest")).alias("leaf"), "n_extra")
+
     def _proofs_of(self, leaves: DataFrame, *kept: str) -> DataFrame:
         def in_hex(step: Column) -> Column:
             return F.struct(*(_hex(step[side]).alias(side) for side in ("before", "after")))

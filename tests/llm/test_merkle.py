@@ -65,3 +65,13 @@ def test_changed_missing_and_doubled_documents_fail(spark):
     assert len(checked) == 15 and set(failed) == {50, 49, 48, 47}
     assert failed[50].folded_root == plain.folded(plain.leaf_of(changed), failed[50].proof)
     assert failed[48].folded_root is None
+
+
+@pytest.mark.parametrize("sizes", [{}, {"en": 70, None: 3}])
+def test_a_stored_manifest_gives_the_same_proofs_and_finds_unlisted_rows(spark, tmp_path, sizes):
+    rows, added = documents(sizes), (None, "web", "en", 3, "New")
+    Manifest.build(local_table(spark, rows, SCHEMA)).save(str(tmp_path))
+    manifest = Manifest.load(spark, str(tmp_path))
+    assert rows_of(manifest.proofs(), "position") == expected_proofs(rows)
+    unlisted = manifest.unlisted(local_table(spark, [added, *rows[1:], *rows[5:6] * 2], SCHEMA))
+    assert rows_of(unlisted) == [(None, plain.leaf_of(added), 1), *((45, plain.leaf_of(row), 2) for row in rows[5:6])]

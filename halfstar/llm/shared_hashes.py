@@ -4,6 +4,9 @@ An occurrence is a hash, the id of its document, and a tag that tells the caller
 occurrences by bucket, so that Spark moves a few large values and not a row for each. Of a hash that many documents
 share, a task sends only its first document and one other to the hash's own bucket. The rest meet a copy of that first
 document in another, so no bucket gets hot.
+
+Where an occurrence goes thus depends on its neighbours in the task. The texts must therefore come stored or sorted, so
+that a task which is lost and runs again sends everything to the same places.
 """
 
 from collections.abc import Callable, Iterator

@@ -33,7 +33,8 @@ def suspected_passages(texts: DataFrame, window_words: int) -> DataFrame:
     texts = texts.where("doc_id IS NOT NULL")
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     n_anchors = 4 * n_words // (window_words + 3)
-    shared = shared_occurrences(texts.drop("text_hash"), partial(_anchors, window_words), n_anchors)
+    ordered = texts.sortWithinPartitions(*ROW_KEY).drop("text_hash")
+    shared = shared_occurrences(ordered, partial(_anchors, window_words), n_anchors)
     windows = shared.groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
     windows = windows.select("doc_id", F.arrow_udf(_window_ranges, SPANS_DDL)("tags").alias("windows"))
     suspects = join_findings(texts, windows, "doc_id", how="inner", extra_bytes=32 * F.size("windows"))

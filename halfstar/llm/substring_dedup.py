@@ -28,7 +28,7 @@ from halfstar.llm.spans import SPANS, SPANS_DDL, merged_rows, without
 from halfstar.llm.suffix_automaton import WordAutomaton
 from halfstar.llm.words import spaced_words
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with
 
 WINDOW_WORDS = 50
 SHARD_WORDS = 100_000
@@ -98,8 +98,8 @@ def _matches(texts: DataFrame, window_words: int) -> DataFrame:
     sources = materialize(earlier_sources(distinct, window_words))
 
     needed = distinct.where("doc_id < last_id").select("passage").union(sources.select("source")).distinct()
-    reference = distinct.join(materialize(needed), "passage", "semi")
-    n_shards = (reference.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS + 1
+    reference, figures = materialize_with(join_measured(distinct, needed, "passage", how="inner"), n=F.sum("n_words"))
+    n_shards = (figures["n"] or 0) // SHARD_WORDS + 1
     reference = reference.select("doc_id", "n_words", "text", F.pmod("passage", F.lit(n_shards)).alias("shard"))
 
     routed = _routed(passages, distinct.select("passage", "doc_id"), sources, n_shards)

@@ -98,7 +98,7 @@ class _Shard:
         return BlockMaxIndex(self._vectors(), self.examples["doc_id"].to_numpy())
 
     def _vectors(self) -> FactoredVectors:
-        """The examples' `TermSpace.weights`, brought to length one. Only an example without words has a norm below 1."""
+        """The examples' `TermSpace.weights`, brought to length one. Only a wordless example has a norm below 1."""
         offsets = offsets_of(self.examples["n_terms"].to_numpy())
         terms, counts = np.empty(offsets[-1], np.int32), np.ones(offsets[-1] + 1, np.int32)
         for (start, end), packed in zip(pairwise(offsets), self.examples["packed"]):

@@ -21,10 +21,10 @@ logger = logging.getLogger(__name__)
 
 MAX_BROADCAST_ROWS = 500_000
 CENSUS_FRACTION = 0.01
+NO_INTEGER = -(2**63)  # stands for a null key
 
 _MIN_SAMPLED = 30  # rarer in the sample, and a key's share is mostly chance
 _SALTS_PER_PARTITION = 4  # salts are hashed to partitions, and it takes several each to even out
-_NO_INTEGER = -(2**63)
 
 _censuses: WeakKeyDictionary[DataFrame, dict[Sequence[str], list[int]]] = WeakKeyDictionary()
 _estimated_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -107,7 +107,7 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def _null_safe_equal(left: str, right: str, data_type: str) -> str:
     """``<=>`` makes a key of two fields. A stand-in for null keeps an integer key single, and twice as fast."""
     if data_type in ("int", "bigint"):
-        return f"coalesce(`{left}`, {_NO_INTEGER}) = coalesce(`{right}`, {_NO_INTEGER})"
+        return f"coalesce(`{left}`, {NO_INTEGER}) = coalesce(`{right}`, {NO_INTEGER})"
     return f"`{left}` <=> `{right}`"
 
 

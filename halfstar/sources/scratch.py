@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -80,6 +81,21 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
     return table, table.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
 
 
+def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but in buckets by ``key``, so that joins and aggregations on it need not shuffle the rows.
+
+    Spark learns of buckets only from its catalog. The table is listed in the current database until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
+    n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, "parquet", path=files.qualified(spark, scratch_path(spark, "buckets")))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable Spark checkpoint. Bulkier than `materialize`, but it keeps the partitions and their order."""
     context = rows.sparkSession.sparkContext

@@ -12,12 +12,13 @@ from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, so that any dependence on it shows."""
     session = local_session(
         settings={
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Tests run thousands of tiny stages, on which the optimising compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }

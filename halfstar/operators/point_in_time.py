@@ -1,6 +1,6 @@
 """What was known of a rating's user and movie just before it: features that cannot leak the future.
 
-These are running totals, but no window spans a whole user or movie. Ratings are first summed per key and second, and
+These are running totals, but no window spans a whole user or movie. The sums per key and second are stored first, and
 time is cut into spans. Each span starts from the totals of the earlier ones and is then added up on its own. A window
 so holds at most one row per second of a span, or one row per span, however hot its key is.
 """
@@ -8,8 +8,9 @@ so holds at most one row per second of a span, or one row per span, however hot
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.joins import lookup
 from halfstar.operators.totals import rated
+from halfstar.sources.scratch import materialize
 
 YEAR_S = 365 * 86_400
 SPAN_S = 2**20
@@ -38,25 +39,29 @@ def _totals_before(
     rows: DataFrame, history: DataFrame, key: str, span_s: int, lifetime_s: int | None = None
 ) -> DataFrame:
     """The `_TOTALS` before each key and second of ``rows``; ``n_expired`` ratings are over ``lifetime_s`` older."""
-    known = rated(history)
-    changes = [_changes(rows, key, wanted=True), _changes(known, key, n=1, total="rating")]
-    if lifetime_s is not None:
-        changes.append(_changes(known.withColumn("epoch_s", F.col("epoch_s") + lifetime_s), key, n_expired=1))
-    timeline = union_all(changes).withColumn("span", F.floor(F.col("epoch_s") / span_s))
-
-    sums = [F.sum(name).alias(name) for name in _TOTALS]
-    seconds = timeline.groupBy(key, "span", "epoch_s").agg(*sums, F.bool_or("wanted").alias("wanted"))
-    spans = timeline.groupBy(key, "span").agg(*sums, F.bool_or("wanted").alias("wanted"))
+    effects = [_change(n=1, total="rating"), *([_change(delay_s=lifetime_s, n_expired=1)] if lifetime_s else [])]
+    timeline = _timeline(rows, key, _change(wanted=True)).union(_timeline(rated(history), key, *effects))
+    seconds = materialize(_summed(timeline, key, "epoch_s")).withColumn("span", F.floor(F.col("epoch_s") / span_s))
+
+    spans = _summed(seconds, key, "span")
     openings = spans.withColumns(_earlier_sums([key], "span")).where("wanted AND n > 0").drop("wanted")
     opened = seconds.unionByName(openings, allowMissingColumns=True)  # an opening has no time, so it sorts first
     return opened.withColumns(_earlier_sums([key, "span"], "epoch_s")).where("wanted")
 
 
-def _changes(
-    rows: DataFrame, key: str, n: int = 0, total: str = "0D", n_expired: int = 0, wanted: bool = False
-) -> DataFrame:
-    figures = (f"{n}L AS n", f"{total} AS total", f"{n_expired}L AS n_expired", f"{wanted} AS wanted")
-    return rows.where("epoch_s IS NOT NULL").selectExpr(key, "epoch_s", *figures)
+def _change(delay_s: int = 0, n: int = 0, total: str = "0D", n_expired: int = 0, wanted: bool = False) -> Column:
+    """What a row adds to the `_TOTALS` ``delay_s`` after its own second, and whether it asks for them then."""
+    figures = f"{n}L AS n, double({total}) AS total, {n_expired}L AS n_expired, {wanted} AS wanted"
+    return F.expr(f"struct(epoch_s + {delay_s}L AS epoch_s, {figures})")
+
+
+def _timeline(rows: DataFrame, key: str, *changes: Column) -> DataFrame:
+    return rows.where("epoch_s IS NOT NULL").select(key, F.inline(F.array(*changes)))
+
+
+def _summed(changes: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _TOTALS)
+    return changes.groupBy(*keys).agg(*sums, F.bool_or("wanted").alias("wanted"))
 
 
 def _earlier_sums(keys: list[str], order: str) -> dict[str, Column]:

@@ -1,16 +1,20 @@
 """The dense core of a rating history: its largest part in which every user and every movie has enough partners.
 
 Users and movies below their minimum are peeled off until none is left, however many steps that takes. The distinct
-pairs are stored once and never rewritten. A step only subtracts, from the table of partner counts, the pairs of those
-who have just left. After the first steps they are few enough to broadcast, and the pairs are no longer shuffled.
+pairs are stored once and never rewritten. A step reads them once, and subtracts from the table of partner counts the
+pairs of those who have just left.
+
+After the first steps only few leave at a time, but a chain of them can be long. Such chains are followed within the
+fringe: the members near their minimum, and the few pairs that they have with each other. Whoever must leave even if
+all outside the fringe stay, must leave in any case. One step over all pairs then settles what the others have lost.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.joins import lookup, lookup_each
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize, materialize_with
 
@@ -18,8 +22,12 @@ logger = logging.getLogger(__name__)
 
 MIN_PARTNERS = 10
 
-_PARTNER_OF = {"user_id": "movie_id", "movie_id": "user_id"}
+# These two choose which pairs a step reads. They have no bearing on the result.
+FEW_LEAVING = 0.01  # of all members
+FRINGE_FACTOR = 2  # times the minimum
+
 _COUNT_OF = {"user_id": "n_user_movies", "movie_id": "n_movie_users"}
+_MEMBER = ["side", "id"]
 
 
 def dense_core(ratings: DataFrame, min_movies: int = MIN_PARTNERS, min_users: int = MIN_PARTNERS) -> DataFrame:
@@ -28,35 +36,54 @@ def dense_core(ratings: DataFrame, min_movies: int = MIN_PARTNERS, min_users: in
     ``n_user_movies`` and ``n_movie_users`` count the partners inside the core. Rating a movie again adds no partner,
     but all such rows are kept. The core may be empty, and the core of a core is itself.
     """
-    pairs = materialize(rated(ratings).select(*_PARTNER_OF).distinct())
-    too_few = F.col("n") < F.when(F.col("side") == "user_id", min_movies).otherwise(min_users)
-    members = union_all(_partner_counts(pairs, side) for side in _PARTNER_OF)
-    while True:
-        members, counts = materialize_with(members, leaving=F.count_if(too_few))
-        if not counts["leaving"]:
-            break
-        logger.info("%d users and movies leave the core", counts["leaving"])
-        members = _after_departures(members.where(~too_few), members.where(too_few), pairs)
+    pairs = materialize(rated(ratings).select(*_COUNT_OF).distinct())
+    minimum = F.when(F.col("side") == "user_id", min_movies).otherwise(min_users).cast("long")
+    members = _peel(_partner_counts(pairs), pairs, minimum, look_ahead=True)
 
     core = rated(ratings).drop(*_COUNT_OF.values())
     for side, name in _COUNT_OF.items():
-        core = lookup(core, _of_side(members, side).withColumnRenamed("n", name), side, how="inner", census=ratings)
+        core = lookup(core, _of_side(members, side, name), side, how="inner", census=ratings)
     return core
 
 
+def _peel(members: DataFrame, pairs: DataFrame, minimum: Column, look_ahead: bool) -> DataFrame:
+    """The ``members`` who remain when departures spread along ``pairs``, with the ``n`` partners left to them."""
+    too_few = F.col("n") < minimum
+    while True:
+        members, counts = materialize_with(members, members=F.count("*"), leaving=F.count_if(too_few))
+        if not counts["leaving"]:
+            return members
+        logger.info("%(leaving)d of %(members)d users and movies leave the core", counts)
+        staying, leaving = members.where(~too_few), members.where(too_few)
+        if look_ahead and counts["leaving"] <= FEW_LEAVING * counts["members"]:
+            followers = _followers(members.where(F.col("n") < FRINGE_FACTOR * minimum), pairs, minimum)
+            staying, leaving = staying.join(followers, _MEMBER, "left_anti"), materialize(leaving.union(followers))
+        members = _after_departures(staying, leaving, pairs)
+
+
+def _followers(fringe: DataFrame, pairs: DataFrame, minimum: Column) -> DataFrame:
+    """The members of the ``fringe`` who still have enough partners, but whom its departures will take along."""
+    among = materialize(_with_ends_in(fringe, pairs).dropna(subset=list(_COUNT_OF.values())).select(*_COUNT_OF))
+    linked = materialize(fringe.join(_partner_counts(among), _MEMBER, "left_semi"))
+    remaining = _peel(linked, among, minimum, look_ahead=False)
+    return materialize(linked.where(F.col("n") >= minimum).join(remaining, _MEMBER, "left_anti"))
+
+
 def _after_departures(staying: DataFrame, leaving: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``staying`` members, less their pairs with the ``leaving``. Nobody leaves twice, so no pair counts twice."""
-    losses = union_all(
-        _partner_counts(lookup(pairs, _of_side(leaving, side).drop("n"), side, how="inner"), partner)
-        for side, partner in _PARTNER_OF.items()
-    )
-    joined = staying.join(losses.withColumnRenamed("n", "lost"), ["side", "id"], "left")
-    return joined.selectExpr("side", "id", "n - coalesce(lost, 0) AS n")
+    losses = _partner_counts(_with_ends_in(leaving, pairs).dropna("all", subset=list(_COUNT_OF.values())))
+    joined = staying.join(losses.withColumnRenamed("n", "lost"), _MEMBER, "left")
+    return joined.selectExpr(*_MEMBER, "n - coalesce(lost, 0) AS n")
+
+
+def _with_ends_in(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the partner counts of each pair's user and movie; they are null for those who are not among ``members``."""
+    return lookup_each(pairs, ((side, _of_side(members, side, name)) for side, name in _COUNT_OF.items()))
 
 
-def _partner_counts(pairs: DataFrame, side: str) -> DataFrame:
-    return pairs.groupBy(F.col(side).alias("id")).agg(F.count("*").alias("n")).select(F.lit(side).alias("side"), "*")
+def _partner_counts(pairs: DataFrame) -> DataFrame:
+    return pairs.unpivot([], list(_COUNT_OF), *_MEMBER).groupBy(_MEMBER).agg(F.count("*").alias("n"))
 
 
-def _of_side(members: DataFrame, side: str) -> DataFrame:
-    return members.where(F.col("side") == side).select(F.col("id").alias(side), "n")
+def _of_side(members: DataFrame, side: str, count: str) -> DataFrame:
+    return members.where(F.col("side") == side).select(F.col("id").alias(side), F.col("n").alias(count))

@@ -1,11 +1,12 @@
 """Point-in-time features and the dense core, against answers worked out row by row."""
 
 import random
+from collections import Counter
 from statistics import fmean
 
 import pytest
 
-from halfstar.operators.dense_core import dense_core
+from halfstar.operators.dense_core import _with_ends_in, dense_core
 from halfstar.operators.point_in_time import SPAN_S, YEAR_S, add_past_features
 from halfstar.plans.datasets import write_past_features
 from halfstar.sources.tables import read_table
@@ -23,6 +24,15 @@ def past_of(row: tuple, history: list[tuple]) -> tuple:
     return (*figures[0], *figures[1], sum(now - other[3] <= YEAR_S for other in of_movie))
 
 
+def core_of(pairs: set[tuple[int, int]], minimum: int) -> list[tuple]:
+    while True:
+        users, movies = (Counter(pair[side] for pair in pairs) for side in (0, 1))
+        kept = {(user, movie) for user, movie in pairs if min(users[user], movies[movie]) >= minimum}
+        if kept == pairs:
+            return sorted((user, movie, users[user], movies[movie]) for user, movie in pairs)
+        pairs = kept
+
+
 @pytest.mark.parametrize("span_s", [1, SPAN_S])
 def test_a_row_sees_exactly_the_earlier_ratings_whatever_the_span(shuffling, span_s):
     rng = random.Random(3)
@@ -54,3 +64,28 @@ def test_one_departure_unravels_a_whole_chain_and_the_core_is_its_own_core(shuff
 def test_users_and_movies_have_their_own_minimum(spark):
     ratings = ratings_of(spark, [(1, 1, 3.0), (1, 2, 3.0), (2, 1, 3.0)])
     assert rows_of(dense_core(ratings, min_movies=2, min_users=1).select("user_id", "movie_id")) == [(1, 1), (1, 2)]
+
+
+@pytest.mark.parametrize("few_leaving", [0, 1])
+def test_the_core_is_the_same_whether_or_not_the_fringe_is_peeled_first(spark, monkeypatch, few_leaving):
+    monkeypatch.setattr("halfstar.operators.dense_core.FEW_LEAVING", few_leaving)
+    rng = random.Random(1)
+    pairs = {(rng.randrange(40), rng.randrange(30)) for _ in range(170)}
+    falls_from_far_above = {(99, movie) for movie in range(100, 110)} | {(99, 0), (99, 1)}
+    pairs |= falls_from_far_above
+    core = dense_core(ratings_of(spark, [(*pair, 3.0) for pair in pairs]), min_movies=3, min_users=3)
+    assert rows_of(core.drop("rating", "epoch_s")) == core_of(pairs, 3) != []
+
+
+def test_a_chain_is_followed_without_reading_all_pairs_for_each_link(spark, monkeypatch):
+    pairs_read = []
+
+    def counting(members, pairs):
+        pairs_read.append(pairs.count())
+        return _with_ends_in(members, pairs)
+
+    monkeypatch.setattr("halfstar.operators.dense_core._with_ends_in", counting)
+    block = [(-user, -movie, 3.0) for user in range(100) for movie in range(5)]
+    chain = [(user, movie, 4.0) for user in range(1, 5) for movie in (user - 1, user)]
+    assert dense_core(ratings_of(spark, block + chain), min_movies=2, min_users=2).count() == len(block)
+    assert pairs_read == [len(block + chain), *[7] * 8, len(block + chain)]

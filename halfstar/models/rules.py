@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, union_all
 from halfstar.operators.totals import liked_pairs
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_with
 
 MIN_USERS = 20
 MIN_SUPPORT = Fraction(1, 1000)
 MIN_CONFIDENCE = 0.5
+MOVES_PER_ROW = 128
 
 
 def liked_together_rules(
@@ -79,13 +81,21 @@ def frequent_sets(likes: DataFrame, min_users: int) -> Iterator[DataFrame]:
             return
         yield frequent.selectExpr("sort_array(array_append(movies, last)) AS movies", "n_users")
         extensions = frequent.groupBy("movies").agg(F.collect_list("last").alias("extensions"))
-        working = lookup(grown, extensions, "movies", how="inner").selectExpr(
-            "movies", "filter(rest, movie -> array_contains(extensions, movie)) AS rest", "n"
-        )
+        working = lookup(grown, extensions, "movies", how="inner")
+        working = working.select("movies", F.array_intersect("rest", "extensions").alias("rest"), "n")
 
 
 def _grow(working: DataFrame) -> DataFrame:
-    """A row for each movie of ``rest`` but the last, with it moved to the set and those after it as the rest."""
-    return working.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (position, movie)").selectExpr(
+    """A row for each movie of ``rest`` but the last, with it moved to the set and those after it as the rest.
+
+    That is quadratic in a row's length, so a long row is first dealt out to many tasks, `MOVES_PER_ROW` moves each.
+    """
+    is_long = F.size("rest") > MOVES_PER_ROW + 1
+    firsts = F.explode(F.sequence(F.lit(1), F.size("rest") - 1, F.lit(MOVES_PER_ROW)))
+    tails = working.where(is_long).withColumn("first", firsts)
+    tails = tails.selectExpr("movies", "slice(rest, first, size(rest)) AS rest", "n")
+    dealt = working.where(~is_long).union(tails.repartition(shuffle_partitions(working.sparkSession), "movies", "rest"))
+    moves = f"posexplode(slice(rest, 1, least(size(rest) - 1, {MOVES_PER_ROW}))) AS (position, movie)"
+    return dealt.selectExpr("*", moves).selectExpr(
         "array_append(movies, movie) AS movies", "slice(rest, position + 2, size(rest)) AS rest", "n"
     )

@@ -6,9 +6,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models.list_quality import evaluate_lists
-from halfstar.models.rules import liked_together_rules
+from halfstar.models.rules import MOVES_PER_ROW, _grow, liked_together_rules
 from halfstar.models.tastes import TasteModel
 from halfstar.plans import modelling
 from halfstar.sources.tables import read_table
@@ -16,7 +17,9 @@ from tests.comparing import rows_of
 from tests.frames import as_pandas, movies_of, ratings_of
 
 
-def test_rules_of_every_length_equal_a_count_of_all_subsets(shuffling):
+@pytest.mark.parametrize("moves_per_row", [2, MOVES_PER_ROW])
+def test_rules_of_every_length_equal_a_count_of_all_subsets(shuffling, monkeypatch, moves_per_row):
+    monkeypatch.setattr("halfstar.models.rules.MOVES_PER_ROW", moves_per_row)
     rng = random.Random(5)
     baskets = [sorted(rng.sample([-3, 2, 9, 10, 11, 2**40], rng.randint(1, 6))) for _ in range(60)]
     counts = Counter(part for basket in baskets for size in range(1, 7) for part in combinations(basket, size))
@@ -35,6 +38,13 @@ def test_rules_of_every_length_equal_a_count_of_all_subsets(shuffling):
     assert len(found) == len(expected) and max(len(given) for given, _ in expected) >= 3
 
 
+def test_the_pairs_of_one_huge_basket_are_shared_among_tasks(shuffling):
+    shuffling.conf.set("spark.sql.shuffle.partitions", "8")
+    basket = shuffling.range(1).selectExpr("array(id) AS movies", "sequence(id + 1, 10000L) AS rest", "1L AS n")
+    loads = [n for _, n in _grow(basket).groupBy(F.spark_partition_id()).agg(F.sum(F.size("rest"))).collect()]
+    assert sum(loads) == 10_000 * 9999 // 2 and max(loads) < sum(loads) / 4
+
+
 def test_lists_skip_rated_movies_and_count_likes_that_no_list_can_reach(shuffling):
     history = [(1, 10, 1.0), (2, 10, 1.0), (3, 10, 1.0), (2, 20, 3.0), (3, 20, 3.0), (3, 30, 5.0), (1, 20, None)]
     held_out = [(1, 10, 5.0), (1, 20, 4.0), (1, 99, 5.0), (7, 30, 4.5), (2, 30, 3.5)]

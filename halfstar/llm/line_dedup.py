@@ -42,6 +42,9 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, k
     removed. A null or empty text is one empty line, and null stays null. Every row counts as a document, also one
     with a null or repeated id, and identical rows get identical results. Texts and lines of any length are compared
     whole. Input columns with the names of the results give way to them, and no documents give no rows.
+
+    Fewer than ``min_documents`` copies of a text share its first occurrences, and more are left blank but for the
+    first. Copies thus never turn into different texts, which a later search for duplicates could miss.
     """
     if min_documents < 2:
         raise ValueError("A line repeats only if it is in two documents or more")
@@ -54,7 +57,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, k
     )
     unwanted = join_measured(suspects, repeats, "key", how="inner", extra_bytes=F.length("key"))
     if keep_first:
-        unwanted = unwanted.where(place != F.col("first"))
+        unwanted = _later_occurrences(unwanted, min_documents)
     drops = unwanted.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
     return with_results(
         docs, _without_dropped(), lambda rows: join_findings(rows, drops, *ROW_KEY, extra_bytes=4 * F.size("dropped"))
@@ -78,6 +81,16 @@ def suspected_lines(texts: DataFrame, min_length: int) -> DataFrame:
     return texts.mapInArrow(partial(_suspects, suspect, min_length), _SUSPECTS)
 
 
+def _later_occurrences(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The repeated ``lines`` that are neither the ``first`` of their key, nor that line in one of a few copies."""
+    in_first_text = "text_hash = first.text_hash AND line_no = first.line_no AS in_first_text"
+    lines = materialize(lines.selectExpr(*ROW_KEY, "line_no", in_first_text, "doc_id <=> first.doc_id AS has_first_id"))
+    firsts = lines.where("in_first_text")
+    much_copied = firsts.groupBy("text_hash", "line_no").count().where(F.col("count") >= min_documents)
+    surplus = join_measured(firsts.where("NOT has_first_id"), much_copied, "text_hash", "line_no", how="inner")
+    return lines.where("NOT in_first_text").unionByName(surplus.drop("count"))
+
+
 class _Lines:
     """The lines of a chunk of texts whose keys are long enough."""
 

@@ -31,6 +31,13 @@ def test_the_first_occurrence_can_stay_and_rarer_repeats_always_do(spark):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "nothing_broadcast"])
+def test_copies_of_a_first_holder_stay_equal_to_it_or_are_left_blank(request, session):
+    texts = ["a\nmenu\nmenu"] * 2 + ["b\nmenu"] * 2 + ["c\nmenu\nd"] * 3
+    kept = dedup_lines(documents_of(request.getfixturevalue(session), texts), min_documents=3, keep_first=True)
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == ["a\nmenu", "a\nmenu", "b", "b", "c\nd", "", ""]
+
+
 def test_keys_fold_only_ascii_and_their_length_counts_characters(spark):
     docs = documents_of(spark, ["éé\nÉtés\nlong\n\xa0pad", "éé\nétés\nLONG\npad"])
     kept = dedup_lines(docs, min_documents=2, min_length=3)

@@ -70,6 +70,14 @@ def test_the_only_document_of_a_language_stays_beside_a_corpus_of_any_size(mediu
     assert corpus_pipeline.keep_known_languages(spark, docs, folder).where("doc_id < 0").count() == 10
 
 
+def test_a_copy_of_the_first_document_with_a_footer_is_still_found(spark):
+    bodies, footer = [prose(number, 20) for number in (0, *range(10))], prose(99, 40)
+    docs = documents_of(spark, [f"{body}\n{footer}" for body in bodies])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_per_group):
+        docs = materialize(stage(spark, docs, ""))
+    assert sorted(row.doc_id for row in docs.collect()) == [0, *range(2, 11)]
+
+
 def test_a_cut_leaves_no_benchmark_passage_that_it_has_joined(spark, tmp_path):
     outer, inner = prose(1, 18).split(), prose(2, 12)
     text = " ".join([prose(3, 40), *outer[:9], inner, *outer[9:]])

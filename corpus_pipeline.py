@@ -44,7 +44,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents have, and the documents of which that leaves only white space.
 
-    A line's first occurrence stays, so that a much-copied document is not lost with all its copies.
+    A line's first occurrence stays, so that a much-copied document is not lost with all its copies. The copies that
+    remain are still equal, and the next stage finds them.
     """
     has_content = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
     return revise(docs, lambda texts: dedup_lines(texts, keep_first=True).where(has_content))

@@ -8,10 +8,14 @@ Models that differ in ``lam`` or in their factors share all scans and joins: an
 with one slot per model. The first factor needs only each level's count and sum, whatever ``lam`` is, and
 factors that describe the movie are estimated together from sums per combination of their levels. Five effects
 therefore take four passes over the ratings, for one model or for forty, and in one fold or in all.
+
+Ratings beyond the broadcast size are shuffled twice at most, by movie and by user. They are then stored in buckets by
+user, where the later passes find the users' effects without moving either. Their folds take a fifth pass.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +23,17 @@ from pyspark.sql import functions as F
 from halfstar.functions import scale
 from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
-from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, join_levels, with_catalog_levels
-from halfstar.operators.joins import lookup, lookup_each, reusable_join
+from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, USER, join_levels, with_catalog_levels
+from halfstar.operators.bucketed_rows import summarize_in_buckets
+from halfstar.operators.joins import broadcast_if_few, fits_broadcast, lookup, lookup_each, reusable_join
 from halfstar.operators.splits import FOLD
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize, materialize_with
 
 DEFAULT_LAM = 5.0
 
+_EFFECTS_PER_NARROW_ROW = 16
+
 
 @dataclass(frozen=True)
 class Spec:
@@ -136,14 +143,20 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     figures = (f"_n AS {first.count}", f"_sum - _n * {mu} AS {first.value}")
     rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, totals)])
     rows = rows.selectExpr(*factors, *figures, f"rating - {mu} AS _deviation")
-    if len(passes) > 1:
-        rows = reusable_join(rows, totals)
+
+    def user_effects(some: DataFrame, *also_by: str) -> DataFrame:
+        return _estimate(some, later[0], "count(*)", _residuals_sql([first], later[:1]), *also_by)
 
     tables: list[DataFrame] = []
+    if len(passes) > 1 and _worth_buckets(ratings, later):
+        users, rows = summarize_in_buckets(rows, USER, user_effects, overall["n"], ratings)
+        tables, passes = [materialize(users)], passes[1:]
+    elif len(passes) > 1:
+        rows = reusable_join(rows, totals)
     for together in passes:
-        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(later, tables)])
-        tables += _fit_pass(explained, steps[: together[0].index], together)
-    return ModelBank(specs, overall["mu"], overall["n"], steps, [totals.selectExpr(first.factor, *figures), *tables])
+        tables += _fit_pass(_explained(rows, later, tables), steps[: together[0].index], together)
+    tables = [totals.selectExpr(first.factor, *figures), *tables]
+    return ModelBank(specs, overall["mu"], overall["n"], steps, tables)
 
 
 def fold_rmses(
@@ -164,34 +177,69 @@ def fold_rmses(
     totals, overall = materialize_with(
         _level_totals(ratings, first.factor, counts, sums, factors, movies),
         mu=F.expr(_array_sql(f"sum(_sum[{turn}]) / sum(_n[{turn}])" for turn in turns)),
+        n=F.expr("coalesce(sum(_n[0]), 0)"),
     )
     mu = f"{_array_sql(map(sql_double, overall['mu']))}[_turn]"
     rows = join_levels(ratings, [first.factor, *factors], movies, [(first.factor, totals)])
-    rows = reusable_join(rows.select(*factors, "rating", FOLD, "_n", "_sum"), totals)
+    rows = rows.select(*factors, "rating", FOLD, "_n", "_sum")
+    training, testing = f"{FOLD} != _held_out", f"{FOLD} = _held_out"
 
-    def in_turns(tables: Sequence[DataFrame], condition: str) -> DataFrame:
-        explained = lookup_each(rows, [(step.factor, table) for step, table in zip(later, tables)])
+    def in_turns(explained: DataFrame, condition: str, *keep: str) -> DataFrame:
         repeated = explained.selectExpr("*", f"posexplode({_array_sql(map(str, folds))}) AS (_turn, _held_out)")
         return repeated.where(condition).selectExpr(
             "_turn",
             *factors,
+            *keep,
             f"rating - {mu} AS _deviation",
             f"nullif(_n[_turn], 0) AS {first.count}",
             f"_sum[_turn] - _n[_turn] * {mu} AS {first.value}",
-            *(f"{step.value}[_turn] AS {step.value}" for step in later[: len(tables)]),
+            *(f"{step.value}[_turn] AS {step.value}" for step in later if step.value in explained.columns),
         )
 
+    def user_effects(some: DataFrame, *also_by: str) -> DataFrame:
+        residuals = _residuals_sql([first], later[:1])
+        by_turn = _estimate(in_turns(some, training, *also_by), later[0], "count(*)", residuals, "_turn", *also_by)
+        return _turns_side_by_side(by_turn, later[0], turns, *also_by)
+
+    if _worth_buckets(ratings, later):
+        (_, rows), pending = summarize_in_buckets(rows, USER, user_effects, overall["n"], ratings), later[1:]
+        passes = [[step] for step in pending]  # a bucket's cells, in all turns, would outweigh its ratings
+    else:
+        rows, pending, passes = reusable_join(rows, totals), later, _group_into_passes(later)
     tables: list[DataFrame] = []
-    for together in _group_into_passes(later):
-        fitted = _fit_pass(in_turns(tables, f"{FOLD} != _held_out"), steps[: together[0].index], together, "_turn")
-        tables += [_turns_side_by_side(table, step, turns) for table, step in zip(fitted, together)]
+    for together in passes:
+        explained = in_turns(_explained(rows, pending, tables, len(folds)), training)
+        fitted = _fit_pass(explained, steps[: together[0].index], together, "_turn")
+        tables += [materialize(_turns_side_by_side(table, step, turns)) for table, step in zip(fitted, together)]
 
     effects = (" + ".join(f"coalesce({effect}, 0)" for effect in _effects_sql(steps, i)) for i in range(len(specs)))
     errors = F.expr(_array_sql(f"sqrt(sum(pow({explained} - _deviation, 2)) / count(*))" for explained in effects))
-    by_turn = dict(in_turns(tables, f"{FOLD} = _held_out").groupBy("_turn").agg(errors.alias("rmses")).collect())
+    held_out = in_turns(_explained(rows, pending, tables, len(folds)), testing)
+    by_turn = dict(held_out.groupBy("_turn").agg(errors.alias("rmses")).collect())
     return [by_turn[turn] for turn in turns]
 
 
+def _worth_buckets(ratings: DataFrame, later: Sequence[_Step]) -> bool:
+    """Whether the ``later`` steps begin with the users, and the ratings are too many to shuffle for each of them."""
+    return bool(later) and later[0].factor == USER and not fits_broadcast(ratings)
+
+
+def _explained(rows: DataFrame, steps: Sequence[_Step], tables: Sequence[DataFrame], n_turns: int = 1) -> DataFrame:
+    """Add to ``rows`` those of the stored ``tables`` of ``steps`` that they do not carry yet.
+
+    A table of few levels is broadcast even if it holds many models, since a shuffle would move the effects that
+    the rows already carry once per rating.
+    """
+    missing = []
+    for step, table in zip(steps, tables):
+        if step.value in rows.columns:
+            continue
+        if step.factor not in (MOVIE, USER) and not fits_broadcast(table):
+            table = broadcast_if_few(table, table.count() * ceil(n_turns * len(step.lams) / _EFFECTS_PER_NARROW_ROW))
+        missing.append((step.factor, table))
+    return lookup_each(rows, missing)
+
+
 def _interleave(specs: Sequence[Spec]) -> Iterator[_Step]:
     """A sequence of steps in which every spec meets its factors in its own order."""
     waiting = [list(spec.factors) for spec in specs]
@@ -230,18 +278,17 @@ def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step], *a
     Several steps share it through cells, the residual sums per combination of their levels. Rows that differ in the
     columns ``apart`` are fitted separately.
     """
-    specs = sorted({spec for step in steps for spec in step.lams})
-    residuals = {spec: " - ".join(["_deviation", *_effects_sql(done, spec)]) for spec in specs}
+    residuals = _residuals_sql(done, steps)
     if len(steps) == 1:
-        return [_estimate(rows, steps[0], "count(*)", residuals, *apart)]
+        return [materialize(_estimate(rows, steps[0], "count(*)", residuals, *apart))]
 
     sums = F.expr(f"{_array_sql(f'sum({residual})' for residual in residuals.values())} AS _sums")
     levels = sorted({step.factor for step in steps})
     cells = materialize(rows.groupBy(*apart, *levels).agg(F.expr("count(*) AS _rows"), sums))
-    residuals = {spec: f"_sums[{slot}]" for slot, spec in enumerate(specs)}
+    residuals = {spec: f"_sums[{slot}]" for slot, spec in enumerate(residuals)}
     tables = []
     for step in steps:
-        tables.append(_estimate(cells, step, "sum(_rows)", residuals, *apart))
+        tables.append(materialize(_estimate(cells, step, "sum(_rows)", residuals, *apart)))
         cells = lookup(cells, tables[-1], *apart, step.factor)
         residuals |= {spec: f"{residuals[spec]} - _rows * {step.effect_sql(spec)}" for spec in step.lams}
     return tables
@@ -251,13 +298,19 @@ def _estimate(source: DataFrame, step: _Step, count: str, residuals: Mapping[int
     """Each level's shrunk mean residual for every spec of the step; ``count`` and ``residuals`` are SQL."""
     effects = (f"sum({residuals[spec]}) / ({count} + {sql_double(lam)})" for spec, lam in step.lams.items())
     figures = F.expr(f"{count} AS {step.count}"), F.expr(f"{_array_sql(effects)} AS {step.value}")
-    return materialize(source.groupBy(*apart, step.factor).agg(*figures))
+    return source.groupBy(*apart, step.factor).agg(*figures)
 
 
-def _turns_side_by_side(table: DataFrame, step: _Step, turns: Iterable[int]) -> DataFrame:
+def _turns_side_by_side(table: DataFrame, step: _Step, turns: Iterable[int], *apart: str) -> DataFrame:
     """One row per level, with its effects in each turn; null in a turn that did not see the level."""
     effects = _array_sql(f"any_value({step.value}) FILTER (WHERE _turn = {turn})" for turn in turns)
-    return materialize(table.groupBy(step.factor).agg(F.expr(effects).alias(step.value)))
+    return table.groupBy(*apart, step.factor).agg(F.expr(effects).alias(step.value))
+
+
+def _residuals_sql(done: Sequence[_Step], steps: Sequence[_Step]) -> dict[int, str]:
+    """For every spec of ``steps``, what the steps ``done`` leave of a rating."""
+    specs = sorted({spec for step in steps for spec in step.lams})
+    return {spec: " - ".join(["_deviation", *_effects_sql(done, spec)]) for spec in specs}
 
 
 def _array_sql(elements: Iterable[str]) -> str:

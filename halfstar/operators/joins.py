@@ -9,9 +9,9 @@ compressed size, which hides a large group of identical rows.
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
@@ -26,8 +26,9 @@ NO_INTEGER = -(2**63)  # stands for a null key
 _MIN_SAMPLED = 30  # rarer in the sample, and a key's share is mostly chance
 _SALTS_PER_PARTITION = 4  # salts are hashed to partitions, and it takes several each to even out
 
-_censuses: WeakKeyDictionary[DataFrame, dict[Sequence[str], list[int]]] = WeakKeyDictionary()
+_censuses: WeakKeyDictionary[DataFrame, dict[tuple[Sequence[str], int], list[int]]] = WeakKeyDictionary()
 _estimated_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_asked_to_broadcast: WeakSet[DataFrame] = WeakSet()
 
 
 def lookup(
@@ -80,10 +81,12 @@ def reusable_join(joined: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the size that Spark broadcasts of its own accord.
+    """Whether ``table`` is within the size that Spark broadcasts of its own accord, or `broadcast_if_few` chose it.
 
     PySpark has no public call for the optimiser's estimate or its parsed limit, so this asks the JVM.
     """
+    if table in _asked_to_broadcast:
+        return True
     if table not in _estimated_bytes:
         _estimated_bytes[table] = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return _estimated_bytes[table] <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -91,7 +94,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_few(table: DataFrame, at_most: int) -> DataFrame:
     """Ask for a broadcast of a narrow table if ``at_most``, a proven bound on its rows, is small enough."""
-    return F.broadcast(table) if at_most <= MAX_BROADCAST_ROWS else table
+    if at_most <= MAX_BROADCAST_ROWS:
+        table = F.broadcast(table)
+        _asked_to_broadcast.add(table)
+    return table
+
+
+def is_hot(census: DataFrame, key: str, n_partitions: int) -> Column:
+    """Whether a row's ``key`` alone would fill one of ``n_partitions``, judged by a sample of ``census``."""
+    return F.xxhash64(F.col(key).cast(census.schema[key].dataType)).isin(_hot_keys(census, (key,), n_partitions))
+
+
+def has_hot_keys(census: DataFrame, key: str, n_partitions: int) -> bool:
+    """Whether `is_hot` holds for any row."""
+    return bool(_hot_keys(census, (key,), n_partitions))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -111,17 +127,17 @@ def _null_safe_equal(left: str, right: str, data_type: str) -> str:
     return f"`{left}` <=> `{right}`"
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> list[int]:
     """Hashes of the keys that alone would fill a shuffle partition; remembered for as long as ``rows`` lives."""
-    known = _censuses.setdefault(rows, {})
-    if keys not in known:
+    n_partitions = n_partitions or shuffle_partitions(rows.sparkSession)  # no more keys than that can each fill one
+    known, asked = _censuses.setdefault(rows, {}), (keys, n_partitions)
+    if asked not in known:
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(CENSUS_FRACTION, seed=0)
-        n_partitions = shuffle_partitions(rows.sparkSession)  # no more keys than that can each fill one
         commonest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(n_partitions + 1))
         fair_share = commonest.pop(None, 0) / n_partitions
-        known[keys] = [key for key, count in commonest.items() if count >= max(fair_share, _MIN_SAMPLED)]
-        logger.info("%d values of %s are hot", len(known[keys]), ", ".join(keys))
-    return known[keys]
+        known[asked] = [key for key, count in commonest.items() if count >= max(fair_share, _MIN_SAMPLED)]
+        logger.info("%d values of %s are hot", len(known[asked]), ", ".join(keys))
+    return known[asked]
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:

@@ -81,14 +81,14 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
     return table, table.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
 
 
-def materialize_in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """Like `materialize`, but in buckets by ``key``, so that joins and aggregations on it need not shuffle the rows.
+def materialize_in_buckets(rows: DataFrame, *keys: str, n_buckets: int | None = None) -> DataFrame:
+    """Like `materialize`, but in buckets by ``keys``, so that joins and aggregations on them need not shuffle the rows.
 
     Spark learns of buckets only from its catalog. The table is listed in the current database until it has been opened.
     """
     spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
-    n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+    n_buckets = min(n_buckets or shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
     writer.saveAsTable(name, "parquet", path=files.qualified(spark, scratch_path(spark, "buckets")))
     try:
         return spark.table(name)

@@ -169,3 +169,12 @@ def test_selection_shows_the_holdout_to_the_winner_only(spark):
     families = [Family("constant", "stars", (1.0, 3.5), constant)]
     best = select_family(ratings, holdout, movies_of(spark, []), families, folds=2).where("is_best").first()
     assert (best.value, best.cv_rmse, best.holdout_rmse, shown) == (3.5, 0.5, 2.5, [3.5])
+
+
+def test_fits_on_many_ratings_take_turns_and_free_their_shuffles(shuffling, monkeypatch):
+    events = []
+    monkeypatch.setattr("halfstar.models.selection.release_shuffles", lambda spark: events.append("freed"))
+    family = Family("constant", "none", (0,), lambda trial, values: events.append("fitted") or [1.0])
+    ratings = ratings_of(shuffling, [(user, movie, 3.0) for user in range(4) for movie in range(4)])
+    assert select_family(ratings, ratings, movies_of(shuffling, []), [family], folds=2).count() == 1
+    assert events == ["freed", "freed", "fitted", "freed", "fitted", "freed", "fitted"]

@@ -84,6 +84,7 @@ class ModelBank:
     n: int
     _steps: Sequence[_Step]
     _tables: Sequence[DataFrame]
+    _rows: DataFrame
 
     def model(self, spec: int) -> EffectModel:
         """One of the models on its own; nothing is fitted again."""
@@ -118,6 +119,13 @@ class ModelBank:
         n, squared_errors = self.with_effects(rated(test), movies).selectExpr("count(*)", f"array({sums})").first()
         return [(total / n) ** 0.5 if n else None for total in squared_errors]
 
+    def residuals(self, spec: int, n_effects: int) -> DataFrame:
+        """The training rows' levels of the later factors, and the ``residual`` of a model's first ``n_effects``."""
+        steps = [step for step in self._steps if spec in step.lams][:n_effects]
+        explained = _explained(self._rows, steps, [self._tables[step.index] for step in steps])
+        residual = " - ".join(["_deviation", *_effects_sql(steps, spec)])
+        return explained.selectExpr(*sorted({step.factor for step in self._steps[1:]}), f"{residual} AS residual")
+
     def _prediction_sql(self, spec: int) -> str:
         effects = (f"coalesce({effect}, 0)" for effect in _effects_sql(self._steps, spec))
         return " + ".join([sql_double(self.mu), *effects])
@@ -156,7 +164,7 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     for together in passes:
         tables += _fit_pass(_explained(rows, later, tables), steps[: together[0].index], together)
     tables = [totals.selectExpr(first.factor, *figures), *tables]
-    return ModelBank(specs, overall["mu"], overall["n"], steps, tables)
+    return ModelBank(specs, overall["mu"], overall["n"], steps, tables, rows)
 
 
 def fold_rmses(

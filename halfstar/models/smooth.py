@@ -14,7 +14,7 @@ from halfstar.functions.scale import clamp
 from halfstar.functions.stats import rmse
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import RELEASE_YEAR, TUNING_ORDER, WEEK
-from halfstar.models.fitting import DEFAULT_LAM, fit
+from halfstar.models.fitting import DEFAULT_LAM, Spec, fit_many
 from halfstar.operators.splines import Spline, fit_spline
 from halfstar.operators.totals import rated
 from halfstar.sources.local import local_table
@@ -40,14 +40,18 @@ class SmoothModel:
         return described.select(*rows.columns, self.prediction().alias("pred")).withColumn("pred", clamp("pred"))
 
 
-def fit_smooth(base: EffectModel, ratings: DataFrame, movies: DataFrame | None = None) -> SmoothModel:
+def fit_smooth(
+    base: EffectModel, ratings: DataFrame, movies: DataFrame | None = None, residuals: DataFrame | None = None
+) -> SmoothModel:
     """Fit a curve over release year and then one over week to what ``base`` leaves unexplained.
 
-    Both come from one pass that sums the residuals per year and week. Levels weigh by their ratings.
+    Both come from one pass that sums the residuals per year and week. Levels weigh by their ratings. Where the fit of
+    ``base`` is at hand, its ``residuals`` (`ModelBank.residuals`) save joining the ratings to the effects again.
     """
-    described = base.with_effects(rated(ratings), movies, keep=list(_AXES))
-    residual = F.col("rating") - base.prediction()
-    cells = materialize(described.groupBy(*_AXES).agg(F.count("*").alias("n"), F.sum(residual).alias("total")))
+    if residuals is None:
+        described = base.with_effects(rated(ratings), movies, keep=list(_AXES))
+        residuals = described.withColumn("residual", F.col("rating") - base.prediction())
+    cells = materialize(residuals.groupBy(*_AXES).agg(F.count("*").alias("n"), F.sum("residual").alias("total")))
     curves: dict[str, Spline] = {}
     for factor, axis in _AXES.items():
         left_over = F.sum(F.col("total") - F.col("n") * _sum_of(curves)) / F.sum("n")
@@ -62,8 +66,9 @@ def compare_time_effects(train: DataFrame, test: DataFrame, movies: DataFrame, l
 
     Each row also gives the (effective) parameters of the two terms and the error's ``change`` from ``per_level``.
     """
-    stepped = fit(train, movies, TUNING_ORDER, lam)
-    smooth = fit_smooth(stepped.leading(len(TUNING_ORDER) - len(_AXES)), train, movies)
+    bank, n_timeless = fit_many(train, [Spec(TUNING_ORDER, lam)], movies), len(TUNING_ORDER) - len(_AXES)
+    stepped = bank.model(0)
+    smooth = fit_smooth(stepped.leading(n_timeless), train, movies, bank.residuals(0, n_timeless))
     variants = {
         "none": (smooth.base, [0.0 for _ in _AXES]),
         "per_level": (stepped, [stepped.effects[factor].count() for factor in _AXES]),

@@ -58,3 +58,19 @@ def test_cross_validation_never_shuffles_the_effects_of_users(spark, shuffling,
     expected, sizes = errors_in(spark), watch_shuffles(monkeypatch, "_value1")
     np.testing.assert_allclose(errors_in(shuffling), expected)
     assert sizes == []
+
+
+def test_the_later_passes_of_a_fit_shuffle_no_ratings(spark, shuffling, monkeypatch):
+    expected, sizes = fitting.fit(*tables_in(spark)).levels().toArrow(), watch_shuffles(monkeypatch, "_deviation")
+    assert_same_rows(fitting.fit(*tables_in(shuffling)).levels(), expected)
+    assert sizes == []
+
+
+def test_a_fit_gives_the_residuals_of_its_leading_effects_without_shuffling_ratings(shuffling):
+    ratings, movies = tables_in(shuffling)
+    bank = fitting.fit_many(ratings, [fitting.Spec()], movies)
+    residuals, base = bank.residuals(0, 3), bank.model(0).leading(3)
+    assert rows_shuffled(residuals, "_deviation") == []
+    described = base.with_effects(ratings, movies, keep=["release_year", "week"])
+    expected = described.withColumn("residual", F.col("rating") - base.prediction())
+    assert_same_rows(residuals, expected.select(residuals.columns).toArrow())

@@ -1,19 +1,27 @@
 """What was known of a rating's user and movie just before it: features that cannot leak the future.
 
-These are running totals, but no window spans a whole user or movie. The sums per key and second are stored first, and
-time is cut into spans. Each span starts from the totals of the earlier ones and is then added up on its own. A window
-so holds at most one row per second of a span, or one row per span, however hot its key is.
+These are running totals. The rows are sorted in among the history of their key and read them off, without a join.
+
+No such window spans a hot user or movie. Their sums per second are stored first, and time is cut into spans. Each span
+starts from the totals of the earlier ones and is then added up on its own. A window so holds at most one row per second
+of a span, or one row per span, however hot its key is.
 """
 
+from collections.abc import Mapping
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import has_hot_keys, is_hot, lookup
 from halfstar.operators.totals import rated
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 YEAR_S = 365 * 86_400
 SPAN_S = 2**20
+ROWS_PER_SORT = 2_000_000
+ROWS_PER_WINDOW = 8_000_000
 
 _TOTALS = ("n", "total", "n_expired")
 
@@ -26,21 +34,47 @@ def add_past_features(rows: DataFrame, history: DataFrame, span_s: int = SPAN_S)
     do not see each other. Without a past, counts are 0 and means null. A row without a time gets only nulls and
     is in nobody's past. ``span_s`` divides the work and has no bearing on the result.
     """
-    by_user = _totals_before(rows, history, "user_id", span_s).selectExpr(
-        "user_id", "epoch_s", "n AS user_n", "try_divide(total, n) AS user_avg"
-    )
-    by_movie = _totals_before(rows, history, "movie_id", span_s, lifetime_s=YEAR_S).selectExpr(
-        "movie_id", "epoch_s", "n AS movie_n", "try_divide(total, n) AS movie_avg", "n - n_expired AS movie_n_year"
+    of_user = {"user_n": "n", "user_avg": "try_divide(total, n)"}
+    of_movie = {"movie_n": "n", "movie_avg": "try_divide(total, n)", "movie_n_year": "n - n_expired"}
+    census = rows.select("user_id", "movie_id").union(history.select("user_id", "movie_id"))
+    n_rows, at_least = census.count(), shuffle_partitions(rows.sparkSession)
+    n_sorts, n_shares = (max(at_least, ceil(n_rows / size)) for size in (ROWS_PER_SORT, ROWS_PER_WINDOW))
+
+    featured = rows
+    for key, features, lifetime_s in (("movie_id", of_movie, YEAR_S), ("user_id", of_user, None)):
+        if not has_hot_keys(census, key, n_shares):
+            featured = _sorted_in(featured, history, key, features, n_sorts, lifetime_s)
+            continue
+        hot, stored = is_hot(census, key, n_shares), rows if featured is rows else materialize(featured)
+        totals = _totals_before(rows.where(hot), history.where(hot), key, span_s, lifetime_s)
+        totals = totals.selectExpr(key, "epoch_s", *(f"{sql} AS {name}" for name, sql in features.items()))
+        featured = _sorted_in(stored.where(~hot), history.where(~hot), key, features, n_sorts, lifetime_s)
+        featured = featured.unionByName(lookup(stored.where(hot), totals, key, "epoch_s"))
+    return featured.select(*rows.columns, *of_user, *of_movie)
+
+
+def _sorted_in(
+    rows: DataFrame, history: DataFrame, key: str, features: Mapping[str, str], n_sorts: int, lifetime_s: int | None
+) -> DataFrame:
+    """Add ``features``, which are SQL over the `_TOTALS`, from one window per key."""
+    rest = F.struct(*rows.drop(key, "epoch_s").columns).alias("rest")
+    asking = rows.select(key, F.inline(F.array(_change(wanted=True))), rest)
+    timeline = asking.unionByName(_history_timeline(history, key, lifetime_s), allowMissingColumns=True)
+    in_order = Window.partitionBy(key).orderBy("epoch_s", F.desc("wanted"))  # a row precedes its second's ratings
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = timeline.repartition(n_sorts, key).withColumns({name: F.sum(name).over(so_far) for name in _TOTALS})
+    return totals.where("wanted").select(
+        *(F.col(name).cast(rows.schema[name].dataType) for name in (key, "epoch_s")),
+        "rest.*",
+        *(F.expr(f"IF(epoch_s IS NULL, NULL, {sql}) AS {name}") for name, sql in features.items()),
     )
-    return lookup(lookup(rows, by_user, "user_id", "epoch_s"), by_movie, "movie_id", "epoch_s", census=rows)
 
 
 def _totals_before(
     rows: DataFrame, history: DataFrame, key: str, span_s: int, lifetime_s: int | None = None
 ) -> DataFrame:
     """The `_TOTALS` before each key and second of ``rows``; ``n_expired`` ratings are over ``lifetime_s`` older."""
-    effects = [_change(n=1, total="rating"), *([_change(delay_s=lifetime_s, n_expired=1)] if lifetime_s else [])]
-    timeline = _timeline(rows, key, _change(wanted=True)).union(_timeline(rated(history), key, *effects))
+    timeline = _timeline(rows, key, _change(wanted=True)).union(_history_timeline(history, key, lifetime_s))
     seconds = materialize(_summed(timeline, key, "epoch_s")).withColumn("span", F.floor(F.col("epoch_s") / span_s))
 
     spans = _summed(seconds, key, "span")
@@ -59,6 +93,11 @@ def _timeline(rows: DataFrame, key: str, *changes: Column) -> DataFrame:
     return rows.where("epoch_s IS NOT NULL").select(key, F.inline(F.array(*changes)))
 
 
+def _history_timeline(history: DataFrame, key: str, lifetime_s: int | None) -> DataFrame:
+    effects = [_change(n=1, total="rating"), *([_change(delay_s=lifetime_s, n_expired=1)] if lifetime_s else [])]
+    return _timeline(rated(history), key, *effects)
+
+
 def _summed(changes: DataFrame, *keys: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _TOTALS)
     return changes.groupBy(*keys).agg(*sums, F.bool_or("wanted").alias("wanted"))

@@ -12,6 +12,7 @@ from halfstar.plans.datasets import write_past_features
 from halfstar.sources.tables import read_table
 from tests.comparing import rows_of
 from tests.frames import ratings_of
+from tests.plans import rows_shuffled
 
 
 def past_of(row: tuple, history: list[tuple]) -> tuple:
@@ -45,6 +46,23 @@ def test_a_row_sees_exactly_the_earlier_ratings_whatever_the_span(shuffling, spa
     assert [row[4:] for row in found] == [pytest.approx(past_of(row[:4], history)) for row in found]
 
 
+@pytest.mark.parametrize("span_s", [1, SPAN_S])
+def test_hot_keys_and_the_others_see_their_past_alike(shuffling, span_s, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    rng, ids, stars = random.Random(4), [0, 0, 0, 0, 1, 2], [None, 1.0, 3.5, 5.0]
+    times = [None, -(2**31), -SPAN_S, -1, 0, 1, SPAN_S - 1, SPAN_S, YEAR_S - 1, YEAR_S, YEAR_S + 1, 2**31 - 1]
+    rows = [(rng.choice(ids), rng.choice(ids), rng.choice(stars), rng.choice(times)) for _ in range(150)]
+    history = rows[:100] + rows[:20]
+    found = add_past_features(ratings_of(shuffling, rows), ratings_of(shuffling, history), span_s).collect()
+    assert Counter(row[:4] for row in found) == Counter(rows)
+    assert [row[4:] for row in found] == [pytest.approx(past_of(row[:4], history)) for row in found]
+
+
+def test_without_hot_keys_the_features_take_one_shuffle_by_movie_and_one_by_user(shuffling):
+    ratings = ratings_of(shuffling, [(i % 7, i % 5, 3.0, i) for i in range(20)])
+    assert sorted(rows_shuffled(add_past_features(ratings, ratings), "epoch_s")) == [40, 60]
+
+
 def test_held_out_rows_are_stored_but_are_in_nobodys_past(spark, tmp_path):
     history, probe = ratings_of(spark, [(1, 1, 2.0, 10), (1, 1, 3.0, 30)]), ratings_of(spark, [(1, 1, 5.0, 20)])
     write_past_features(history, probe, str(tmp_path))

@@ -82,7 +82,7 @@ def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dic
 
 
 def materialize_in_buckets(rows: DataFrame, *keys: str, n_buckets: int | None = None) -> DataFrame:
-    """Like `materialize`, but in buckets by ``keys``, so that joins and aggregations on them need not shuffle the rows.
+    """Like `materialize`, but in buckets by ``keys``, so that joins and aggregations on them shuffle no rows.
 
     Spark learns of buckets only from its catalog. The table is listed in the current database until it has been opened.
     """

@@ -9,8 +9,9 @@ with one slot per model. The first factor needs only each level's count and sum,
 factors that describe the movie are estimated together from sums per combination of their levels. Five effects
 therefore take four passes over the ratings, for one model or for forty, and in one fold or in all.
 
-Ratings beyond the broadcast size are shuffled twice at most, by movie and by user. They are then stored in buckets by
-user, where the later passes find the users' effects without moving either. Their folds take a fifth pass.
+Ratings beyond the broadcast size are shuffled once by user, and only those of rarely rated movies also by movie. They
+are then stored in buckets by user, where the later passes find the users' effects without moving either. Their folds
+take a fifth pass.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -25,7 +26,14 @@ from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, USER, join_levels, with_catalog_levels
 from halfstar.operators.bucketed_rows import summarize_in_buckets
-from halfstar.operators.joins import broadcast_if_few, fits_broadcast, lookup, lookup_each, reusable_join
+from halfstar.operators.joins import (
+    broadcast_if_few,
+    fits_broadcast,
+    lookup,
+    lookup_counted,
+    lookup_each,
+    reusable_join,
+)
 from halfstar.operators.splits import FOLD
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize, materialize_with
@@ -149,7 +157,7 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     )
     mu = sql_double(overall["mu"])
     figures = (f"_n AS {first.count}", f"_sum - _n * {mu} AS {first.value}")
-    rows = join_levels(rated(ratings), [first.factor, *factors], movies, [(first.factor, totals)])
+    rows = _with_totals(rated(ratings), first.factor, totals, F.col("_n"), factors, movies)
     rows = rows.selectExpr(*factors, *figures, f"rating - {mu} AS _deviation")
 
     def user_effects(some: DataFrame, *also_by: str) -> DataFrame:
@@ -188,7 +196,7 @@ def fold_rmses(
         n=F.expr("coalesce(sum(_n[0]), 0)"),
     )
     mu = f"{_array_sql(map(sql_double, overall['mu']))}[_turn]"
-    rows = join_levels(ratings, [first.factor, *factors], movies, [(first.factor, totals)])
+    rows = _with_totals(ratings, first.factor, totals, F.array_max("_n"), factors, movies)
     rows = rows.select(*factors, "rating", FOLD, "_n", "_sum")
     training, testing = f"{FOLD} != _held_out", f"{FOLD} = _held_out"
 
@@ -280,6 +288,14 @@ def _level_totals(
     return with_catalog_levels(totals, ratings, later_factors, movies) if factor == MOVIE else totals
 
 
+def _with_totals(
+    ratings: DataFrame, factor: str, totals: DataFrame, count: Column, factors: Sequence[str], movies: DataFrame | None
+) -> DataFrame:
+    """The ratings with all ``factors`` and the `_level_totals` of ``factor``, where ``count`` is a level's size."""
+    lacking = [other for other in factors if other not in totals.columns]
+    return lookup_counted(join_levels(ratings, [factor, *lacking], movies, []), totals, factor, count)
+
+
 def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step], *apart: str) -> list[DataFrame]:
     """The tables of ``steps``, from one aggregation of ``rows``, which carry the effects of those ``done``.
 

@@ -10,7 +10,7 @@ from halfstar.models import fitting
 from halfstar.operators.bucketed_rows import summarize_in_buckets
 from halfstar.operators.joins import join_on
 from halfstar.operators.splits import with_folds
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_in_buckets
 from tests.comparing import assert_same_rows
 from tests.frames import movies_of, ratings_of
 from tests.plans import rows_shuffled
@@ -35,6 +35,18 @@ def watch_shuffles(monkeypatch: pytest.MonkeyPatch, column: str) -> list[int]:
     return sizes
 
 
+def watch_buckets(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Collect the rows that a fit sends to its buckets."""
+    frames = []
+
+    def watched(frame: DataFrame, *keys: str, n_buckets: int) -> DataFrame:
+        frames.append(frame)
+        return materialize_in_buckets(frame, *keys, n_buckets=n_buckets)
+
+    monkeypatch.setattr("halfstar.operators.bucketed_rows.materialize_in_buckets", watched)
+    return frames
+
+
 def test_hot_and_null_keys_are_spread_and_no_row_moves_for_its_summary(shuffling):
     shuffling.conf.set("spark.sql.shuffle.partitions", "4")
     key = "CASE WHEN id % 10 < 7 THEN -1 WHEN id % 10 > 7 THEN id % 97 END AS key"
@@ -74,3 +86,24 @@ def test_a_fit_gives_the_residuals_of_its_leading_effects_without_shuffling_rati
     described = base.with_effects(ratings, movies, keep=["release_year", "week"])
     expected = described.withColumn("residual", F.col("rating") - base.prediction())
     assert_same_rows(residuals, expected.select(residuals.columns).toArrow())
+
+
+def test_a_fit_shuffles_by_movie_only_the_ratings_of_rarely_rated_movies(spark, shuffling, monkeypatch):
+    def levels_in(session: SparkSession) -> DataFrame:
+        ratings = [(i % 17, i % 3 or None if i < 270 else i // 2, i * i % 9 / 2 + 0.5) for i in range(300)]
+        return fitting.fit(ratings_of(session, ratings), tables_in(session)[1]).levels()
+
+    monkeypatch.setattr("halfstar.operators.joins.MAX_COMMON_KEYS", 5, raising=False)
+    bucketed = watch_buckets(monkeypatch)
+    assert_same_rows(levels_in(shuffling), levels_in(spark).toArrow())
+    assert [rows_shuffled(rows, "user_id") for rows in bucketed] == [[30]]
+
+
+@pytest.mark.parametrize("n_common", [0, 4])
+def test_cross_validation_is_the_same_however_few_movies_are_broadcast(spark, shuffling, monkeypatch, n_common):
+    def errors_in(session: SparkSession) -> list[list[float]]:
+        ratings, movies = tables_in(session)
+        return fitting.fold_rmses(*with_folds(ratings, 2), [fitting.Spec(("movie_id", "user_id", "genres"))], movies)
+
+    monkeypatch.setattr("halfstar.operators.joins.MAX_COMMON_KEYS", n_common)
+    np.testing.assert_allclose(errors_in(shuffling), errors_in(spark))

@@ -158,10 +158,13 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     mu = sql_double(overall["mu"])
     figures = (f"_n AS {first.count}", f"_sum - _n * {mu} AS {first.value}")
     rows = _with_totals(rated(ratings), first.factor, totals, F.col("_n"), factors, movies)
-    rows = rows.selectExpr(*factors, *figures, f"rating - {mu} AS _deviation")
+    rows = rows.select("rating", "_n", "_sum", *factors)  # round numbers compress far better than deviations from mu
+
+    def centred(some: DataFrame) -> DataFrame:
+        return some.selectExpr("*", *figures, f"rating - {mu} AS _deviation").drop("rating", "_n", "_sum")
 
     def user_effects(some: DataFrame, *also_by: str) -> DataFrame:
-        return _estimate(some, later[0], "count(*)", _residuals_sql([first], later[:1]), *also_by)
+        return _estimate(centred(some), later[0], "count(*)", _residuals_sql([first], later[:1]), *also_by)
 
     tables: list[DataFrame] = []
     if len(passes) > 1 and _worth_buckets(ratings, later):
@@ -169,6 +172,7 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
         tables, passes = [materialize(users)], passes[1:]
     elif len(passes) > 1:
         rows = reusable_join(rows, totals)
+    rows = centred(rows)
     for together in passes:
         tables += _fit_pass(_explained(rows, later, tables), steps[: together[0].index], together)
     tables = [totals.selectExpr(first.factor, *figures), *tables]

@@ -107,3 +107,10 @@ def test_cross_validation_is_the_same_however_few_movies_are_broadcast(spark, sh
 
     monkeypatch.setattr("halfstar.operators.joins.MAX_COMMON_KEYS", n_common)
     np.testing.assert_allclose(errors_in(shuffling), errors_in(spark))
+
+
+def test_ratings_travel_to_their_buckets_as_round_numbers(shuffling, monkeypatch):
+    bucketed = watch_buckets(monkeypatch)
+    fitting.fit(*tables_in(shuffling))
+    [rows] = bucketed
+    assert {value % 0.5 for row in rows.collect() for value in row if isinstance(value, float)} == {0.0}

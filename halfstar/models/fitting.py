@@ -157,11 +157,12 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     )
     mu = sql_double(overall["mu"])
     figures = (f"_n AS {first.count}", f"_sum - _n * {mu} AS {first.value}")
-    rows = _with_totals(rated(ratings), first.factor, totals, F.col("_n"), factors, movies)
-    rows = rows.select("rating", "_n", "_sum", *factors)  # round numbers compress far better than deviations from mu
+    rows = _own_levels(rated(ratings), steps, totals, movies)
+    rows, with_totals = lookup_counted(rows, totals, first.factor, F.col("_n"))
 
     def centred(some: DataFrame) -> DataFrame:
-        return some.selectExpr("*", *figures, f"rating - {mu} AS _deviation").drop("rating", "_n", "_sum")
+        # Left until the rows have moved, as round numbers compress better than deviations from the mean.
+        return with_totals(some).selectExpr("*", *figures, f"rating - {mu} AS _deviation").drop("rating", "_n", "_sum")
 
     def user_effects(some: DataFrame, *also_by: str) -> DataFrame:
         return _estimate(centred(some), later[0], "count(*)", _residuals_sql([first], later[:1]), *also_by)
@@ -200,8 +201,8 @@ def fold_rmses(
         n=F.expr("coalesce(sum(_n[0]), 0)"),
     )
     mu = f"{_array_sql(map(sql_double, overall['mu']))}[_turn]"
-    rows = _with_totals(ratings, first.factor, totals, F.array_max("_n"), factors, movies)
-    rows = rows.select(*factors, "rating", FOLD, "_n", "_sum")
+    rows = _own_levels(ratings, steps, totals, movies, FOLD)
+    rows, with_totals = lookup_counted(rows, totals, first.factor, F.array_max("_n"))
     training, testing = f"{FOLD} != _held_out", f"{FOLD} = _held_out"
 
     def in_turns(explained: DataFrame, condition: str, *keep: str) -> DataFrame:
@@ -218,7 +219,8 @@ def fold_rmses(
 
     def user_effects(some: DataFrame, *also_by: str) -> DataFrame:
         residuals = _residuals_sql([first], later[:1])
-        by_turn = _estimate(in_turns(some, training, *also_by), later[0], "count(*)", residuals, "_turn", *also_by)
+        trained_on = in_turns(with_totals(some), training, *also_by)
+        by_turn = _estimate(trained_on, later[0], "count(*)", residuals, "_turn", *also_by)
         return _turns_side_by_side(by_turn, later[0], turns, *also_by)
 
     if _worth_buckets(ratings, later):
@@ -226,6 +228,7 @@ def fold_rmses(
         passes = [[step] for step in pending]  # a bucket's cells, in all turns, would outweigh its ratings
     else:
         rows, pending, passes = reusable_join(rows, totals), later, _group_into_passes(later)
+    rows = with_totals(rows)
     tables: list[DataFrame] = []
     for together in passes:
         explained = in_turns(_explained(rows, pending, tables, len(folds)), training)
@@ -292,12 +295,12 @@ def _level_totals(
     return with_catalog_levels(totals, ratings, later_factors, movies) if factor == MOVIE else totals
 
 
-def _with_totals(
-    ratings: DataFrame, factor: str, totals: DataFrame, count: Column, factors: Sequence[str], movies: DataFrame | None
+def _own_levels(
+    ratings: DataFrame, steps: Sequence[_Step], totals: DataFrame, movies: DataFrame | None, *keep: str
 ) -> DataFrame:
-    """The ratings with all ``factors`` and the `_level_totals` of ``factor``, where ``count`` is a level's size."""
-    lacking = [other for other in factors if other not in totals.columns]
-    return lookup_counted(join_levels(ratings, [factor, *lacking], movies, []), totals, factor, count)
+    """Each rating with its level of the first step, and those later levels that the step's ``totals`` do not hold."""
+    factors = [steps[0].factor, *sorted({step.factor for step in steps} - set(totals.columns))]
+    return join_levels(ratings, factors, movies, []).select(*factors, "rating", *keep)
 
 
 def _fit_pass(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step], *apart: str) -> list[DataFrame]:

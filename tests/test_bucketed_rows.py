@@ -114,3 +114,9 @@ def test_ratings_travel_to_their_buckets_as_round_numbers(shuffling, monkeypatch
     fitting.fit(*tables_in(shuffling))
     [rows] = bucketed
     assert {value % 0.5 for row in rows.collect() for value in row if isinstance(value, float)} == {0.0}
+
+
+def test_ratings_of_common_movies_travel_to_their_buckets_without_the_movie_columns(shuffling, monkeypatch):
+    bucketed = watch_buckets(monkeypatch)
+    fitting.fit(*tables_in(shuffling))
+    assert [set(rows.columns) for rows in bucketed] == [{"user_id", "movie_id", "week", "rating", "_piece"}]

@@ -10,8 +10,8 @@ factors that describe the movie are estimated together from sums per combination
 therefore take four passes over the ratings, for one model or for forty, and in one fold or in all.
 
 Ratings beyond the broadcast size are shuffled once by user, and only those of rarely rated movies also by movie. They
-are then stored in buckets by user, where the later passes find the users' effects without moving either. Their folds
-take a fifth pass.
+are then stored in buckets by user, where the later passes find the users' effects without moving either. Their folds,
+and fits of many models, take a fifth pass.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -171,6 +171,8 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     if len(passes) > 1 and _worth_buckets(ratings, later):
         users, rows = summarize_in_buckets(rows, USER, user_effects, overall["n"], ratings)
         tables, passes = [materialize(users)], passes[1:]
+        if len(specs) > _EFFECTS_PER_NARROW_ROW:
+            passes = [[step] for step in later[1:]]  # a bucket's cells, in all models, would outweigh its ratings
     elif len(passes) > 1:
         rows = reusable_join(rows, totals)
     rows = centred(rows)

@@ -15,6 +15,8 @@ from tests.comparing import assert_same_rows
 from tests.frames import movies_of, ratings_of
 from tests.plans import rows_shuffled
 
+MANY_SPECS = [fitting.Spec(lam=lam) for lam in range(17)]
+
 
 def tables_in(session: SparkSession) -> tuple[DataFrame, DataFrame]:
     """Ratings with a null user and an unknown movie, and their catalogue."""
@@ -120,3 +122,17 @@ def test_ratings_of_common_movies_travel_to_their_buckets_without_the_movie_colu
     bucketed = watch_buckets(monkeypatch)
     fitting.fit(*tables_in(shuffling))
     assert [set(rows.columns) for rows in bucketed] == [{"user_id", "movie_id", "week", "rating", "_piece"}]
+
+
+def test_a_fit_of_many_models_shuffles_no_sums_per_combination_of_levels(spark, shuffling, monkeypatch):
+    expected, sizes = fitting.fit(*tables_in(spark), lam=3).levels().toArrow(), []
+
+    def watched(frame: DataFrame) -> DataFrame:
+        if {"genres", "release_year"} <= set(frame.columns):
+            sizes.extend(rows_shuffled(frame, "genres"))
+        return materialize(frame)
+
+    monkeypatch.setattr(fitting, "materialize", watched)
+    ratings, movies = tables_in(shuffling)
+    assert_same_rows(fitting.fit_many(ratings, MANY_SPECS, movies).model(3).levels(), expected)
+    assert sizes == []

@@ -25,7 +25,7 @@ from halfstar.functions import scale
 from halfstar.functions.columns import sql_double
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, TUNING_ORDER, USER, join_levels, with_catalog_levels
-from halfstar.operators.bucketed_rows import summarize_in_buckets
+from halfstar.operators.bucketed_rows import BucketedSummary, summarize_in_buckets
 from halfstar.operators.joins import (
     broadcast_if_few,
     fits_broadcast,
@@ -85,7 +85,10 @@ class _Step:
 
 @dataclass(frozen=True)
 class ModelBank:
-    """Models fitted together by `fit_many`. Each is addressed by the index of its spec."""
+    """Models fitted together by `fit_many`. Each is addressed by the index of its spec.
+
+    The users' effects in many models outweigh the ratings. They are then not stored, but computed in the buckets.
+    """
 
     specs: Sequence[Spec]
     mu: float | None
@@ -93,20 +96,27 @@ class ModelBank:
     _steps: Sequence[_Step]
     _tables: Sequence[DataFrame]
     _rows: DataFrame
+    _unstored_users: BucketedSummary | None
 
     def model(self, spec: int) -> EffectModel:
-        """One of the models on its own; nothing is fitted again."""
+        """One of the models on its own, with all its effects stored."""
         effects = {
             step.factor: table.selectExpr(step.factor, f"{step.count} AS n", f"{step.effect_sql(spec)} AS effect")
             for step, table in zip(self._steps, self._tables)
             if spec in step.lams
         }
+        if self._unstored_users and spec in self._steps[1].lams:
+            effects[USER] = materialize(effects[USER])
         return EffectModel(self.mu, self.specs[spec].lam, self.n, effects)
 
     def with_effects(self, rows: DataFrame, movies: DataFrame | None = None) -> DataFrame:
         """Join the effects of all the models to ``rows``, for use with `prediction` and `support`."""
         tables = [(step.factor, table) for step, table in zip(self._steps, self._tables)]
-        return join_levels(rows, [step.factor for step in self._steps], movies, tables)
+        factors = [step.factor for step in self._steps]
+        if not self._unstored_users:
+            return join_levels(rows, factors, movies, tables)
+        with_users = self._unstored_users.lookup(join_levels(rows, factors, movies, tables[:1]), rows)
+        return _explained(with_users, self._steps, self._tables)
 
     def prediction(self, spec: int) -> Column:
         """One model's unclamped prediction; an unseen level adds nothing."""
@@ -168,18 +178,22 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
         return _estimate(centred(some), later[0], "count(*)", _residuals_sql([first], later[:1]), *also_by)
 
     tables: list[DataFrame] = []
+    unstored_users = None
     if len(passes) > 1 and _worth_buckets(ratings, later):
-        users, rows = summarize_in_buckets(rows, USER, user_effects, overall["n"], ratings)
-        tables, passes = [materialize(users)], passes[1:]
+        users = BucketedSummary(rows, USER, user_effects, overall["n"], ratings)
+        rows = users.rows()
         if len(specs) > _EFFECTS_PER_NARROW_ROW:
+            tables, unstored_users = [users.table()], users
             passes = [[step] for step in later[1:]]  # a bucket's cells, in all models, would outweigh its ratings
+        else:
+            tables, passes = [materialize(users.table())], passes[1:]
     elif len(passes) > 1:
         rows = reusable_join(rows, totals)
     rows = centred(rows)
     for together in passes:
         tables += _fit_pass(_explained(rows, later, tables), steps[: together[0].index], together)
     tables = [totals.selectExpr(first.factor, *figures), *tables]
-    return ModelBank(specs, overall["mu"], overall["n"], steps, tables, rows)
+    return ModelBank(specs, overall["mu"], overall["n"], steps, tables, rows, unstored_users)
 
 
 def fold_rmses(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,16 @@ class Sweep:
         return self.rmses[self.best_step]
 
     @property
+    def best_lam(self) -> float:
+        """The shrinkage with the lowest error."""
+        return self.lams[self.best_step]
+
+    @cached_property
     def best_model(self) -> EffectModel:
         """The model with the lowest error."""
         return self._bank.model(self.best_step)
 
-    @property
+    @cached_property
     def plain_model(self) -> EffectModel:
         """The model without shrinkage, which is fitted alongside for comparison."""
         return self._bank.model(len(self.lams))

@@ -8,33 +8,63 @@ overfill a bucket are spread over several; there are no more of them than bucket
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import broadcast_if_few, is_hot, join_on
+from halfstar.operators.joins import broadcast_if_few, has_hot_keys, is_hot, join_on
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_in_buckets
 
 BUCKET_ROWS = 500_000
 
 
-def summarize_in_buckets(
-    rows: DataFrame, key: str, summary: Callable[..., DataFrame], n_rows: int, census: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The ``summary`` of each ``key``, and the rows with theirs. Null is a key like any other.
+class BucketedSummary:
+    """The ``summary`` of each ``key``, from ``rows`` that are stored in buckets at once. Null is a key like any other.
 
     ``summary(rows, *also_by)`` must give one row per ``key`` and further columns ``also_by``. It is computed anew by
     each reader of the results. The hot keys are looked for in ``census``, which are stored rows with similar keys.
     """
-    n_buckets = max(shuffle_partitions(rows.sparkSession), ceil(n_rows / BUCKET_ROWS))
-    spread = F.col(key).isNull() | is_hot(census, key, n_buckets)
-    pieces = rows.withColumn("_piece", F.when(spread, F.spark_partition_id() + 1).otherwise(0))
-    stored = materialize_in_buckets(pieces, key, "_piece", n_buckets=n_buckets)
-
-    of_whole = summary(stored.where("_piece = 0"), "_piece")
-    of_spread = materialize(summary(stored.where("_piece > 0")))
-    aliases = {name: f"{name}_of_spread" for name in of_spread.drop(key).columns}
-    joined = stored.join(of_whole.hint("shuffle_hash"), [key, "_piece"], "left")
-    joined = join_on(joined, broadcast_if_few(of_spread.withColumnsRenamed(aliases), n_buckets + 1), key)
-    joined = joined.withColumns({name: F.coalesce(name, alias) for name, alias in aliases.items()})
-    return of_whole.drop("_piece").unionByName(of_spread), joined.drop("_piece", *aliases.values())
+
+    def __init__(
+        self, rows: DataFrame, key: str, summary: Callable[..., DataFrame], n_rows: int, census: DataFrame
+    ) -> None:
+        self._key = key
+        self._n_buckets = max(shuffle_partitions(rows.sparkSession), ceil(n_rows / BUCKET_ROWS))
+        self._spread = F.col(key).isNull() | is_hot(census, key, self._n_buckets)
+        self._stored = materialize_in_buckets(_in_pieces(rows, self._spread), key, "_piece", n_buckets=self._n_buckets)
+        self._of_whole = summary(self._stored.where("_piece = 0"), "_piece")
+        self._of_spread = materialize(summary(self._stored.where("_piece > 0")))
+
+    def table(self) -> DataFrame:
+        """One row per key."""
+        return self._of_whole.drop("_piece").unionByName(self._of_spread)
+
+    def rows(self) -> DataFrame:
+        """The stored rows with their summaries."""
+        return self._joined(self._stored, self._of_spread, self._n_buckets + 1)
+
+    def lookup(self, others: DataFrame, census: DataFrame) -> DataFrame:
+        """Add the summaries to ``others``, whose hot keys are looked for in ``census``. Only those rows move."""
+        hot, of_spread = is_hot(census, self._key, self._n_buckets), self._of_spread
+        if has_hot_keys(census, self._key, self._n_buckets):
+            of_spread = of_spread.unionByName(self._of_whole.where(hot).drop("_piece"))
+        return self._joined(_in_pieces(others, self._spread | hot), of_spread, 2 * self._n_buckets + 1)
+
+    def _joined(self, pieces: DataFrame, of_spread: DataFrame, max_spread: int) -> DataFrame:
+        aliases = {name: f"{name}_of_spread" for name in of_spread.drop(self._key).columns}
+        joined = pieces.join(self._of_whole.hint("shuffle_hash"), [self._key, "_piece"], "left")
+        joined = join_on(joined, broadcast_if_few(of_spread.withColumnsRenamed(aliases), max_spread), self._key)
+        joined = joined.withColumns({name: F.coalesce(name, alias) for name, alias in aliases.items()})
+        return joined.drop("_piece", *aliases.values())
+
+
+def summarize_in_buckets(
+    rows: DataFrame, key: str, summary: Callable[..., DataFrame], n_rows: int, census: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The table of a `BucketedSummary`, and the rows with theirs."""
+    bucketed = BucketedSummary(rows, key, summary, n_rows, census)
+    return bucketed.table(), bucketed.rows()
+
+
+def _in_pieces(rows: DataFrame, spread: Column) -> DataFrame:
+    return rows.withColumn("_piece", F.when(spread, F.spark_partition_id() + 1).otherwise(0))

@@ -132,7 +132,7 @@ def broadcast_if_few(table: DataFrame, at_most: int) -> DataFrame:
 
 def is_hot(census: DataFrame, key: str, n_partitions: int) -> Column:
     """Whether a row's ``key`` alone would fill one of ``n_partitions``, judged by a sample of ``census``."""
-    return F.xxhash64(F.col(key).cast(census.schema[key].dataType)).isin(_hot_keys(census, (key,), n_partitions))
+    return F.xxhash64(F.col(key).try_cast(census.schema[key].dataType)).isin(_hot_keys(census, (key,), n_partitions))
 
 
 def has_hot_keys(census: DataFrame, key: str, n_partitions: int) -> bool:

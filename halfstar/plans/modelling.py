@@ -101,7 +101,7 @@ def write_diagnostics(
     the unshrunk model, which is fitted in the same passes. ``holdout`` enters neither the tuning nor a fit.
     """
     with scratch_scope():
-        lam = sweep(*_train_and_test(history, seed), movies).best_model.lam
+        lam = sweep(*_train_and_test(history, seed), movies).best_lam
     bank = fit_many(history, [Spec(FINAL_ORDER, lam), Spec(TUNING_ORDER, 0.0)], movies)
     final, plain = bank.model(0), bank.model(1)
     tables = {

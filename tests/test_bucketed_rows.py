@@ -136,3 +136,27 @@ def test_a_fit_of_many_models_shuffles_no_sums_per_combination_of_levels(spark,
     ratings, movies = tables_in(shuffling)
     assert_same_rows(fitting.fit_many(ratings, MANY_SPECS, movies).model(3).levels(), expected)
     assert sizes == []
+
+
+def test_many_models_are_scored_without_storing_or_shuffling_the_effects_of_users(spark, shuffling, monkeypatch):
+    def scored_in(session: SparkSession) -> DataFrame:
+        # User 5 is hot only here; users 17 to 19 and movie 11 are unseen.
+        rows = [(5 if i % 2 else i // 2 % 20 or None, i % 12, 3.0, i % 15 * WEEK_S) for i in range(120)]
+        test = ratings_of(session, rows)
+        ratings, movies = tables_in(session)
+        bank = fitting.fit_many(ratings, MANY_SPECS, movies)
+        predictions = (bank.prediction(spec).alias(f"pred{spec}") for spec in range(len(MANY_SPECS)))
+        return bank.with_effects(test, movies).select(*test.columns, bank.support("user_id").alias("n"), *predictions)
+
+    def watched(frame: DataFrame) -> DataFrame:
+        stored.update(frame.columns)
+        return materialize(frame)
+
+    expected, stored = scored_in(spark).toArrow(), set()
+    shuffling.conf.set("spark.sql.shuffle.partitions", "3")
+    monkeypatch.setattr("halfstar.operators.joins.CENSUS_FRACTION", 1.0)
+    monkeypatch.setattr(fitting, "materialize", watched)
+    scored = scored_in(shuffling)
+    assert_same_rows(scored, expected)
+    assert "_value1" not in stored
+    assert rows_shuffled(scored, "_value1") == []

@@ -4,6 +4,9 @@ An additive model ranks the movies alike for everyone, so a user's list is the f
 have not rated. The ranks a user has rated are OR-ed into 64-bit words, and the list is read off the zero
 bits. A user with ``n`` ratings cannot be pushed beyond rank ``n + k``, which makes almost all ratings
 irrelevant before anything is grouped. The lists are exact, also for a user who has rated nearly everything.
+
+Most users cannot be pushed beyond the first `NEAR_RANKS` movies, which are broadcast. Only the ratings and lists of
+the others meet the rest of the ranking.
 """
 
 from math import ceil
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import tie_key
 from halfstar.models.effects import EffectModel
 from halfstar.models.factors import GENRES, MOVIE, RELEASE_YEAR, USER
-from halfstar.operators.joins import lookup, reusable_join
+from halfstar.operators.joins import broadcast_if_few, fits_broadcast, lookup, reusable_join
 from halfstar.operators.ranking import number_rows, top_k_per_group
 from halfstar.operators.totals import rated
 from halfstar.sources.scratch import materialize
@@ -22,6 +25,8 @@ from halfstar.sources.scratch import materialize
 # A recommendation has no rating time, so its model has no week effect.
 RECOMMENDING_ORDER = (MOVIE, USER, RELEASE_YEAR, GENRES)
 
+NEAR_RANKS = 2048
+
 _WORD = 64
 
 
@@ -42,7 +47,21 @@ def first_unrated(ranked: DataFrame, users: DataFrame, seen: DataFrame, k: int)
     """
     reach = users.select(F.max("n") + k).scalar()
     leading = materialize(ranked.where(F.col("rank") < reach))
-    taken = lookup(seen.select(USER, MOVIE), leading.select(MOVIE, "rank"), MOVIE, how="inner", census=seen)
+    seen = seen.select(USER, MOVIE)
+    if fits_broadcast(leading):
+        return _lists_from(leading, users, seen, k)
+    light, heavy = users.where(f"n + {k} <= {NEAR_RANKS}"), users.where(f"n + {k} > {NEAR_RANKS}")
+    near = broadcast_if_few(leading.where(f"rank < {NEAR_RANKS}"), NEAR_RANKS)
+    lists = _lists_from(near, light, seen, k)
+    if n_heavy := heavy.count():
+        seen_by_heavy = materialize(lookup(seen, broadcast_if_few(heavy.select(USER), n_heavy), USER, how="inner"))
+        lists = lists.unionByName(_lists_from(leading, heavy, seen_by_heavy, k))
+    return lists
+
+
+def _lists_from(leading: DataFrame, users: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """`first_unrated` for ``users`` whose lists all lie within the ``leading`` movies."""
+    taken = lookup(seen, leading, MOVIE, how="inner").select(USER, "rank")
     in_the_way = lookup(taken, users, USER, how="inner", census=seen).where(f"rank < n + {k}")
     picks = _first_free_ranks(users.drop("n"), in_the_way, k)
     return lookup(reusable_join(picks, leading), leading, "rank", how="inner")

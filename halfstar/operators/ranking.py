@@ -25,14 +25,14 @@ def top_k(rows: DataFrame, k: int, order: Order) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def top_k_per_group(rows: DataFrame, keys: Sequence[str], k: int, order: Order) -> DataFrame:
-    """The first ``k`` rows in ``order`` of every group, with their ``place``.
+def top_k_per_group(rows: DataFrame, keys: Sequence[str], k: int, order: Order, name: str = "place") -> DataFrame:
+    """The first ``k`` rows in ``order`` of every group, with their place as ``name``.
 
     Spark applies the limit in each map task before the shuffle (for ``k`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot group sends only ``k`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)
+    return rows.withColumn(name, place).where(F.col(name) <= k)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Order) -> DataFrame:

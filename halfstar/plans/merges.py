@@ -7,7 +7,7 @@ the same delivery again changes no value.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.ranking import latest_per_key
+from halfstar.operators.ranking import top_k_per_group
 from halfstar.operators.totals import rated
 from halfstar.operators.validation import check_movie_lines, check_rating_lines, last_line_per_movie
 from halfstar.sources.tables import Table, write_table
@@ -60,5 +60,7 @@ def upsert_ratings(ratings: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def _latest_per_pair(candidates: DataFrame) -> DataFrame:
     """The latest time wins, an unknown one being oldest; then a delivered rating, then the higher."""
-    recency = ["epoch_s", F.expr("source = 'delivered'"), "rating"]
-    return latest_per_key(candidates, ["user_id", "movie_id"], recency)
+    pair = ["user_id", "movie_id"]
+    latest_first = [F.desc("epoch_s"), F.expr("source = 'delivered'").desc(), F.desc("rating")]
+    # Few pairs repeat, so an aggregate would shuffle as many rows, each with its values and again with its sort key.
+    return top_k_per_group(candidates, pair, 1, latest_first, "_place").select(*pair, *candidates.drop(*pair).columns)

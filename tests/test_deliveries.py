@@ -7,9 +7,11 @@ import pytest
 from halfstar.models.effects import EffectModel
 from halfstar.plans.deliveries import CHANGES, LISTS, publish_delivery
 from halfstar.plans.matrix_export import BANNER, export_matrix, read_matrix
+from halfstar.plans.merges import current_ratings
 from halfstar.sources.tables import Table, read_table
 from tests.comparing import rows_of
 from tests.frames import lines_of, movies_of, ratings_of
+from tests.plans import rows_shuffled
 from tests.stopping import Stopped, stop_before_commit
 
 
@@ -80,3 +82,10 @@ def test_a_rerun_replaces_the_matrix_and_its_dictionaries_together(shuffling, tm
         export_matrix(second, str(tmp_path))
     assert rows_of(read_matrix(shuffling, str(tmp_path)).with_ids()) == [(1, 1, 5, 6, 1.0)]
     assert rows_of(export_matrix(second, str(tmp_path)).with_ids()) == [(1, 1, 1, 2, 3.0), (2, 2, 5, 6, 4.0)]
+
+
+def test_a_merge_shuffles_plain_rows_and_only_the_latest_of_a_pair_per_task(spark):
+    history = spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS user_id", "7L AS movie_id", "3D AS rating", "id epoch_s")
+    current = current_ratings(history)
+    assert rows_shuffled(current, "epoch_s") == [2 * 4]
+    assert rows_of(current) == [(0, 7, 3.0, 998, "stored"), (1, 7, 3.0, 999, "stored")]

@@ -10,6 +10,7 @@ from tests.plans import rows_shuffled
 
 FITTING_QUERIES = (
     "prediction_range",
+    "effect_histograms",
 )
 
 

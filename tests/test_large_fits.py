@@ -11,6 +11,7 @@ from tests.plans import rows_shuffled
 FITTING_QUERIES = (
     "prediction_range",
     "effect_histograms",
+    "genre_year_week_effects",
 )
 
 

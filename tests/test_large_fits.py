@@ -13,6 +13,7 @@ FITTING_QUERIES = (
     "effect_histograms",
     "genre_year_week_effects",
     "score_with_saved_model",
+    "top_predicted",
 )
 
 

@@ -14,6 +14,7 @@ FITTING_QUERIES = (
     "genre_year_week_effects",
     "score_with_saved_model",
     "top_predicted",
+    "model_leaderboard",
 )
 
 

@@ -9,13 +9,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfstar.llm.arrays import Sparse, first_per_row, offsets_of, owners, row_positions, slices_by_size
+from halfstar.llm.arrays import Sparse, first_per_row, offsets_of, owners, ranges, row_positions, slices_by_size
 
 BLOCK_VECTORS = 64
 FULL_LISTS = 384
 
 _FAINT_SHARE = 2e-4  # of all squared weights
 _FAINT_GROUPS = 512  # a power of two
+_FAINT_STEPS = 254  # a length that is rounded up to such steps fits a byte
+_SPARE_SHARE = 0.1  # of the postings that could go without a list
 _QUERIES_AT_ONCE = 400
 _POSTINGS_AT_ONCE = 1 << 18
 _DECIMALS = 12
@@ -56,30 +58,34 @@ class BlockMaxIndex:
     product is at most the product of their lengths in both vectors, which is added to every bound. A vector that may
     then be among the best is bounded again, by its lengths in many small groups of those terms, and if it still
     contends it is multiplied in full.
+
+    Vectors that agree in their heavy terms differ by less than that bound, so all of them would contend. A
+    `_SPARE_SHARE` of the light postings is therefore listed after all, where that tightens the bound most.
     """
 
     def __init__(self, vectors: FactoredVectors, ids: np.ndarray | None = None):
-        n_vectors, n_terms = len(vectors.vector_scales), len(vectors.term_scales)
+        n_vectors, (squares, n_postings) = len(vectors.vector_scales), _term_totals(vectors)
         self._vectors, self._ids = vectors, np.arange(n_vectors) if ids is None else ids
-        self._n_blocks, self._is_faint = n_vectors // BLOCK_VECTORS + 1, _faint_terms(vectors)
-        self._faint_parts = np.zeros((self._n_blocks * BLOCK_VECTORS, _FAINT_GROUPS), np.float32)
-        self._faint_lengths, strong = np.zeros((self._n_blocks, BLOCK_VECTORS)), []
-        for part, some in vectors.in_parts():
-            self._faint_parts[part] = self._faint_parts_of(some)
-            self._faint_lengths.flat[part] = np.linalg.norm(self._faint_parts[part], axis=1)
-            terms, weights, offsets = _only(some, ~self._is_faint)
-            strong.append((terms, weights, np.diff(offsets)))
-
-        terms, weights, lengths = map(np.concatenate, zip(*strong))
-        listed = Sparse(terms, weights, offsets_of(lengths))
-        longest = np.argsort(-np.bincount(listed.columns, minlength=n_terms), kind="stable")[:FULL_LISTS]
-        self._full_list_of_term, self._n_full = np.full(n_terms, -1, np.int16), len(longest)
+        self._n_blocks, self._is_faint = n_vectors // BLOCK_VECTORS + 1, _faint_terms(squares, n_postings)
+        listed = np.flatnonzero(~self._is_faint)
+        longest = listed[np.argsort(-n_postings[listed], kind="stable")[:FULL_LISTS]]
+        self._full_list_of_term, self._n_full = np.full(len(squares), -1, np.int16), len(longest)
         self._full_list_of_term[longest] = np.arange(len(longest))
-        self._is_sparse = self._full_list_of_term < 0
-        self._full = self._full_part(listed, self._faint_lengths.size).reshape(self._n_blocks, BLOCK_VECTORS, -1)
+        self._is_full = self._full_list_of_term >= 0
+        self._is_sparse = ~(self._is_full | self._is_faint)
+
+        n_rows = self._n_blocks * BLOCK_VECTORS
+        self._faint_parts, self._faint_steps = np.zeros((n_rows, _FAINT_GROUPS), np.uint8), np.zeros(n_rows)
+        self._faint_lengths, full = np.zeros((self._n_blocks, BLOCK_VECTORS)), np.zeros((n_rows, self._n_full))
+        for part, some in vectors.in_parts():
+            lengths = self._faint_parts_of(some)
+            self._faint_parts[part], self._faint_steps[part] = _in_steps(lengths)
+            self._faint_lengths.flat[part] = np.linalg.norm(lengths, axis=1)
+            full[part] = self._full_part(some)
+        self._full = full.reshape(self._n_blocks, BLOCK_VECTORS, self._n_full)
         self._largest_in_full, self._mean_in_full = self._full.max(axis=1), self._full.mean(axis=1)
         self._mean_in_full[-1] *= BLOCK_VECTORS / max(n_vectors % BLOCK_VECTORS, 1)
-        self._invert(_only(listed, self._is_sparse), n_terms)
+        self._invert(offsets_of(n_postings * self._is_sparse))
 
     def nearest(self, queries: Sparse, k: int) -> Sparse:
         """For each query the ``k`` vectors with the largest positive product, best first, and those products."""
@@ -94,16 +100,24 @@ class BlockMaxIndex:
         query, vector, products = map(np.concatenate, zip(*found))
         return Sparse(vector, products, np.searchsorted(query, np.arange(n_queries + 1)))
 
-    def _invert(self, vectors: Sparse, n_terms: int) -> None:
-        order = np.argsort(vectors.columns, kind="stable")
-        numbers, self._weights = owners(vectors.offsets)[order], vectors.values[order]
-        self._places = (numbers % BLOCK_VECTORS).astype(np.int16)
-        cells = vectors.columns[order].astype(np.int64) * self._n_blocks + numbers // BLOCK_VECTORS
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        self._cells_of_term = np.searchsorted(cells[starts], np.arange(n_terms + 1) * self._n_blocks)
-        self._postings_of_cell = np.append(starts, len(order))
-        self._block_of_cell = cells[starts] % self._n_blocks
-        self._largest_in_cell = np.maximum.reduceat(self._weights, starts)
+    def _invert(self, postings_of_term: np.ndarray) -> None:
+        """Fill the sparse lists in place, a part of the vectors at a time, and cut them into blocks."""
+        filled, n_postings = postings_of_term.copy(), postings_of_term[-1]
+        self._weights, numbers = np.empty(n_postings), np.empty(n_postings, np.int32)
+        for part, some in self._vectors.in_parts():
+            terms, weights, offsets = _only(some, self._is_sparse)
+            order, (present, counts) = np.argsort(terms, kind="stable"), np.unique(terms, return_counts=True)
+            postings = ranges(filled[present], counts)
+            self._weights[postings], numbers[postings] = weights[order], part.start + owners(offsets)[order]
+            filled[present] += counts
+        blocks, self._places = numbers // BLOCK_VECTORS, (numbers % BLOCK_VECTORS).astype(np.int16)
+        is_edge = np.zeros(n_postings + 1, bool)
+        is_edge[1:-1] = blocks[1:] != blocks[:-1]
+        is_edge[postings_of_term] = True
+        self._postings_of_cell = np.flatnonzero(is_edge)
+        self._cells_of_term = np.searchsorted(self._postings_of_cell, postings_of_term)
+        self._block_of_cell = blocks[self._postings_of_cell[:-1]]
+        self._largest_in_cell = np.maximum.reduceat(self._weights, self._postings_of_cell[:-1])
 
     def _contenders(self, queries: Sparse, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a vector that may be among its best, in order of query.
@@ -113,7 +127,7 @@ class BlockMaxIndex:
         """
         listed, faint_parts = _only(queries, ~self._is_faint), self._faint_parts_of(queries)
         faint = np.linalg.norm(faint_parts, axis=1)
-        full, cells = self._full_part(listed, len(faint)), self._cells(_only(listed, self._is_sparse))
+        full, cells = self._full_part(listed), self._cells(_only(listed, self._is_sparse))
         leeway = np.outer(self._faint_lengths.max(axis=1), faint)
         bounds = np.bincount(cells.meetings, cells.weights * self._largest_in_cell.take(cells.numbers), leeway.size)
         bounds = bounds.reshape(leeway.shape) + self._largest_in_full @ full.T + leeway
@@ -134,10 +148,16 @@ class BlockMaxIndex:
             kept = np.flatnonzero(high > floor[query])
             query, vector, low, high = query[kept], vector[kept], low[kept], high[kept]
         order = np.argsort(query, kind="stable")
-        for own_parts, pairs in zip(faint_parts, np.split(order, np.bincount(query).cumsum())):
-            high[pairs] = low[pairs] + self._faint_parts[vector[pairs]] @ own_parts
-        order = order[(high > floor[query])[order]]
-        return query[order], vector[order]
+        query, vector = query[order], vector[order]
+        kept = low[order] + self._faint_bounds(faint_parts, query, vector) > floor[query]
+        return query[kept], vector[kept]
+
+    def _faint_bounds(self, faint_parts: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """The most that faint terms can add to the product of each pair. The pairs are in order of query."""
+        bounds, pairs = np.empty(len(query)), pairwise(np.searchsorted(query, np.arange(len(faint_parts) + 1)).tolist())
+        for own_parts, (first, last) in zip(faint_parts, pairs):
+            bounds[first:last] = self._faint_parts.take(vector[first:last], axis=0).astype(np.float32) @ own_parts
+        return bounds * self._faint_steps.take(vector)
 
     def _products(self, opened: np.ndarray, full: np.ndarray, cells: _Cells) -> np.ndarray:
         """For each ``opened`` meeting of a block and a query, the products without the faint terms."""
@@ -174,9 +194,9 @@ class BlockMaxIndex:
         meetings = self._block_of_cell.take(numbers) * (len(queries.offsets) - 1)
         return _Cells(numbers, queries.values.repeat(lengths), meetings + owners(queries.offsets).repeat(lengths))
 
-    def _full_part(self, vectors: Sparse, n_rows: int) -> np.ndarray:
-        terms, weights, offsets = _only(vectors, ~self._is_sparse)
-        matrix = np.zeros((n_rows, self._n_full))
+    def _full_part(self, vectors: Sparse) -> np.ndarray:
+        terms, weights, offsets = _only(vectors, self._is_full)
+        matrix = np.zeros((len(offsets) - 1, self._n_full))
         matrix[owners(offsets), self._full_list_of_term[terms]] = weights
         return matrix
 
@@ -201,12 +221,29 @@ def _kth_largest(rows: np.ndarray, values: np.ndarray, k: int, n_rows: int) -> n
     return kth
 
 
-def _faint_terms(vectors: FactoredVectors) -> np.ndarray:
-    """Marks the terms with the least squared weight per posting, up to `_FAINT_SHARE` of the total."""
-    squares, n_postings = np.zeros((2, len(vectors.term_scales)))
+def _in_steps(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row of ``lengths`` rounded up to whole steps, and the size of its step."""
+    steps = lengths.max(axis=1).astype(float) / _FAINT_STEPS
+    return np.ceil(lengths / np.where(steps > 0, steps, 1)[:, None]).astype(np.uint8), steps
+
+
+def _term_totals(vectors: FactoredVectors) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's sum of squared weights, and its number of postings."""
+    squares, n_postings = np.zeros(len(vectors.term_scales)), np.zeros(len(vectors.term_scales), np.int64)
     for _, (terms, weights, _) in vectors.in_parts():
         np.add.at(squares, terms, np.square(weights))
-        np.add.at(n_postings, terms, 1.0)
-    order, faint = np.argsort(squares / np.maximum(n_postings, 1), kind="stable"), np.zeros(len(squares), bool)
-    faint[order] = np.cumsum(squares[order]) <= _FAINT_SHARE * squares.sum()
+        np.add.at(n_postings, terms, 1)
+    return squares, n_postings
+
+
+def _faint_terms(squares: np.ndarray, n_postings: np.ndarray) -> np.ndarray:
+    """Marks the terms with the least squared weight per posting, up to `_FAINT_SHARE` of the total, but for the spared.
+
+    Those have the most weight for the cost of a list, whose memory follows its length and whose time the square of it.
+    """
+    lengths, faint = np.maximum(n_postings, 1), np.zeros(len(squares), bool)
+    order = np.argsort(squares / lengths, kind="stable")
+    light = order[np.cumsum(squares[order]) <= _FAINT_SHARE * squares.sum()]
+    light = light[np.argsort(-squares[light] / lengths[light] ** 1.5, kind="stable")]
+    faint[light] = np.cumsum(n_postings[light]) > _SPARE_SHARE * n_postings[light].sum()
     return faint

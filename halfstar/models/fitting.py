study_diagnostics: read stored results back instead of recomputing

Symptom: study_diagnostics read 188 million rows for a history of 6 million ratings.
Evidence: The final fit stored the users' effects, yet its two later passes each summed them again from the ratings, and the genre-count histograms totalled the history twice.
Fix: Store each of these once. The users' effects stay in the ratings' buckets, so later passes join them without a shuffle; the histograms read stored totals per movie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2349 -> 2260 s, shuffle 4.03 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 10.23 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 392 -> 358 MB; at 6 GB of input CPU 11396 -> 9759 s, shuffle 33.69 -> 33.42 GB, spill 0.13 -> 0.08 GB, read 120.10 -> 77.78 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1116 -> 1116 MB; with hot keys, at 1 GB of input CPU 2264 -> 1900 s, shuffle 3.33 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 9.10 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 321 -> 287 MB.

@@ -181,12 +181,13 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     unstored_users = None
     if len(passes) > 1 and _worth_buckets(ratings, later):
         users = BucketedSummary(rows, USER, user_effects, overall["n"], ratings)
-        rows = users.rows()
         if len(specs) > _EFFECTS_PER_NARROW_ROW:
-            tables, unstored_users = [users.table()], users
+            unstored_users = users
             passes = [[step] for step in later[1:]]  # a bucket's cells, in all models, would outweigh its ratings
         else:
-            tables, passes = [materialize(users.table())], passes[1:]
+            users.store()
+            passes = passes[1:]
+        rows, tables = users.rows(), [users.table()]
     elif len(passes) > 1:
         rows = reusable_join(rows, totals)
     rows = centred(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import broadcast_if_few, has_hot_keys, is_hot, join_on
 from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize, materialize_in_buckets
+from halfstar.sources.scratch import keep_in_buckets, materialize, materialize_in_buckets
 
 BUCKET_ROWS = 500_000
 
@@ -22,7 +22,8 @@ class BucketedSummary:
     """The ``summary`` of each ``key``, from ``rows`` that are stored in buckets at once. Null is a key like any other.
 
     ``summary(rows, *also_by)`` must give one row per ``key`` and further columns ``also_by``. It is computed anew by
-    each reader of the results. The hot keys are looked for in ``census``, which are stored rows with similar keys.
+    each reader of the results, unless `store` was called. The hot keys are looked for in ``census``, which are stored
+    rows with similar keys.
     """
 
     def __init__(
@@ -35,6 +36,10 @@ class BucketedSummary:
         self._of_whole = summary(self._stored.where("_piece = 0"), "_piece")
         self._of_spread = materialize(summary(self._stored.where("_piece > 0")))
 
+    def store(self) -> None:
+        """Compute the summary now and keep it in the same buckets. That pays if it is smaller than the rows."""
+        self._of_whole = keep_in_buckets(self._of_whole, self._key, "_piece", n_buckets=self._n_buckets)
+
     def table(self) -> DataFrame:
         """One row per key."""
         return self._of_whole.drop("_piece").unionByName(self._of_spread)

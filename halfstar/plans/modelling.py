@@ -18,7 +18,7 @@ from halfstar.operators.splits import TEST_SEED, covered_split, part_of
 from halfstar.operators.totals import movie_totals
 from halfstar.plans.checks import check_covers
 from halfstar.session import run_concurrently
-from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import commit_together, stage_tables, write_table, write_tables
 
 EFFECT_HISTOGRAMS = "effect_histograms"
@@ -104,11 +104,12 @@ def write_diagnostics(
         lam = sweep(*_train_and_test(history, seed), movies).best_lam
     bank = fit_many(history, [Spec(FINAL_ORDER, lam), Spec(TUNING_ORDER, 0.0)], movies)
     final, plain = bank.model(0), bank.model(1)
+    by_movie = materialize(movie_totals(history, movies).select(GENRES, "n"))
     tables = {
         FACTOR_SUMMARY: evaluation.factor_summary(final, holdout, movies),
         PREDICTION_RANGE: evaluation.nested_model_errors(plain, holdout, movies),
         EFFECT_HISTOGRAMS: plain.histograms(),
-        "genre_count_histograms": genre_count_histograms(movie_totals(history, movies)),
+        "genre_count_histograms": genre_count_histograms(by_movie),
     }
     return write_tables(history.sparkSession, folder, tables)
 

@@ -86,9 +86,14 @@ def materialize_in_buckets(rows: DataFrame, *keys: str, n_buckets: int | None =
 
     Spark learns of buckets only from its catalog. The table is listed in the current database until it has been opened.
     """
+    n_buckets = _bucket_count(rows.sparkSession, n_buckets)
+    return keep_in_buckets(rows.repartition(n_buckets, *keys), *keys, n_buckets=n_buckets)
+
+
+def keep_in_buckets(rows: DataFrame, *keys: str, n_buckets: int) -> DataFrame:
+    """`materialize_in_buckets` without its shuffle, for rows that are computed within such buckets."""
     spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
-    n_buckets = min(n_buckets or shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer = rows.write.bucketBy(_bucket_count(spark, n_buckets), *keys)
     writer.saveAsTable(name, "parquet", path=files.qualified(spark, scratch_path(spark, "buckets")))
     try:
         return spark.table(name)
@@ -103,3 +108,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return rows.checkpoint()
+
+
+def _bucket_count(spark: SparkSession, wanted: int | None) -> int:
+    return min(wanted or shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))

@@ -16,6 +16,16 @@ def rows_shuffled(frame: DataFrame, column: str) -> list[int]:
     ]
 
 
+def rows_scanned(frame: DataFrame, column: str) -> list[int]:
+    """Compute ``frame``, and give the number of rows in each scan of stored files that reads ``column``."""
+    frame.collect()
+    return [
+        node.metrics().apply("numOutputRows").value()
+        for node in _nodes(frame._jdf.queryExecution().executedPlan())
+        if node.nodeName().startswith("Scan parquet") and column in list(node.schema().fieldNames())
+    ]
+
+
 def _nodes(node: JavaObject) -> Iterator[JavaObject]:
     yield node
     if node.nodeName() == "AdaptiveSparkPlan":

kfold_lambda_search: compute users' effects once for all later factors

Symptom: kfold_lambda_search read 79 million rows for a history of 6 million ratings.
Evidence: The passes for genres, year, week and scoring each scanned the ratings twice to rebuild every user's 205 effects, and took 207 of the 245 CPU seconds.
Fix: One pass sums the residuals per genres, year and week with grouping sets. The effects in between are then taken off those sums, from the movie totals or one scan that needs no user. Shrinkage sweeps of large inputs take the same path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2905 -> 2435 s, shuffle 3.23 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 5.74 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 15204 -> 11935 s, shuffle 25.05 -> 25.18 GB, spill 0.71 -> 0.71 GB, read 72.08 -> 48.38 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 2632 -> 2243 s, shuffle 2.79 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 5.34 GB, longest task 21 -> 37 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -10,8 +10,9 @@ factors that describe the movie are estimated together from sums per combination
 therefore take four passes over the ratings, for one model or for forty, and in one fold or in all.
 
 Ratings beyond the broadcast size are shuffled once by user, and only those of rarely rated movies also by movie. They
-are then stored in buckets by user, where the later passes find the users' effects without moving either. Their folds,
-and fits of many models, take a fifth pass.
+are then stored in buckets by user, where the later passes find the users' effects without moving either. In folds, and
+in fits of many models, those effects are too many to store. One pass then computes them, and sums what they leave per
+level of all later factors. The effects in between are taken off those sums, which needs no user.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -29,6 +30,7 @@ from halfstar.operators.bucketed_rows import BucketedSummary, summarize_in_bucke
 from halfstar.operators.joins import (
     broadcast_if_few,
     fits_broadcast,
+    join_on,
     lookup,
     lookup_counted,
     lookup_each,
@@ -69,6 +71,10 @@ class _Step:
     factor: str
     lams: dict[int, float]
 
+    @property
+    def level(self) -> str:
+        return f"_level{self.index}"
+
     @property
     def count(self) -> str:
         return f"_count{self.index}"
@@ -182,8 +188,7 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     if len(passes) > 1 and _worth_buckets(ratings, later):
         users = BucketedSummary(rows, USER, user_effects, overall["n"], ratings)
         if len(specs) > _EFFECTS_PER_NARROW_ROW:
-            unstored_users = users
-            passes = [[step] for step in later[1:]]  # a bucket's cells, in all models, would outweigh its ratings
+            passes, unstored_users = [], users
         else:
             users.store()
             passes = passes[1:]
@@ -191,6 +196,8 @@ def fit_many(ratings: DataFrame, specs: Sequence[Spec], movies: DataFrame | None
     elif len(passes) > 1:
         rows = reusable_join(rows, totals)
     rows = centred(rows)
+    if unstored_users:
+        tables += _fit_from_sums(rows, totals, steps[:2], steps[2:])
     for together in passes:
         tables += _fit_pass(_explained(rows, later, tables), steps[: together[0].index], together)
     tables = [totals.selectExpr(first.factor, *figures), *tables]
@@ -240,13 +247,28 @@ def fold_rmses(
         by_turn = _estimate(trained_on, later[0], "count(*)", residuals, "_turn", *also_by)
         return _turns_side_by_side(by_turn, later[0], turns, *also_by)
 
+    def fit_from_sums(with_users: DataFrame, pending: Sequence[_Step]) -> list[DataFrame]:
+        singly = with_users.withColumn("_n", F.expr(_array_sql(f"int({FOLD} != {fold})" for fold in folds)))
+        fitted: list[DataFrame] = []
+        for step, sums in zip(pending, _level_sums(in_turns(with_users, training), steps[:2], pending, "_turn")):
+            between = pending[: len(fitted)]
+            counted = (
+                _explained(_coarsest(totals, singly, [*between, step]), between, fitted, len(folds))
+                .selectExpr(step.factor, *(earlier.value for earlier in between), "posexplode(_n) AS (_turn, _n)")
+                .where("_n > 0")
+                .withColumns({earlier.value: F.expr(f"{earlier.value}[_turn]") for earlier in between})
+            )
+            by_turn = _estimate_from_sums(sums, step, counted, between, "_turn")
+            fitted.append(materialize(_turns_side_by_side(by_turn, step, turns)))
+        return fitted
+
+    tables: list[DataFrame] = []
     if _worth_buckets(ratings, later):
         (_, rows), pending = summarize_in_buckets(rows, USER, user_effects, overall["n"], ratings), later[1:]
-        passes = [[step] for step in pending]  # a bucket's cells, in all turns, would outweigh its ratings
+        tables, passes = fit_from_sums(with_totals(rows), pending), []
     else:
         rows, pending, passes = reusable_join(rows, totals), later, _group_into_passes(later)
     rows = with_totals(rows)
-    tables: list[DataFrame] = []
     for together in passes:
         explained = in_turns(_explained(rows, pending, tables, len(folds)), training)
         fitted = _fit_pass(explained, steps[: together[0].index], together, "_turn")
@@ -349,6 +371,72 @@ def _estimate(source: DataFrame, step: _Step, count: str, residuals: Mapping[int
     return source.groupBy(*apart, step.factor).agg(*figures)
 
 
+def _fit_from_sums(
+    rows: DataFrame, totals: DataFrame, done: Sequence[_Step], steps: Sequence[_Step]
+) -> list[DataFrame]:
+    """The tables of ``steps``, with one look at the effects of those ``done``, which ``rows`` carry.
+
+    A later read of ``rows`` asks for none of those effects, so Spark leaves out the join that computes them.
+    """
+    singly = rows.withColumn("_n", F.lit(1))
+    tables: list[DataFrame] = []
+    for step, sums in zip(steps, _level_sums(rows, done, steps)):
+        between = steps[: len(tables)]
+        counted = _explained(_coarsest(totals, singly, [*between, step]), between, tables)
+        tables.append(materialize(_estimate_from_sums(sums, step, counted, between)))
+    return tables
+
+
+def _level_sums(rows: DataFrame, done: Sequence[_Step], steps: Sequence[_Step], *apart: str) -> list[DataFrame]:
+    """For each of ``steps``, its levels with their counts and the ``_sums`` of what those ``done`` leave of ``rows``.
+
+    One aggregation serves them all. It keeps the factors apart: in many models, a bucket's sums per combination of
+    levels would outweigh its ratings.
+    """
+    if not steps:
+        return []
+    residuals = _residuals_sql(done, steps)
+    sums = F.expr(f"{_array_sql(f'sum({residual})' for residual in residuals.values())} AS _sums")
+    whose = F.coalesce(*(F.when(F.grouping(step.level) == 0, step.index) for step in steps)).alias("_step")
+    stored = materialize(
+        rows.withColumns({step.level: F.col(step.factor) for step in steps})
+        .groupingSets([[*apart, step.level] for step in steps], *apart, *(step.level for step in steps))
+        .agg(whose, F.expr("count(*) AS _rows"), sums)
+    )
+    slots = {spec: f"_sums[{slot}]" for slot, spec in enumerate(residuals)}
+    return [
+        stored.where(f"_step = {step.index}").selectExpr(
+            *apart,
+            f"{step.level} AS {step.factor}",
+            f"_rows AS {step.count}",
+            f"{_array_sql(slots[spec] for spec in step.lams)} AS _sums",
+        )
+        for step in steps
+    ]
+
+
+def _coarsest(totals: DataFrame, singly: DataFrame, steps: Sequence[_Step]) -> DataFrame:
+    """The ``totals``, if they hold the levels of all ``steps``. Only otherwise must the ratings be read ``singly``."""
+    return totals if {step.factor for step in steps} <= set(totals.columns) else singly
+
+
+def _estimate_from_sums(
+    sums: DataFrame, step: _Step, counted: DataFrame, between: Sequence[_Step], *apart: str
+) -> DataFrame:
+    """The table of ``step`` from its `_level_sums`, less the effects of the steps ``between`` those sums and it.
+
+    A row of ``counted`` stands for ``_n`` ratings, and carries these effects.
+    """
+    residuals = [f"_sums[{slot}]" for slot in range(len(step.lams))]
+    if between:
+        effects = (" + ".join(_effects_sql(between, spec)) or "0" for spec in step.lams)
+        taken = F.expr(f"{_array_sql(f'sum(_n * ({effect}))' for effect in effects)} AS _taken")
+        sums = join_on(sums, counted.groupBy(*apart, step.factor).agg(taken), *apart, step.factor)
+        residuals = [f"{residual} - _taken[{slot}]" for slot, residual in enumerate(residuals)]
+    shrunk = (f"({left}) / ({step.count} + {sql_double(lam)})" for left, lam in zip(residuals, step.lams.values()))
+    return sums.selectExpr(*apart, step.factor, step.count, f"{_array_sql(shrunk)} AS {step.value}")
+
+
 def _turns_side_by_side(table: DataFrame, step: _Step, turns: Iterable[int], *apart: str) -> DataFrame:
     """One row per level, with its effects in each turn; null in a turn that did not see the level."""
     effects = _array_sql(f"any_value({step.value}) FILTER (WHERE _turn = {turn})" for turn in turns)

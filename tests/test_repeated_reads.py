@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.times import WEEK_S
 from halfstar.models import fitting
+from halfstar.models.factors import FINAL_ORDER, GENRES, MOVIE_AND_USER, TUNING_ORDER, WEEK
 from halfstar.operators.histograms import genre_count_histograms
+from halfstar.operators.splits import with_folds
 from halfstar.operators.totals import movie_totals
 from halfstar.plans import modelling
 from halfstar.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.frames import movies_of, ratings_of
-from tests.plans import rows_scanned
+from tests.plans import rows_scanned, rows_shuffled
 
 # Made up for these tests: nulls in every column, a hot user, repeated rows, an unknown movie and one listed twice.
 ODD_RATINGS = [
@@ -22,6 +25,8 @@ ODD_RATINGS = [
 ]
 ODD_MOVIES = [(i, f"Film ({1990 + i % 4})" if i % 5 else None, ["A", "A|B", None][i % 3]) for i in [*range(10), 4]]
 
+SWEEP = [fitting.Spec(lam=lam) for lam in range(17)]
+
 
 def tables_in(session: SparkSession, ratings: Sequence[tuple] = ODD_RATINGS) -> tuple[DataFrame, DataFrame]:
     return ratings_of(session, ratings), movies_of(session, ODD_MOVIES)
@@ -68,3 +73,42 @@ def test_the_diagnostics_count_genres_from_stored_totals(spark, monkeypatch, tmp
     stored = modelling.write_diagnostics(history, ratings, movies, str(tmp_path))
     assert files_read and files_read.isdisjoint(history.inputFiles())
     assert_same_rows(stored["genre_count_histograms"], genre_count_histograms(movie_totals(history, movies)).toArrow())
+
+
+def test_cross_validation_computes_the_effects_of_users_once_for_all_later_factors(spark, shuffling, monkeypatch):
+    def errors_in(session: SparkSession) -> list[list[float]]:
+        ratings, movies = tables_in(session, [*ODD_RATINGS, (20, 12, 4.0, 20 * WEEK_S)])  # levels of one fold only
+        return fitting.fold_rmses(*with_folds(ratings, 3), SWEEP[:2], movies)
+
+    expected, scans = errors_in(spark), watch_scans(monkeypatch, "models.fitting", "_fold")
+    np.testing.assert_allclose(errors_in(shuffling), expected, rtol=1e-12)
+    assert len(scans) == 3
+
+
+def test_a_sweep_computes_the_effects_of_users_once_for_all_later_factors(shuffling, monkeypatch):
+    def watched(frame: DataFrame) -> DataFrame:
+        scans.extend(size for size in rows_scanned(frame, "movie_id") if size > 2 * len(ODD_MOVIES))
+        shuffles.extend(rows_shuffled(frame, "_level2"))
+        return materialize(frame)
+
+    scans, shuffles, n_buckets, n_levels = [], [], 3, 3 + 5 + 13
+    monkeypatch.setattr(fitting, "materialize", watched)
+    ratings, movies = tables_in(shuffling)
+    fitting.fit_many(ratings, SWEEP, movies)
+    assert len(scans) == 3
+    assert 0 < sum(shuffles) <= n_buckets * n_levels  # sums per level, not per combination of levels
+
+
+def test_many_models_of_unlike_factors_are_the_same_from_sums_per_level(spark, shuffling):
+    def errors_in(session: SparkSession) -> list[float]:
+        ratings, movies = tables_in(session)
+        orders = TUNING_ORDER, FINAL_ORDER, MOVIE_AND_USER, (*MOVIE_AND_USER, WEEK), (GENRES, WEEK)
+        specs = [fitting.Spec(factors, lam) for factors in orders for lam in range(4)]
+        return fitting.fit_many(ratings, specs, movies).rmses(ratings, movies)
+
+    np.testing.assert_allclose(errors_in(shuffling), errors_in(spark), rtol=1e-12)
+
+
+def test_a_sweep_of_no_ratings_has_no_effects(shuffling):
+    ratings, movies = tables_in(shuffling, [])
+    assert fitting.fit_many(ratings, SWEEP, movies).model(0).levels().isEmpty()

tune_and_score_final_model: split the history in fewer scans

Symptom: tune_and_score_final_model read 146 million rows for a history of 6 million ratings.
Evidence: The inner split scanned the whole history ten times: three counts, and a full scan for every look at the drawn tenth, were seven of them.
Fix: The draw keeps what it has found. One count per rating and lot gives the size, the quartiles and the quotas, and the rows that can be drawn are stored apart. Five full scans remain, and the same rows are drawn.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2724 -> 2061 s, shuffle 3.62 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 15.29 -> 9.89 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 392 -> 358 MB; at 6 GB of input CPU 12758 -> 8919 s, shuffle 30.94 -> 30.97 GB, spill 0.08 -> 0.16 GB, read 117.50 -> 75.71 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 1116 -> 1116 MB; with hot keys, at 1 GB of input CPU 2749 -> 1797 s, shuffle 2.98 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 13.84 -> 8.77 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 321 -> 287 MB.

@@ -77,14 +77,16 @@ def running_total(rows: DataFrame, order: Order, weight: str, name: str) -> Data
     return _with_offsets(tagged, F.sum(weight)).select(*rows.columns, total.alias(name))
 
 
-def values_at(rows: DataFrame, columns: Sequence[str], positions: Sequence[int]) -> list[dict[str, Any]]:
+def values_at(
+    rows: DataFrame, columns: Sequence[str], positions: Sequence[int], weight: str | None = None
+) -> list[dict[str, Any]]:
     """The non-null ``columns`` of the rows that would stand at ``positions``, from 1, if sorted by them.
 
     Each result also says how many rows share its values (``n``) and the position of the last of them
     (``through``). Equal rows are counted first. A tally of at most `MAX_LOCAL_TALLY` values is searched in
-    memory, and a longer one by a distributed running total.
+    memory, and a longer one by a distributed running total. ``weight`` says how often a row counts.
     """
-    tally = rows.groupBy(*columns).agg(F.count("*").alias("n"))
+    tally = rows.groupBy(*columns).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     head = tally.limit(MAX_LOCAL_TALLY + 1).toArrow()
     if head.num_rows <= MAX_LOCAL_TALLY:
         found = head.sort_by([(name, "ascending") for name in columns])

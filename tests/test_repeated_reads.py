@@ -1,6 +1,9 @@
 """How often fits and splits go over the ratings, and that odd rows fare the same on the paths that save a read."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from hashlib import md5
+from math import ceil
 
 import numpy as np
 import pytest
@@ -9,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.times import WEEK_S
 from halfstar.models import fitting
 from halfstar.models.factors import FINAL_ORDER, GENRES, MOVIE_AND_USER, TUNING_ORDER, WEEK
+from halfstar.operators import sampling
 from halfstar.operators.histograms import genre_count_histograms
+from halfstar.operators.ranking import values_at
 from halfstar.operators.splits import with_folds
 from halfstar.operators.totals import movie_totals
 from halfstar.plans import modelling
@@ -112,3 +117,36 @@ def test_many_models_of_unlike_factors_are_the_same_from_sums_per_level(spark, s
 def test_a_sweep_of_no_ratings_has_no_effects(shuffling):
     ratings, movies = tables_in(shuffling, [])
     assert fitting.fit_many(ratings, SWEEP, movies).model(0).levels().isEmpty()
+
+
+def test_a_draw_is_searched_and_read_without_going_over_all_ratings(spark, monkeypatch):
+    def watched(rows: DataFrame, *args, **kwargs) -> list[dict]:
+        searched.extend(rows_scanned(rows, "rating"))
+        return values_at(rows, *args, **kwargs)
+
+    searched, n = [], 30_000
+    monkeypatch.setattr(sampling, "values_at", watched)
+    ratings = spark.range(n).selectExpr("id AS user_id", "1L AS movie_id", "3D + id % 2 AS rating", "0L AS epoch_s")
+    drawn = sampling.stratified_draw(ratings, seed=1, fraction=0.1).where("drawn")
+    assert sum(searched) < n
+    assert n / 10 <= sum(rows_scanned(drawn, "user_id")) < n / 9
+
+
+@pytest.mark.parametrize(
+    ("ratings", "in_place"),
+    [(ODD_RATINGS * 3, False), (ODD_RATINGS, True), ([(1, 1, None, 0)], False), ([], False)],
+    ids=["copies", "in place", "unrated", "none"],
+)
+def test_a_draw_of_odd_rows_takes_the_lowest_tickets_of_each_stratum(spark, ratings, in_place):
+    def place(row: tuple) -> tuple[str, float]:
+        user, movie, rating, epoch_s = row
+        ticket = ":".join(str(part) for part in (7, user, movie, epoch_s) if part is not None)
+        return md5(ticket.encode()).hexdigest(), rating
+
+    rated, strata = [row for row in ratings if row[2] is not None], defaultdict(list)
+    edges = np.unique(np.quantile([row[2] for row in rated] or [0], [0, 0.25, 0.5, 0.75, 1]))[1:-1]
+    for row in sorted(rated, key=place):
+        strata[1 + int(sum(row[2] > edges))].append(row)
+    expected = [(*row, key, i < ceil(len(rows) / 10)) for key, rows in strata.items() for i, row in enumerate(rows)]
+    drawn = sampling.stratified_draw(ratings_of(spark, ratings), seed=7, fraction=0.1, in_place=in_place)
+    assert Counter(map(tuple, drawn.collect())) == Counter(expected)
